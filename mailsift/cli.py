@@ -24,7 +24,7 @@ from mailsift.queries.catalog import all_queries
 from mailsift.session import build_session
 from mailsift.sources.scratch import scratch_scope
 from mailsift.sources.snapshots import publish_table
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, read_tables
 
 RESULT_TABLE = "result"
 
@@ -63,7 +63,7 @@ def import_folders(
 
 def learn_reports(spark: SparkSession, model_path: str, data_dir: str) -> Report:
     """Update a saved word model from the users' reports that it has not seen yet."""
-    tables = (read_table(spark, data_dir, t) for t in ("labeled_mail", "inbox_mail", "mail_reports"))
+    tables = read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")
     return asdict(feedback.update_word_model(model_path, *tables).model.stats)
 
 

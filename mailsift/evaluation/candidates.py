@@ -29,11 +29,14 @@ class Outcome(NamedTuple):
         return self.tp + self.tn
 
 
-def judge_candidates(judged: DataFrame, terms: Lookup, rules: Sequence[LinearRule]) -> list[Outcome]:
+def judge_candidates(
+    judged: DataFrame, terms: Lookup, rules: Sequence[LinearRule]
+) -> list[Outcome]:
     """The outcome of each margin rule on messages with ``msg_id, label, tokens``."""
     if not rules:
         return []
-    margins = candidate_margins(judged.select("msg_id", "label", "tokens"), MESSAGE_KEY, terms, rules)
+    messages = judged.select("msg_id", "label", "tokens")
+    margins = candidate_margins(messages, MESSAGE_KEY, terms, rules)
     counts = margins.groupBy("candidate").agg(*confusion_counts()).collect()
     found = {candidate: Outcome(*cells) for candidate, *cells in counts}
     return [found.get(candidate, Outcome()) for candidate in range(len(rules))]

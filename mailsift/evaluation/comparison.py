@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import hashed_subjects, word_subjects
+from mailsift.functions.text import split_at_spaces, tokenize
 from mailsift.models.hashed import HashedFeatures, HashedModel
 from mailsift.models.word import WordModel
 from mailsift.operators.metrics import (
@@ -31,39 +32,32 @@ ALL_DOMAINS = "(all)"
 NO_DOMAIN = "(none)"
 
 
-def subjects_for_all(inbox: DataFrame) -> DataFrame:
-    """One row per distinct message, with a column per classifier for the subject that it sees."""
-    subjects = {
-        "word": word_subjects.first_subject("raw"),
-        "word_compat": word_subjects.compat_first_subject("raw"),
-        "hashed": hashed_subjects.first_subject("raw"),
-        "hashed_compat": hashed_subjects.first_subject("raw", compat=True),
-    }
-    short = without_bodies(inbox.select("msg_id", "raw"))
-    return distinct_messages(short).withColumns(subjects).drop("raw")
+def short_messages(inbox: DataFrame) -> DataFrame:
+    """The distinct messages, cut down to the lines that any of the classifiers may read."""
+    return distinct_messages(without_bodies(inbox.select("msg_id", "raw")))
 
 
 def classify_with_all(labeled: DataFrame, messages: DataFrame) -> DataFrame:
-    """Train the four classifiers, and replace each subject in ``messages`` by that one's verdict.
+    """Train the four classifiers, and replace ``raw`` of distinct messages by their verdicts.
 
     ``underflowed`` marks messages whose compat word scores both fell to 0. The corpus is read
     once, and the messages pass through the models in turn, so no verdicts have to be joined.
     """
     corpus = stage(without_bodies(labeled_only(labeled).select("label", "raw")), "corpus")
-    columns = messages.columns
     for name, compat in (("hashed", False), ("hashed_compat", True)):
         model = HashedModel.fit(distinct_subjects(corpus, compat), HashedFeatures(compat=compat))
-        scored = model.score(messages.withColumnRenamed(name, "subject"))
-        messages = scored.withColumnRenamed("verdict", name).select(*columns)
-
-    def by_words(rows: DataFrame, name: str, compat: bool) -> DataFrame:
-        model = WordModel.fit(training_records(corpus, compat), compat)
-        records = with_tokens(rows.withColumnRenamed(name, "subject"), compat).drop("subject")
-        return model.score(records).withColumnRenamed("verdict", name)
-
-    messages = by_words(messages, "word", False).select(*columns)
-    scored = by_words(messages, "word_compat", True)
-    return scored.selectExpr(*columns, "score_spam = 0 AND score_ham = 0 AS underflowed")
+        subjects = messages.withColumn("subject", hashed_subjects.first_subject("raw", compat))
+        messages = model.score(subjects).selectExpr(*messages.columns, f"verdict AS {name}")
+
+    kept = messages.drop("raw").columns
+    word, word_compat = (WordModel.fit(training_records(corpus, c), c) for c in (False, True))
+    tokens = tokenize(word_subjects.first_subject("raw"))
+    compat_tokens = split_at_spaces(word_subjects.compat_first_subject("raw"))
+    by_word = word.score(messages.withColumn("tokens", tokens)).withColumnRenamed("verdict", "word")
+    scored = word_compat.score(by_word.select(*kept, "word", compat_tokens.alias("tokens")))
+    return scored.selectExpr(
+        *kept, "word", "verdict AS word_compat", "score_spam = 0 AND score_ham = 0 AS underflowed"
+    )
 
 
 def quality_per_classifier(verdicts: DataFrame) -> DataFrame:

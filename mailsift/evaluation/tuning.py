@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -14,15 +12,12 @@ from pyspark.sql import functions as F
 from mailsift.evaluation.candidates import OUTCOME_SCHEMA, Outcome, judge_candidates
 from mailsift.functions.hashing import string_hash
 from mailsift.functions.text import split_at_spaces
-from mailsift.functions.verdicts import rounded
 from mailsift.labels import CLASSES, HAM, SPAM
-from mailsift.models.bayes import Recipe
 from mailsift.models.hashed import HashedFeatures, HashedModel, require_both_classes
-from mailsift.models.word import RECORD_KEY, WordModel, WordStats
-from mailsift.operators.counting import TermCounts, class_totals, count_terms, measure_variants
+from mailsift.models.word import WordModel, WordStats
+from mailsift.operators.counting import class_totals, count_terms, measure_variants
 from mailsift.operators.lookup import Lookup, TableSize
-from mailsift.operators.metrics import area_under_roc, confusion, confusion_counts, with_accuracy
-from mailsift.operators.sampling import TEST, TRAIN, on_side, split_by_chance
+from mailsift.operators.metrics import confusion_counts, with_accuracy
 from mailsift.operators.scoring import LinearRule, candidate_margins, sql_double
 from mailsift.sources.scratch import stage
 from mailsift.sources.tables import small_table
@@ -31,17 +26,6 @@ SMOOTHINGS = (0.1, 0.5, 1.0)
 MIN_COUNTS = (1, 2, 5, 10)
 BUCKET_COUNTS = (100, 1000, 10000, 262144)
 
-RECIPES = tuple(
-    Recipe(formula, once, smoothing)
-    for formula, once in (
-        ("word", False),
-        ("multinomial", False),
-        ("multinomial", True),
-        ("bernoulli", True),
-    )
-    for smoothing in (1.0, 0.5)
-)
-
 
 def tune_word_model(
     records: DataFrame,
@@ -98,7 +82,8 @@ def tune_hashed_model(
         # The divisor of the prior is the same for both classes, so it cancels in the margin.
         prior = math.log(totals[f"{label}_records"] + alpha)
         empty_bucket = f"-ln({sql_double(totals[f'{label}_tokens'] / alpha)} + buckets)"
-        return LinearRule(sql_double(prior), empty_bucket, f"log1p({label}_count / {sql_double(alpha)})")
+        weight = f"log1p({label}_count / {sql_double(alpha)})"
+        return LinearRule(sql_double(prior), empty_bucket, weight)
 
     margins = candidate_margins(
         _per_bucket_count(judged.select("msg_id", "label", "subject"), bucket_counts),
@@ -108,7 +93,8 @@ def tune_hashed_model(
     )
     outcomes = dict.fromkeys(product(bucket_counts, smoothings), Outcome())
     found = margins.groupBy("buckets", "candidate").agg(*confusion_counts()).collect()
-    outcomes.update({(buckets, smoothings[index]): Outcome(*cells) for buckets, index, *cells in found})
+    for buckets, candidate, *cells in found:
+        outcomes[buckets, smoothings[candidate]] = Outcome(*cells)
 
     best = max(outcomes, key=lambda pair: (outcomes[pair].correct, -pair[0], pair[1]))
     buckets, alpha = best
@@ -120,42 +106,6 @@ def tune_hashed_model(
     return with_accuracy(small_table(spark, rows, schema))
 
 
-def choose_recipe(
-    records: DataFrame, recipes: Sequence[Recipe] = RECIPES, train_share: float = 0.7
-) -> tuple[Recipe, DataFrame]:
-    """The recipe that does best on held-out records, and a row of results for each recipe.
-
-    The split is by wording, so that a wave of equal subjects cannot lie on both sides. Ranking
-    and deciding matter alike: the sum of ``auc`` and ``accuracy`` picks the winner, and ties
-    go to the recipe that is listed first.
-    """
-    worded = records.select(*RECORD_KEY, "label", "tokens", F.array_join("tokens", " ").alias("wording"))
-    split = split_by_chance(worded, ["wording"], train_share).drop("wording")
-
-    def margins_of(indices: Sequence[int]) -> DataFrame:
-        prepared = recipes[indices[0]].prepare(split)
-        counts = count_terms(on_side(prepared, TRAIN), count_records=True)
-        measured = TermCounts.measure(stage(counts, "terms"))
-        rules = [recipes[index].margin_rule(measured) for index in indices]
-        margins = candidate_margins(on_side(prepared, TEST), RECORD_KEY, measured.lookup, rules)
-        recipe = F.get(F.lit(list(indices)), "candidate").alias("recipe")
-        return margins.select(recipe, "label", "verdict", rounded(F.col("margin")).alias("margin"))
-
-    sharing_counts = (
-        [index for index, recipe in enumerate(recipes) if recipe.once == once]
-        for once in sorted({recipe.once for recipe in recipes})
-    )
-    scored = stage(reduce(DataFrame.unionByName, map(margins_of, sharing_counts)), "margins")
-    quality = confusion(scored, "recipe").join(area_under_roc(scored, ["recipe"]), "recipe")
-    results = dict.fromkeys(recipes, (None, None))
-    results.update({recipes[row.recipe]: (row.auc, row.accuracy) for row in quality.collect()})
-
-    winner = max(recipes, key=lambda recipe: sum(figure or 0 for figure in results[recipe]))
-    rows = ((*astuple(recipe), *results[recipe], recipe == winner) for recipe in recipes)
-    schema = "formula string, once boolean, smoothing double, auc double, accuracy double, best boolean"
-    return winner, small_table(records.sparkSession, rows, schema)
-
-
 def _per_bucket_count(subjects: DataFrame, bucket_counts: Sequence[int]) -> DataFrame:
     """Each subject once per number of ``buckets``, with its words' buckets as ``tokens``."""
     hashed = subjects.withColumn("hashes", F.transform(split_at_spaces("subject"), string_hash))

@@ -88,7 +88,10 @@ def leave_one_out(mail: DataFrame) -> DataFrame:
         records.repartition("msg_id")
         .selectExpr("msg_id", "label", "record_no", "explode_outer(tokens) AS term")
         .groupBy("msg_id", "label", "term")
-        .agg(F.expr("count(term) AS own"), F.expr("count(term) FILTER (WHERE record_no = 0) scored"))
+        .agg(
+            F.expr("count(term) AS own"),
+            F.expr("count(term) FILTER (WHERE record_no = 0) AS scored"),
+        )
     )
     without_own = model.lookup.attach(own_terms).withColumns(
         {f"{c}_count": F.expr(f"{c}_count - IF(label = '{c}', own, 0)") for c in CLASSES}

@@ -20,7 +20,8 @@ from mailsift.functions.text import (
 
 MARKER = "Subject:"
 
-_MARKER_TO_LINE_END = rf"{MARKER}([^\r\n]*)"
+# Captures the rest of the line after a marker, without blanks (up to U+0020) at its ends.
+_SUBJECT = rf"{MARKER}[\x00-\x20&&[^\r\n]]*+((?:[^\r\n]*[^\x00-\x20])?)"
 
 
 def has_marker(line: Column | str) -> Column:
@@ -34,13 +35,13 @@ def marked_lines(raw: Column | str) -> Column:
 
 
 def all_subjects(raw: Column | str) -> Column:
-    """The untrimmed text after the first marker of each subject line."""
-    return F.regexp_extract_all(raw, F.lit(_MARKER_TO_LINE_END), 1)
+    """The trimmed text after the first marker of each subject line."""
+    return F.regexp_extract_all(raw, F.lit(_SUBJECT), 1)
 
 
 def first_subject(raw: Column | str) -> Column:
     """The trimmed text from the first marker to its line's end, or null without a marker."""
-    return by_offset(F.regexp_substr(raw, F.lit(_MARKER_TO_LINE_END)))
+    return F.when(has_marker(raw), F.regexp_extract(raw, _SUBJECT, 1))
 
 
 def by_offset(line: Column | str) -> Column:

@@ -54,7 +54,9 @@ def label_conflicts(labeled: DataFrame) -> DataFrame:
     )
 
 
-def bucket_collisions(subjects: DataFrame, features: HashedFeatures = HashedFeatures()) -> DataFrame:
+def bucket_collisions(
+    subjects: DataFrame, features: HashedFeatures = HashedFeatures()
+) -> DataFrame:
     """Per bucket, how many words share it, how far the classes mix there, and its top word."""
     words = count_terms(subjects.select("label", split_at_spaces("subject").alias("tokens")))
     uses = F.expr("spam_count + ham_count AS uses")

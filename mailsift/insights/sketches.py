@@ -20,17 +20,21 @@ _HLL_LOG_REGISTERS = 14
 
 
 def vocabulary_sketches(records: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the terms per ``week_start`` and ``label``."""
-    tokens = token_rows(records)
-    sketch = F.hll_sketch_agg("term", _HLL_LOG_REGISTERS).alias("sketch")
-    return tokens.groupBy("week_start", "label").agg(sketch)
+    """A HyperLogLog ``sketch`` of the terms per ``week_start`` and ``label``, empty ones too."""
+    per_class = (
+        F.expr(f"hll_sketch_agg(IF(label = '{label}', term, NULL), {_HLL_LOG_REGISTERS}) {label}")
+        for label in CLASSES
+    )
+    weeks = token_rows(records).groupBy("week_start").agg(*per_class)
+    return weeks.unpivot("week_start", list(CLASSES), "label", "sketch")
 
 
 def vocabulary_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct terms per week and up to each week, for spam, ham and both, from the sketches."""
-    per_class = sketches.selectExpr("*", "explode(array('spam', 'ham', 'both')) AS mail_class")
-    weeks = per_class.groupBy("week_start", "mail_class").agg(
-        F.expr("hll_union_agg(IF(mail_class IN (label, 'both'), sketch, NULL)) AS sketch")
+    weeks = (
+        sketches.selectExpr("*", "explode(array(label, 'both')) AS mail_class")
+        .groupBy("week_start", "mail_class")
+        .agg(F.expr("hll_union_agg(sketch) AS sketch"))
     )
     to_date = "hll_union_agg(sketch) OVER (PARTITION BY mail_class ORDER BY week_start)"
     return weeks.selectExpr(
@@ -64,6 +68,7 @@ def margin_quantiles(
 ) -> DataFrame:
     """Per ``received_on``, percentiles of ``margin``, off by at most 1 / accuracy in rank."""
     fractions = [pct / 100 for pct in percents]
+    percent = F.get(F.lit(list(percents)), "index").alias("pct")
     return (
         scored.groupBy("received_on")
         .agg(
@@ -71,7 +76,7 @@ def margin_quantiles(
             F.percentile_approx("margin", fractions, accuracy).alias("margins"),
         )
         .select("*", F.posexplode("margins").alias("index", "margin"))
-        .select("received_on", F.get(F.lit(list(percents)), "index").alias("pct"), "messages", "margin")
+        .select("received_on", percent, "messages", "margin")
     )
 
 

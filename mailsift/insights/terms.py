@@ -96,7 +96,11 @@ def daily_drift(messages: DataFrame, terms: DataFrame) -> DataFrame:
     day_terms = stage(
         messages.selectExpr("received_on", "posexplode_outer(tokens) AS (position, term)")
         .groupBy("received_on", "term")
-        .agg(F.expr("count(term) AS uses"), F.expr("count_if(ifnull(position, 0) = 0) AS openings")),
+        .agg(
+            F.expr("count(term) AS uses"),
+            # Each message has exactly one such row, so these add up to the messages.
+            F.expr("count_if(ifnull(position, 0) = 0) AS openings"),
+        ),
         "day-terms",
     )
     days = day_terms.groupBy("received_on").agg(F.expr("sum(uses) AS token_count"))

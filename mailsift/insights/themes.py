@@ -14,13 +14,16 @@ from mailsift.operators.counting import token_rows
 from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.operators.ordering import first_per_group
 from mailsift.operators.sampling import DEFAULT_SEED
+from mailsift.session import parallelism
 from mailsift.sources.scratch import stage
 
 # The theme of subjects that share no word with enough others.
 MISCELLANEOUS = 0
 
+# The features are this many of the commonest terms. Typical terms are chosen from all.
 VOCABULARY_SIZE = 2048
 
+_PASSES = 10
 _UNCLUSTERED = -1
 
 
@@ -53,7 +56,7 @@ def find_themes(
     theme = F.when(unclustered, MISCELLANEOUS).otherwise(F.row_number().over(by_size))
     sizes = sizes.select("*", theme.alias("theme"), F.expr("sum(size) OVER () AS total"))
 
-    cluster_sizes = Lookup(sizes.select("cluster", "size", "total"), ["cluster"], TableSize(themes + 1))
+    cluster_sizes = Lookup(sizes, ["cluster"], TableSize(themes + 1)).select("size", "total")
     typical = _typical_terms(clustered, cluster_sizes, typical_terms)
     return sizes.join(typical, "cluster", "left").selectExpr(
         "theme",
@@ -75,9 +78,8 @@ def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
         .orderBy(F.desc("messages"), "term")
         .take(VOCABULARY_SIZE)
     )
-    unclustered = wordings.withColumn("cluster", F.lit(_UNCLUSTERED))
     if not common:
-        return unclustered
+        return wordings.withColumn("cluster", F.lit(_UNCLUSTERED))
 
     total = wordings.count()
     vocabulary = [row.term for row in common]
@@ -88,16 +90,22 @@ def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
             ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features"),
         ]
     )
-    has_common_term = F.exists("tokens", lambda token: token.isin(vocabulary))
     # K-means draws its first centres per partition, so the layout must follow from the content.
-    partitions = int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = wordings.where(has_common_term).repartition(partitions, "tokens")
-    points = tf_idf.transform(laid_out.sortWithinPartitions("tokens"))
-    clusters = KMeans(
-        k=themes, seed=seed, distanceMeasure="cosine", weightCol="messages", predictionCol="cluster"
-    ).fit(points)
-    assigned = clusters.transform(points).select(*unclustered.columns)
-    return assigned.unionByName(unclustered.where(~has_common_term))
+    laid_out = wordings.repartition(parallelism(wordings.sparkSession), "tokens")
+    vectors = tf_idf.transform(laid_out.sortWithinPartitions("tokens"))
+    has_common_term = F.array_size(F.unwrap_udt("present")["values"]) > 0
+    points = vectors.where(has_common_term)
+    k_means = KMeans(
+        k=themes,
+        seed=seed,
+        maxIter=_PASSES,
+        distanceMeasure="cosine",
+        weightCol="messages",
+        predictionCol="cluster",
+    )
+    assigned = k_means.fit(points).transform(points)
+    left_over = vectors.where(~has_common_term).withColumn("cluster", F.lit(_UNCLUSTERED))
+    return assigned.unionByName(left_over).select(*wordings.columns, "cluster")
 
 
 def _typical_terms(clustered: DataFrame, sizes: Lookup, count: int) -> DataFrame:

@@ -84,8 +84,8 @@ def subject_bursts(
     ).where("wording != ''")
 
     in_time = Window.partitionBy("wording").orderBy("slot")
-    pause = F.col("first_at") - F.lag("last_at").over(in_time)
-    opening = F.when(pause <= F.expr(f"INTERVAL {gap_minutes:d} MINUTES"), None).otherwise(F.col("first_at"))
+    deadline = F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
+    opening = F.expr("IF(first_at <= deadline, NULL, first_at)")
     burst = "OVER (PARTITION BY wording, started_at)"
     slots = stage(
         messages.groupBy(*in_slot)
@@ -94,8 +94,8 @@ def subject_bursts(
             F.expr("max(received_at) AS last_at"),
             F.expr("count(*) AS in_slot"),
         )
-        .withColumn("opening", opening)
-        .withColumn("started_at", F.max("opening").over(in_time))
+        .withColumn("deadline", deadline)
+        .withColumn("started_at", F.max(opening).over(in_time))
         .selectExpr(*in_slot, "started_at", f"sum(in_slot) {burst} AS messages")
         .where(F.col("messages") >= min_messages),
         "burst-slots",

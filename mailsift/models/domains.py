@@ -43,7 +43,8 @@ class DomainModels:
         stats = with_priors(by_model.agg(*class_totals(), *vocabulary_sizes()))
         is_global = F.col("model_name") == GLOBAL_MODEL
         has_enough = F.least("spam_records", "ham_records") >= min_records
-        draft = draft.put(STATS_TABLE, stats.where(F.isnotnull("p_spam") & (is_global | has_enough)))
+        can_score = F.isnotnull("p_spam")
+        draft = draft.put(STATS_TABLE, stats.where(can_score & (is_global | has_enough)))
 
         models = WordModelSet.of_snapshot(draft, "model_name")
         if not models.stats.size.rows:

@@ -120,18 +120,21 @@ class WordModel:
         compat: bool = False,
         path: str | None = None,
         smoothing: float = 1.0,
+        require_both_classes: bool = True,
         **notes: Any,
     ) -> WordModel:
         """Make a model of term counts. With ``path``, it replaces the model saved there.
 
         The counts are computed once, straight into the place where they are kept. ``notes``
-        are saved along with the settings.
+        are saved along with the settings. A model that lacks a class cannot be loaded again.
         """
-        if path is None:
-            return cls.over(stage(counts, TERMS_TABLE), compat, smoothing).checked()
-        draft = Snapshot.blank(counts.sparkSession, path).put(TERMS_TABLE, counts)
-        model = cls.over(draft.table(TERMS_TABLE), compat, smoothing).checked()
-        draft.with_info(**notes, **model.description()).publish()
+        draft = Snapshot.blank(counts.sparkSession, path).put(TERMS_TABLE, counts) if path else None
+        terms = draft.table(TERMS_TABLE) if draft else stage(counts, TERMS_TABLE)
+        model = cls.over(terms, compat, smoothing)
+        if require_both_classes:
+            model.checked()
+        if draft:
+            draft.with_info(**notes, **model.description()).publish()
         return model
 
     @classmethod

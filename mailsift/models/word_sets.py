@@ -107,11 +107,8 @@ class WordModelSet:
             ),
             "dated-terms",
         )
-        sizes = (
-            paired.groupBy(date)
-            .agg(*_size_gains())
-            .selectExpr(date, *(f"sum({n}) OVER (ORDER BY {date}) - {n} {n}" for n in _SIZE_COLUMNS))
-        )
+        earlier_gains = (f"sum({n}) OVER (ORDER BY {date}) - {n} AS {n}" for n in _SIZE_COLUMNS)
+        sizes = paired.groupBy(date).agg(*_size_gains()).selectExpr(date, *earlier_gains)
         return cls._of(paired, Lookup(with_priors(sizes), [date], CALENDAR_SIZE))
 
     @classmethod

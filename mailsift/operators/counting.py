@@ -126,5 +126,6 @@ def measure_variants(
         spam, ham = (f"{count.format(label=label)} > 0" for label in CLASSES)
         return F.expr(f"struct(count_if({spam}), count_if({ham}), count_if({spam} OR {ham}))")
 
-    rows, text, *found = terms.agg(F.count("*"), term_bytes(), *map(sizes, variants.values())).first()
+    measures = (F.count("*"), term_bytes(), *map(sizes, variants.values()))
+    rows, text, *found = terms.agg(*measures).first()
     return Lookup(terms, ["term"], TableSize(rows, text)), dict(zip(variants, map(tuple, found)))

@@ -13,7 +13,9 @@ from mailsift.operators.counting import occurring, summed_counts
 from mailsift.sources.model_text import (
     HEADER_FIELDS,
     SEPARATOR,
+    is_term_line,
     last_counts,
+    term_lines,
     with_header,
     with_term,
 )
@@ -21,29 +23,32 @@ from mailsift.sources.model_text import (
 
 def headers(files: DataFrame) -> DataFrame:
     """Each file with its header fields and its ``header_problem``, null if it is usable."""
-    start = F.split("model_text", r"\r\n|\r|\n", len(HEADER_FIELDS) + 1)
-    return with_header(files.withColumn("_start", start), "_start").drop("_start")
+    return with_header(files, F.split("model_text", r"\r\n|\r|\n", len(HEADER_FIELDS) + 1))
 
 
-def usable_files(files: DataFrame) -> DataFrame:
-    """The files with a valid header, and its fields."""
-    return headers(files).where("header_problem IS NULL").drop("header_problem")
+def usable(parsed: DataFrame) -> DataFrame:
+    """The rows of ``headers`` whose header is valid."""
+    return parsed.where("header_problem IS NULL")
+
+
+def unusable(parsed: DataFrame) -> DataFrame:
+    """The other rows of ``headers``."""
+    return parsed.where("header_problem IS NOT NULL")
 
 
 def body_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header, with its term and counts if it is a term line."""
+    """``model_id, line_no, line`` for each line after the header."""
     lines = files.select("model_id", F.posexplode(split_lines("model_text")).alias("index", "line"))
     body = lines.where(f"index >= {len(HEADER_FIELDS)}")
-    return with_term(body.selectExpr("model_id", "index + 1 AS line_no", "line"))
+    return body.selectExpr("model_id", "index + 1 AS line_no", "line")
 
 
 def model_terms(files: DataFrame) -> DataFrame:
     """``model_id, term, spam_count, ham_count``, from the last line of each term."""
-    lines = body_lines(files).where("term IS NOT NULL")
-    return lines.groupBy("model_id", "term").agg(*last_counts("line_no"))
+    return term_lines(body_lines(files)).groupBy("model_id", "term").agg(*last_counts("line_no"))
 
 
-def rejects(files: DataFrame) -> DataFrame:
+def rejects(parsed: DataFrame) -> DataFrame:
     """What an import leaves out, with a ``reason``: unusable models, and bad lines of the rest."""
     line = F.col("line")
     reason = (
@@ -52,11 +57,9 @@ def rejects(files: DataFrame) -> DataFrame:
         .when(F.array_size(F.split(line, SEPARATOR)) < 3, "too few fields")
         .otherwise("invalid count")
     )
-    skipped = body_lines(usable_files(files)).where("term IS NULL")
-    unusable = headers(files).where("header_problem IS NOT NULL")
-    return skipped.select("model_id", "line_no", "line", reason.alias("reason")).unionByName(
-        unusable.selectExpr("model_id", "header_problem AS reason"), allowMissingColumns=True
-    )
+    lines = body_lines(usable(parsed)).where(~is_term_line()).withColumn("reason", reason)
+    models = unusable(parsed).selectExpr("model_id", "header_problem AS reason")
+    return lines.unionByName(models, allowMissingColumns=True)
 
 
 def validate(files: DataFrame) -> DataFrame:
@@ -64,11 +67,11 @@ def validate(files: DataFrame) -> DataFrame:
 
     ``sizes_match`` says whether a usable model's header agrees with its term lines.
     """
-    counts_differ = "min(spam_count) < max(spam_count) OR min(ham_count) < max(ham_count)"
+    conflict = F.expr("min(spam_count) < max(spam_count) OR min(ham_count) < max(ham_count)")
     per_term = (
-        body_lines(files)
+        with_term(body_lines(files))
         .groupBy("model_id", "term")
-        .agg(F.expr("count(*) AS lines"), F.expr(f"{counts_differ} AS conflict"), *last_counts("line_no"))
+        .agg(F.expr("count(*) AS lines"), conflict.alias("conflict"), *last_counts("line_no"))
     )
     found = per_term.groupBy("model_id").agg(
         F.expr("sum(lines) AS body_lines"),
@@ -96,6 +99,6 @@ def validate(files: DataFrame) -> DataFrame:
 
 
 def merged_counts(files: DataFrame) -> DataFrame:
-    """The term counts of all usable models added up, with the number of ``models`` per term."""
-    terms = model_terms(usable_files(files))
+    """The term counts of the files added up, with the number of ``models`` per term."""
+    terms = model_terms(files)
     return occurring(terms.groupBy("term").agg(*summed_counts(), F.expr("count(*) AS models")))

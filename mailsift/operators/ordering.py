@@ -30,6 +30,7 @@ def running_totals(
     blocked = stage(rows.withColumn("_block", block), "blocks")
     earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(*by).orderBy("_block")
+    earlier_blocks = group.rowsBetween(*earlier)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_block = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(*earlier)
 
@@ -37,7 +38,7 @@ def running_totals(
     offsets = totals.select(
         *by,
         "_block",
-        *(F.sum(name).over(group.rowsBetween(*earlier)).alias(f"{name}_before") for name in amounts),
+        *(F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
     return (

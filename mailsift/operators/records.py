@@ -6,17 +6,11 @@ Subjects are always cut out before any shuffle, so message bodies stay where the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import hashed_subjects, word_subjects
-from mailsift.functions.text import (
-    split_at_line_ends,
-    split_at_spaces,
-    split_lines,
-    tokenize,
-    trim_blanks,
-)
+from mailsift.functions.text import split_at_line_ends, split_at_spaces, split_lines, tokenize
 from mailsift.labels import CLASSES
 
 
@@ -60,13 +54,12 @@ def records_of_subjects(messages: DataFrame) -> DataFrame:
     """One row per entry of ``subjects``, as ``record_no`` and ``tokens``."""
     records = messages.select("*", F.posexplode_outer("subjects").alias("record_no", "subject"))
     # An inner explode would make Spark evaluate the array again, to filter out the empty ones.
-    records = records.where("record_no IS NOT NULL")
-    return records.withColumn("tokens", tokenize(trim_blanks("subject"))).drop("subjects", "subject")
+    return with_tokens(records.where("record_no IS NOT NULL")).drop("subjects", "subject")
 
 
 def first_of_subjects(messages: DataFrame) -> DataFrame:
     """Add the ``subject`` and ``tokens`` by which a message with ``subjects`` is classified."""
-    return with_tokens(messages.withColumn("subject", trim_blanks(F.get("subjects", 0))))
+    return with_tokens(messages.withColumn("subject", F.get("subjects", 0)))
 
 
 def training_records(mail: DataFrame, compat: bool = False) -> DataFrame:
@@ -106,8 +99,12 @@ def cleaned_subjects(mail: DataFrame, compat: bool = False) -> DataFrame:
 
 def distinct_subjects(mail: DataFrame, compat: bool = False) -> DataFrame:
     """The hashed classifier's records: each cleaned subject once, as ham if any ham has it."""
-    # "ham" sorts before "spam".
-    return cleaned_subjects(mail, compat).groupBy("subject").agg(F.min("label").alias("label"))
+    return cleaned_subjects(mail, compat).groupBy("subject").agg(ham_wins())
+
+
+def ham_wins() -> Column:
+    """An aggregate for the ``label`` of a subject that may have been filed under both."""
+    return F.expr("IF(bool_or(label = 'ham'), 'ham', 'spam') AS label")
 
 
 def first_cleaned_subjects(mail: DataFrame, compat: bool = False) -> DataFrame:

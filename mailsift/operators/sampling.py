@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mailsift.errors import InputError
 from mailsift.functions.hashing import seeded_draw
 from mailsift.operators.ordering import with_place
+from mailsift.session import parallelism
 
 DEFAULT_SEED = 42
 TRAIN = "train"
@@ -21,8 +22,7 @@ _BLOCKS_PER_PARTITION = 16
 
 def shuffle(rows: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``place``, from 1 to ``places``, in a random order. ``key`` must identify a row."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.floor(F.col("_draw") * (partitions * _BLOCKS_PER_PARTITION))
+    block = F.floor(F.col("_draw") * (parallelism(rows.sparkSession) * _BLOCKS_PER_PARTITION))
     drawn = rows.withColumn("_draw", seeded_draw(seed, *key))
     return with_place(drawn, block, ["_draw", *key]).drop("_draw")
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from mailsift.functions.verdicts import decide, margin
 from mailsift.operators.lookup import Lookup
 
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "float", "double", "date", "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class LinearRule:
@@ -53,12 +55,12 @@ def aggregate_tokens(
     partitioned by a key and the terms are broadcast, nothing is shuffled.
     """
     counted = records.withColumn("token_count", F.array_size("tokens"))
-    carried = [f"`{name}`" for name in counted.columns if name not in (*keys, "tokens")]
+    carried = {name: kind for name, kind in counted.dtypes if name not in (*keys, "tokens")}
     tokens = counted.selectExpr("*", "posexplode_outer(tokens) AS (position, term)").selectExpr(
         *(f"`{name}`" for name in (*keys, "position", "term")),
-        *(f"IF(position > 0, NULL, {name}) AS {name}" for name in carried),
+        *(f"IF(position > 0, NULL, `{name}`) AS `{name}`" for name in carried),
     )
-    restored = [F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in carried]
+    restored = (_only_value(name, kind) for name, kind in carried.items())
     return terms.attach(tokens).groupBy(*keys).agg(*restored, *aggregates)
 
 
@@ -109,3 +111,11 @@ def candidate_margins(
 def unknown_tokens() -> Column:
     """An ``extra`` aggregate: how many of a record's tokens the model has never seen."""
     return F.expr("CAST(count(term) - count(known) AS int) AS unknown_tokens")
+
+
+def _only_value(name: str, kind: str) -> Column:
+    """An aggregate for the one non-null value of a column in its group."""
+    if kind in _FIXED_WIDTH_TYPES:
+        return F.expr(f"first(`{name}`) IGNORE NULLS AS `{name}`")
+    # On a string or array, ``first`` would copy the value again for every later row.
+    return F.expr(f"get(collect_list(`{name}`), 0) AS `{name}`")

@@ -22,5 +22,4 @@ def import_folders(
     costs far more than reading them, so a large corpus should be imported once.
     """
     mail = read_folders(spark, labels).withColumn("line_count", F.array_size(split_lines("raw")))
-    # A task reads only a few small files, and would otherwise write one just as small.
-    return publish_table(mail.hint("rebalance"), output_path, MESSAGES_TABLE)
+    return publish_table(mail, output_path, MESSAGES_TABLE)

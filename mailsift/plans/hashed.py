@@ -42,8 +42,9 @@ class HashedBuild:
 def write_subjects(subjects: DataFrame, path: str) -> DataFrame:
     """Publish subjects as lines of text, in a folder per label, and return them as read back."""
     lines = subjects.selectExpr("subject AS value", "label")
-    draft = Snapshot.blank(subjects.sparkSession, path).put(SUBJECTS_TABLE, lines, ["label"], "text")
-    return draft.publish().table(SUBJECTS_TABLE).withColumnRenamed("value", "subject")
+    draft = Snapshot.blank(subjects.sparkSession, path)
+    published = draft.put(SUBJECTS_TABLE, lines, ["label"], file_format="text").publish()
+    return published.table(SUBJECTS_TABLE).withColumnRenamed("value", "subject")
 
 
 def build_hashed_model(

@@ -34,21 +34,25 @@ class Merge:
 
 def import_model_files(files: DataFrame, output_path: str) -> Snapshot:
     """Publish the usable models' terms and statistics, and whatever was left out and why."""
-    usable = model_files.usable_files(files)
+    parsed = model_files.headers(files)
+    usable = model_files.usable(parsed)
     return (
         Snapshot.blank(files.sparkSession, output_path)
         .put(TERMS_TABLE, model_files.model_terms(usable))
         .put(STATS_TABLE, usable.select("model_id", *STAT_COLUMNS))
-        .put(REJECTS_TABLE, model_files.rejects(files))
+        .put(REJECTS_TABLE, model_files.rejects(parsed))
         .publish()
     )
 
 
 def merge_model_files(files: DataFrame, model_path: str) -> Merge:
     """Add up all usable models, and save the sum as an ordinary word model."""
-    unusable = model_files.headers(files).where("header_problem IS NOT NULL").count()
+    parsed = model_files.headers(files)
+    unusable = model_files.unusable(parsed).count()
     logger.info("%d unusable model files are left out of the merge", unusable)
-    return Merge(WordModel.from_counts(model_files.merged_counts(files), path=model_path), unusable)
+    counts = model_files.merged_counts(model_files.usable(parsed))
+    model = WordModel.from_counts(counts, path=model_path, require_both_classes=False)
+    return Merge(model, unusable)
 
 
 def classify_by_mailbox(
@@ -58,16 +62,16 @@ def classify_by_mailbox(
 
     ``status`` is ok, or says why a message has no verdict: no_model, bad_model or no_subject.
     """
-    headers = model_files.headers(files).selectExpr(
-        "model_id", *STAT_COLUMNS, "header_problem IS NULL AS usable"
-    )
-    terms = model_files.model_terms(model_files.usable_files(files))
+    parsed = model_files.headers(files)
+    headers = parsed.selectExpr("model_id", *STAT_COLUMNS, "header_problem IS NULL AS usable")
+    terms = model_files.model_terms(model_files.usable(parsed))
     models = WordModelSet(
         Lookup.measured(stage(terms, "terms"), "model_id", "term"),
         Lookup.measured(stage(headers, "headers"), "model_id"),
     )
     messages = first_subjects(inbox.select("msg_id", "mailbox_id", "raw"))
-    assigned = with_tokens(with_mailbox(messages, mailboxes, "model_id"))
+    assigned = with_mailbox(messages, mailboxes, "model_id")
+    records = with_tokens(assigned).select("msg_id", "model_id", "tokens")
     status = (
         F.when(F.isnull("usable"), "no_model")
         .when(~F.col("usable"), "bad_model")
@@ -76,7 +80,7 @@ def classify_by_mailbox(
     )
     results = ("unknown_tokens", "log_spam", "log_ham", "verdict")
     verdicts = (
-        models.score(assigned.select("msg_id", "model_id", "tokens"), MESSAGE_KEY, [unknown_tokens()])
+        models.score(records, MESSAGE_KEY, [unknown_tokens()])
         .withColumn("status", status)
         .selectExpr(
             "msg_id",

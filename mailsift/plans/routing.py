@@ -37,8 +37,11 @@ def route_mail(
     output = Snapshot.latest(spark, output_path)
     finished = set(map(date.fromisoformat, output.info.get("finished_days", [])))
     dated = inbox.withColumn("received_on", F.to_date("received_at"))
-    pending = sorted({day for (day,) in dated.select("received_on").distinct().collect()} - finished)
+    all_days = {day for (day,) in dated.select("received_on").distinct().collect()}
+    pending = sorted(all_days - finished)
     steps = [pending[at : at + days_per_step] for at in range(0, len(pending), days_per_step)]
+    if not steps and MESSAGES_TABLE not in output:
+        steps = [[]]  # Publishes an empty table, so that readers find one.
 
     filed: list[date] = []
     for days in steps[:max_steps]:
@@ -48,13 +51,12 @@ def route_mail(
         filed += days
         done = sorted(day.isoformat() for day in finished.union(filed))
         output = output.with_info(finished_days=done).publish()
-        logger.info("filed the mail of %s to %s", days[0], days[-1])
+        logger.info("filed %d of %d pending days", len(filed), len(pending))
     return filed
 
 
 def _with_folder(model: WordModel, mail: DataFrame) -> DataFrame:
-    verdicts = model.classify(mail.withColumn("text", F.col("raw"))).withColumnRenamed("text", "raw")
+    verdicts = model.classify(mail.selectExpr("*", "raw AS text")).withColumnRenamed("text", "raw")
+    filed = verdicts.select(*mail.columns, folder_for("verdict").alias("folder"))
     # Rebalancing gives each folder and day a few files of a good size, and splits a heavy day.
-    return verdicts.select(*mail.columns, folder_for("verdict").alias("folder")).hint(
-        "rebalance", *_LAYOUT
-    )
+    return filed.hint("rebalance", *_LAYOUT)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.evaluation.tuning import choose_recipe
+from mailsift.evaluation.recipes import choose_recipe
 from mailsift.functions.verdicts import margin, rounded, sigmoid, spam_if
 from mailsift.insights.terms import CHI_SQUARE_THRESHOLD, chi_square
 from mailsift.models.bayes import BayesModel
-from mailsift.models.word import TERMS_TABLE, WordModel
+from mailsift.models.word import WordModel
 from mailsift.operators.counting import TermCounts, count_terms, once_per_record
 from mailsift.operators.records import training_records
 from mailsift.sources.scratch import stage
-from mailsift.sources.snapshots import Snapshot, publish_table
+from mailsift.sources.snapshots import publish_table
 
 CANDIDATES_TABLE = "candidates"
 
@@ -31,9 +31,9 @@ def select_terms(
     tested = chi_square(TermCounts.measure(presence), threshold)
 
     selected = count_terms(records).join(tested.where("selected"), "term", "left_semi")
-    draft = Snapshot.blank(labeled.sparkSession, model_path).put(TERMS_TABLE, selected)
-    model = WordModel.over(draft.table(TERMS_TABLE))
-    draft.with_info(pruned_by={"chi_square": threshold}, **model.description()).publish()
+    WordModel.from_counts(
+        selected, path=model_path, require_both_classes=False, pruned_by={"chi_square": threshold}
+    )
     return tested
 
 

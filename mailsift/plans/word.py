@@ -81,6 +81,6 @@ def classify_with_word_model(
     draft = draft.put(VERDICTS_TABLE, model.classify_strictly(mail), ["status"])
     verdicts = draft.table(VERDICTS_TABLE)
     if unknown == "fail" and (held := verdicts.where("status = 'unknown_term'").first()):
-        raise UnknownTermError(f"message {held.msg_id} has the unknown token {held.first_unknown!r}")
+        raise UnknownTermError(f"message {held.msg_id} has unknown token {held.first_unknown!r}")
     draft.publish()
     return verdicts

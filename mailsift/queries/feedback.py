@@ -9,7 +9,7 @@ from mailsift.plans import feedback as jobs
 from mailsift.plans.word import classify_with_word_model
 from mailsift.queries.shared import saved_word_model
 from mailsift.sources.scratch import scratch_path
-from mailsift.sources.tables import read_table, table_path
+from mailsift.sources.tables import read_tables, table_path
 
 
 def merge_reports_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def update_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the saved word model from the reports, and list its terms with their changes."""
     model_path = saved_word_model(spark, data_dir)
     update = jobs.update_word_model(model_path, *_mail_and_reports(spark, data_dir))
-    return update.model.with_stats(update.model.terms.join(update.changes, "term", "left").fillna(0))
+    terms = update.model.terms.join(update.changes, "term", "left").fillna(0)
+    return update.model.with_stats(terms)
 
 
 def rescore_after_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +52,4 @@ def classify_with_daily_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mail_and_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, t) for t in ("labeled_mail", "inbox_mail", "mail_reports")]
+    return read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")

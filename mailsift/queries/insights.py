@@ -17,13 +17,12 @@ from mailsift.queries.shared import (
 )
 from mailsift.sources.scratch import scratch_path, stage
 from mailsift.sources.snapshots import publish_table
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, read_tables
 
 
 def messages_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages per class, and those that give no subject or several."""
-    labeled, inbox = (read_table(spark, data_dir, name) for name in ("labeled_mail", "inbox_mail"))
-    return corpus.messages_per_class(labeled, inbox)
+    return corpus.messages_per_class(*read_tables(spark, data_dir, "labeled_mail", "inbox_mail"))
 
 
 def subject_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

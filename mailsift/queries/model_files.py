@@ -10,7 +10,7 @@ from mailsift.operators.lookup import Lookup
 from mailsift.operators.model_files import validate
 from mailsift.plans import model_files as jobs
 from mailsift.sources.scratch import scratch_path
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, read_tables
 
 
 def load_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +35,5 @@ def merge_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_with_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each incoming message with the model file that is assigned to its mailbox."""
-    inputs = (read_table(spark, data_dir, t) for t in ("inbox_mail", "mailboxes", "model_files"))
+    inputs = read_tables(spark, data_dir, "inbox_mail", "mailboxes", "model_files")
     return jobs.classify_by_mailbox(*inputs, scratch_path(spark, "verdicts"))

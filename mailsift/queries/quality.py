@@ -30,15 +30,15 @@ _GRID_RESULTS = (*metrics.CONFUSION_COLUMNS, "accuracy", "best")
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the word and hashed classifiers, default and compat, on the judged messages."""
-    subjects = comparison.subjects_for_all(read_table(spark, data_dir, "inbox_mail"))
-    messages = judged(subjects, read_table(spark, data_dir, "mail_reports"))
+    inbox = comparison.short_messages(read_table(spark, data_dir, "inbox_mail"))
+    messages = judged(inbox, read_table(spark, data_dir, "mail_reports"))
     verdicts = comparison.classify_with_all(read_table(spark, data_dir, "labeled_mail"), messages)
     return comparison.quality_per_classifier(verdicts)
 
 
 def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count on all incoming mail where the four classifiers disagree, and the underflows there."""
-    messages = comparison.subjects_for_all(read_table(spark, data_dir, "inbox_mail"))
+    messages = comparison.short_messages(read_table(spark, data_dir, "inbox_mail"))
     verdicts = comparison.classify_with_all(read_table(spark, data_dir, "labeled_mail"), messages)
     return comparison.agreement(verdicts)
 

@@ -11,7 +11,7 @@ from mailsift.plans.hashed import SUBJECTS_TABLE
 from mailsift.queries.shared import INBOX, saved_hashed_model, saved_word_model
 from mailsift.sources.scratch import scratch_path
 from mailsift.sources.snapshots import Snapshot, read_published
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, read_tables
 from mailsift.streaming import classify, learning, matching
 from mailsift.streaming.replay import FolderFeed, TableFeed, replay, waves_by_time
 
@@ -79,8 +79,8 @@ def stream_verdicts_with_reports(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_adaptive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify mail in order of receipt, while learning from users' reports as they come."""
-    labeled, mail, marks = (
-        read_table(spark, data_dir, name) for name in ("labeled_mail", "inbox_mail", "mail_reports")
+    labeled, mail, marks = read_tables(
+        spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports"
     )
     wave_of = waves_by_time(mail, "received_at")
     inbox = TableFeed(mail, "inbox_mail", wave_of("received_at"))

@@ -15,7 +15,9 @@ sizes AS (
            count(*) FILTER (label = 'ham') AS ham_size, count(*) AS size
     FROM records)"""
 
-_PRESENCE = word_models("present", "(SELECT * REPLACE (list_distinct(tokens) AS tokens) FROM records)")
+_PRESENCE = word_models(
+    "present", "(SELECT * REPLACE (list_distinct(tokens) AS tokens) FROM records)"
+)
 
 _WITH_VERDICTS = f"""
 SELECT msg_id, log_spam, log_ham, {VERDICT} AS verdict FROM inbox LEFT JOIN logs USING (msg_id)"""
@@ -83,7 +85,8 @@ teaching AS (
     UNION ALL SELECT [], label, tokens FROM records),
 assigned AS (
     SELECT msg_id, mail_domain, tokens, coalesce(own_model.model, []) AS model
-    FROM messages LEFT JOIN mailboxes USING (mailbox_id) LEFT JOIN own_model USING (mail_domain))""",
+    FROM messages LEFT JOIN mailboxes USING (mailbox_id)
+    LEFT JOIN own_model USING (mail_domain))""",
     word_models("local", "teaching"),
     scored("verdicts", "assigned", "local"),
     """

@@ -13,7 +13,7 @@ from mailsift.plans.routing import route_mail
 from mailsift.queries.shared import INBOX, saved_word_model, unpacked_mail_files, word_model
 from mailsift.sources.files import Location
 from mailsift.sources.mail import MESSAGES_TABLE
-from mailsift.sources.model_text import HEADER_FIELDS, with_term
+from mailsift.sources.model_text import HEADER_FIELDS, term_lines
 from mailsift.sources.scratch import scratch_path
 from mailsift.sources.snapshots import read_published
 from mailsift.sources.tables import read_table, small_table, table_path
@@ -59,7 +59,7 @@ def save_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
         ((number, "", float(line), None) for number, line in numbered),
         "header_line int, term string, header_value double, term_line string",
     )
-    terms = with_term(spark.read.text(file.pattern).toDF("line")).where("term IS NOT NULL")
+    terms = term_lines(spark.read.text(file.pattern).toDF("line"))
     return header.unionByName(
         terms.selectExpr("0 AS header_line", "term", "line AS term_line"), allowMissingColumns=True
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
+from mailsift.session import parallelism
 from mailsift.sources.files import Location
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,7 +43,8 @@ def read_folders(spark: SparkSession, labels: Mapping[str, str | None]) -> DataF
         label = F.lit(labels[path]).cast("string").alias("label")
         return _messages(reader.load(folder.pattern), folder).select("file_path", label, "raw")
 
-    return reduce(DataFrame.unionByName, map(labeled, labels))
+    # Spark would give each task only some thirty files, however small they are.
+    return reduce(DataFrame.unionByName, map(labeled, labels)).coalesce(parallelism(spark))
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +60,7 @@ def watch_folder(spark: SparkSession, path: str) -> DataFrame:
         .options(maxFileAge="36500d", **_READ_OPTIONS)
         .load(folder.pattern)
     )
-    return _messages(files, folder)
+    return _messages(files, folder).coalesce(parallelism(spark))
 
 
 def unpack_files(archive: DataFrame, path: str) -> int:

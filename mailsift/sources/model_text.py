@@ -29,37 +29,37 @@ _DECIMAL = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
 _TERM_LINE = rf"\A[^{SEPARATOR}]++{SEPARATOR}{_COUNT}{SEPARATOR}{_COUNT}({SEPARATOR}|\z)"
 
 
-def with_header(files: DataFrame, lines: str) -> DataFrame:
-    """Add the header fields, parsed from the array column ``lines``, and ``header_problem``.
+def with_header(files: DataFrame, lines: Column | str) -> DataFrame:
+    """Add the header fields, parsed from an array of ``lines``, and ``header_problem``.
 
     A prior must lie above 0 and at most at 1, and a size above 0. A field that is missing or
     breaks its rule is null. ``header_problem`` names the first such field, and is null for a
     usable model.
     """
-    fields = {}
-    for index, name in enumerate(HEADER_FIELDS):
-        parse = _prior if name in PRIOR_FIELDS else _size
-        fields[name] = parse(F.get(lines, index))
+    # Behind a generator, a later filter on the fields cannot make Spark split the text again.
+    files = files.select("*", F.explode(F.array(lines)).alias("_lines"))
+    fields = {
+        name: (_prior if name in PRIOR_FIELDS else _size)(F.get("_lines", index))
+        for index, name in enumerate(HEADER_FIELDS)
+    }
     problems = (F.expr(f"IF({name} IS NULL, 'invalid {name}', NULL)") for name in HEADER_FIELDS)
-    return files.withColumns(fields).withColumn("header_problem", F.coalesce(*problems))
+    parsed = files.withColumns(fields).drop("_lines")
+    return parsed.withColumn("header_problem", F.coalesce(*problems))
+
+
+def is_term_line() -> Column:
+    """Whether ``line`` starts with a term and two counts. Further fields are ignored."""
+    return F.col("line").rlike(_TERM_LINE)
 
 
 def with_term(lines: DataFrame) -> DataFrame:
-    """Add ``term, spam_count, ham_count``, all null unless ``line`` is a term line.
+    """Add ``term, spam_count, ham_count``, all null unless ``line`` is a term line."""
+    return _with_fields(lines, F.when(is_term_line(), F.col("line")))
 
-    Fields after the third are ignored.
-    """
-    fields = F.when(F.col("line").rlike(_TERM_LINE), F.split("line", SEPARATOR, 4))
-    return (
-        lines.withColumn("_fields", fields)
-        .selectExpr(
-            "*",
-            "_fields[0] AS term",
-            "bigint(_fields[1]) AS spam_count",
-            "bigint(_fields[2]) AS ham_count",
-        )
-        .drop("_fields")
-    )
+
+def term_lines(lines: DataFrame) -> DataFrame:
+    """Only the term lines, with ``term, spam_count, ham_count``."""
+    return _with_fields(lines.where(is_term_line()), F.col("line"))
 
 
 def last_counts(order: Column | str) -> list[Column]:
@@ -79,7 +79,7 @@ def read_model_text(spark: SparkSession, path: str) -> tuple[dict[str, float], D
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     lines = spark.read.text(file.pattern).select(F.col("value").alias("line"), place.alias("place"))
     # Valid header lines hold no separator, so they drop out with the other non-term lines.
-    terms = with_term(lines).where("term IS NOT NULL").groupBy("term").agg(*last_counts("place"))
+    terms = term_lines(lines).groupBy("term").agg(*last_counts("place"))
     return {name: header[name] for name in HEADER_FIELDS}, terms
 
 
@@ -101,6 +101,12 @@ def write_model_text(header: Mapping[str, float], terms: DataFrame, path: str) -
         whole.supersede(target)
 
 
+def _with_fields(lines: DataFrame, term_line: Column) -> DataFrame:
+    fields = ("_fields[0] term", "bigint(_fields[1]) spam_count", "bigint(_fields[2]) ham_count")
+    split = lines.withColumn("_fields", F.split(term_line, SEPARATOR, 4))
+    return split.selectExpr("*", *fields).drop("_fields")
+
+
 def _plain(number: float) -> str:
     return format(Decimal(repr(number)), "f")
 

@@ -168,12 +168,14 @@ class Snapshot:
         schema = StructType.fromJson(table.schema)
         if table.key:
             schema.add(DELETED, "boolean")
-        reader = self.root.spark.read.format(table.file_format).schema(schema)
-        paths = [f"{self.root.pattern}/{folder}" for folder in folders]
-        if table.partition_by:
-            # Spark discovers partition values under one root folder at a time.
-            return reduce(DataFrame.unionByName, map(reader.load, paths)).select(*schema.names)
-        return reader.load(paths)
+        spark = self.root.spark
+        reader = spark.read.format(table.file_format).schema(schema)
+        if not table.partition_by:
+            return reader.load([f"{self.root.pattern}/{folder}" for folder in folders])
+        # Spark discovers partition values under one folder at a time, and none in an empty one.
+        filled = [found for folder in folders if (found := self.root / folder).names()]
+        scans = [reader.load(folder.pattern).select(*schema.names) for folder in filled]
+        return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
 
     def _newest_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         """For each key, its row in the last of these folders that has one."""

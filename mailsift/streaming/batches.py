@@ -52,11 +52,18 @@ def publish_batches(stream: DataFrame, output_path: str, step: Step) -> DataStre
     return writer.foreachBatch(publish)
 
 
+def run_available(job: DataStreamWriter) -> None:
+    """Start a job, let it work off everything that has arrived, and stop it."""
+    query = job.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def merge_streams(*streams: DataFrame) -> DataFrame:
     """Several streams as one, so that a single job sees them all. See ``separate_batch``."""
-    wrapped = (
-        stream.select(F.struct("*").alias(f"stream_{index}")) for index, stream in enumerate(streams)
-    )
+    wrapped = (rows.selectExpr(f"struct(*) AS stream_{n}") for n, rows in enumerate(streams))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
 
 

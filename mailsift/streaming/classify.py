@@ -41,7 +41,7 @@ def hashed_delivery(model: HashedModel, mail: DataFrame, output_path: str) -> Da
     The hashed model is a column expression, so this is a plain streaming query with Spark's
     own exactly-once file sink. Read the output with ``spark.read.parquet``.
     """
-    verdicts = model.classify(mail.withColumn("text", F.col("raw"))).withColumnRenamed("text", "raw")
+    verdicts = model.classify(mail.selectExpr("*", "raw AS text")).withColumnRenamed("text", "raw")
     return (
         verdicts.withColumn("folder", folder_for("verdict"))
         .writeStream.format("parquet")
@@ -60,13 +60,15 @@ def hourly_counts(model: WordModel, mail: DataFrame, output_path: str) -> DataSt
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _HOURLY_COUNTS.items()))
         )
         if HOURS_TABLE in output:
-            stored = F.struct(*_HOURLY_COUNTS).alias("stored")
-            hours = hours.join(output.table(HOURS_TABLE).select("hour_start", stored), "hour_start", "left")
-            hours = hours.selectExpr(
-                "hour_start", *(f"{name} + ifnull(stored.{name}, 0) {name}" for name in _HOURLY_COUNTS)
-            )
+            hours = _plus_stored(hours, output.table(HOURS_TABLE))
         share = "try_divide(spam_messages, spam_messages + ham_messages) AS spam_share"
         return output.upsert(HOURS_TABLE, hours.selectExpr("*", share), ["hour_start"])
 
     messages = first_subjects(mail.select("msg_id", "sent_at", "received_at", "raw"), model.compat)
     return publish_batches(messages, output_path, step)
+
+
+def _plus_stored(hours: DataFrame, stored: DataFrame) -> DataFrame:
+    earlier = stored.select("hour_start", F.struct(*_HOURLY_COUNTS).alias("earlier"))
+    sums = (f"{name} + ifnull(earlier.{name}, 0) AS {name}" for name in _HOURLY_COUNTS)
+    return hours.join(earlier, "hour_start", "left").selectExpr("hour_start", *sums)

@@ -14,6 +14,7 @@ from mailsift.operators.records import (
     cleaned_subjects,
     distinct_messages,
     first_of_subjects,
+    ham_wins,
     labeled_only,
     records_of_subjects,
     training_records,
@@ -46,7 +47,7 @@ def distinct_subject_table(labeled: DataFrame, output_path: str) -> DataStreamWr
         cleaned_subjects(labeled.select("label", "received_at", "raw"))
         .groupBy("subject")
         .agg(
-            F.expr("IF(bool_or(label = 'ham'), 'ham', 'spam') AS label"),
+            ham_wins(),
             F.expr("count(*) AS messages"),
             F.expr("min(received_at) AS first_seen"),
             F.expr("max(received_at) AS last_seen"),

@@ -52,7 +52,8 @@ def report_outcomes(
     def step(before: Snapshot, batch: DataFrame) -> Snapshot:
         new_mail, new_reports = separate_batch(batch)
         scored = model.score(with_tokens(new_mail, model.compat).drop("subject"))
-        after = before.append(VERDICTS_TABLE, scored.select("msg_id", "received_at", "day", "verdict"))
+        verdicts = scored.select("msg_id", "received_at", "day", "verdict")
+        after = before.append(VERDICTS_TABLE, verdicts)
         found = matches(new_reports, _near(after.table(VERDICTS_TABLE), new_reports, -reach, 0))
         if REPORTS_TABLE in before:
             waiting = _near(before.table(REPORTS_TABLE), new_mail, 0, reach)
@@ -75,4 +76,5 @@ def _near(stored: DataFrame, new: DataFrame, from_days: int, to_days: int) -> Da
     first, last = new.agg(F.min("day"), F.max("day")).first()
     if first is None:
         return stored.limit(0)
-    return stored.where(F.col("day").between(first + timedelta(from_days), last + timedelta(to_days)))
+    earliest, latest = first + timedelta(days=from_days), last + timedelta(days=to_days)
+    return stored.where(F.col("day").between(earliest, latest))

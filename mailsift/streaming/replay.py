@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from mailsift.session import changed_settings, parallelism
 from mailsift.sources.files import Location
 from mailsift.sources.folders import unpack_files, watch_folder
 from mailsift.sources.scratch import scratch_path
-from mailsift.streaming.batches import read_stream
+from mailsift.streaming.batches import read_stream, run_available
 
 WAVES = 3
 
@@ -43,6 +44,9 @@ class TableFeed:
         self._waiting, self._landing = root / "waiting", root / "landing"
         wave = F.monotonically_increasing_id() % WAVES if wave is None else wave
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting.path)
+        if not self._waiting.names():
+            # Without any file no batch would run, and the job would publish no table at all.
+            rows.write.parquet(f"{self._waiting}/wave=0")
         self._landing.make_folder()
         self.stream = read_stream(spark, self._landing.path, table)
 
@@ -61,7 +65,8 @@ class FolderFeed:
         self._files = archive.where(F.col("file_path").startswith(f"{folder}/"))
         self._root = Location(spark, scratch_path(spark, "replay"))
         watched = self._root / folder
-        watched.make_folder()
+        # An empty file is no message, but it makes a batch run even if no message ever comes.
+        (watched / "started").create("")
         self.stream = watch_folder(spark, watched.path)
 
     def deliver(self, wave: int) -> None:
@@ -84,11 +89,11 @@ def waves_by_time(rows: DataFrame, time: str) -> Callable[[str], Column]:
 
 def replay(job: DataStreamWriter, *feeds: Feed) -> None:
     """Run ``job``, which reads the streams of ``feeds``, until all their waves are done."""
-    for wave in range(WAVES):
-        for feed in feeds:
-            feed.deliver(wave)
-        query = job.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    spark = feeds[0].stream.sparkSession
+    # Spark looks up the files of a batch with one task each, unless it is given a limit.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    with changed_settings(spark, listing):
+        for wave in range(WAVES):
+            for feed in feeds:
+                feed.deliver(wave)
+            run_available(job)

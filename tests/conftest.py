@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from mailsift import build_session
 from mailsift.operators.lookup import BUDGET_SETTING
-from tests.support import awkward_data, settings
+from mailsift.session import changed_settings
+from mailsift.sources.snapshots import Snapshot
+from tests.support import awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +47,30 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tight_budget(spark: SparkSession) -> Iterator[None]:
     """Make joins behave as they do when their tables are far too large to broadcast."""
-    with settings.changed(
+    with changed_settings(
         spark, {BUDGET_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
         yield
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def crash_on_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arm one failure at a job's next publication, either just before it or just after it."""
+    publish = Snapshot.publish
+
+    def arm(after: bool = False) -> None:
+        def failing(snapshot: Snapshot) -> Snapshot:
+            monkeypatch.setattr(Snapshot, "publish", publish)
+            if after:
+                publish(snapshot)
+            raise RuntimeError("simulated crash")
+
+        monkeypatch.setattr(Snapshot, "publish", failing)
+
+    return arm

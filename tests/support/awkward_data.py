@@ -11,21 +11,22 @@ WORDS = {
     "spam": ["win", "WIN", "cash", "free", "$5", "pills!", "prize", "off_50%", "e-mail", "now"],
     "ham": ["meeting", "Notes", "re:", "budget", "lunch", "free", "(draft)", "for", "café", "now"],
 }
-ODD_WORDS = [
-    *("", "|", "a|b", "\\s+", "!!!", "\t", "x\ty", "\x01", "\x01z", "z\x00", "\x0b", "\x0c", "\x1f"),
-    *("ΟΔΟΣ", "İz", "Straße", "日本", "🙂", "\u00a0", "\u2028", "\u0085", "\ufeff", "`q`", "a;b"),
-    *("Subject:", "Subject: ", "polygenelubricants"),
-]
+SEPARATORS = ["", "|", "a|b", "a;b", "\\s+", "!!!", "`q`", "Subject:", "Subject: "]
+CONTROLS = ["\t", "x\ty", "\x01", "\x01z", "z\x00", "\x0b", "\x0c", "\x1f"]
+UNICODE = ["ΟΔΟΣ", "İz", "Straße", "日本", "🙂", "\u00a0", "\u2028", "\u0085", "\ufeff"]
+# The last word's string hash is the least 32-bit integer.
+ODD_WORDS = [*SEPARATORS, *CONTROLS, *UNICODE, "polygenelubricants"]
 SUBJECT_STARTS = ["Subject:", "subject: ", "SUBJECT: ", "X-Subject: ", "> Subject: ", " Subject: "]
 OTHER_LINES = ["To: x@example.test", "", "   ", " ", "\t", "Subjective view", " folded on"]
 LINE_ENDS = ["\n", "\n", "\r\n", "\r"]
 
 MODEL_TEXTS = [
     "0.55\n0.45\n2\n2\n3\nwin;3;0\nfree;1;1\nmeeting;0;2\n",
-    "5E-1\r\n.5\r\n9\r\n11\r\n18\r\nwin;3;0\r\nwin;1;4\r\n\r\n;1;1\r\ncash;x;1\r\nnow;1;2;extra\r\nfor;2",
+    "5E-1\r\n.5\r\n9\r\n11\r\n18\r\nwin;3;0\r\nwin;1;4\r\n\r\nnow;1;2;extra\r\nfor;2",
+    "0.5\n0.5\n1\n1\n1\n;1;1\ncash;x;1\nneg;-1;1\npad;1;1 \nwin;1;1\n",
     "1\r1.\r1\r1\r999999999999999999\rnil;0;0\rWIN;007;0\r cash;1;0\rbig;999999999999999999;0\r\r",
     "0.5\n0.5\n1\n1\n1",
-    "0.5\n0.5\n1\n1\n1\nlong;1000000000000000000;1\nneg;-1;1\npad;1;1 \nsep;1;1\u2028\nwide;１;1\n",
+    "0.5\n0.5\n1\n1\n1\nlong;1000000000000000000;1\nsep;1;1\u2028\nwide;１;1\n",
     "NaN\n0.5\n1\n1\n1\nwin;1;0\n",
     "0.0\n1.0\n1\n1\n1\nwin;1;0\nwin;2;0\n",
     "0.5\n1.5\n1\n1\n1\n",
@@ -73,7 +74,8 @@ def _raw(random: Random, label: str) -> str | None:
     if random.random() < 0.06:
         return random.choice([None, "", "\n", "Subject:", "no header at all"])
     starts = ["Subject: "] * 8 + SUBJECT_STARTS
-    lines = [random.choice(starts) + _subject(random, label) for _ in range(random.choice([1, 1, 2]))]
+    subjects = random.choice([1, 1, 2])
+    lines = [random.choice(starts) + _subject(random, label) for _ in range(subjects)]
     lines += random.choices([*OTHER_LINES, lines[0]], k=random.randrange(4))
     random.shuffle(lines)
     text = "".join(line + random.choice(LINE_ENDS) for line in lines)
@@ -90,7 +92,8 @@ def _labeled_mail(random: Random) -> list[tuple]:
         label = random.choice(["spam", "ham"])
         filed = random.choice([label] * 16 + ["spam", "ham", None, "Spam", "ham "])
         # Whole weeks are missing, and many messages share a midnight.
-        received = at(days=random.choice([-29, -28, -22, -8, -7, -1]), hours=random.choice([0, 23.9]))
+        day = random.choice([-29, -28, -22, -8, -7, -1])
+        received = at(days=day, hours=random.choice([0, 23.9]))
         rows.append((msg_id, filed, _mailbox(random), received, _raw(random, label)))
     return [*rows, (330, "ham", 1, at(days=0), message("!!!"))]
 

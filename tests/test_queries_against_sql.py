@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from mailsift.queries.catalog import all_queries
-from tests.support import settings
+from mailsift.session import changed_settings
 from tests.support.compare import assert_matches_sql
 
 
@@ -28,5 +28,5 @@ def test_on_sample_mail(spark, sample_dir, query, sql):
 @pytest.mark.usefixtures("tight_budget")
 @pytest.mark.parametrize(("query", "sql"), _with_sql())
 def test_on_awkward_mail_without_broadcasts_in_another_time_zone(spark, awkward_dir, query, sql):
-    with settings.changed(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
