@@ -119,6 +119,6 @@ def thresholds_within_budget(scored: DataFrame, budgets_per_mille: Sequence[int]
 
 def _from_the_top(scored: DataFrame, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The margin histogram with running totals from the greatest margin down."""
-    # A block is one unit of margin, so it holds at most a million distinct rounded values.
-    block = F.expr("floor(-margin)")
+    # A block spans a tenth of a unit, so it holds at most 100,000 distinct rounded margins.
+    block = F.expr("floor(-10 * margin)")
     return running_totals(margin_histogram(scored, by), block, [F.desc("margin")], amounts, by)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailsift.functions import hashed_subjects, word_subjects
 from mailsift.functions.text import split_at_line_ends, split_at_spaces, split_lines, tokenize
 from mailsift.labels import CLASSES
+from mailsift.operators.copies import drop_copies
 
 
 def labeled_only(mail: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def labeled_only(mail: DataFrame) -> DataFrame:
 
 def distinct_messages(mail: DataFrame) -> DataFrame:
     """One row per ``msg_id``. Repeated deliveries collapse before the shuffle."""
-    return mail.dropDuplicates(["msg_id"])
+    return drop_copies(mail, "msg_id")
 
 
 def mail_lines(mail: DataFrame) -> DataFrame:

@@ -39,10 +39,9 @@ def stream_classify_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_folder_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch an inbox folder, and classify each new message file once with the word model."""
     inbox = FolderFeed(read_table(spark, data_dir, "mail_files"), INBOX)
-    mail, output = inbox.stream.withColumnRenamed("file_path", "msg_id"), scratch_path(spark, "out")
-    replay(classify.word_verdicts(_word_model(spark, data_dir), mail, output), inbox)
-    verdicts = read_published(spark, output, VERDICTS_TABLE)
-    return verdicts.selectExpr("msg_id AS file_path", *_VERDICT_COLUMNS)
+    output = scratch_path(spark, "verdicts")
+    replay(classify.file_verdicts(_word_model(spark, data_dir), inbox.stream, output), inbox)
+    return read_published(spark, output, VERDICTS_TABLE).select("file_path", *_VERDICT_COLUMNS)
 
 
 def stream_word_model(spark: SparkSession, data_dir: str) -> DataFrame:

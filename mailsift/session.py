@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and training passes repeat their plans, and should find the code compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The streams remember every message id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -35,6 +35,16 @@ def word_verdicts(model: WordModel, mail: DataFrame, output_path: str) -> DataSt
     return publish_batches(first_subjects(mail, model.compat), output_path, step)
 
 
+def file_verdicts(model: WordModel, files: DataFrame, output_path: str) -> DataStreamWriter:
+    """Append a verdict per file of ``watch_folder``. Each comes once, so no state is needed."""
+
+    def step(output: Snapshot, batch: DataFrame) -> Snapshot:
+        verdicts = model.classify(batch.withColumnRenamed("file_path", "msg_id"))
+        return output.append(VERDICTS_TABLE, verdicts.withColumnRenamed("msg_id", "file_path"))
+
+    return publish_batches(files, output_path, step)
+
+
 def hashed_delivery(model: HashedModel, mail: DataFrame, output_path: str) -> DataStreamWriter:
     """Deliver each distinct message, with its text, to Parquet files partitioned by ``folder``.
 

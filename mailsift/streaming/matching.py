@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mailsift.models.word import WordModel
+from mailsift.operators.copies import drop_copies
 from mailsift.operators.lookup import Lookup
 from mailsift.operators.records import first_subjects, labeled_only, with_tokens
 from mailsift.plans import VERDICTS_TABLE
@@ -63,7 +64,7 @@ def report_outcomes(
     dated_mail = mail.select("msg_id", "received_at", F.to_date("received_at").alias("day"), "raw")
     dated_reports = labeled_only(reports).withColumn("day", F.to_date("reported_at"))
     events = merge_streams(
-        first_subjects(dated_mail, model.compat), dated_reports.dropDuplicates(["report_id"])
+        first_subjects(dated_mail, model.compat), drop_copies(dated_reports, "report_id")
     )
     return publish_batches(events, output_path, step)
 
