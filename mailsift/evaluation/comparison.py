@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions import hashed_subjects, word_subjects
-from mailsift.functions.text import split_at_spaces, tokenize
+from mailsift.functions.text import tokenize
+from mailsift.functions.verdicts import spam_if
 from mailsift.models.hashed import HashedFeatures, HashedModel
 from mailsift.models.word import WordModel
 from mailsift.operators.metrics import (
@@ -31,6 +32,8 @@ CLASSIFIERS = ("word", "word_compat", "hashed", "hashed_compat")
 ALL_DOMAINS = "(all)"
 NO_DOMAIN = "(none)"
 
+_IS_SPAM = "verdict = 'spam'"
+
 
 def short_messages(inbox: DataFrame) -> DataFrame:
     """The distinct messages, cut down to the lines that any of the classifiers may read."""
@@ -44,20 +47,24 @@ def classify_with_all(labeled: DataFrame, messages: DataFrame) -> DataFrame:
     once, and the messages pass through the models in turn, so no verdicts have to be joined.
     """
     corpus = stage(without_bodies(labeled_only(labeled).select("label", "raw")), "corpus")
+    # Until the end a verdict is a boolean, which is far cheaper to carry through the word models.
     for name, compat in (("hashed", False), ("hashed_compat", True)):
         model = HashedModel.fit(distinct_subjects(corpus, compat), HashedFeatures(compat=compat))
         subjects = messages.withColumn("subject", hashed_subjects.first_subject("raw", compat))
-        messages = model.score(subjects).selectExpr(*messages.columns, f"verdict AS {name}")
+        messages = model.score(subjects).selectExpr(*messages.columns, f"{_IS_SPAM} AS {name}")
 
     kept = messages.drop("raw").columns
     word, word_compat = (WordModel.fit(training_records(corpus, c), c) for c in (False, True))
-    tokens = tokenize(word_subjects.first_subject("raw"))
-    compat_tokens = split_at_spaces(word_subjects.compat_first_subject("raw"))
-    by_word = word.score(messages.withColumn("tokens", tokens)).withColumnRenamed("verdict", "word")
-    scored = word_compat.score(by_word.select(*kept, "word", compat_tokens.alias("tokens")))
-    return scored.selectExpr(
-        *kept, "word", "verdict AS word_compat", "score_spam = 0 AND score_ham = 0 AS underflowed"
+    records = messages.select(
+        *kept,
+        tokenize(word_subjects.first_subject("raw")).alias("tokens"),
+        word_subjects.compat_first_subject("raw").alias("subject"),
+    )
+    by_word = word.score(records).selectExpr(*kept, "subject", f"{_IS_SPAM} AS word")
+    by_all = word_compat.score(with_tokens(by_word, compat=True).drop("subject")).selectExpr(
+        *kept, "word", f"{_IS_SPAM} AS word_compat", "score_spam + score_ham = 0 AS underflowed"
     )
+    return by_all.withColumns({name: spam_if(F.col(name)) for name in CLASSIFIERS})
 
 
 def quality_per_classifier(verdicts: DataFrame) -> DataFrame:

@@ -41,12 +41,15 @@ def route_mail(
     pending = sorted(all_days - finished)
     steps = [pending[at : at + days_per_step] for at in range(0, len(pending), days_per_step)]
     if not steps and MESSAGES_TABLE not in output:
-        steps = [[]]  # Publishes an empty table, so that readers find one.
+        # There is no mail at all, but readers should still find a table.
+        output.put(MESSAGES_TABLE, _with_folder(model, dated), _LAYOUT).publish()
 
     filed: list[date] = []
     for days in steps[:max_steps]:
+        # The range repeats what the list says, in a form that Spark pushes down to the scan.
+        in_step = F.col("received_on").between(days[0], days[-1]) & F.col("received_on").isin(days)
         with scratch_scope(spark):
-            sorted_mail = _with_folder(model, dated.where(F.col("received_on").isin(days)))
+            sorted_mail = _with_folder(model, dated.where(in_step))
             output = output.append(MESSAGES_TABLE, sorted_mail, _LAYOUT)
         filed += days
         done = sorted(day.isoformat() for day in finished.union(filed))

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from mailsift.errors import OutputExistsError
 
+# Spark's readers pass over files whose names start like this.
+HIDDEN_PREFIXES = (".", "_")
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -41,6 +44,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     @property
     def parent(self) -> Location:
         """The folder that holds this file or folder."""
@@ -68,9 +76,9 @@ class Location:
         return self._system.getFileStatus(self._path).getLen()
 
     def names(self) -> list[str]:
-        """The sorted names in this folder, apart from those that start with "." or "_"."""
+        """The sorted names in this folder, apart from the hidden ones."""
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+        return sorted(name for name in found if not name.startswith(HIDDEN_PREFIXES))
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

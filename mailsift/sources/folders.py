@@ -1,8 +1,7 @@
 """Folders that hold one message per file.
 
 A message is a non-empty file directly inside the folder whose name does not start with "."
-or "_". It is decoded as UTF-8, with U+FFFD for each malformed sequence. Spark cannot open
-local files whose names contain a colon.
+or "_". It is decoded as UTF-8, with U+FFFD for each malformed sequence.
 """
 
 from __future__ import annotations
@@ -28,6 +27,9 @@ _READ_OPTIONS = {
     "recursiveFileLookup": "true",
     "ignoreCorruptFiles": "false",
     "ignoreMissingFiles": "false",
+    # Hadoop's default local file system fails on names with a colon, which Maildir uses.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
@@ -99,6 +101,6 @@ def _messages(files: DataFrame, folder: Location) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     directly_inside = F.col("path") == F.concat(F.lit(f"{folder}/"), name)
     return files.where((F.col("length") > 0) & directly_inside & ~name.rlike(r"\A[._]")).select(
-        F.concat(F.lit(f"{posixpath.basename(folder.path)}/"), name).alias("file_path"),
+        F.concat(F.lit(f"{folder.name}/"), name).alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("raw"),
     )

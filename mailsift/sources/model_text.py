@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.errors import ModelError, OutputExistsError
-from mailsift.sources.files import Location, OwnFolder
+from mailsift.sources.files import HIDDEN_PREFIXES, Location, OwnFolder
 from mailsift.sources.tables import small_table
 
 # The header lines in file order.
@@ -70,6 +70,8 @@ def last_counts(order: Column | str) -> list[Column]:
 def read_model_text(spark: SparkSession, path: str) -> tuple[dict[str, float], DataFrame]:
     """The header and the distinct terms of one model file, which is read in parallel splits."""
     file = Location(spark, path)
+    if file.name.startswith(HIDDEN_PREFIXES):
+        raise ModelError(f"Spark takes {file.name} for a hidden file; rename the model file")
     start = small_table(spark, [(file.first_lines(len(HEADER_FIELDS)),)], "lines array<string>")
     header = with_header(start, "lines").first()
     if header.header_problem:

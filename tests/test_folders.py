@@ -64,9 +64,9 @@ def test_a_watched_folder_gives_each_file_one_verdict(spark, data_dir, folders):
     assert_same_rows(streams.stream_folder_verdicts(spark, data_dir), expected)
 
 
-def test_wildcards_in_paths_and_bookkeeping_names_are_not_special(spark, tmp_path):
+def test_wildcards_and_colons_in_paths_are_not_special(spark, tmp_path):
     root = tmp_path / "mail [1] 100% {a,b}*"
-    names = ["ham/one [1]", "ham/_metadata", "ham/_a=b", "ham/day=1/two"]
+    names = ["ham/one [1]:2,S", "ham/_metadata", "ham/_a=b", "ham/day=1/two"]
     archive = frame(spark, "mail_files", [(name, b"text") for name in names])
     assert unpack_files(archive, str(root)) == 4
     assert_same_rows(read_folders(spark, {f"{root}/ham/": "ham"}), [(names[0], "ham", "text")])
