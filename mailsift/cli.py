@@ -22,9 +22,14 @@ from mailsift.models.word import WordModel
 from mailsift.plans import feedback, folders, hashed, routing, word
 from mailsift.queries.catalog import all_queries
 from mailsift.session import build_session
+from mailsift.sources.folders import watch_folder
 from mailsift.sources.scratch import scratch_scope
-from mailsift.sources.snapshots import publish_table
+from mailsift.sources.snapshots import Snapshot, publish_table
 from mailsift.sources.tables import read_table, read_tables
+from mailsift.streaming.batches import run_available
+from mailsift.streaming.classify import file_verdicts
+
+logger = logging.getLogger(__name__)
 
 RESULT_TABLE = "result"
 
@@ -42,6 +47,13 @@ def word_predict(spark: SparkSession, **options: Any) -> Report:
     return _tally(word.classify_with_word_model(spark, **options))
 
 
+def word_catch_up(spark: SparkSession, model_path: str, folder: str, output_path: str) -> Report:
+    """Classify the files that have appeared in a folder since this command last ran."""
+    model = WordModel.load(spark, model_path)
+    run_available(file_verdicts(model, watch_folder(spark, folder), output_path))
+    return {"version": Snapshot.latest(spark, output_path).version}
+
+
 def hashed_build(spark: SparkSession, **options: Any) -> Report:
     """Build a hashed model from labelled mail."""
     build = hashed.build_hashed_model(spark, **options)
@@ -89,7 +101,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             report = command(spark, **options)
-    except MailsiftError as error:
+    except Exception as error:
+        if not isinstance(error, MailsiftError):
+            logger.exception("the job failed")
         print(json.dumps({"status": "failed", "error": str(error)}))
         return 1
     print(json.dumps({"status": "ok", **report}))
@@ -101,9 +115,9 @@ def _tally(verdicts: DataFrame) -> Report:
 
 
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "--model": {"dest": "model_path", "required": True, "help": "model folder or text file"},
-    "--output": {"dest": "output_path", "required": True, "help": "folder to publish to"},
-    "--data": {"dest": "data_dir", "required": True, "help": "folder of Parquet tables"},
+    "--model": {"dest": "model_path", "help": "model folder or text file"},
+    "--output": {"dest": "output_path", "help": "folder to publish to"},
+    "--data": {"dest": "data_dir", "help": "folder of Parquet tables"},
     "--table": {"help": "table of mail"},
     "--folder": {"help": "folder of mail to classify, one message per file"},
     "--ham": {"dest": "ham_folder", "help": "folder of ham, one message per file"},
@@ -129,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mailsift", description="Sort mail into spam and ham.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[..., Report], *flags: str) -> argparse.ArgumentParser:
+    def add(
+        command: Callable[..., Report], required: Sequence[str], *optional: str
+    ) -> argparse.ArgumentParser:
         # Options that are left out stay unset, so the jobs' own defaults apply.
         subparser = commands.add_parser(
             command.__name__.replace("_", "-"),
@@ -137,18 +153,17 @@ def _parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         subparser.set_defaults(command=command)
-        for flag in flags:
-            subparser.add_argument(flag, **_OPTIONS[flag])
+        for flag in (*required, *optional):
+            subparser.add_argument(flag, required=flag in required, **_OPTIONS[flag])
         return subparser
 
-    add(word_build, "--model", *_LABELED_INPUT, "--compat", "--as-text")
-    add(word_predict, "--model", "--output", *_INCOMING_INPUT, "--unknown", "--compat-text")
-    add(hashed_build, "--model", *_LABELED_INPUT, "--compat", *_HASHED_SETTINGS)
-    add(hashed_predict, "--model", "--output", *_INCOMING_INPUT)
-    importer = add(import_folders, "--output")
-    for flag in ("--ham", "--spam"):
-        importer.add_argument(flag, required=True, **_OPTIONS[flag])
-    add(learn_reports, "--model", "--data")
-    add(route, "--model", "--data", "--output", "--days-per-step")
-    add(query, "--data", "--output").add_argument("name", choices=all_queries(), metavar="name")
+    add(word_build, ["--model"], *_LABELED_INPUT, "--compat", "--as-text")
+    add(word_predict, ["--model", "--output"], *_INCOMING_INPUT, "--unknown", "--compat-text")
+    add(word_catch_up, ["--model", "--folder", "--output"])
+    add(hashed_build, ["--model"], *_LABELED_INPUT, "--compat", *_HASHED_SETTINGS)
+    add(hashed_predict, ["--model", "--output"], *_INCOMING_INPUT)
+    add(import_folders, ["--ham", "--spam", "--output"])
+    add(learn_reports, ["--model", "--data"])
+    add(route, ["--model", "--data", "--output"], "--days-per-step")
+    add(query, ["--data", "--output"]).add_argument("name", choices=all_queries(), metavar="name")
     return parser

@@ -1,4 +1,4 @@
-"""Judging several candidate models in one pass over the judged mail."""
+"""Measuring several candidate models in one pass over the judged mail."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ class Outcome(NamedTuple):
         return self.tp + self.tn
 
 
-def judge_candidates(
+def measure_candidates(
     judged: DataFrame, terms: Lookup, rules: Sequence[LinearRule]
 ) -> list[Outcome]:
     """The outcome of each margin rule on messages with ``msg_id, label, tokens``."""

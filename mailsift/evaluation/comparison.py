@@ -1,4 +1,4 @@
-"""The word and hashed classifiers, by the default and the compat rules, side by side."""
+"""Classifiers side by side: word and hashed, default and compat, assigned and global."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.functions import hashed_subjects, word_subjects
 from mailsift.functions.text import tokenize
 from mailsift.functions.verdicts import spam_if
+from mailsift.models.assigned import score_by_mailbox
 from mailsift.models.hashed import HashedFeatures, HashedModel
 from mailsift.models.word import WordModel
 from mailsift.operators.metrics import (
@@ -93,6 +94,26 @@ def agreement(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def assigned_against_global(
+    model: WordModel, judged: DataFrame, mailboxes: DataFrame, files: DataFrame
+) -> DataFrame:
+    """Per model file, its accuracy on its mailboxes' judged mail, and that of ``model`` there."""
+    messages = judged.selectExpr("msg_id", "mailbox_id", "label", "tokens", "tokens AS words")
+    by_global = model.score(messages).selectExpr(
+        "msg_id", "mailbox_id", "label", "words AS tokens", "verdict = label AS global_is_right"
+    )
+    return (
+        score_by_mailbox(by_global, mailboxes, files)
+        .where("status = 'ok'")
+        .groupBy("model_id")
+        .agg(
+            F.expr("count(*) AS judged_messages"),
+            F.expr("avg(int(verdict = label)) AS accuracy"),
+            F.expr("avg(int(global_is_right)) AS global_accuracy"),
+        )
+    )
+
+
 def auc_by_domain(judged: DataFrame) -> DataFrame:
     """How well ``margin`` ranks spam above ham in each ``mail_domain``, and in all together."""
     groups = F.array(F.coalesce("mail_domain", F.lit(NO_DOMAIN)), F.lit(ALL_DOMAINS))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.evaluation.candidates import OUTCOME_SCHEMA, judge_candidates
+from mailsift.evaluation.candidates import OUTCOME_SCHEMA, measure_candidates
 from mailsift.labels import CLASSES
 from mailsift.models.word import WordStats
 from mailsift.operators.counting import measure_variants, token_rows
@@ -48,7 +48,7 @@ def learning_curve(
     rules = [stats[pct].margin_rule(count=variants[pct]) for pct in usable]
     rows = (
         (pct, total * pct // 100, stats[pct].vocab_size, *outcome)
-        for pct, outcome in zip(usable, judge_candidates(judged, lookup, rules))
+        for pct, outcome in zip(usable, measure_candidates(judged, lookup, rules))
     )
     return with_accuracy(small_table(mail.sparkSession, rows, _SCHEMA))
 

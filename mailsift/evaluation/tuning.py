@@ -1,4 +1,4 @@
-"""Searches over model settings. Each counts the corpus once and judges all settings together."""
+"""Searches over model settings. Each counts the corpus once and measures all settings together."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mailsift.evaluation.candidates import OUTCOME_SCHEMA, Outcome, judge_candidates
+from mailsift.evaluation.candidates import OUTCOME_SCHEMA, Outcome, measure_candidates
 from mailsift.functions.hashing import string_hash
 from mailsift.functions.text import split_at_spaces
 from mailsift.labels import CLASSES, HAM, SPAM
@@ -34,7 +34,7 @@ def tune_word_model(
     min_counts: Sequence[int] = MIN_COUNTS,
     smoothings: Sequence[float] = SMOOTHINGS,
 ) -> DataFrame:
-    """Judge each pair of pruning threshold and smoothing, and save the ``best`` model.
+    """Measure each pair of pruning threshold and smoothing, and save the ``best`` model.
 
     Among equally accurate models the smallest wins, and then the smoothest. A threshold that
     leaves a class without terms has no rows.
@@ -46,7 +46,7 @@ def tune_word_model(
 
     grid = [pair for pair in product(min_counts, smoothings) if stats[pair[0]].has_both_classes]
     rules = [stats[least].margin_rule(alpha, variants[least]) for least, alpha in grid]
-    outcomes = dict(zip(grid, judge_candidates(judged, lookup, rules)))
+    outcomes = dict(zip(grid, measure_candidates(judged, lookup, rules)))
     best = max(grid, key=lambda pair: (outcomes[pair].correct, pair), default=None)
     if best:
         least, alpha = best
@@ -66,7 +66,7 @@ def tune_hashed_model(
     bucket_counts: Sequence[int] = BUCKET_COUNTS,
     smoothings: Sequence[float] = SMOOTHINGS,
 ) -> DataFrame:
-    """Judge each pair of bucket count and smoothing, and save the ``best`` model.
+    """Measure each pair of bucket count and smoothing, and save the ``best`` model.
 
     Both inputs have a cleaned ``subject`` and a ``label``. Among equally accurate models the
     smallest wins, and then the smoothest.
@@ -78,19 +78,10 @@ def tune_hashed_model(
     totals = counts.where(F.col("buckets") == bucket_counts[0]).agg(*class_totals()).first()
     require_both_classes({label: totals[f"{label}_records"] for label in CLASSES})
 
-    def rule(label: str, alpha: float) -> LinearRule:
-        # The divisor of the prior is the same for both classes, so it cancels in the margin.
-        prior = math.log(totals[f"{label}_records"] + alpha)
-        empty_bucket = f"-ln({sql_double(totals[f'{label}_tokens'] / alpha)} + buckets)"
-        weight = f"log1p({label}_count / {sql_double(alpha)})"
-        return LinearRule(sql_double(prior), empty_bucket, weight)
-
-    margins = candidate_margins(
-        _per_bucket_count(judged.select("msg_id", "label", "subject"), bucket_counts),
-        ["msg_id", "buckets"],
-        Lookup(counts, ["buckets", "term"], TableSize(sum(bucket_counts) + len(bucket_counts))),
-        [rule(SPAM, alpha) - rule(HAM, alpha) for alpha in smoothings],
-    )
+    messages = _per_bucket_count(judged.select("msg_id", "label", "subject"), bucket_counts)
+    lookup = Lookup(counts, ["buckets", "term"], TableSize(sum(bucket_counts) + len(bucket_counts)))
+    rules = [_hashed_rule(totals, SPAM, a) - _hashed_rule(totals, HAM, a) for a in smoothings]
+    margins = candidate_margins(messages, ["msg_id", "buckets"], lookup, rules)
     outcomes = dict.fromkeys(product(bucket_counts, smoothings), Outcome())
     found = margins.groupBy("buckets", "candidate").agg(*confusion_counts()).collect()
     for buckets, candidate, *cells in found:
@@ -106,6 +97,16 @@ def tune_hashed_model(
     return with_accuracy(small_table(spark, rows, schema))
 
 
+def _hashed_rule(totals: Row, label: str, alpha: float) -> LinearRule:
+    """The hashed model's log score, for records that say how many ``buckets`` there are."""
+    # The divisor of the prior is the same for both classes, so it cancels in the margin.
+    return LinearRule(
+        bias=sql_double(math.log(totals[f"{label}_records"] + alpha)),
+        per_token=f"-ln({sql_double(totals[f'{label}_tokens'] / alpha)} + buckets)",
+        weight=f"log1p({label}_count / {sql_double(alpha)})",
+    )
+
+
 def _per_bucket_count(subjects: DataFrame, bucket_counts: Sequence[int]) -> DataFrame:
     """Each subject once per number of ``buckets``, with its words' buckets as ``tokens``."""
     hashed = subjects.withColumn("hashes", F.transform(split_at_spaces("subject"), string_hash))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.labels import CLASSES, HAM, SPAM
 from mailsift.models.word import WordModel
-from mailsift.operators.counting import TermCounts, token_rows
+from mailsift.operators.counting import TermCounts, once_per_record, token_rows
 from mailsift.operators.lookup import CALENDAR_SIZE, Lookup
 from mailsift.operators.ordering import first_per_group
 from mailsift.sources.scratch import stage
@@ -123,3 +123,21 @@ def daily_drift(messages: DataFrame, terms: DataFrame) -> DataFrame:
         F.expr("count(term) FILTER (WHERE trained IS NULL) AS unknown_terms"),
         F.expr(f"IF(sum(uses) > 0, greatest(0, 1 + {overlap} / 2), NULL) AS divergence"),
     )
+
+
+def emerging_terms(messages: DataFrame, terms: DataFrame, min_messages: int = 3) -> DataFrame:
+    """The tokens that ``terms`` lacks although several messages use them.
+
+    ``messages`` have a date ``received_on`` and a ``label``, which may be null.
+    """
+    return (
+        token_rows(once_per_record(messages))
+        .groupBy("term")
+        .agg(
+            F.expr("min(received_on) AS first_seen_on"),
+            F.expr("count(*) AS messages"),
+            *(F.expr(f"count_if(label = '{label}') AS reported_{label}") for label in CLASSES),
+        )
+        .where(F.col("messages") >= min_messages)
+        .join(terms, "term", "left_anti")
+    )

@@ -6,17 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mailsift.models.word import MESSAGE_KEY, STAT_COLUMNS, TERMS_TABLE, WordModel
-from mailsift.models.word_sets import STATS_TABLE, WordModelSet
+from mailsift.models.assigned import score_by_mailbox
+from mailsift.models.word import STAT_COLUMNS, TERMS_TABLE, WordModel
+from mailsift.models.word_sets import STATS_TABLE
 from mailsift.operators import model_files
-from mailsift.operators.lookup import Lookup
-from mailsift.operators.mailboxes import with_mailbox
-from mailsift.operators.records import first_subjects, with_tokens
-from mailsift.operators.scoring import unknown_tokens
+from mailsift.operators.records import incoming_records
 from mailsift.plans import VERDICTS_TABLE
-from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot, publish_table
 
 logger = logging.getLogger(__name__)
@@ -58,35 +54,7 @@ def merge_model_files(files: DataFrame, model_path: str) -> Merge:
 def classify_by_mailbox(
     inbox: DataFrame, mailboxes: DataFrame, files: DataFrame, output_path: str
 ) -> DataFrame:
-    """Classify each message with the model assigned to its mailbox, and publish the verdicts.
-
-    ``status`` is ok, or says why a message has no verdict: no_model, bad_model or no_subject.
-    """
-    parsed = model_files.headers(files)
-    headers = parsed.selectExpr("model_id", *STAT_COLUMNS, "header_problem IS NULL AS usable")
-    terms = model_files.model_terms(model_files.usable(parsed))
-    models = WordModelSet(
-        Lookup.measured(stage(terms, "terms"), "model_id", "term"),
-        Lookup.measured(stage(headers, "headers"), "model_id"),
-    )
-    messages = first_subjects(inbox.select("msg_id", "mailbox_id", "raw"))
-    assigned = with_mailbox(messages, mailboxes, "model_id")
-    records = with_tokens(assigned).select("msg_id", "model_id", "tokens")
-    status = (
-        F.when(F.isnull("usable"), "no_model")
-        .when(~F.col("usable"), "bad_model")
-        .when(F.isnull("token_count"), "no_subject")
-        .otherwise("ok")
-    )
-    results = ("unknown_tokens", "log_spam", "log_ham", "verdict")
-    verdicts = (
-        models.score(records, MESSAGE_KEY, [unknown_tokens()])
-        .withColumn("status", status)
-        .selectExpr(
-            "msg_id",
-            "model_id",
-            "status",
-            *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in results),
-        )
-    )
+    """Classify each message with the model assigned to its mailbox, and publish the verdicts."""
+    messages = incoming_records(inbox).select("msg_id", "mailbox_id", "tokens")
+    verdicts = score_by_mailbox(messages, mailboxes, files).drop("mailbox_id")
     return publish_table(verdicts, output_path, VERDICTS_TABLE)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.functions.times import week_start
 from mailsift.functions.verdicts import margin
-from mailsift.insights import corpus, sketches, terms, themes, verdicts
+from mailsift.insights import corpus, sketches, terms, themes, verdicts, waves
 from mailsift.operators.counting import count_terms
+from mailsift.operators.feedback import with_reported_label
 from mailsift.queries.shared import (
     corpus_records,
     corpus_subjects,
@@ -51,6 +52,13 @@ def daily_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.daily_drift(inbox_records(spark, data_dir, received_on()), trained)
 
 
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the model lacks but incoming mail repeats, and what users say about that mail."""
+    reports = read_table(spark, data_dir, "mail_reports")
+    messages = with_reported_label(inbox_records(spark, data_dir, received_on()), reports)
+    return terms.emerging_terms(messages, count_terms(corpus_records(spark, data_dir)))
+
+
 def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three words per message that pushed it towards its verdict."""
     return verdicts.explain_verdicts(word_model(spark, data_dir), inbox_records(spark, data_dir))
@@ -66,7 +74,12 @@ def mailbox_spam_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waves of mail with the same wording, and whether the word model lets them through."""
     messages = inbox_records(spark, data_dir, "mailbox_id", "received_at")
-    return verdicts.subject_bursts(word_model(spark, data_dir), messages)
+    return waves.subject_bursts(word_model(spark, data_dir), messages)
+
+
+def tagged_subject_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waves that hide behind a random tag in each subject, and how much of each is caught."""
+    return waves.tagged_waves(word_model(spark, data_dir), inbox_records(spark, data_dir))
 
 
 def spam_subject_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from mailsift.queries.shared_sql import (
     MAIL,
+    REPORTS,
     ROUNDED_MARGIN,
     WORD_MODEL,
     WORD_VERDICTS,
@@ -167,6 +168,35 @@ SELECT wording, min(received_at) AS started_at, max(received_at) AS ended_at, co
 FROM numbered GROUP BY wording, burst HAVING count(*) >= 3""",
 )
 
+TAGGED_SUBJECT_WAVES = query(
+    WORD_VERDICTS,
+    """
+placed AS (
+    SELECT *, count(DISTINCT msg_id) OVER (PARTITION BY term) = 1 AS is_tag
+    FROM (SELECT msg_id, verdict, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS position
+          FROM verdicts)),
+untagged AS (
+    SELECT verdict, string_agg(term, ' ' ORDER BY position) FILTER (NOT is_tag) AS template,
+           bool_or(is_tag) AS tagged
+    FROM placed GROUP BY msg_id, verdict)""",
+    """
+SELECT template, count(*) AS messages, count(*) FILTER (tagged) AS tagged_messages,
+       count(*) FILTER (verdict = 'spam') AS spam_messages
+FROM untagged WHERE template NOTNULL GROUP BY template HAVING tagged_messages >= 3""",
+)
+
+EMERGING_TERMS = query(
+    WORD_MODEL,
+    REPORTS,
+    """
+SELECT term, min(received_on) AS first_seen_on, count(*) AS messages,
+       count(*) FILTER (label = 'spam') AS reported_spam,
+       count(*) FILTER (label = 'ham') AS reported_ham
+FROM (SELECT DISTINCT msg_id, received_on, unnest(tokens) AS term FROM messages)
+LEFT JOIN judged USING (msg_id) ANTI JOIN word_terms USING (term)
+GROUP BY term HAVING count(*) >= 3""",
+)
+
 EXACT_VOCABULARY_SIZES = query(
     WORD_MODEL,
     """

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailsift.evaluation.comparison import assigned_against_global
 from mailsift.models.word import TERMS_TABLE
 from mailsift.models.word_sets import STATS_TABLE
 from mailsift.operators.lookup import Lookup
 from mailsift.operators.model_files import validate
 from mailsift.plans import model_files as jobs
+from mailsift.queries.shared import judged_records, word_model
 from mailsift.sources.scratch import scratch_path
 from mailsift.sources.tables import read_table, read_tables
 
@@ -37,3 +39,10 @@ def classify_with_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each incoming message with the model file that is assigned to its mailbox."""
     inputs = read_tables(spark, data_dir, "inbox_mail", "mailboxes", "model_files")
     return jobs.classify_by_mailbox(*inputs, scratch_path(spark, "verdicts"))
+
+
+def audit_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model file's accuracy on reported mail beside the global model's: which to retire."""
+    messages = judged_records(spark, data_dir, "mailbox_id")
+    mailboxes, files = read_tables(spark, data_dir, "mailboxes", "model_files")
+    return assigned_against_global(word_model(spark, data_dir), messages, mailboxes, files)

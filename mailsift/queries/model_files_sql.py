@@ -1,6 +1,14 @@
 """The results of ``queries.model_files`` in DuckDB SQL."""
 
-from mailsift.queries.shared_sql import WORD_MODEL, lines_of, model_stats, query, scored
+from mailsift.queries.shared_sql import (
+    REPORTS,
+    WORD_MODEL,
+    WORD_VERDICTS,
+    lines_of,
+    model_stats,
+    query,
+    scored,
+)
 
 # ``file_terms`` of all the model files, and ``file_stats`` of the usable ones.
 MODEL_FILES = rf"""{lines_of("file_lines", "model_files", "model_text")},
@@ -86,3 +94,18 @@ assigned AS (
 SELECT msg_id, model AS model_id, status, unknown_tokens, log_spam, log_ham, verdict
 FROM verdicts""",
 )
+
+AUDIT_MODEL_FILES = query(
+    WORD_VERDICTS,
+    REPORTS,
+    MODEL_FILES,
+    """
+assigned AS (
+    SELECT model_id AS model, tokens, label, verdict AS global_verdict
+    FROM verdicts JOIN judged USING (msg_id) JOIN mailboxes USING (mailbox_id))""",
+    scored("own", "assigned", "file"),
+    """
+SELECT model AS model_id, count(*) AS judged_messages, avg((verdict = label)::INT) AS accuracy,
+       avg((global_verdict = label)::INT) AS global_accuracy
+FROM own WHERE verdict NOTNULL GROUP BY model""",
+)

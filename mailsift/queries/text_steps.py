@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import hashed_subjects, text, word_subjects
-from mailsift.labels import CLASSES, HAM, SPAM
+from mailsift.labels import CLASSES
 from mailsift.models.hashed import HashedFeatures
 from mailsift.operators import records
 from mailsift.queries.shared import (
@@ -69,7 +69,7 @@ def subject_first_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one subject by which each classifier judges an incoming message."""
+    """The one subject by which each classifier decides an incoming message."""
     subjects = read_table(spark, data_dir, "inbox_mail").select(
         "msg_id",
         word_subjects.first_subject("raw").alias("word_subject"),

@@ -1,13 +1,6 @@
 """The results of ``queries.variants`` in DuckDB SQL."""
 
-from mailsift.queries.shared_sql import (
-    CONFUSION,
-    VERDICT,
-    WORD_MODEL,
-    query,
-    scored,
-    word_models,
-)
+from mailsift.queries.shared_sql import CONFUSION, VERDICT, WORD_MODEL, query, scored, word_models
 
 _RECORD_COUNTS = """
 sizes AS (

@@ -7,13 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be set before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Micro-batches and training passes repeat their plans, and should find the code compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
     # The streams remember every message id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,9 +27,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("mailsift").config(map=merged).getOrCreate()
+    """Start a session with the settings above, overridden by ``settings``."""
+    builder = SparkSession.builder.appName("mailsift")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -101,7 +101,7 @@ class Snapshot:
         return self._scan(table, list(table.folders)[-1:])
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table, for readers outside this library."""
+        """A table's folders, oldest first. Unless it was upserted, its rows are just theirs."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
     def put(
@@ -208,6 +208,8 @@ def _version_file(root: Location, version: int) -> Location:
 
 def _newest_version(root: Location) -> int:
     """Versions have no gaps, so a doubling search finds the last without listing them all."""
+    if not root.is_folder():
+        return 0
     present, absent = 0, 1
     while _version_file(root, absent).exists():
         present, absent = absent, absent * 2

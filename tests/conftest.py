@@ -10,8 +10,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from mailsift import build_session
-from mailsift.operators.lookup import BUDGET_SETTING
-from mailsift.session import changed_settings
 from mailsift.sources.snapshots import Snapshot
 from tests.support import awkward_data
 
@@ -44,15 +42,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_data.write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
-def tight_budget(spark: SparkSession) -> Iterator[None]:
-    """Make joins behave as they do when their tables are far too large to broadcast."""
-    with changed_settings(
-        spark, {BUDGET_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
-        yield
-
-
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two data folders in turn."""

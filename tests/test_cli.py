@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
+from mailsift import read_published
 from mailsift.cli import main
 from mailsift.queries.catalog import all_queries
 from tests.support.mail import SMALL_CORPUS, message
@@ -33,6 +35,22 @@ def test_word_build_and_predict(run, flags):
     assert (status, report["verdicts"]) == (0, {"spam": 1})
 
 
+def test_catching_up_classifies_only_new_files_however_old(run, spark, tmp_path):
+    run("word-build --ham @ham --spam @spam --model @model")
+    catch_up = "word-catch-up --model @model --folder @inbox --output @out"
+    assert [run(catch_up)[1]["version"] for _ in range(2)] == [1, 1]
+
+    moved_in = tmp_path / "inbox" / "old.eml"
+    moved_in.write_text(message("meeting notes"))
+    os.utime(moved_in, (86_400, 86_400))
+    run(catch_up)
+    verdicts = read_published(spark, str(tmp_path / "out"), "verdicts")
+    assert dict(verdicts.select("file_path", "verdict").collect()) == {
+        "inbox/7.eml": "spam",
+        "inbox/old.eml": "ham",
+    }
+
+
 def test_import_then_hashed_build_and_predict(run):
     assert run("import-folders --ham @ham --spam @spam --output @mail")[1]["messages"] == 7
     _, report = run("hashed-build --table @mail --model @model --train-share 1 --buckets 1000")

@@ -3,30 +3,69 @@
 from __future__ import annotations
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
+from mailsift.operators.lookup import BUDGET_SETTING
 from mailsift.queries.catalog import all_queries
-from mailsift.session import changed_settings
 from tests.support.compare import assert_matches_sql
 
+QUERIES = all_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def _with_sql() -> list:
-    pairs = []
-    for name, query in all_queries().items():
-        statements = importlib.import_module(f"{query.__module__}_sql")
-        if sql := getattr(statements, name.upper(), None):
-            pairs.append(pytest.param(query, sql, id=name))
-    return pairs
+# Joins behave as they do when their tables are far too large to broadcast, and clocks jump.
+HARSH_SETTINGS = {
+    BUDGET_SETTING: "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), _with_sql())
-def test_on_sample_mail(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+def start_comparisons(request, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run the selected tests' queries a few at a time; one alone would leave most cores idle."""
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
 
-@pytest.mark.usefixtures("tight_budget")
-@pytest.mark.parametrize(("query", "sql"), _with_sql())
-def test_on_awkward_mail_without_broadcasts_in_another_time_zone(spark, awkward_dir, query, sql):
-    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+    selected = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    yield from start_comparisons(request, spark.newSession(), sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    harsh = spark.newSession()
+    for name, value in HARSH_SETTINGS.items():
+        harsh.conf.set(name, value)
+    yield from start_comparisons(request, harsh, awkward_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_sample_mail(on_sample, name):
+    on_sample[name].result()
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_mail_without_broadcasts_in_another_time_zone(on_awkward, name):
+    on_awkward[name].result()
+
+
+def test_the_comparison_notices_a_small_difference(spark, awkward_dir):
+    rows = QUERIES["decide_class"](spark, awkward_dir)
+    for wrong in (rows.withColumn("margin", rows.margin + 1e-7), rows.where("msg_id < 1000")):
+        with pytest.raises(AssertionError):
+            assert_matches_sql(wrong, awkward_dir, SQL["decide_class"])
