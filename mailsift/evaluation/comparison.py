@@ -98,9 +98,9 @@ def assigned_against_global(
     model: WordModel, judged: DataFrame, mailboxes: DataFrame, files: DataFrame
 ) -> DataFrame:
     """Per model file, its accuracy on its mailboxes' judged mail, and that of ``model`` there."""
-    messages = judged.selectExpr("msg_id", "mailbox_id", "label", "tokens", "tokens AS words")
-    by_global = model.score(messages).selectExpr(
-        "msg_id", "mailbox_id", "label", "words AS tokens", "verdict = label AS global_is_right"
+    messages = judged.select("msg_id", "mailbox_id", "label", "tokens")
+    by_global = model.score(messages, keep_tokens=True).selectExpr(
+        *messages.columns, "verdict = label AS global_is_right"
     )
     return (
         score_by_mailbox(by_global, mailboxes, files)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.times import week_start
-from mailsift.functions.verdicts import decide, margin
 from mailsift.labels import CLASSES
 from mailsift.models.word import RECORD_KEY, WordModel
 from mailsift.models.word_sets import RULES_FROM_COLUMNS, WordModelSet, with_priors
@@ -27,6 +26,7 @@ from mailsift.operators.metrics import (
 )
 from mailsift.operators.records import training_records
 from mailsift.operators.sampling import TEST, TRAIN, on_side
+from mailsift.operators.scoring import complete_scores, with_verdict
 from mailsift.sources.scratch import stage
 
 
@@ -39,7 +39,7 @@ def score_own_records(mail: DataFrame, compat: bool = False) -> DataFrame:
 def holdout(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit on the train ``side``, score every record, and add the test side's ``accuracy``."""
     split = stage(split, "split")
-    scored = stage(WordModel.fit(on_side(split, TRAIN)).score(split, keys), "scored")
+    scored = stage(WordModel.fit(on_side(split, TRAIN)).score(split, [*keys, "side"]), "scored")
     return scored.withColumn("accuracy", F.lit(accuracy(on_side(scored, TEST))).cast("double"))
 
 
@@ -68,6 +68,7 @@ def weekly_backtest(mail: DataFrame) -> DataFrame:
         .agg(*confusion_counts(), F.expr("count(*) AS records"))
         .selectExpr(
             "week_start",
+            # One row per week is left, so the window needs no partitioning.
             "sum(records) OVER (ORDER BY week_start) - records AS train_records",
             "vocab_size",
             *CONFUSION_COLUMNS,
@@ -103,18 +104,8 @@ def leave_one_out(mail: DataFrame) -> DataFrame:
         F.expr(f"{stats.ham_terms} - count_if(label = 'ham' AND ham_count = 0) AS ham_terms"),
         F.expr(f"{stats.vocab_size} - count_if(spam_count + ham_count = 0) AS vocab_size"),
         F.expr("sum(scored) AS token_count"),
-        *(
-            F.expr(f"sum(scored * {rule.weight}) AS {label}_weights")
-            for label, rule in RULES_FROM_COLUMNS.items()
-        ),
-    )
-    scores = (
-        rule.total(f"{label}_weights").alias(f"log_{label}")
-        for label, rule in RULES_FROM_COLUMNS.items()
-    )
-    return (
-        with_priors(messages)
-        .select("msg_id", "label", *scores)
-        .withColumn("verdict", decide(margin()))
-        .withColumn("suspect", ~is_correct())
+        *(F.expr(f"sum(scored * {rule.weight}) AS {n}") for n, rule in RULES_FROM_COLUMNS.items()),
     )
+    scores = complete_scores(with_priors(messages), RULES_FROM_COLUMNS)
+    verdicts = with_verdict(scores.select("msg_id", "label", "log_spam", "log_ham"))
+    return verdicts.withColumn("suspect", ~is_correct())

@@ -55,8 +55,8 @@ def tagged_waves(model: WordModel, messages: DataFrame, min_tagged: int = 3) ->
     order. Unknown words pull towards one class, so tags can also split a wave's verdicts:
     ``spam_messages`` says how many of its ``messages`` the model catches.
     """
-    scored = model.score(messages.selectExpr("msg_id", "tokens", "tokens AS words"))
-    scored = stage(scored.selectExpr("msg_id", "words AS tokens", "verdict = 'spam' AS is_spam"))
+    scored = model.score(messages.select("msg_id", "tokens"), keep_tokens=True)
+    scored = stage(scored.selectExpr("msg_id", "tokens", "verdict = 'spam' AS is_spam"), "scored")
     spread = token_rows(once_per_record(scored)).groupBy("term").agg(F.expr("count(*) AS spread"))
     shared = Lookup.measured(stage(spread.where("spread > 1"), "shared-terms"), "term")
 

@@ -13,7 +13,13 @@ from mailsift.models.storage import open_model
 from mailsift.models.word import MESSAGE_KEY, TERMS_TABLE, WordStats
 from mailsift.operators.counting import TermCounts, count_terms, once_per_record
 from mailsift.operators.records import incoming_records
-from mailsift.operators.scoring import LinearRule, class_scores, sql_double
+from mailsift.operators.scoring import (
+    LinearRule,
+    linear_scores,
+    per_class,
+    sql_double,
+    with_verdict,
+)
 from mailsift.sources.snapshots import Snapshot
 
 KIND = "naive Bayes"
@@ -21,9 +27,8 @@ KIND = "naive Bayes"
 
 def _word_rules(counts: TermCounts, alpha: float) -> dict[str, LinearRule]:
     """The word model's own formula."""
-    terms = counts.distinct_terms
-    stats = WordStats.of_sizes(terms[SPAM], terms[HAM], counts.size.rows)
-    return {label: stats.rule(label, alpha) for label in CLASSES}
+    stats = WordStats.of_counts(counts)
+    return per_class(lambda label: stats.rule(label, alpha))
 
 
 def _multinomial_rules(counts: TermCounts, alpha: float) -> dict[str, LinearRule]:
@@ -35,7 +40,7 @@ def _multinomial_rules(counts: TermCounts, alpha: float) -> dict[str, LinearRule
         weight = f"ln(({label}_count + {sql_double(alpha)}) / {divisor})"
         return LinearRule(sql_double(math.log(prior)), "0", weight)
 
-    return {label: rule(label) for label in CLASSES}
+    return per_class(rule)
 
 
 def _bernoulli_rules(counts: TermCounts, alpha: float) -> dict[str, LinearRule]:
@@ -57,7 +62,7 @@ def _bernoulli_rules(counts: TermCounts, alpha: float) -> dict[str, LinearRule]:
         weight = f"ln({chance[label]}) - log1p(-{chance[label]})"
         return LinearRule(sql_double(math.log(prior) + all_absent[label]), "0", weight)
 
-    return {label: rule(label) for label in CLASSES}
+    return per_class(rule)
 
 
 _FORMULAS = {"word": _word_rules, "multinomial": _multinomial_rules, "bernoulli": _bernoulli_rules}
@@ -94,14 +99,14 @@ class Recipe:
             )
 
     def rules(self, counts: TermCounts) -> dict[str, LinearRule]:
-        """The log score of each class."""
+        """The rules for ``log_spam`` and ``log_ham``."""
         self.check(counts)
         return _FORMULAS[self.formula](counts, self.smoothing)
 
     def margin_rule(self, counts: TermCounts) -> LinearRule:
         """The spam score less the ham score."""
         rules = self.rules(counts)
-        return rules[SPAM] - rules[HAM]
+        return rules["log_spam"] - rules["log_ham"]
 
 
 TEXTBOOK = Recipe("multinomial")
@@ -136,4 +141,5 @@ class BayesModel:
         """One row per distinct message, with ``raw`` replaced by subject, scores and verdict."""
         records = self.recipe.prepare(incoming_records(mail))
         rules = self.recipe.rules(self.counts)
-        return class_scores(records, MESSAGE_KEY, self.counts.lookup, rules).drop("token_count")
+        scores = linear_scores(records, MESSAGE_KEY, self.counts.lookup, rules)
+        return with_verdict(scores).drop("token_count")

@@ -64,7 +64,7 @@ class DomainModels:
         assigned = existing.attach(messages.withColumn("model_name", _domain_model())).withColumn(
             "model_name", F.expr(f"IF(has_own, model_name, '{GLOBAL_MODEL}')")
         )
-        scored = self.models.score(assigned, MESSAGE_KEY)
+        scored = self.models.score(assigned, [*MESSAGE_KEY, "mail_domain"])
         return scored.withColumn("model_used", F.expr("IF(has_own, 'domain', 'global')"))
 
 

@@ -1,7 +1,8 @@
 """Word models that learn from their own verdicts, over several passes.
 
-Every pass writes its state to the shared checkpoint folder, so the plan stays short and a lost
-executor repeats only its part of one pass.
+Equal token lists always get equal verdicts, so the passes work on one weighted row per distinct
+list. Every pass writes its state to the shared checkpoint folder, so the plan stays short and a
+lost executor repeats only its part of one pass.
 """
 
 from __future__ import annotations
@@ -9,29 +10,47 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.verdicts import margin
 from mailsift.labels import HAM, SPAM
-from mailsift.models.word import RECORD_KEY, WordModel, WordStats
+from mailsift.models.word import MESSAGE_KEY, RECORD_KEY, WordModel, WordStats
 from mailsift.operators.counting import TermCounts, add_counts, count_terms, occurring
 from mailsift.operators.feedback import count_changes, relabeled
+from mailsift.operators.lookup import Lookup
 from mailsift.operators.metrics import is_correct, with_accuracy
+from mailsift.operators.scoring import linear_scores, with_verdict
 from mailsift.sources.scratch import stage
 from mailsift.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
+_HISTORY_SCHEMA = (
+    "round_no int, spam_tokens bigint, ham_tokens bigint, "
+    "tp bigint, fn bigint, fp bigint, tn bigint"
+)
+
 
 @dataclass(frozen=True)
 class SelfTraining:
-    """The adapted model, the messages with their provisional ``label``, and changes per pass."""
+    """An adapted ``model``, the ``teacher`` whose labels it learned, and the changes per pass."""
 
     model: WordModel
-    messages: DataFrame
+    teacher: WordModel
+    confidence: float
     labels_changed: list[int]
 
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Add the model's scores and verdict, and the teacher's ``provisional_label``."""
+        model, teacher = self.model, self.teacher
+        taught = teacher.terms.selectExpr("term", "spam_count AS old_spam", "ham_count AS old_ham")
+        both = Lookup(model.terms.join(taught, "term", "full"), ["term"], model.size + teacher.size)
+        teacher_rule = teacher.stats.margin_rule(teacher.smoothing, "old_{label}")
+        scores = linear_scores(messages, MESSAGE_KEY, both, {**model.rules, "taught": teacher_rule})
+        label = _confident_label(F.col("taught"), self.confidence)
+        return with_verdict(scores).withColumn("provisional_label", label).drop("taught")
+
 
 def self_train(
     model: WordModel, messages: DataFrame, passes: int = 5, confidence: float = 5.0
@@ -41,27 +60,21 @@ def self_train(
     Each pass labels afresh the messages whose margin lies beyond ``confidence`` either way.
     Only the labels that change are counted, and the passes stop early once none does.
     """
-    provisional = F.when(margin() > confidence, SPAM).when(margin() < -confidence, HAM)
-    messages = messages.selectExpr("msg_id", "tokens", "CAST(NULL AS string) AS label")
-    labels_changed = []
+    wordings = messages.groupBy("tokens").agg(
+        F.expr("min(msg_id) AS msg_id"), F.expr("count(*) AS copies"), F.expr("string(NULL) label")
+    )
+    teacher, labels_changed = model, []
     for number in range(1, passes + 1):
-        scored = model.score(
-            messages.selectExpr("msg_id", "tokens", "tokens AS words", "label AS old_label")
-        )
-        messages = stage(
-            scored.select(
-                "msg_id", F.col("words").alias("tokens"), "old_label", provisional.alias("label")
-            ),
-            "provisional-labels",
-        )
-        changed = relabeled(messages)
-        labels_changed.append(changed.count())
+        teacher = model
+        wordings = stage(_labeled_afresh(teacher, wordings, confidence), "provisional-labels")
+        changed = relabeled(wordings)
+        labels_changed.append(changed.agg(F.sum("copies")).first()[0] or 0)
         logger.info("self-training pass %d changed %d labels", number, labels_changed[-1])
         if not labels_changed[-1]:
             break
-        counts = occurring(add_counts(model.terms, count_changes(changed)))
+        counts = occurring(add_counts(model.terms, count_changes(changed, weight="copies")))
         model = WordModel.from_counts(counts, smoothing=model.smoothing)
-    return SelfTraining(model, messages.select("msg_id", "label", "tokens"), labels_changed)
+    return SelfTraining(model, teacher, confidence, labels_changed)
 
 
 def train_on_errors(records: DataFrame, passes: int = 5) -> tuple[WordModel, DataFrame]:
@@ -70,27 +83,39 @@ def train_on_errors(records: DataFrame, passes: int = 5) -> tuple[WordModel, Dat
     Returns the last model, and a row per model with its token totals and confusion counts.
     No new terms appear, so the sizes and priors never change.
     """
-    records = stage(records.select(*RECORD_KEY, "label", "tokens"), "records")
-    counts = TermCounts.measure(stage(count_terms(records, count_records=True), "terms"))
+    merged = records.groupBy("label", "tokens").agg(
+        F.expr("min(msg_id) AS msg_id"),
+        F.expr("min_by(record_no, msg_id) AS record_no"),
+        F.expr("count(*) AS copies"),
+    )
+    wordings = stage(merged, "wordings")
+    counts = TermCounts.measure(stage(_count_copies(wordings), "terms"))
     spam, ham = counts.records[SPAM], counts.records[HAM]
-    terms = counts.distinct_terms
-    stats = WordStats.of_sizes(terms[SPAM], terms[HAM], counts.size.rows)
-    model = WordModel(counts.terms, stats, counts.size).checked()
+    model = WordModel(counts.terms, WordStats.of_counts(counts), counts.size).checked()
 
     history = []
     for number in range(passes + 1):
         model = replace(model, terms=counts.terms)
-        scored = model.score(records.selectExpr("*", "tokens AS words"), RECORD_KEY)
-        wrong = scored.where(~is_correct()).selectExpr("label", "words AS tokens")
-        reinforced = add_counts(counts.table, count_terms(wrong, count_records=True))
+        scored = model.score(wordings, RECORD_KEY, keep_tokens=True)
+        reinforced = add_counts(counts.table, _count_copies(scored.where(~is_correct())))
         previous, counts = counts, TermCounts.measure(stage(reinforced, "terms"))
         # Each wrong record was counted once more, so the record totals grew by the errors.
         fn, fp = (counts.records[label] - previous.records[label] for label in (SPAM, HAM))
         tokens = previous.tokens
         history.append((number, tokens[SPAM], tokens[HAM], spam - fn, fn, fp, ham - fp))
+    return model, with_accuracy(small_table(records.sparkSession, history, _HISTORY_SCHEMA))
 
-    schema = (
-        "round_no int, spam_tokens bigint, ham_tokens bigint, "
-        "tp bigint, fn bigint, fp bigint, tn bigint"
-    )
-    return model, with_accuracy(small_table(records.sparkSession, history, schema))
+
+def _labeled_afresh(model: WordModel, wordings: DataFrame, confidence: float) -> DataFrame:
+    """The wordings with a new provisional ``label``, and their former one as ``old_label``."""
+    before = wordings.selectExpr("msg_id", "tokens", "copies", "label AS old_label")
+    scored = model.score(before, [*MESSAGE_KEY, "old_label"], keep_tokens=True)
+    return scored.select(*before.columns, _confident_label(margin(), confidence).alias("label"))
+
+
+def _confident_label(score_margin: Column, confidence: float) -> Column:
+    return F.when(score_margin > confidence, SPAM).when(score_margin < -confidence, HAM)
+
+
+def _count_copies(wordings: DataFrame) -> DataFrame:
+    return count_terms(wordings, weight="copies", count_records=True)

@@ -24,10 +24,17 @@ from mailsift.functions.text import trim_blanks
 from mailsift.labels import CLASSES, HAM, SPAM
 from mailsift.models.storage import open_model
 from mailsift.models.word_compat import count_compat_terms, float_scores
-from mailsift.operators.counting import count_terms, term_bytes, vocabulary_sizes
+from mailsift.operators.counting import TermCounts, count_terms, term_bytes, vocabulary_sizes
 from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.operators.records import incoming_records
-from mailsift.operators.scoring import LinearRule, class_scores, sql_double, unknown_tokens
+from mailsift.operators.scoring import (
+    LinearRule,
+    linear_scores,
+    per_class,
+    sql_double,
+    unknown_tokens,
+    with_verdict,
+)
 from mailsift.sources.files import Location
 from mailsift.sources.model_text import read_model_text, write_model_text
 from mailsift.sources.scratch import stage
@@ -75,6 +82,12 @@ class WordStats:
         priors = (float(number(terms) / both) for terms in (spam_terms, ham_terms))
         return cls(spam_terms, ham_terms, vocab_size, *priors)
 
+    @classmethod
+    def of_counts(cls, counts: TermCounts) -> WordStats:
+        """The statistics of measured term counts."""
+        terms = counts.distinct_terms
+        return cls.of_sizes(terms[SPAM], terms[HAM], counts.size.rows)
+
     @property
     def has_both_classes(self) -> bool:
         """Whether the model can score at all."""
@@ -159,6 +172,11 @@ class WordModel:
         """The term counts, ready to be joined to tokens."""
         return Lookup(self.terms.select("term", "spam_count", "ham_count"), ["term"], self.size)
 
+    @property
+    def rules(self) -> dict[str, LinearRule]:
+        """The rules for ``log_spam`` and ``log_ham``."""
+        return per_class(lambda label: self.stats.rule(label, self.smoothing))
+
     @property
     def score_columns(self) -> tuple[str, ...]:
         """The two columns that ``score`` adds: logs, or plain products for a compat model."""
@@ -187,17 +205,24 @@ class WordModel:
         )
 
     def score(
-        self, records: DataFrame, keys: Sequence[str] = MESSAGE_KEY, extra: Sequence[Column] = ()
+        self,
+        records: DataFrame,
+        keys: Sequence[str] = MESSAGE_KEY,
+        extra: Sequence[Column] = (),
+        keep_tokens: bool = False,
     ) -> DataFrame:
-        """Replace ``tokens`` by ``token_count``, the ``score_columns`` and a ``verdict``.
+        """Add ``token_count``, the ``score_columns`` and a ``verdict``, and drop ``tokens``.
 
         Unknown tokens have a count of 0, and a record without tokens is decided by the priors.
-        See ``linear_scores`` for ``extra``.
+        See ``sum_weights`` for ``extra``.
         """
+        if keep_tokens:
+            records = records.selectExpr("*", "tokens AS _tokens")
         if self.compat:
-            return float_scores(records, keys, self.lookup, asdict(self.stats), extra)
-        rules = {label: self.stats.rule(label, self.smoothing) for label in CLASSES}
-        return class_scores(records, keys, self.lookup, rules, extra)
+            scored = float_scores(records, keys, self.lookup, asdict(self.stats), extra)
+        else:
+            scored = with_verdict(linear_scores(records, keys, self.lookup, self.rules, extra))
+        return scored.withColumnRenamed("_tokens", "tokens")
 
     def score_training_records(self, records: DataFrame) -> DataFrame:
         """Score the output of ``training_records`` by the terms under which it was counted."""

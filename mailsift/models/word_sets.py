@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 from mailsift.labels import CLASSES
 from mailsift.models.word import STAT_COLUMNS, TERMS_TABLE, word_rule
 from mailsift.operators.lookup import CALENDAR_SIZE, Lookup, TableSize
-from mailsift.operators.scoring import class_scores
+from mailsift.operators.scoring import complete_scores, per_class, sum_weights, with_verdict
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot
 
 STATS_TABLE = "stats"
 
 # The word model's formula for rows that carry their model's statistics as columns.
-RULES_FROM_COLUMNS = {
-    label: word_rule(f"p_{label}", f"{label}_terms", "vocab_size", f"{label}_count")
-    for label in CLASSES
-}
+RULES_FROM_COLUMNS = per_class(
+    lambda label: word_rule(f"p_{label}", f"{label}_terms", "vocab_size", f"{label}_count")
+)
 
 _SIZE_COLUMNS = ("spam_terms", "ham_terms", "vocab_size")
 
@@ -52,7 +51,8 @@ class WordModelSet:
         Scores and verdict are null if the model does not exist or lacks a class.
         """
         keys = [*self.stats.on, *keys]
-        return class_scores(self.stats.attach(records), keys, self.terms, RULES_FROM_COLUMNS, extra)
+        summed = sum_weights(records, keys, self.terms, RULES_FROM_COLUMNS, extra)
+        return with_verdict(complete_scores(self.stats.attach(summed), RULES_FROM_COLUMNS))
 
     @classmethod
     def of_snapshot(cls, snapshot: Snapshot, model: str) -> WordModelSet:

@@ -23,11 +23,11 @@ def token_rows(records: DataFrame, end_marks: bool = False) -> DataFrame:
 
 
 def count_terms(
-    records: DataFrame, *by: str, weight: str | None = None, count_records: bool = False
+    records: DataFrame, *by: str, weight: str = "1", count_records: bool = False
 ) -> DataFrame:
     """``term, spam_count, ham_count`` over the ``tokens`` of labelled records, per ``by`` group.
 
-    ``weight`` names an integer column that says how often a record counts. With
+    ``weight`` may name an integer column that says how often a record counts. With
     ``count_records``, each group gets one more row, with a null term, that counts its records;
     this saves a second pass over them. Each task adds up its own tokens before the shuffle,
     so a frequent term costs one row per task.
@@ -35,7 +35,7 @@ def count_terms(
     tokens = token_rows(records, end_marks=count_records)
     return tokens.groupBy(*by, "term").agg(
         *(
-            F.expr(f"sum(IF(label = '{label}', {weight or 1}, 0)) AS {label}_count")
+            F.expr(f"sum(IF(label = '{label}', {weight}, 0)) AS {label}_count")
             for label in CLASSES
         )
     )

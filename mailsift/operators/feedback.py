@@ -96,10 +96,10 @@ def relabeled(rows: DataFrame) -> DataFrame:
     return rows.where("label IS DISTINCT FROM old_label")
 
 
-def count_changes(records: DataFrame, *by: str) -> DataFrame:
+def count_changes(records: DataFrame, *by: str, weight: str = "1") -> DataFrame:
     """Signed term counts that unlearn the records' ``old_label`` and learn their ``label``."""
     moves = records.selectExpr(
-        *by, "tokens", "stack(2, old_label, -1, label, 1) AS (label, weight)"
+        *by, "tokens", f"stack(2, old_label, -{weight}, label, {weight}) AS (label, weight)"
     )
     return count_terms(moves.where("label IS NOT NULL"), *by, weight="weight")
 

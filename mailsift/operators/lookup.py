@@ -33,6 +33,9 @@ class TableSize:
     rows: int
     text_bytes: int = 0
 
+    def __add__(self, other: TableSize) -> TableSize:
+        return TableSize(self.rows + other.rows, self.text_bytes + other.text_bytes)
+
 
 # A table with one row per date on which there was mail has at most a century of them.
 CALENDAR_SIZE = TableSize(rows=36_600)

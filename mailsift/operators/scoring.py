@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.verdicts import decide, margin
+from mailsift.labels import CLASSES
 from mailsift.operators.lookup import Lookup
 
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "float", "double", "date", "timestamp_ntz"}
@@ -25,10 +26,6 @@ class LinearRule:
     per_token: str
     weight: str
 
-    def total(self, weights: str) -> Column:
-        """The score of a row that has ``token_count`` and the sum of its ``weights``."""
-        return F.expr(f"({self.bias}) + token_count * ({self.per_token}) + ifnull({weights}, 0)")
-
     def __sub__(self, other: LinearRule) -> LinearRule:
         return LinearRule(
             f"({self.bias}) - ({other.bias})",
@@ -48,12 +45,15 @@ def aggregate_tokens(
     """Replace each record's ``tokens`` by ``token_count`` and the given aggregates.
 
     The aggregates see one row per token, with its ``position``, its ``term`` and the columns
-    of ``terms``. ``keys`` must identify a record. A record without tokens keeps its row.
+    of ``terms``. A record without tokens keeps its row. ``keys`` must identify a record. Short
+    strings are cheaper to group by than to carry, so a ``label`` counts as a key too.
 
     The record's other columns travel with its first token only. They therefore come out again
     without a join, and a long subject is not copied once per word. If the records are already
     partitioned by a key and the terms are broadcast, nothing is shuffled.
     """
+    if "label" in records.columns and "label" not in keys:
+        keys = [*keys, "label"]
     counted = records.withColumn("token_count", F.array_size("tokens"))
     carried = {name: kind for name, kind in counted.dtypes if name not in (*keys, "tokens")}
     tokens = counted.selectExpr("*", "posexplode_outer(tokens) AS (position, term)").selectExpr(
@@ -64,14 +64,14 @@ def aggregate_tokens(
     return terms.attach(tokens).groupBy(*keys).agg(*restored, *aggregates)
 
 
-def linear_scores(
+def sum_weights(
     records: DataFrame,
     keys: Sequence[str],
     terms: Lookup,
     rules: Mapping[str, LinearRule],
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add one score column per rule, null where ``tokens`` is null, in a single lookup.
+    """Add a column per rule with the sum of the record's weights, all in a single lookup.
 
     ``extra`` holds further aggregates for ``aggregate_tokens``. They can test ``known``, which
     is true for a token that is in ``terms`` and null otherwise.
@@ -79,20 +79,38 @@ def linear_scores(
     weights = [F.expr(f"{rule.weight} AS _{name}") for name, rule in rules.items()]
     sums = [F.expr(f"sum(_{name}) AS {name}") for name in rules]
     weighted = terms.select(*weights, F.expr("true AS known"))
-    summed = aggregate_tokens(records, keys, weighted, [*sums, *extra])
-    return summed.withColumns({name: rule.total(name) for name, rule in rules.items()})
+    return aggregate_tokens(records, keys, weighted, [*sums, *extra])
+
+
+def complete_scores(summed: DataFrame, rules: Mapping[str, LinearRule]) -> DataFrame:
+    """Turn each rule's sum of weights into its score, which is null where ``token_count`` is."""
+    return summed.withColumns(
+        {
+            name: F.expr(f"({rule.bias}) + token_count * ({rule.per_token}) + ifnull({name}, 0)")
+            for name, rule in rules.items()
+        }
+    )
 
 
-def class_scores(
+def linear_scores(
     records: DataFrame,
     keys: Sequence[str],
     terms: Lookup,
     rules: Mapping[str, LinearRule],
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add ``log_spam``, ``log_ham`` and ``verdict``, given the rule of each class."""
-    named = {f"log_{label}": rule for label, rule in rules.items()}
-    return linear_scores(records, keys, terms, named, extra).withColumn("verdict", decide(margin()))
+    """Add one score column per rule. See ``sum_weights`` for ``extra``."""
+    return complete_scores(sum_weights(records, keys, terms, rules, extra), rules)
+
+
+def per_class(rule_of: Callable[[str], LinearRule]) -> dict[str, LinearRule]:
+    """The rules for ``log_spam`` and ``log_ham``, given the rule for a label."""
+    return {f"log_{label}": rule_of(label) for label in CLASSES}
+
+
+def with_verdict(scored: DataFrame) -> DataFrame:
+    """Add the ``verdict`` that follows from ``log_spam`` and ``log_ham``."""
+    return scored.withColumn("verdict", decide(margin()))
 
 
 def candidate_margins(

@@ -82,7 +82,8 @@ def rescore_verdicts(spark: SparkSession, model_path: str, verdicts_path: str) -
         raise InputError(f"the verdicts at {verdicts_path} were made by other rules")
 
     previous = stored.drop(*model.score_columns).withColumnRenamed("verdict", "old_verdict")
-    scored = stage(model.score(with_tokens(previous, model.compat)), "rescored")
+    records = with_tokens(previous, model.compat)
+    scored = stage(model.score(records, ["msg_id", "old_verdict"]), "rescored")
     published.upsert(VERDICTS_TABLE, scored.select(*stored.columns), ["msg_id"]).compact().publish()
     flipped = scored.where("verdict != old_verdict").drop("token_count")
     return flipped.withColumnRenamed("verdict", "new_verdict")

@@ -84,9 +84,8 @@ def tagged_subject_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_subject_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of spam that arrive: themes with their size, typical terms and an example."""
-    messages = inbox_records(spark, data_dir).selectExpr("*", "tokens AS words")
-    spam = word_model(spark, data_dir).score(messages).where("verdict = 'spam'")
-    return themes.find_themes(spam.selectExpr("subject", "words AS tokens"))
+    scored = word_model(spark, data_dir).score(inbox_records(spark, data_dir), keep_tokens=True)
+    return themes.find_themes(scored.where("verdict = 'spam'"))
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

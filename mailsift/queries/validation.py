@@ -46,7 +46,9 @@ def word_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the word model on 70% of the records, and measure it on the other 30%."""
     records = corpus_subject_lines(spark, data_dir).select(*LINE_KEY, "label", "tokens")
     split = sampling.split_exactly(records, LINE_KEY, TRAIN_PCT).drop("place", "places")
-    return validation.holdout(split, LINE_KEY).drop("token_count")
+    return validation.holdout(split, LINE_KEY).select(
+        *LINE_KEY, "label", "side", "log_spam", "log_ham", "verdict", "accuracy"
+    )
 
 
 def word_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from mailsift.models.logistic import LogisticModel
 from mailsift.operators.lookup import Lookup
 from mailsift.plans import VERDICTS_TABLE, selection
 from mailsift.queries.shared import corpus_records, corpus_subjects, inbox_records, word_model
-from mailsift.sources.scratch import scratch_path
+from mailsift.sources.scratch import scratch_path, stage
 from mailsift.sources.snapshots import publish_table
 from mailsift.sources.tables import read_table
 
@@ -64,10 +64,10 @@ def word_models_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_training_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the word model to incoming mail by learning from its own confident verdicts."""
-    adapted = retraining.self_train(word_model(spark, data_dir), inbox_records(spark, data_dir))
+    messages = stage(inbox_records(spark, data_dir).drop("subject"), "messages")
+    adapted = retraining.self_train(word_model(spark, data_dir), messages)
     adapted.model.save(scratch_path(spark, "model"), labels_changed=adapted.labels_changed)
-    scored = adapted.model.score(adapted.messages)
-    return scored.selectExpr("msg_id", "label AS provisional_label", *_SCORES)
+    return adapted.score(messages).select("msg_id", "provisional_label", *_SCORES)
 
 
 def train_on_errors(spark: SparkSession, data_dir: str) -> DataFrame:

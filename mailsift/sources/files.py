@@ -25,6 +25,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def is_unique_name(name: str) -> bool:
+    """Whether a name has the form that ``unique_name`` gives."""
+    return bool(re.fullmatch(".+-[0-9a-f]{32}", name))
+
+
 class Location:
     """A file or folder, named by a path or URI."""
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailsift.errors import InputError
-from mailsift.sources.files import Location, unique_name
+from mailsift.sources.files import Location, is_unique_name, unique_name
 
 # An optional boolean column of the rows given to ``upsert``: true takes the key out of the table.
 DELETED = "_deleted"
@@ -104,6 +104,12 @@ class Snapshot:
         """A table's folders, oldest first. Unless it was upserted, its rows are just theirs."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
+    def superseded_folders(self) -> list[str]:
+        """Table folders that this version does not use. Expire them once no job is running."""
+        used = {folder for table in self._tables.values() for folder in table.folders}
+        names = (name for name in self.root.names() if is_unique_name(name) and name not in used)
+        return [f"{self.root}/{name}" for name in names]
+
     def put(
         self,
         name: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -72,5 +73,6 @@ def test_a_failure_ends_with_status_1_and_a_reason(run):
     assert (status, report["status"]) == (1, "failed") and "absent" in report["error"]
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in all_queries().values())
+def test_the_list_of_queries_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert all(f"| `{name}` | {query.__doc__} |" in listed for name, query in all_queries().items())

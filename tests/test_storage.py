@@ -35,6 +35,8 @@ def test_replacing_an_output_removes_nothing(spark, tmp_path):
     publish_table(spark.range(7), str(tmp_path), "numbers")
     assert (older.count(), read_published(spark, str(tmp_path), "numbers").count()) == (2, 7)
     assert (tmp_path / "notes.txt").read_text() == "kept"
+    (superseded,) = Snapshot.latest(spark, str(tmp_path)).superseded_folders()
+    assert spark.read.parquet(superseded).count() == 2
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
