@@ -14,7 +14,6 @@ from mailsift.operators.counting import token_rows
 from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.operators.ordering import first_per_group
 from mailsift.operators.sampling import DEFAULT_SEED
-from mailsift.session import parallelism
 from mailsift.sources.scratch import stage
 
 # The theme of subjects that share no word with enough others.
@@ -91,7 +90,7 @@ def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
         ]
     )
     # K-means draws its first centres per partition, so the layout must follow from the content.
-    laid_out = wordings.repartition(parallelism(wordings.sparkSession), "tokens")
+    laid_out = wordings.repartition(_partitions_for(total), "tokens")
     vectors = tf_idf.transform(laid_out.sortWithinPartitions("tokens"))
     has_common_term = F.array_size(F.unwrap_udt("present")["values"]) > 0
     points = vectors.where(has_common_term)
@@ -108,6 +107,11 @@ def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
     return assigned.unionByName(left_over).select(*wordings.columns, "cluster")
 
 
+def _partitions_for(wordings: int) -> int:
+    """Both the number of partitions and their size grow with the root of the data."""
+    return math.ceil(math.sqrt(wordings) / 50)
+
+
 def _typical_terms(clustered: DataFrame, sizes: Lookup, count: int) -> DataFrame:
     """Per cluster, the terms that are both common in it and commoner there than overall."""
     uses = (

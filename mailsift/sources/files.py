@@ -77,8 +77,8 @@ class Location:
         return self._system.isFile(self._path)
 
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all the files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, apart from the hidden ones."""

@@ -21,11 +21,14 @@ from mailsift.streaming.batches import read_stream, run_available
 
 WAVES = 3
 
+_BYTES_PER_PARTITION = 128 << 20
+
 
 class Feed(Protocol):
     """Stored data that can be made to arrive, and the stream on which it does."""
 
     stream: DataFrame
+    size_bytes: int
 
     def deliver(self, wave: int) -> None:
         """Let one wave arrive."""
@@ -48,6 +51,7 @@ class TableFeed:
             # Without any file no batch would run, and the job would publish no table at all.
             rows.write.parquet(f"{self._waiting}/wave=0")
         self._landing.make_folder()
+        self.size_bytes = self._waiting.size()
         self.stream = read_stream(spark, self._landing.path, table)
 
     def deliver(self, wave: int) -> None:
@@ -67,6 +71,7 @@ class FolderFeed:
         watched = self._root / folder
         # An empty file is no message, but it makes a batch run even if no message ever comes.
         (watched / "started").create("")
+        self.size_bytes = self._files.agg(F.sum(F.length("file_bytes"))).first()[0] or 0
         self.stream = watch_folder(spark, watched.path)
 
     def deliver(self, wave: int) -> None:
@@ -90,9 +95,15 @@ def waves_by_time(rows: DataFrame, time: str) -> Callable[[str], Column]:
 def replay(job: DataStreamWriter, *feeds: Feed) -> None:
     """Run ``job``, which reads the streams of ``feeds``, until all their waves are done."""
     spark = feeds[0].stream.sparkSession
-    # Spark looks up the files of a batch with one task each, unless it is given a limit.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
-    with changed_settings(spark, listing):
+    needed = sum(feed.size_bytes for feed in feeds) // _BYTES_PER_PARTITION
+    tasks = min(parallelism(spark), max(needed, spark.sparkContext.defaultParallelism))
+    settings = {
+        # Streams do not merge small partitions, and each one costs state files in every batch.
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Spark looks up the files of a batch with one task each, unless it is given a limit.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+    }
+    with changed_settings(spark, settings):
         for wave in range(WAVES):
             for feed in feeds:
                 feed.deliver(wave)
