@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mailsift.sources.scratch import scratch_scope, stage
+from mailsift.sources.scratch import scratch_path, scratch_scope
 from mailsift.sources.snapshots import Snapshot
 from mailsift.sources.tables import SCHEMAS
 
 # From the output as last published and a micro-batch, to a draft of the next version.
 Step = Callable[[Snapshot, DataFrame], Snapshot]
+PairedStep = Callable[[Snapshot, DataFrame, DataFrame], Snapshot]
 
 
 def read_stream(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
@@ -37,9 +37,9 @@ def publish_batches(stream: DataFrame, output_path: str, step: Step) -> DataStre
     The batch's number is published together with its effect. If Spark hands over a batch again
     after a crash, it is therefore either known, or has left no trace.
     """
+    spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         output = Snapshot.latest(spark, output_path)
         if output.info.get("batch_id") == batch_id:
             # Stateful operators commit only when their rows are read.
@@ -52,6 +52,26 @@ def publish_batches(stream: DataFrame, output_path: str, step: Step) -> DataStre
     return writer.foreachBatch(publish)
 
 
+def publish_paired_batches(
+    mail: DataFrame, reports: DataFrame, output_path: str, step: PairedStep
+) -> DataStreamWriter:
+    """Like ``publish_batches``, for two streams. ``step`` may read their rows more than once."""
+    spark = mail.sparkSession
+    both = mail.selectExpr("struct(*) AS mail").unionByName(
+        reports.selectExpr("struct(*) AS report"), allowMissingColumns=True
+    )
+
+    def on_both(output: Snapshot, batch: DataFrame) -> Snapshot:
+        path = scratch_path(spark, "batch")
+        batch.write.parquet(path)
+        # The batch's own session has adaptive execution turned off, so the caller's reads it back.
+        stored = spark.read.schema(batch.schema).parquet(path)
+        sides = (stored.where(F.isnotnull(side)).select(f"{side}.*") for side in stored.columns)
+        return step(output, *sides)
+
+    return publish_batches(both, output_path, on_both)
+
+
 def run_available(job: DataStreamWriter) -> None:
     """Start a job, let it work off everything that has arrived, and stop it."""
     query = job.trigger(availableNow=True).start()
@@ -59,15 +79,3 @@ def run_available(job: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def merge_streams(*streams: DataFrame) -> DataFrame:
-    """Several streams as one, so that a single job sees them all. See ``separate_batch``."""
-    wrapped = (rows.selectExpr(f"struct(*) AS stream_{n}") for n, rows in enumerate(streams))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-
-
-def separate_batch(batch: DataFrame) -> list[DataFrame]:
-    """The rows that each of the merged streams contributed to a micro-batch."""
-    stored = stage(batch, "batch")
-    return [stored.where(F.isnotnull(name)).select(f"{name}.*") for name in stored.columns]

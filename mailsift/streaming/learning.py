@@ -24,7 +24,7 @@ from mailsift.plans import VERDICTS_TABLE
 from mailsift.plans.hashed import SUBJECTS_TABLE
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import merge_streams, publish_batches, separate_batch
+from mailsift.streaming.batches import publish_batches, publish_paired_batches
 
 FILED_TABLE = "filed_mail"
 
@@ -74,8 +74,7 @@ def adaptive_filter(
     """
     _seed_filter(labeled, output_path)
 
-    def step(output: Snapshot, batch: DataFrame) -> Snapshot:
-        new_mail, new_reports = separate_batch(batch)
+    def step(output: Snapshot, new_mail: DataFrame, new_reports: DataFrame) -> Snapshot:
         verdicts = WordModel.of_snapshot(output).score(first_of_subjects(new_mail))
         # A verdict keeps all the subjects of its message, in case that is reported later.
         verdicts = verdicts.drop("token_count").withColumn("model_version", F.lit(output.version))
@@ -85,7 +84,7 @@ def adaptive_filter(
         return learned
 
     messages = distinct_messages(with_subjects(mail.select("msg_id", "received_at", "raw")))
-    return publish_batches(merge_streams(messages, reports), output_path, step)
+    return publish_paired_batches(messages, reports, output_path, step)
 
 
 def _seed_filter(labeled: DataFrame, output_path: str) -> None:

@@ -21,7 +21,7 @@ from mailsift.operators.lookup import Lookup
 from mailsift.operators.records import first_subjects, labeled_only, with_tokens
 from mailsift.plans import VERDICTS_TABLE
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import merge_streams, publish_batches, separate_batch
+from mailsift.streaming.batches import publish_paired_batches
 
 MATCHES_TABLE = "matches"
 REPORTS_TABLE = "reports"
@@ -50,8 +50,7 @@ def report_outcomes(
             f"{_OUTCOME} AS outcome",
         )
 
-    def step(before: Snapshot, batch: DataFrame) -> Snapshot:
-        new_mail, new_reports = separate_batch(batch)
+    def step(before: Snapshot, new_mail: DataFrame, new_reports: DataFrame) -> Snapshot:
         scored = model.score(with_tokens(new_mail, model.compat).drop("subject"))
         verdicts = scored.select("msg_id", "received_at", "day", "verdict")
         after = before.append(VERDICTS_TABLE, verdicts)
@@ -63,10 +62,9 @@ def report_outcomes(
 
     dated_mail = mail.select("msg_id", "received_at", F.to_date("received_at").alias("day"), "raw")
     dated_reports = labeled_only(reports).withColumn("day", F.to_date("reported_at"))
-    events = merge_streams(
-        first_subjects(dated_mail, model.compat), drop_copies(dated_reports, "report_id")
-    )
-    return publish_batches(events, output_path, step)
+    messages = first_subjects(dated_mail, model.compat)
+    distinct_reports = drop_copies(dated_reports, "report_id")
+    return publish_paired_batches(messages, distinct_reports, output_path, step)
 
 
 def _near(stored: DataFrame, new: DataFrame, from_days: int, to_days: int) -> DataFrame:
