@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailsift.labels import CLASSES
 from mailsift.models.word import STAT_COLUMNS, TERMS_TABLE, word_rule
+from mailsift.operators.counting import occurring
 from mailsift.operators.lookup import CALENDAR_SIZE, Lookup, TableSize
 from mailsift.operators.scoring import complete_scores, per_class, sum_weights, with_verdict
 from mailsift.sources.scratch import stage
@@ -68,27 +69,21 @@ class WordModelSet:
         A model is the total less the fold's own counts. It only keeps the terms that occur in
         its fold, which are all that it will be asked about.
         """
-        total = "OVER (PARTITION BY term)"
-        paired = stage(
-            counts.selectExpr(
-                fold,
-                "term",
-                f"{fold} = min({fold}) {total} AS counted_here",
-                *(f"sum({c}_count) {total} - {c}_count AS {c}_count" for c in CLASSES),
-                *(f"sum({c}_count) {total} AS {c}_with" for c in CLASSES),
-            ),
-            "fold-terms",
-        )
-        in_full_model = [
-            F.expr(f"count_if(counted_here AND {test}) AS all_{size}")
-            for size, test in _membership("with").items()
+        all_folds = Window.partitionBy("term")
+        is_first_fold = F.col(fold) == F.min(fold).over(all_folds)
+        paired = _without_own_counts(counts.withColumn("is_first_fold", is_first_fold), all_folds)
+
+        # Counting each term in its first fold only makes these add up to the full model's sizes.
+        shares = [
+            F.count_if(F.col("is_first_fold") & is_member).alias(f"{size}_share")
+            for size, is_member in _membership("total").items()
         ]
+        per_fold = paired.groupBy(fold).agg(*shares, *_size_gains())
         sizes = (
-            paired.groupBy(fold)
-            .agg(*in_full_model, *_size_gains())
-            .selectExpr(fold, *(f"sum(all_{n}) OVER () - {n} AS {n}" for n in _SIZE_COLUMNS))
+            (F.sum(f"{size}_share").over(Window.partitionBy()) - F.col(size)).alias(size)
+            for size in _SIZE_COLUMNS
         )
-        return cls._of(paired, Lookup(with_priors(sizes), [fold], TableSize(folds)))
+        return cls._of(paired, per_fold.select(fold, *sizes), fold, TableSize(folds))
 
     @classmethod
     def as_of(cls, counts: DataFrame, date: str) -> WordModelSet:
@@ -97,36 +92,33 @@ class WordModelSet:
         Counts with a null date precede all others. A date's model only keeps the terms that
         have a row on that date, so add rows with counts of 0 for those it will be asked about.
         """
-        until_now = f"OVER (PARTITION BY term ORDER BY {date} ROWS UNBOUNDED PRECEDING)"
-        paired = stage(
-            counts.selectExpr(
-                date,
-                "term",
-                *(f"sum({c}_count) {until_now} - {c}_count AS {c}_count" for c in CLASSES),
-                *(f"sum({c}_count) {until_now} AS {c}_with" for c in CLASSES),
-            ),
-            "dated-terms",
-        )
-        earlier_gains = (f"sum({n}) OVER (ORDER BY {date}) - {n} AS {n}" for n in _SIZE_COLUMNS)
-        sizes = paired.groupBy(date).agg(*_size_gains()).selectExpr(date, *earlier_gains)
-        return cls._of(paired, Lookup(with_priors(sizes), [date], CALENDAR_SIZE))
+        until_now = Window.orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        paired = _without_own_counts(counts, until_now.partitionBy("term"))
+        per_date = paired.groupBy(date).agg(*_size_gains())
+        sizes = ((F.sum(size).over(until_now) - F.col(size)).alias(size) for size in _SIZE_COLUMNS)
+        return cls._of(paired, per_date.select(date, *sizes), date, CALENDAR_SIZE)
 
     @classmethod
-    def _of(cls, paired: DataFrame, stats: Lookup) -> WordModelSet:
-        (model,) = stats.on
-        terms = paired.where(f"{model} IS NOT NULL AND spam_count + ham_count > 0")
-        terms = terms.select(model, "term", "spam_count", "ham_count")
-        return cls(Lookup.measured(terms, model, "term"), stats)
+    def _of(cls, paired: DataFrame, sizes: DataFrame, model: str, bound: TableSize) -> WordModelSet:
+        terms = paired.select(model, "term", "spam_count", "ham_count").where(F.isnotnull(model))
+        stats = Lookup(with_priors(sizes), [model], bound)
+        return cls(Lookup.measured(occurring(terms), model, "term"), stats)
+
+
+def _without_own_counts(counts: DataFrame, window: WindowSpec) -> DataFrame:
+    """Sum each count over the window as ``<label>_total``, and take the row's own count off it."""
+    totals = counts.withColumns({f"{c}_total": F.sum(f"{c}_count").over(window) for c in CLASSES})
+    others = {f"{c}_count": F.col(f"{c}_total") - F.col(f"{c}_count") for c in CLASSES}
+    return stage(totals.withColumns(others), "model-terms")
 
 
-def _membership(suffix: str) -> dict[str, str]:
-    """For each size, the test of whether a term with these counts adds to it."""
-    spam, ham = (f"{label}_{suffix}" for label in CLASSES)
-    counted = (spam, ham, f"{spam} + {ham}")
-    return {size: f"term IS NOT NULL AND {n} > 0" for size, n in zip(_SIZE_COLUMNS, counted)}
+def _membership(suffix: str) -> dict[str, Column]:
+    """For each size, whether a term with the counts ``<label>_<suffix>`` adds to it."""
+    in_spam, in_ham = (F.isnotnull("term") & (F.col(f"{c}_{suffix}") > 0) for c in CLASSES)
+    return dict(zip(_SIZE_COLUMNS, (in_spam, in_ham, in_spam | in_ham)))
 
 
 def _size_gains() -> list[Column]:
     """Aggregates for how much each size grows when a group's own counts join its model."""
-    before, after = _membership("count"), _membership("with")
-    return [F.expr(f"count_if({after[n]}) - count_if({before[n]}) AS {n}") for n in _SIZE_COLUMNS]
+    before, after = _membership("count"), _membership("total")
+    return [(F.count_if(after[size]) - F.count_if(before[size])).alias(size) for size in after]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.verdicts import folder_for
 from mailsift.models.word import WordModel
+from mailsift.operators.records import distinct_messages, incoming_records
 from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.scratch import scratch_scope
 from mailsift.sources.snapshots import Snapshot
@@ -59,7 +60,9 @@ def route_mail(
 
 
 def _with_folder(model: WordModel, mail: DataFrame) -> DataFrame:
-    verdicts = model.classify(mail.selectExpr("*", "raw AS text")).withColumnRenamed("text", "raw")
-    filed = verdicts.select(*mail.columns, folder_for("verdict").alias("folder"))
+    # Scoring on its own keeps the texts out of its shuffles; both sides end up split by msg_id.
+    verdicts = model.score(incoming_records(mail, model.compat).select("msg_id", "tokens"))
+    folders = verdicts.select("msg_id", folder_for("verdict").alias("folder"))
+    filed = distinct_messages(mail).join(folders.hint("merge"), "msg_id")
     # Rebalancing gives each folder and day a few files of a good size, and splits a heavy day.
     return filed.hint("rebalance", *_LAYOUT)
