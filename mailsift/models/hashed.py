@@ -97,6 +97,8 @@ class HashedModel:
         cls, counts: DataFrame, features: HashedFeatures, smoothing: float = 1.0
     ) -> HashedModel:
         """Collect counts whose terms are buckets: at most one row each, and one for records."""
+        if smoothing <= 0:
+            raise InputError("the smoothing must be above 0")
         subjects = dict.fromkeys(CLASSES, 0)
         occurrences = {label: [0] * features.buckets for label in CLASSES}
         for bucket, spam, ham in counts.select("term", "spam_count", "ham_count").collect():

@@ -71,7 +71,8 @@ def unpack_files(archive: DataFrame, path: str) -> int:
     The executors write, and a task that runs twice writes the same bytes again.
     """
     spark = archive.sparkSession
-    root_uri = quote(Location(spark, path).path, safe=":/@")
+    # PyArrow knows Hadoop's schemes under the same names, except for this one.
+    root_uri = quote(Location(spark, path).path, safe=":/@").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(root_uri)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from pathlib import Path
 
 import pytest
@@ -154,6 +155,24 @@ def test_a_text_model_with_a_bad_header_is_refused(spark, tmp_path, text):
         WordModel.load(spark, str(tmp_path / "model.txt"))
 
 
+def test_a_text_model_that_spark_would_pass_over_is_refused(spark, tmp_path):
+    (tmp_path / "_model.txt").write_text("0.5\n0.5\n1\n1\n1\nwin;1;0\n")
+    with pytest.raises(ModelError, match="hidden"):
+        WordModel.load(spark, str(tmp_path / "_model.txt"))
+
+
+def test_models_work_on_a_file_system_that_cannot_concatenate(spark, tmp_path):
+    mount = f"mount{uuid.uuid4().hex}"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{mount}.link./models", tmp_path.as_uri())
+    folder, file = (f"viewfs://{mount}/models/{name}" for name in ("folder", "model.txt"))
+
+    model = fit(spark, path=folder)
+    for _ in range(2):
+        WordModel.load(spark, folder).export_text(file)
+    assert_same_rows(WordModel.load(spark, file).terms, model.terms)
+
+
 def test_export_does_not_write_over_a_folder(spark, model_path, tmp_path):
     with pytest.raises(OutputExistsError):
         WordModel.load(spark, model_path).export_text(str(tmp_path))
