@@ -67,8 +67,8 @@ def find_themes(
     )
 
 
-def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add ``cluster``, which is ``_UNCLUSTERED`` for a wording without any common term."""
+def _tf_idf(wordings: DataFrame, total: int) -> PipelineModel | None:
+    """Turns ``tokens`` into the vectors ``present`` and ``features``; None if no term repeats."""
     common = (
         token_rows(wordings)
         .groupBy("term")
@@ -78,17 +78,23 @@ def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
         .take(VOCABULARY_SIZE)
     )
     if not common:
-        return wordings.withColumn("cluster", F.lit(_UNCLUSTERED))
-
-    total = wordings.count()
-    vocabulary = [row.term for row in common]
+        return None
     rarity = [math.log(1 + total / row.wordings) for row in common]
-    tf_idf = PipelineModel(
+    return PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present"),
+            CountVectorizerModel.from_vocabulary([row.term for row in common], "tokens", "present"),
             ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features"),
         ]
     )
+
+
+def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Add ``cluster``, which is ``_UNCLUSTERED`` for a wording without any common term."""
+    total = wordings.count()
+    tf_idf = _tf_idf(wordings, total)
+    if tf_idf is None:
+        return wordings.withColumn("cluster", F.lit(_UNCLUSTERED))
+
     # K-means draws its first centres per partition, so the layout must follow from the content.
     laid_out = wordings.repartition(_partitions_for(total), "tokens")
     vectors = tf_idf.transform(laid_out.sortWithinPartitions("tokens"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import ModelError
-from mailsift.models.word import TERMS_TABLE, WordModel
+from mailsift.models.word import TERMS_TABLE, WordModel, WordStats
 from mailsift.operators.counting import add_counts
 from mailsift.operators.feedback import apply_reports, count_changes
+from mailsift.operators.lookup import TableSize
 from mailsift.operators.records import records_of_subjects
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import DELETED, Snapshot
@@ -17,18 +20,21 @@ from mailsift.sources.snapshots import DELETED, Snapshot
 def add_to_model(snapshot: Snapshot, changes: DataFrame) -> Snapshot:
     """A draft of the model with ``changes`` added to its counts, and statistics to match.
 
-    ``changes`` should be on storage, as it is read twice. A term whose counts both reach 0
-    leaves the model. An empty snapshot stands for a model without terms.
+    ``changes`` should be on storage, as it is read several times. A term whose counts both reach
+    0 leaves the model. An empty snapshot stands for a model without terms.
     """
-    if snapshot.info.get("compat"):
+    if TERMS_TABLE not in snapshot:
+        draft = snapshot.put(TERMS_TABLE, changes)
+        return draft.with_info(**WordModel.over(draft.table(TERMS_TABLE)).description())
+
+    model = WordModel.of_snapshot(snapshot)
+    if model.compat:
         raise ModelError("a compat model cannot be updated; build it again instead")
-    if TERMS_TABLE in snapshot:
-        touched = snapshot.table(TERMS_TABLE).join(changes, "term", "left_semi")
-        changes = add_counts(touched, changes)
-    rows = changes.withColumn(DELETED, F.expr("spam_count = 0 AND ham_count = 0"))
-    draft = snapshot.upsert(TERMS_TABLE, rows, ["term"]).compact()
-    model = WordModel.over(draft.table(TERMS_TABLE), smoothing=snapshot.info.get("smoothing", 1.0))
-    return draft.with_info(**model.description())
+    counts = add_counts(model.terms.join(changes, "term", "left_semi"), changes)
+    rows = counts.withColumn(DELETED, F.expr("spam_count = 0 AND ham_count = 0"))
+    draft = snapshot.upsert(TERMS_TABLE, rows, ["term"])
+    resized = _resized(model, draft.last_write(TERMS_TABLE), changes)
+    return draft.with_info(**resized.description()).compact()
 
 
 def learn_from_reports(
@@ -44,3 +50,30 @@ def learn_from_reports(
     draft, relabeled = apply_reports(snapshot, messages, reports)
     changes = stage(count_changes(records_of_subjects(relabeled)), "count-changes")
     return add_to_model(draft, changes), changes
+
+
+def _resized(model: WordModel, new_counts: DataFrame, changes: DataFrame) -> WordModel:
+    """``model`` with the statistics after a change, found from the changed terms alone."""
+    paired = new_counts.join(changes.toDF("term", "spam_change", "ham_change"), "term")
+    # Each term counts for the sizes as it is now, and against them as it was.
+    now_and_before = paired.selectExpr(
+        "term",
+        "stack(2, 1, spam_count, ham_count, -1, spam_count - spam_change, ham_count - ham_change)"
+        " AS (sign, spam, ham)",
+    )
+    gain = (
+        now_and_before.agg(
+            F.expr("sum(sign) FILTER (WHERE spam > 0) AS spam_terms"),
+            F.expr("sum(sign) FILTER (WHERE ham > 0) AS ham_terms"),
+            F.expr("sum(sign) FILTER (WHERE spam > 0 OR ham > 0) AS terms"),
+            F.expr("sum(sign * octet_length(term)) FILTER (WHERE spam > 0 OR ham > 0) AS bytes"),
+            F.expr("count_if(spam < 0 OR ham < 0) AS negative"),
+        )
+        .fillna(0)
+        .first()
+    )
+    if gain.negative:
+        raise ModelError("the model cannot unlearn mail that it was not built from")
+    size, old = model.size + TableSize(gain.terms, gain.bytes), model.stats
+    spam_terms, ham_terms = old.spam_terms + gain.spam_terms, old.ham_terms + gain.ham_terms
+    return replace(model, stats=WordStats.of_sizes(spam_terms, ham_terms, size.rows), size=size)

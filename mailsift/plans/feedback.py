@@ -62,6 +62,7 @@ def update_word_model(
 ) -> ModelUpdate:
     """Make a model that was built from ``labeled`` equal to one built from the merged corpus."""
     with open_model(reports.sparkSession, model_path, word.KIND) as snapshot:
+        # Opening the terms here reports a damaged model before any mail is read.
         WordModel.of_snapshot(snapshot)
     messages = known_messages(with_subjects(labeled), with_subjects(inbox), "subjects")
     draft, changes = learn_from_reports(snapshot, messages, reports)

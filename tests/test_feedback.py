@@ -38,10 +38,22 @@ def test_a_model_ends_up_the_same_however_the_reports_come(
     assert feedback.update_word_model(path, labeled, inbox, reports).changes.isEmpty()
     model, expected = WordModel.load(spark, path), plain.WordModel(merged.values())
     assert_same_rows(model.terms, expected.rows())
+    assert model.description() == WordModel.over(model.terms).description()
     assert model.stats.vocab_size == len(expected.vocabulary)
     assert model.stats.spam_terms == len(expected.counts["spam"])
 
 
+def test_a_model_does_not_unlearn_what_it_never_learned(spark, awkward_dir):
+    path = saved_word_model(spark, awkward_dir)
+    before = WordModel.load(spark, path).stats
+    other_corpus = frame(spark, "labeled_mail", labeled_rows([("spam", "unheard of")]))
+    inbox = frame(spark, "inbox_mail", [])
+    reports = frame(spark, "mail_reports", [(1, 1, "ham", at())])
+    with pytest.raises(ModelError, match="not built from"):
+        feedback.update_word_model(path, other_corpus, inbox, reports)
+    assert WordModel.load(spark, path).stats == before
+
+
 def test_a_corpus_is_old_or_new_and_never_a_mix(
     spark, awkward_dir, merged, tmp_path, crash_on_publish
 ):
