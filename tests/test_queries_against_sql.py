@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,15 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from mailsift.operators.lookup import BUDGET_SETTING
-from mailsift.queries.catalog import all_queries
 from tests.support.compare import assert_matches_sql
-
-QUERIES = all_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+from tests.support.queries import QUERIES, SQL
 
 # Joins behave as they do when their tables are far too large to broadcast, and clocks jump.
 HARSH_SETTINGS = {
