@@ -13,6 +13,9 @@ from mailsift.functions.text import clean_alphanumeric, split_at_line_ends
 KEYWORD = "subject"
 MARKER = "Subject: "
 
+_KEYWORD_LINE = rf"[^ \r\n]*?(?i:{KEYWORD})[^\r\n]*"
+_LINE_OF_SPACES = r" ++(?![^\r\n])"
+
 
 def opens_with_keyword(line: Column | str) -> Column:
     """Whether the text before a line's first space contains the keyword, in any case."""
@@ -26,8 +29,9 @@ def without_marker(line: Column | str) -> Column:
 
 def keyword_lines(raw: Column | str, compat: bool = False) -> Column:
     """A message's subject lines, whole and in order."""
-    text = _before_line_of_spaces(raw) if compat else raw
-    return F.filter(split_at_line_ends(text), opens_with_keyword)
+    if compat:
+        raw = F.get(F.split(_after_line_end(raw), rf"[\r\n]{_LINE_OF_SPACES}", 2), 0)
+    return F.filter(split_at_line_ends(raw), opens_with_keyword)
 
 
 def all_subjects(raw: Column | str, compat: bool = False) -> Column:
@@ -37,13 +41,16 @@ def all_subjects(raw: Column | str, compat: bool = False) -> Column:
 
 def first_subject(raw: Column | str, compat: bool = False) -> Column:
     """The cleaned subject by which a message is classified, or null without a subject line."""
-    return _subject_of(F.get(keyword_lines(raw, compat), 0))
+    # A search ends at the first hit, where splitting would go through the whole body.
+    wanted = f"({_KEYWORD_LINE})|{_LINE_OF_SPACES}" if compat else f"({_KEYWORD_LINE})"
+    line = F.regexp_extract(_after_line_end(raw), rf"[\r\n](?:{wanted})", 1)
+    return _subject_of(F.nullif(line, F.lit("")))
 
 
 def _subject_of(line: Column) -> Column:
     return clean_alphanumeric(without_marker(line))
 
 
-def _before_line_of_spaces(raw: Column | str) -> Column:
-    line_feed = F.lit("\n")
-    return F.get(F.split(F.concat(line_feed, raw, line_feed), r"[\r\n] ++[\r\n]", 2), 0)
+def _after_line_end(raw: Column | str) -> Column:
+    """The text with a line end in front, so that patterns need no case for the first line."""
+    return F.concat(F.lit("\n"), raw)

@@ -16,7 +16,7 @@ from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.model_text import HEADER_FIELDS, term_lines
 from mailsift.sources.scratch import scratch_path
 from mailsift.sources.snapshots import read_published
-from mailsift.sources.tables import read_table, small_table, table_path
+from mailsift.sources.tables import read_table, read_tables, small_table, table_path
 
 
 def build_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +105,10 @@ def route_mail_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort unmarked documents by their whole text, with low quality in the role of spam."""
     label = F.expr(f"CASE quality WHEN 0 THEN '{SPAM}' WHEN 1 THEN '{HAM}' END AS label")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", label)
-    documents = read_table(spark, data_dir, "documents").join(labels, "doc_id", "left")
-    return classify_texts(documents, id_column="doc_id", text_column="text", label_column="label")
+    documents, labels = read_tables(spark, data_dir, "documents", "labels")
+    # Both tables grow together, and scoring reuses this join's partitioning by doc_id.
+    texts = documents.join(labels.select("doc_id", label).hint("merge"), "doc_id", "left")
+    return classify_texts(texts, id_column="doc_id", text_column="text", label_column="label")
 
 
 def _build(spark: SparkSession, data_dir: str, compat: bool) -> DataFrame:

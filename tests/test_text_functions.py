@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 import pytest
 from hypothesis import given, settings
@@ -99,14 +100,22 @@ def test_random_texts_agree_with_plain_python(spark, raws):
         word_subjects.first_subject("value"),
         F.transform(subjects, text.tokenize),
         hashed_subjects.all_subjects("value"),
+        hashed_subjects.first_subject("value"),
+        hashed_subjects.all_subjects("value", compat=True),
+        hashed_subjects.first_subject("value", compat=True),
     )
     for raw, row in zip(raws, evaluate(spark, found, raws)):
+        read_by_compat = takewhile(lambda line: set(line) != {" "}, plain.lines(raw))
+        compat_subjects = plain.cleaned_subjects("\n".join(read_by_compat))
         assert tuple(row) == (
             plain.lines(raw),
             plain.subjects(raw),
             plain.first(plain.subjects(raw)),
             [plain.tokens(subject) for subject in plain.subjects(raw)],
             list(dict.fromkeys(plain.cleaned_subjects(raw))),
+            plain.first(plain.cleaned_subjects(raw)),
+            list(dict.fromkeys(compat_subjects)),
+            plain.first(compat_subjects),
         )
 
 
