@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.times import week_start
+from mailsift.functions.word_subjects import compat_training_tokens
 from mailsift.labels import CLASSES
 from mailsift.models.word import RECORD_KEY, WordModel
 from mailsift.models.word_sets import RULES_FROM_COLUMNS, WordModelSet, with_priors
@@ -24,16 +25,36 @@ from mailsift.operators.metrics import (
     is_correct,
     with_accuracy,
 )
-from mailsift.operators.records import training_records
+from mailsift.operators.records import labeled_only, subject_lines, training_records
 from mailsift.operators.sampling import TEST, TRAIN, on_side
 from mailsift.operators.scoring import complete_scores, with_verdict
 from mailsift.sources.scratch import stage
 
 
-def score_own_records(mail: DataFrame, compat: bool = False) -> DataFrame:
+def score_own_records(mail: DataFrame) -> DataFrame:
     """The training records with the scores and verdicts of the model built from them."""
-    records = stage(training_records(mail.select("msg_id", "label", "raw"), compat), "records")
-    return WordModel.fit(records, compat).score_training_records(records)
+    records = stage(training_records(mail.select("msg_id", "label", "raw")), "records")
+    return WordModel.fit(records).score_training_records(records)
+
+
+def training_confusion(mail: DataFrame) -> DataFrame:
+    """Per ``rule_set``, default or compat, the confusion counts of a model on its own records."""
+    lines = subject_lines(labeled_only(mail).select("msg_id", "label", "raw")).select(
+        "msg_id",
+        F.col("line_no").alias("record_no"),
+        "label",
+        F.col("tokens").alias("default_tokens"),
+        compat_training_tokens("line").alias("compat_tokens"),
+    )
+    lines = stage(lines, "records")
+
+    def under(rule_set: str) -> DataFrame:
+        records = lines.selectExpr(*RECORD_KEY, "label", f"{rule_set}_tokens AS tokens")
+        model = WordModel.fit(records, compat=rule_set == "compat")
+        counts = confusion(model.score_training_records(records))
+        return counts.select(F.lit(rule_set).alias("rule_set"), "*")
+
+    return under("default").unionByName(under("compat"))
 
 
 def holdout(split: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.evaluation import validation
 from mailsift.models.hashed import DEFAULT_TRAIN_SHARE
 from mailsift.operators import sampling
-from mailsift.operators.metrics import confusion
 from mailsift.operators.records import labeled_only
 from mailsift.queries.shared import LINE_KEY, corpus_subject_lines
 from mailsift.sources.tables import read_table
@@ -35,11 +34,7 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and misses of the word model on its own records, by the default and the compat rules."""
-    mail = read_table(spark, data_dir, "labeled_mail")
-    default, compat = (confusion(validation.score_own_records(mail, c)) for c in (False, True))
-    return default.selectExpr("'default' AS rule_set", "*").unionByName(
-        compat.selectExpr("'compat' AS rule_set", "*")
-    )
+    return validation.training_confusion(read_table(spark, data_dir, "labeled_mail"))
 
 
 def word_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
