@@ -20,6 +20,9 @@ DEFAULT_BUDGET_BYTES = 128 << 20
 _BYTES_PER_ROW = 48
 _BYTES_PER_COLUMN = 8
 
+# The share of the rows from which the hot keys are estimated. It decides speed, never a result.
+_SAMPLED_SHARE = 1 / 16
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that one lookup may broadcast."""
@@ -28,7 +31,7 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class TableSize:
-    """Upper bounds on a table's rows and on the bytes in all its string values."""
+    """Upper bounds on a table's rows and on the bytes in all its strings and nested values."""
 
     rows: int
     text_bytes: int = 0
@@ -60,12 +63,15 @@ class Lookup:
         return replace(self, table=self.table.select(*self.on, *values))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's other columns, which are null where no key matches."""
+        """``rows`` with the table's other columns, which are null where no key matches.
+
+        Beyond the broadcast budget ``rows`` is read more than once, so it must be repeatable.
+        """
         budget = broadcast_budget(rows.sparkSession)
         # Text counts twice, because a hash table stores a key apart from its row.
         if self.size.rows * self._fixed_bytes + 2 * self.size.text_bytes <= budget:
             return rows.join(F.broadcast(self.table), self.on, "left")
-        return self._attach_hot_and_cold(stage(rows, "lookup-rows"), budget)
+        return self._attach_hot_and_cold(rows, budget)
 
     @property
     def _fixed_bytes(self) -> int:
@@ -74,14 +80,15 @@ class Lookup:
     def _attach_hot_and_cold(self, rows: DataFrame, budget: int) -> DataFrame:
         """Broadcast the keys that ``rows`` uses most, and shuffle only the rest.
 
-        A key is hot if its share of the rows is at least its share of the budget. The shares
-        add up to 1, so the hot keys always fit. Every other key holds about a millionth of
-        the rows at most. Hot keys that the table lacks are broadcast too, as misses.
+        A key is hot if its share of a sample of the rows is at least its share of the budget.
+        The shares add up to 1, so the hot keys always fit. Every other key holds about a
+        millionth of the rows at most. Hot keys that the table lacks are broadcast too, as misses.
         """
-        allowance = F.count("*") * (budget / max(rows.count(), 1))
+        sample = rows.select(*self.on).sample(_SAMPLED_SHARE, seed=0)
+        uses = stage(sample.groupBy(*self.on).agg(F.count("*").alias("_uses")), "key-uses")
+        sampled = uses.agg(F.sum("_uses")).first()[0] or 1
         candidates = (
-            rows.groupBy(*self.on)
-            .agg(allowance.alias("_allowance"))
+            uses.select(*self.on, (F.col("_uses") * (budget / sampled)).alias("_allowance"))
             .where(F.col("_allowance") >= self._fixed_bytes)
             .join(self.table, self.on, "left")
         )
@@ -96,5 +103,7 @@ class Lookup:
 
 
 def _text_bytes(table: DataFrame) -> Column:
-    lengths = [f"ifnull(octet_length(`{n}`), 0)" for n, kind in table.dtypes if kind == "string"]
-    return F.expr(" + ".join(["0L", *lengths]))
+    """A row's bytes of varying size. A nested value takes a word for every two bytes of JSON."""
+    lengths = [f"octet_length(`{n}`)" for n, kind in table.dtypes if kind in ("string", "binary")]
+    lengths += [f"4L * octet_length(to_json(`{n}`))" for n, kind in table.dtypes if "<" in kind]
+    return F.expr(" + ".join(["0L", *(f"ifnull({length}, 0)" for length in lengths)]))

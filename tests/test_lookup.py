@@ -59,6 +59,12 @@ def test_beyond_the_budget_only_hot_keys_are_broadcast_known_or_not(spark, table
     assert_same_rows(hot, [("w1", 1), ("stranger", None), (None, None)])
 
 
+def test_beyond_the_budget_the_rows_themselves_are_not_written(spark, table, rows, staged):
+    with changed_settings(spark, {BUDGET_SETTING: "2000"}):
+        Lookup.measured(table, "term").attach(rows)
+    assert sum(written.count() for written in staged.values()) < rows.count() / 20
+
+
 def test_a_hot_key_with_a_huge_value_does_not_break_the_budget(spark, table, rows, staged):
     wide = table.withColumn("value", F.repeat(F.lit("x"), 5000))
     with changed_settings(spark, {BUDGET_SETTING: "2000"}):
