@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -100,11 +101,11 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make this file appear with its whole content. It must not exist yet."""
         draft = self.parent / unique_name(".draft")
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
@@ -154,7 +155,7 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent}/{unique_name(prefix)}")
 
-    def __enter__(self) -> OwnFolder:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:

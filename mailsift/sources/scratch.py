@@ -10,20 +10,25 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.errors import InputError
+from mailsift.session import changed_settings
 from mailsift.sources.files import Location, OwnFolder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay until the submitting JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scope.get() or _shared_folder(spark)}/{unique_name(purpose)}"
+    return f"{_scope.get() or shared_folder(spark)}/{unique_name(purpose)}"
 
 
 def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -40,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Outside a scope, staged tables stay, because a DataFrame may still depend on them.
     """
-    with OwnFolder(Location(spark, _shared_folder(spark)), "scope") as folder:
+    with OwnFolder(Location(spark, shared_folder(spark)), "scope") as folder:
         token = _scope.set(folder.path)
         try:
             yield
@@ -48,12 +53,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+class Workspace(OwnFolder):
+    """Corpus-sized tables that a job needs for a while. They are removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(Location(spark, shared_folder(spark)), "workspace")
+
+    def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like ``stage``, but tightly compressed, and freeing the shuffles that led here."""
+        path = f"{self.path}/{unique_name(purpose)}"
+        with changed_settings(self.spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's part of the checkpoint folder, which no scope ever removes."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="mailsift-"))
-        folder = context.getCheckpointDir()
+        folder = f"file:{_single_machine_folder().name}"
     return f"{folder.rstrip('/')}/mailsift-{context.applicationId}"
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """What a local session without a checkpoint folder uses. It goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="mailsift-", ignore_cleanup_errors=True)
