@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.models.word import MESSAGE_KEY
 from mailsift.models.word_sets import WordModelSet
 from mailsift.operators.counting import add_counts, count_terms
-from mailsift.operators.feedback import count_changes, daily_label_changes, known_messages
+from mailsift.operators.feedback import KnownMail, count_changes, daily_label_changes
 from mailsift.operators.records import (
     distinct_messages,
     first_of_subjects,
@@ -35,7 +35,7 @@ def classify_with_daily_models(
     records = first_of_subjects(messages).select("msg_id", _DAY, "tokens")
 
     at_start = count_terms(records_of_subjects(labeled_only(filed)))
-    relabeled = daily_label_changes(known_messages(filed, messages, "subjects"), reports, _DAY)
+    relabeled = daily_label_changes(KnownMail(filed, messages, "subjects"), reports, _DAY)
     asked_about = records.selectExpr(
         _DAY, "explode_outer(tokens) AS term", "0L AS spam_count", "0L AS ham_count"
     )

@@ -22,6 +22,8 @@ def score_by_mailbox(messages: DataFrame, mailboxes: DataFrame, files: DataFrame
     ``status`` is ok, or says why the results are null: no_model, bad_model or no_subject.
     """
     assigned = with_mailbox(messages, mailboxes, "model_id")
+    used_ids = mailboxes.select("model_id").distinct()
+    in_use = Lookup.measured(stage(used_ids, "models-in-use"), "model_id")
     status = (
         F.when(F.isnull("usable"), "no_model")
         .when(~F.col("usable"), "bad_model")
@@ -29,7 +31,7 @@ def score_by_mailbox(messages: DataFrame, mailboxes: DataFrame, files: DataFrame
         .otherwise("ok")
     )
     return (
-        _models_of(files)
+        _models_of(in_use.matching(files))
         .score(assigned, MESSAGE_KEY, [unknown_tokens()])
         .withColumn("status", status)
         .selectExpr(

@@ -52,7 +52,7 @@ class Calibration:
         return steps.transform(scored).withColumn("spam_probability", probability).drop("_step")
 
     def save(self, spark: SparkSession, model_path: str) -> None:
-        """Add the steps to the saved word model. Building that model again discards them."""
+        """Add the steps to the saved word model. Any change to that model discards them."""
         with open_model(spark, model_path, word.KIND) as snapshot:
             snapshot.with_info(calibration=asdict(self)).publish()
 
@@ -60,6 +60,6 @@ class Calibration:
     def load(cls, spark: SparkSession, model_path: str) -> Calibration:
         """The steps that are saved with a word model."""
         with open_model(spark, model_path, word.KIND) as snapshot:
-            if "calibration" not in snapshot.info:
+            if not snapshot.info.get("calibration"):
                 raise ModelError(f"the model at {model_path} has not been calibrated")
             return cls(**snapshot.info["calibration"])

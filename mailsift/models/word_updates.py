@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailsift.errors import ModelError
 from mailsift.models.word import TERMS_TABLE, WordModel, WordStats
 from mailsift.operators.counting import add_counts
-from mailsift.operators.feedback import apply_reports, count_changes
+from mailsift.operators.feedback import KnownMail, apply_reports, count_changes
 from mailsift.operators.lookup import TableSize
 from mailsift.operators.records import records_of_subjects
 from mailsift.sources.scratch import stage
@@ -21,7 +21,8 @@ def add_to_model(snapshot: Snapshot, changes: DataFrame) -> Snapshot:
     """A draft of the model with ``changes`` added to its counts, and statistics to match.
 
     ``changes`` should be on storage, as it is read several times. A term whose counts both reach
-    0 leaves the model. An empty snapshot stands for a model without terms.
+    0 leaves the model. An empty snapshot stands for a model without terms. A calibration is
+    dropped, as it was fitted to the old margins.
     """
     if TERMS_TABLE not in snapshot:
         draft = snapshot.put(TERMS_TABLE, changes)
@@ -34,20 +35,20 @@ def add_to_model(snapshot: Snapshot, changes: DataFrame) -> Snapshot:
     rows = counts.withColumn(DELETED, F.expr("spam_count = 0 AND ham_count = 0"))
     draft = snapshot.upsert(TERMS_TABLE, rows, ["term"])
     resized = _resized(model, draft.last_write(TERMS_TABLE), changes)
-    return draft.with_info(**resized.description()).compact()
+    return draft.with_info(calibration=None, **resized.description()).compact()
 
 
 def learn_from_reports(
-    snapshot: Snapshot, messages: DataFrame, reports: DataFrame
+    snapshot: Snapshot, mail: KnownMail, reports: DataFrame
 ) -> tuple[Snapshot, DataFrame]:
     """A draft of the model after the reports that are new to it, and the change in its counts.
 
-    ``messages`` is the output of ``known_messages`` with ``subjects`` as content, and the model
-    must have been built from their filed labels. Only relabelled messages are tokenized.
+    ``mail`` has ``subjects`` as its content, and the model must have been built from its filed
+    labels. Only relabelled messages are tokenized.
     """
     if snapshot.info.get("pruned_by"):
         raise ModelError("a pruned model cannot unlearn; update the full model and prune it again")
-    draft, relabeled = apply_reports(snapshot, messages, reports)
+    draft, relabeled = apply_reports(snapshot, mail, reports)
     changes = stage(count_changes(records_of_subjects(relabeled)), "count-changes")
     return add_to_model(draft, changes), changes
 

@@ -6,11 +6,14 @@ report that says neither ham nor spam withdraws the label, which is a null label
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.labels import CLASSES
 from mailsift.operators.counting import count_terms
+from mailsift.operators.lookup import Lookup
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot
 
@@ -20,9 +23,15 @@ UNMATCHED_REPORTS = "unmatched_reports"
 _REPORT_COLUMNS = ("msg_id", "reported_at", "report_id", "label")
 
 
+def class_or_null() -> Column:
+    """``label`` if it is exactly ham or spam, and otherwise null."""
+    label = F.col("label")
+    return F.when(label.isin(*CLASSES), label)
+
+
 def last_reports(reports: DataFrame, *by: str) -> DataFrame:
     """Each message's last report, within each ``by`` group."""
-    last = F.max(F.struct("reported_at", "report_id", _class_or_null().alias("label")))
+    last = F.max(F.struct("reported_at", "report_id", class_or_null().alias("label")))
     return reports.groupBy("msg_id", *by).agg(last.alias("last")).select("msg_id", *by, "last.*")
 
 
@@ -36,32 +45,47 @@ def judged(messages: DataFrame, reports: DataFrame) -> DataFrame:
     return with_reported_label(messages, reports).where("label IS NOT NULL")
 
 
-def known_messages(labeled: DataFrame, inbox: DataFrame, content: str) -> DataFrame:
-    """Every message that can be reported, once, as ``msg_id, filed_label`` and ``content``.
+@dataclass(frozen=True)
+class KnownMail:
+    """The messages that can be reported. If an id is in both tables, the labelled one counts.
 
-    ``filed_label`` is the class that the message trains without any report. If an id is in
-    both tables, the labelled one gives the content.
+    What reports change is settled on ids alone. Only then is the ``content`` column fetched, for
+    just the messages whose label changes.
     """
-    filed = labeled.select(
-        "msg_id", _class_or_null().alias("filed_label"), content, F.lit(1).alias("priority")
-    )
-    delivered = inbox.select("msg_id", content, F.lit(0).alias("priority"))
-    return (
-        filed.unionByName(delivered, allowMissingColumns=True)
-        .groupBy("msg_id")
-        .agg(
-            F.max("filed_label").alias("filed_label"), F.max_by(content, "priority").alias(content)
+
+    labeled: DataFrame
+    inbox: DataFrame
+    content: str
+
+    def filed_labels(self, reported: DataFrame) -> DataFrame:
+        """``msg_id, filed, filed_label`` for each known message among the unique ids ``reported``.
+
+        ``filed_label`` is the class that the message trains without any report.
+        """
+        filed = self.labeled.select("msg_id", F.lit(True), class_or_null())
+        ids = filed.union(self.inbox.selectExpr("msg_id", "false", "NULL"))
+        return (
+            Lookup.measured(reported.select("msg_id"), "msg_id")
+            .matching(ids.toDF("msg_id", "filed", "filed_label"))
+            .groupBy("msg_id")
+            .agg(F.max("filed").alias("filed"), F.max("filed_label").alias("filed_label"))
         )
-    )
+
+    def with_content(self, changes: DataFrame) -> DataFrame:
+        """Add the content to stored rows with a unique ``msg_id`` and its ``filed`` flag."""
+        wanted = Lookup.measured(changes, "msg_id")
+        filed = wanted.matching(self.labeled.select("msg_id", self.content)).where("filed")
+        delivered = wanted.matching(self.inbox.select("msg_id", self.content)).where("NOT filed")
+        return filed.unionByName(delivered.dropDuplicates(["msg_id"]))
 
 
 def apply_reports(
-    snapshot: Snapshot, messages: DataFrame, reports: DataFrame
+    snapshot: Snapshot, mail: KnownMail, reports: DataFrame
 ) -> tuple[Snapshot, DataFrame]:
     """Find what ``reports`` change that ``snapshot`` has not seen yet.
 
-    Returns a draft that records the reports, and the ``messages`` (see ``known_messages``)
-    whose label changes, with ``old_label`` and ``label``. The caller adds the effect of the
+    Returns a draft that records the reports, and the messages whose label changes, with their
+    content, ``filed_label``, ``old_label`` and ``label``. The caller adds the effect of the
     changes to the draft and publishes both together, so no report is ever applied twice.
     The last report on each unknown message is set aside and tried again next time.
     """
@@ -70,25 +94,27 @@ def apply_reports(
         reports = reports.unionByName(snapshot.table(UNMATCHED_REPORTS))
     fresh = stage(_newer_than_applied(last_reports(reports), snapshot), "fresh-reports")
 
-    # Where the reports are few, Spark moves the semi-join down to the scan of the mail.
-    reported = messages.join(fresh, "msg_id", "left_semi").join(fresh, "msg_id")
+    reported = fresh.join(mail.filed_labels(fresh), "msg_id", "left")
     old_label = F.expr("IF(applied IS NULL, filed_label, applied.label)")
-    matched = stage(reported.withColumn("old_label", old_label).drop("applied"), "reported-mail")
+    reported = stage(reported.withColumn("old_label", old_label).drop("applied"), "reported-ids")
+    matched, unmatched = reported.where("filed IS NOT NULL"), reported.where("filed IS NULL")
 
-    unmatched = fresh.join(matched, "msg_id", "left_anti")
     draft = snapshot.upsert(APPLIED_REPORTS, matched.select(*_REPORT_COLUMNS), ["msg_id"])
-    return draft.put(UNMATCHED_REPORTS, unmatched.select(*_REPORT_COLUMNS)), relabeled(matched)
+    draft = draft.put(UNMATCHED_REPORTS, unmatched.select(*_REPORT_COLUMNS))
+    return draft, mail.with_content(relabeled(matched).drop("reported_at", "report_id"))
 
 
-def daily_label_changes(messages: DataFrame, reports: DataFrame, day: str) -> DataFrame:
+def daily_label_changes(mail: KnownMail, reports: DataFrame, day: str) -> DataFrame:
     """One row per known message and ``day`` whose reports change it from ``old_label``."""
     # At most one row per message and day is left, so even a much reported message is small.
-    daily = last_reports(reports.withColumn(day, F.to_date("reported_at")), day)
+    daily = stage(last_reports(reports.withColumn(day, F.to_date("reported_at")), day), "reports")
+    known = stage(mail.filed_labels(daily.select("msg_id").distinct()), "reported-ids")
     in_time = Window.partitionBy("msg_id").orderBy(day)
     old_label = F.when(F.row_number().over(in_time) == 1, F.col("filed_label")).otherwise(
         F.lag("label").over(in_time)
     )
-    return relabeled(daily.join(messages, "msg_id").withColumn("old_label", old_label))
+    reported = daily.join(mail.with_content(known), "msg_id")
+    return relabeled(reported.withColumn("old_label", old_label))
 
 
 def relabeled(rows: DataFrame) -> DataFrame:
@@ -110,8 +136,3 @@ def _newer_than_applied(last: DataFrame, snapshot: Snapshot) -> DataFrame:
     recorded = snapshot.table(APPLIED_REPORTS) if APPLIED_REPORTS in snapshot else last.limit(0)
     paired = last.join(recorded.select("msg_id", report.alias("applied")), "msg_id", "left")
     return paired.where(F.isnull("applied") | (report > F.col("applied")))
-
-
-def _class_or_null() -> Column:
-    label = F.col("label")
-    return F.when(label.isin(*CLASSES), label)

@@ -68,11 +68,37 @@ class Lookup:
         Beyond the broadcast budget ``rows`` is read more than once, so it must be repeatable.
         """
         budget = broadcast_budget(rows.sparkSession)
-        # Text counts twice, because a hash table stores a key apart from its row.
-        if self.size.rows * self._fixed_bytes + 2 * self.size.text_bytes <= budget:
+        if self._fits(budget):
             return rows.join(F.broadcast(self.table), self.on, "left")
         return self._attach_hot_and_cold(rows, budget)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Like ``attach``, but only the rows that match. The keys' types must be the table's.
+
+        Beyond the broadcast budget, a Bloom filter of that size drops most other rows where they
+        are read, for up to some twenty times as many keys as could be broadcast.
+        """
+        budget = broadcast_budget(rows.sparkSession)
+        if self._fits(budget):
+            return rows.join(F.broadcast(self.table), self.on)
+        digest = f"xxhash64({', '.join(f'`{name}`' for name in self.on)})"
+        words = max(budget // (_BYTES_PER_ROW + 2 * _BYTES_PER_COLUMN), 1)
+        word = F.expr(f"pmod({digest}, {words})")
+        bits = F.expr(f"shiftleft(1L, int({digest} >>> 58)) | shiftleft(1L, int({digest} >>> 52))")
+        bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        likely = (
+            rows.withColumn("_word", word)
+            .join(F.broadcast(stage(bloom, "key-filter")), "_word")
+            .where(F.col("_bits").bitwiseAND(bits) == bits)
+            .drop("_word", "_bits")
+        )
+        marked = replace(self, table=self.table.withColumn("_matched", F.lit(True)))
+        return marked.attach(likely).where("_matched").drop("_matched")
+
+    def _fits(self, budget: int) -> bool:
+        # Text counts twice, because a hash table stores a key apart from its row.
+        return self.size.rows * self._fixed_bytes + 2 * self.size.text_bytes <= budget
+
     @property
     def _fixed_bytes(self) -> int:
         return _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(self.table.columns)

@@ -16,7 +16,7 @@ from mailsift.models import word
 from mailsift.models.storage import open_model
 from mailsift.models.word import WordModel
 from mailsift.models.word_updates import learn_from_reports
-from mailsift.operators.feedback import apply_reports, known_messages
+from mailsift.operators.feedback import KnownMail, apply_reports
 from mailsift.operators.records import labeled_only, with_subjects, with_tokens
 from mailsift.plans import VERDICTS_TABLE
 from mailsift.sources.mail import MESSAGES_TABLE
@@ -52,7 +52,7 @@ def merge_reports(
     corpus = Snapshot.latest(reports.sparkSession, corpus_path)
     if MESSAGES_TABLE not in corpus:
         raise InputError(f"there is no stored corpus at {corpus_path}")
-    draft, changed = apply_reports(corpus, known_messages(labeled, inbox, "raw"), reports)
+    draft, changed = apply_reports(corpus, KnownMail(labeled, inbox, "raw"), reports)
     rows = changed.select("msg_id", "label", "filed_label", "raw", F.isnull("label").alias(DELETED))
     return draft.upsert(MESSAGES_TABLE, rows, ["msg_id"]).compact().publish().table(MESSAGES_TABLE)
 
@@ -64,8 +64,8 @@ def update_word_model(
     with open_model(reports.sparkSession, model_path, word.KIND) as snapshot:
         # Opening the terms here reports a damaged model before any mail is read.
         WordModel.of_snapshot(snapshot)
-    messages = known_messages(with_subjects(labeled), with_subjects(inbox), "subjects")
-    draft, changes = learn_from_reports(snapshot, messages, reports)
+    mail = KnownMail(with_subjects(labeled), with_subjects(inbox), "subjects")
+    draft, changes = learn_from_reports(snapshot, mail, reports)
     renamed = {"spam_count": "spam_change", "ham_count": "ham_change"}
     return ModelUpdate(WordModel.of_snapshot(draft.publish()), changes.withColumnsRenamed(renamed))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift import WordModel, build_word_model, classify_with_word_model, read_published
 from mailsift.errors import InputError, ModelError
+from mailsift.models.calibration import Calibration
 from mailsift.operators.feedback import UNMATCHED_REPORTS
 from mailsift.plans import VERDICTS_TABLE, feedback
 from mailsift.queries.shared import saved_word_model
@@ -108,3 +109,11 @@ def test_jobs_refuse_what_they_cannot_update(spark, awkward_dir, tmp_path):
         feedback.update_word_model(str(tmp_path), *tables)
     with pytest.raises(InputError, match="no stored corpus"):
         feedback.merge_reports(str(tmp_path), *tables)
+
+
+def test_an_update_drops_the_calibration_of_the_old_margins(spark, awkward_dir):
+    path = saved_word_model(spark, awkward_dir)
+    Calibration([0.0], [0.5]).save(spark, path)
+    feedback.update_word_model(path, *read_tables(spark, awkward_dir, *TABLES))
+    with pytest.raises(ModelError, match="not been calibrated"):
+        Calibration.load(spark, path)

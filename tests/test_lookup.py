@@ -71,3 +71,17 @@ def test_a_hot_key_with_a_huge_value_does_not_break_the_budget(spark, table, row
         joined = Lookup.measured(wide, "term").attach(rows)
     assert not staged["hot-keys"].where("value IS NOT NULL").count()
     assert joined.where("term = 'w1' AND length(value) = 5000").count() == 2000
+
+
+@pytest.mark.parametrize("budget", [0, 20_000, 10_000_000])
+def test_matching_gives_the_plain_inner_join(spark, table, rows, budget):
+    with changed_settings(spark, {BUDGET_SETTING: str(budget)}):
+        joined = Lookup.measured(table, "term").matching(rows)
+    assert_same_rows(joined, rows.join(table, "term"))
+
+
+def test_beyond_the_budget_few_rows_without_a_match_get_past_the_scan(spark, table, staged):
+    strangers = spark.range(16_000).selectExpr("concat('x', id) AS term")
+    with changed_settings(spark, {BUDGET_SETTING: "40000"}):
+        assert Lookup.measured(table, "term").matching(strangers).isEmpty()
+    assert staged["key-uses"].count() < 100

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 
 from mailsift import HashedModel
 from mailsift.operators.counting import count_terms
+from mailsift.operators.feedback import KnownMail, apply_reports
 from mailsift.queries import insights, shared, validation
-from mailsift.sources.tables import read_table
+from mailsift.session import changed_settings
+from mailsift.sources.snapshots import Snapshot
+from mailsift.sources.tables import read_table, read_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -62,3 +65,18 @@ def test_only_block_totals_of_a_shuffled_order_meet_in_one_task(spark, sample_di
 
 def test_the_digest_limits_each_mailbox_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 5, Partial" in plan_of(insights.mailbox_spam_digest(spark, sample_dir))
+
+
+def test_applying_reports_moves_no_text_of_unchanged_mail(spark, sample_dir, tmp_path):
+    labeled, inbox, reports = read_tables(
+        spark, sample_dir, "labeled_mail", "inbox_mail", "mail_reports"
+    )
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        corpus = Snapshot.latest(spark, str(tmp_path))
+        _, changed = apply_reports(corpus, KnownMail(labeled, inbox, "raw"), reports)
+        steps = re.findall(r"(?m)^\(\d+\) (\w+).*\n(.*)", plan_of(changed))
+    text_scans = [n for n, (name, first) in enumerate(steps) if name == "Scan" and "raw#" in first]
+    assert len(text_scans) == 2
+    for scan in text_scans:
+        onwards = " ".join(name for name, _ in steps[scan:])
+        assert re.search(r"\w*Join|\bExchange|Aggregate|Sort", onwards)[0] == "BroadcastHashJoin"
