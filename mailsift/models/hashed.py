@@ -1,7 +1,7 @@
 """The hashed model: multinomial naive Bayes on words that are hashed into a few buckets.
 
-Its size is set by the number of buckets, not by the data. Fitting is one aggregation with that
-many groups, and scoring is a column expression, so it needs no shuffle and works on streams.
+Its size is set by the number of buckets, not by the data. Fitting collects one row per
+bucket, and scoring is a column expression, so it needs no shuffle and works on streams.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from mailsift.functions.text import split_at_spaces, split_keeping_gaps
 from mailsift.functions.verdicts import as_number, decide, margin
 from mailsift.labels import CLASSES, HAM, SPAM
 from mailsift.models.storage import open_model
-from mailsift.operators.counting import count_terms
+from mailsift.operators.counting import count_terms, summed_counts
 from mailsift.operators.records import first_cleaned_subjects
 from mailsift.sources.snapshots import Snapshot
 from mailsift.sources.tables import small_table
@@ -89,8 +89,11 @@ class HashedModel:
         smoothing: float = 1.0,
     ) -> HashedModel:
         """Learn from rows with a cleaned ``subject`` and a ``label``."""
-        records = subjects.select("label", features.for_training("subject").alias("tokens"))
-        return cls.from_counts(count_terms(records, count_records=True), features, smoothing)
+        terms = F.array("subject") if features.compat else split_at_spaces("subject")
+        counts = count_terms(subjects.select("label", terms.alias("tokens")), count_records=True)
+        # Hashing is slow beside counting, so each distinct term is hashed only once.
+        bucket = F.when(F.isnotnull("term"), features.bucket("term")).alias("term")
+        return cls.from_counts(counts.groupBy(bucket).agg(*summed_counts()), features, smoothing)
 
     @classmethod
     def from_counts(

@@ -6,8 +6,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailsift.labels import CLASSES
+from mailsift.labels import CLASSES, HAM, SPAM
 from mailsift.models.hashed import (
     DEFAULT_BUCKETS,
     DEFAULT_TRAIN_SHARE,
@@ -19,12 +20,15 @@ from mailsift.operators.metrics import accuracy
 from mailsift.operators.records import distinct_subjects, labeled_only
 from mailsift.operators.sampling import DEFAULT_SEED, TEST, TRAIN, on_side, split_by_chance
 from mailsift.plans import VERDICTS_TABLE
-from mailsift.sources.mail import incoming_input, labeled_input
-from mailsift.sources.snapshots import Snapshot, publish_table
+from mailsift.sources.files import Location
+from mailsift.sources.mail import MessageFiles, incoming_input, labeled_input
+from mailsift.sources.snapshots import publish_table
+from mailsift.sources.text_files import write_text_files
 
 logger = logging.getLogger(__name__)
 
 SUBJECTS_TABLE = "subjects"
+LIST_SUFFIX = ".txt"
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,25 @@ class HashedBuild:
 
 
 def write_subjects(subjects: DataFrame, path: str) -> DataFrame:
-    """Publish subjects as lines of text, in a folder per label, and return them as read back."""
-    lines = subjects.selectExpr("subject AS value", "label")
-    draft = Snapshot.blank(subjects.sparkSession, path)
-    published = draft.put(SUBJECTS_TABLE, lines, ["label"], file_format="text").publish()
-    return published.table(SUBJECTS_TABLE).withColumnRenamed("value", "subject")
+    """Write subjects as the lines of ham.txt and spam.txt, and return them as read back.
+
+    Older lists are replaced, each in one step, once both new ones are complete. Nothing else in
+    the folder is touched.
+    """
+    spark = subjects.sparkSession
+    lines = subjects.select(F.concat("label", F.lit(LIST_SUFFIX)), "subject")
+    write_text_files(lines, Location(spark, path), {label + LIST_SUFFIX: "" for label in CLASSES})
+    return read_subjects(spark, path)
+
+
+def read_subjects(spark: SparkSession, path: str) -> DataFrame:
+    """``subject, label`` for each line of the two subject lists in a folder."""
+
+    def listed(label: str) -> DataFrame:
+        lines = spark.read.text((Location(spark, path) / (label + LIST_SUFFIX)).pattern)
+        return lines.select(F.col("value").alias("subject"), F.lit(label).alias("label"))
+
+    return listed(HAM).union(listed(SPAM))
 
 
 def build_hashed_model(
@@ -92,8 +110,9 @@ def classify_with_hashed_model(
     *,
     table: str | None = None,
     folder: str | None = None,
+    files: MessageFiles | None = None,
 ) -> DataFrame:
-    """Classify a table or folder of mail with a saved model, and publish the verdicts."""
+    """Classify a table, a folder or named files with a saved model, and publish the verdicts."""
     model = HashedModel.load(spark, model_path)
-    verdicts = model.classify(incoming_input(spark, table, folder))
+    verdicts = model.classify(incoming_input(spark, table, folder, files))
     return publish_table(verdicts, output_path, VERDICTS_TABLE)

@@ -13,7 +13,7 @@ from mailsift.models.word import WordModel
 from mailsift.operators.metrics import accuracy
 from mailsift.operators.records import training_records
 from mailsift.plans import VERDICTS_TABLE
-from mailsift.sources.mail import incoming_input, labeled_input
+from mailsift.sources.mail import MessageFiles, incoming_input, labeled_input
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot, publish_table
 
@@ -61,10 +61,11 @@ def classify_with_word_model(
     *,
     table: str | None = None,
     folder: str | None = None,
+    files: MessageFiles | None = None,
     unknown: UnknownPolicy = "score",
     compat_text: bool = False,
 ) -> DataFrame:
-    """Classify a table or folder of mail with a saved model, and publish the verdicts.
+    """Classify a table, a folder or named files with a saved model, and publish the verdicts.
 
     ``unknown`` says what a word that the model has never seen does. "score" gives it a count
     of 0. "hold" sets its message aside: the verdicts are then partitioned by ``status``.
@@ -73,7 +74,7 @@ def classify_with_word_model(
     if unknown not in get_args(UnknownPolicy):
         raise InputError(f"unknown must be one of {get_args(UnknownPolicy)}, not {unknown!r}")
     model = WordModel.load(spark, model_path, compat_text)
-    mail = incoming_input(spark, table, folder)
+    mail = incoming_input(spark, table, folder, files)
     if unknown == "score":
         return publish_table(model.classify(mail), output_path, VERDICTS_TABLE)
 

@@ -131,7 +131,7 @@ class Location:
         HDFS does this by relinking blocks. Object stores cannot, so there the bytes are
         streamed through a fixed buffer.
         """
-        if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+        if pieces and self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
             path_class = self._java("org.apache.hadoop.fs.Path")
             paths = self.spark.sparkContext._gateway.new_array(path_class, len(pieces))
             for index, piece in enumerate(pieces):

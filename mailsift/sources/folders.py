@@ -9,17 +9,19 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from urllib.parse import quote
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
 from mailsift.session import parallelism
+from mailsift.shipping import ship_package
 from mailsift.sources.files import Location
+from mailsift.sources.task_files import absolute_uri, file_system, read_file, write_file
 
+_FILES_AT_ONCE = 128
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _READ_OPTIONS = {
@@ -41,7 +43,7 @@ def read_folders(spark: SparkSession, labels: Mapping[str, str | None]) -> DataF
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_READ_OPTIONS)
 
     def labeled(path: str) -> DataFrame:
-        folder = _existing_folder(spark, path)
+        folder = existing_folder(spark, path)
         label = F.lit(labels[path]).cast("string").alias("label")
         return _messages(reader.load(folder.pattern), folder).select("file_path", label, "raw")
 
@@ -49,33 +51,41 @@ def read_folders(spark: SparkSession, labels: Mapping[str, str | None]) -> DataF
     return reduce(DataFrame.unionByName, map(labeled, labels)).coalesce(parallelism(spark))
 
 
-def watch_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of ``file_path, raw`` with each message that appears in a folder, once.
+def read_files(paths: DataFrame, base: str = ".") -> DataFrame:
+    """``file_path, raw`` for each ``file_path``: a URI, an absolute path or a path below ``base``.
 
-    Files must appear whole: written elsewhere or under a hidden name, and then renamed.
+    A named file is a message even if it is empty or hidden, which Spark's readers would skip.
+    The tasks open the files, and fail with the name of one that is missing or unreadable.
     """
-    folder = _existing_folder(spark, path)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        # Mail that is moved in keeps its old modification time and must not be passed over.
-        .options(maxFileAge="36500d", **_READ_OPTIONS)
-        .load(folder.pattern)
-    )
-    return _messages(files, folder).coalesce(parallelism(spark))
+    spark = paths.sparkSession
+    ship_package(spark)
+    root, below = Location(spark, "/").path, Location(spark, base).path
+
+    def content_of(path: str) -> bytes:
+        try:
+            return read_file(absolute_uri(path, root, below))
+        except OSError as error:
+            raise InputError(f"cannot read the message file {path}: {error}") from error
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in batched(batch["file_path"].to_pylist(), _FILES_AT_ONCE):
+                yield pa.record_batch({"file_path": some, "content": list(map(content_of, some))})
+
+    spread = paths.select("file_path").repartition(parallelism(spark), "file_path")
+    return spread.mapInArrow(read, "file_path string, content binary").select("file_path", _raw())
 
 
 def unpack_files(archive: DataFrame, path: str) -> int:
     """Write each ``file_path, file_bytes`` row as a file under ``path``; return how many.
 
-    The executors write, and a task that runs twice writes the same bytes again.
+    The executors write. Each file appears whole, and a task that runs twice writes the same again.
     """
-    spark = archive.sparkSession
-    # PyArrow knows Hadoop's schemes under the same names, except for this one.
-    root_uri = quote(Location(spark, path).path, safe=":/@").replace("s3a://", "s3://", 1)
+    ship_package(archive.sparkSession)
+    root_uri = Location(archive.sparkSession, path).path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(root_uri)
+        system, root = file_system(root_uri)
         for batch in batches:
             targets = [posixpath.normpath(f"{root}/{name}") for name in batch[0].to_pylist()]
             if outside := [target for target in targets if not target.startswith(f"{root}/")]:
@@ -83,25 +93,29 @@ def unpack_files(archive: DataFrame, path: str) -> int:
             for parent in {posixpath.dirname(target) for target in targets}:
                 system.create_dir(parent)
             for target, content in zip(targets, batch[1].to_pylist()):
-                with system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content)
+                write_file(system, target, [content])
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = archive.select("file_path", "file_bytes").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _existing_folder(spark: SparkSession, path: str) -> Location:
+def existing_folder(spark: SparkSession, path: str) -> Location:
+    """The mail folder at ``path``, which must be there."""
     folder = Location(spark, path)
     if not folder.is_folder():
-        raise InputError(f"the mail folder {path} does not exist")
+        problem = "is a file" if folder.exists() else "does not exist"
+        raise InputError(f"the mail folder {path} {problem}")
     return folder
 
 
+def _raw() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("raw")
+
+
 def _messages(files: DataFrame, folder: Location) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     directly_inside = F.col("path") == F.concat(F.lit(f"{folder}/"), name)
     return files.where((F.col("length") > 0) & directly_inside & ~name.rlike(r"\A[._]")).select(
-        F.concat(F.lit(f"{folder.name}/"), name).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("raw"),
+        F.concat(F.lit(f"{folder.name}/"), name).alias("file_path"), _raw()
     )

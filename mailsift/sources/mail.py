@@ -6,17 +6,23 @@ A table is a Parquet path or the output of ``import_folders``. Mail from files h
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
 from mailsift.labels import HAM, SPAM
-from mailsift.sources.folders import read_folders
+from mailsift.sources.files import Location
+from mailsift.sources.folders import read_files, read_folders
 from mailsift.sources.snapshots import Snapshot
-from mailsift.sources.tables import SCHEMAS
+from mailsift.sources.tables import SCHEMAS, small_table
 
 MESSAGES_TABLE = "messages"
 
+# The path of one message file, some paths, or a table of any size whose one column holds paths.
+MessageFiles = str | Sequence[str] | DataFrame
+
 
 def labeled_input(
     spark: SparkSession,
@@ -37,19 +43,34 @@ def labeled_input(
 
 
 def incoming_input(
-    spark: SparkSession, table: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    table: str | None = None,
+    folder: str | None = None,
+    files: MessageFiles | None = None,
 ) -> DataFrame:
     """Mail to classify as ``msg_id, raw``, with ``mailbox_id`` if the source has it."""
-    if bool(table) == bool(folder):
-        raise InputError("give either a table or a mail folder")
+    if bool(table) + bool(folder) + (files is not None) != 1:
+        raise InputError("give either a table or a mail folder or message files")
     if table:
         mail = _read_mail_table(spark, table, SCHEMAS["inbox_mail"])
-    else:
+    elif folder:
         mail = read_folders(spark, {folder: None})
+    else:
+        mail = read_files(_path_table(spark, files).distinct())
     mail = mail.withColumnRenamed("file_path", "msg_id")
     return mail.select(*(name for name in ("msg_id", "mailbox_id", "raw") if name in mail.columns))
 
 
+def _path_table(spark: SparkSession, files: MessageFiles) -> DataFrame:
+    if isinstance(files, DataFrame):
+        return files.toDF("file_path")
+    paths = [files] if isinstance(files, str) else files
+    for path in paths:
+        if not Location(spark, path).is_file():
+            raise InputError(f"there is no message file {path}")
+    return small_table(spark, zip(paths), "file_path string")
+
+
 def _read_mail_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     published = Snapshot.latest(spark, path)
     if published.version:

@@ -13,9 +13,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.errors import ModelError, OutputExistsError
-from mailsift.sources.files import HIDDEN_PREFIXES, Location, OwnFolder
+from mailsift.errors import ModelError
+from mailsift.sources.files import HIDDEN_PREFIXES, Location
 from mailsift.sources.tables import small_table
+from mailsift.sources.text_files import write_text_files
 
 # The header lines in file order.
 PRIOR_FIELDS = ("p_ham", "p_spam")
@@ -23,6 +24,7 @@ SIZE_FIELDS = ("spam_terms", "ham_terms", "vocab_size")
 HEADER_FIELDS = PRIOR_FIELDS + SIZE_FIELDS
 
 SEPARATOR = ";"
+GREATEST_COUNT = 10**18 - 1
 
 _COUNT = "[0-9]{1,18}"
 _DECIMAL = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
@@ -86,26 +88,30 @@ def read_model_text(spark: SparkSession, path: str) -> tuple[dict[str, float], D
 
 
 def write_model_text(header: Mapping[str, float], terms: DataFrame, path: str) -> None:
-    """Write one model file. An older file is replaced only once the new one is complete.
-
-    The executors format and write the term lines; their files are then concatenated.
-    """
+    """Write one model file. An older file is replaced only once the new one is complete."""
     target = Location(terms.sparkSession, path)
-    if target.is_folder():
-        raise OutputExistsError(f"{path} is a folder, so the model file cannot be written there")
-    line = F.concat_ws(SEPARATOR, "term", "spam_count", "ham_count")
-    with OwnFolder(target.parent, ".export") as work:
-        terms.where("term != ''").select(line).write.text(work.path, lineSep="\n")
-        parts = [part for name in work.names() if (part := work / name).size()]
-        head, whole = work / "header", work / "whole"
-        head.create("".join(f"{_plain(header[name])}\n" for name in HEADER_FIELDS))
-        whole.join_from([head, *parts])
-        whole.supersede(target)
-
-
-def _with_fields(lines: DataFrame, term_line: Column) -> DataFrame:
+    head = "".join(f"{_plain(header[name])}\n" for name in HEADER_FIELDS)
+    lines = terms.where("term != ''").select(F.lit(target.name), term_line())
+    write_text_files(lines, target.parent, {target.name: head})
+
+
+def term_line() -> Column:
+    """The line for a row's ``term, spam_count, ham_count``."""
+    return F.concat_ws(SEPARATOR, "term", "spam_count", "ham_count")
+
+
+def header_lines() -> Column:
+    """The header for a row that has the ``HEADER_FIELDS``, without a final line end."""
+    priors = (
+        F.regexp_replace(F.format_string("%.40f", name), r"(\.\d+?)0+$", "$1")
+        for name in PRIOR_FIELDS
+    )
+    return F.concat_ws("\n", *priors, *SIZE_FIELDS)
+
+
+def _with_fields(lines: DataFrame, line: Column) -> DataFrame:
     fields = ("_fields[0] term", "bigint(_fields[1]) spam_count", "bigint(_fields[2]) ham_count")
-    split = lines.withColumn("_fields", F.split(term_line, SEPARATOR, 4))
+    split = lines.withColumn("_fields", F.split(line, SEPARATOR, 4))
     return split.selectExpr("*", *fields).drop("_fields")
 
 

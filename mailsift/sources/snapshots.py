@@ -144,7 +144,11 @@ class Snapshot:
         return replace(self, info={**self.info, **info})
 
     def publish(self) -> Snapshot:
-        """Make this draft the newest version. Fails if another job has published meanwhile."""
+        """Make this draft the newest version.
+
+        This fails if another job has published since the draft was begun. It is no lock: where
+        a rename overwrites, two jobs that publish at the same instant can both succeed.
+        """
         tables = {name: asdict(table) for name, table in self._tables.items()}
         content = json.dumps({"info": self.info, "tables": tables})
         _version_file(self.root, self.version + 1).create(content)

@@ -89,6 +89,22 @@ def test_subject_files_keep_blank_subjects_and_replace_earlier_ones(spark, tmp_p
     assert_same_rows(write_subjects(subjects, str(tmp_path)), rows)
 
 
+def test_a_subject_that_changes_class_is_on_disk_once_even_after_a_crash(spark, tmp_path):
+    def on_disk() -> dict[str, str]:
+        return {file.name: file.read_text() for file in tmp_path.rglob("*")}
+
+    (tmp_path / "notes").write_text("unrelated")
+    subjects = small_table(spark, [("x", "spam")], "subject string, label string")
+    write_subjects(subjects, str(tmp_path))
+    subject = "IF(id < 8, 'y', raise_error('crash')) AS subject"
+    failing = spark.range(9, numPartitions=1).selectExpr(subject, "'ham' AS label")
+    with pytest.raises(Exception, match="crash"):
+        write_subjects(failing, str(tmp_path))
+    assert on_disk() == {"ham.txt": "", "spam.txt": "x\n", "notes": "unrelated"}
+    write_subjects(subjects.replace("spam", "ham"), str(tmp_path))
+    assert on_disk() == {"ham.txt": "x\n", "spam.txt": "", "notes": "unrelated"}
+
+
 @pytest.mark.parametrize("buckets", [0, 2**20 + 1])
 def test_the_number_of_buckets_is_bounded(buckets):
     with pytest.raises(InputError):
