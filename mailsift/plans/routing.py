@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from mailsift.sources.snapshots import Snapshot
 
 logger = logging.getLogger(__name__)
 
-_LAYOUT = ("folder", "received_on")
+LAYOUT = ("folder", "received_on")
 
 
 def route_mail(
@@ -26,43 +28,66 @@ def route_mail(
     output_path: str,
     days_per_step: int = 14,
     max_steps: int | None = None,
+    last_day: date | None = None,
 ) -> list[date]:
     """File each distinct message, unchanged, under its ``folder`` and its date ``received_on``.
 
-    Days are filed oldest first, a step at a time, and each step is published together with the
-    list of finished days. A new run skips those, and writes an interrupted step afresh. So
-    ``inbox`` must only hold days whose mail is complete. ``max_steps`` ends a run early.
-    Returns the days that this run filed.
+    Days up to ``last_day`` are filed oldest first, a step at a time, and each step is published
+    together with a checksum of each finished day's ids. A new run skips those days and writes an
+    interrupted step afresh. If mail has come late for a finished day, the run says so and files
+    just the new messages. ``max_steps`` ends a run early. Returns the days that this run filed.
     """
     spark = inbox.sparkSession
     output = Snapshot.latest(spark, output_path)
-    finished = set(map(date.fromisoformat, output.info.get("finished_days", [])))
+    finished = finished_days(output)
+    checksums = output.info.get("checksums", {})
     dated = inbox.withColumn("received_on", F.to_date("received_at"))
-    all_days = {day for (day,) in dated.select("received_on").distinct().collect()}
-    pending = sorted(all_days - finished)
-    steps = [pending[at : at + days_per_step] for at in range(0, len(pending), days_per_step)]
+    if last_day:
+        dated = dated.where(F.col("received_on") <= last_day)
+    arrived = dict(dated.groupBy("received_on").agg(F.sum(F.hash("msg_id"))).collect())
+    pending = sorted(day for day in arrived if checksums.get(day.isoformat()) != arrived[day])
+    if late := sorted(finished.intersection(pending)):
+        logger.warning("mail has arrived for finished days: %s", ", ".join(map(str, late)))
+    steps = list(batched(pending, days_per_step))
     if not steps and MESSAGES_TABLE not in output:
         # There is no mail at all, but readers should still find a table.
-        output.put(MESSAGES_TABLE, _with_folder(model, dated), _LAYOUT).publish()
+        output.put(MESSAGES_TABLE, _with_folder(model, dated), LAYOUT).publish()
 
     filed: list[date] = []
     for days in steps[:max_steps]:
         # The range repeats what the list says, in a form that Spark pushes down to the scan.
-        in_step = F.col("received_on").between(days[0], days[-1]) & F.col("received_on").isin(days)
+        in_step = F.col("received_on").between(days[0], days[-1]) & F.col("received_on").isin(*days)
         with scratch_scope(spark):
-            sorted_mail = _with_folder(model, dated.where(in_step))
-            output = output.append(MESSAGES_TABLE, sorted_mail, _LAYOUT)
+            mail = not_yet_filed(dated.where(in_step), output, finished.intersection(days))
+            output = output.append(MESSAGES_TABLE, _with_folder(model, mail), LAYOUT)
         filed += days
+        checksums = checksums | {day.isoformat(): arrived[day] for day in days}
         done = sorted(day.isoformat() for day in finished.union(filed))
-        output = output.with_info(finished_days=done).publish()
+        output = output.with_info(finished_days=done, checksums=checksums).publish()
         logger.info("filed %d of %d pending days", len(filed), len(pending))
     return filed
 
 
+def finished_days(output: Snapshot) -> set[date]:
+    """The days that ``route_mail`` has filed in an output."""
+    return set(map(date.fromisoformat, output.info.get("finished_days", [])))
+
+
+def not_yet_filed(mail: DataFrame, output: Snapshot, days: Collection[date]) -> DataFrame:
+    """``mail`` without the messages that ``output`` holds under these days.
+
+    Repeated deliveries share their time of receipt, so no other day needs to be read.
+    """
+    if not days or MESSAGES_TABLE not in output:
+        return mail
+    filed = output.table(MESSAGES_TABLE).where(F.col("received_on").isin(*days))
+    return distinct_messages(mail).join(filed, "msg_id", "left_anti")
+
+
 def _with_folder(model: WordModel, mail: DataFrame) -> DataFrame:
     # Scoring on its own keeps the texts out of its shuffles; both sides end up split by msg_id.
     verdicts = model.score(incoming_records(mail, model.compat).select("msg_id", "tokens"))
     folders = verdicts.select("msg_id", folder_for("verdict").alias("folder"))
     filed = distinct_messages(mail).join(folders.hint("merge"), "msg_id")
     # Rebalancing gives each folder and day a few files of a good size, and splits a heavy day.
-    return filed.hint("rebalance", *_LAYOUT)
+    return filed.hint("rebalance", *LAYOUT)

@@ -1,7 +1,9 @@
-"""The streaming jobs, each run over a replay of the stored tables, with restarts on the way."""
+"""The streaming jobs, each run over a replay of the stored tables, with a restart on the way."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.models.hashed import HashedModel
@@ -9,11 +11,12 @@ from mailsift.models.word import WordModel
 from mailsift.plans import VERDICTS_TABLE
 from mailsift.plans.hashed import SUBJECTS_TABLE
 from mailsift.queries.shared import INBOX, saved_hashed_model, saved_word_model
+from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.scratch import scratch_path
 from mailsift.sources.snapshots import Snapshot, read_published
 from mailsift.sources.tables import read_table, read_tables
 from mailsift.streaming import classify, learning, matching
-from mailsift.streaming.replay import FolderFeed, TableFeed, replay, waves_by_time
+from mailsift.streaming.replay import FolderFeed, MailAndReportsFeed, TableFeed, replay
 
 _VERDICT_COLUMNS = ("subject", "log_spam", "log_ham", "verdict")
 
@@ -22,7 +25,7 @@ def stream_classify_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify mail with the saved word model as it arrives, with one verdict per message."""
     inbox, output = _feed(spark, data_dir, "inbox_mail"), scratch_path(spark, "verdicts")
     mail = inbox.stream.select("msg_id", "mailbox_id", "raw")
-    replay(classify.word_verdicts(_word_model(spark, data_dir), mail, output), inbox)
+    replay(spark, classify.word_verdicts(_word_model(spark, data_dir), mail, output), inbox)
     verdicts = read_published(spark, output, VERDICTS_TABLE)
     return verdicts.select("msg_id", "mailbox_id", *_VERDICT_COLUMNS)
 
@@ -31,23 +34,23 @@ def stream_classify_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver arriving mail once to a spam, ham or unsorted folder by the saved hashed model."""
     inbox, output = _feed(spark, data_dir, "inbox_mail"), scratch_path(spark, "delivered")
     model = HashedModel.load(spark, saved_hashed_model(spark, data_dir))
-    replay(classify.hashed_delivery(model, inbox.stream, output), inbox)
-    delivered = spark.read.schema("msg_id bigint, subject string, prediction double, folder string")
-    return delivered.parquet(output).select("msg_id", "folder", "subject", "prediction")
+    replay(spark, classify.hashed_delivery(model, inbox.stream, output), inbox)
+    delivered = read_published(spark, output, MESSAGES_TABLE)
+    return delivered.select("msg_id", "folder", "subject", "prediction")
 
 
 def stream_folder_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch an inbox folder, and classify each new message file once with the word model."""
     inbox = FolderFeed(read_table(spark, data_dir, "mail_files"), INBOX)
     output = scratch_path(spark, "verdicts")
-    replay(classify.file_verdicts(_word_model(spark, data_dir), inbox.stream, output), inbox)
+    replay(spark, classify.file_verdicts(_word_model(spark, data_dir), inbox.folder, output), inbox)
     return read_published(spark, output, VERDICTS_TABLE).select("file_path", *_VERDICT_COLUMNS)
 
 
 def stream_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the saved word model up to date as labelled mail arrives."""
     labeled, output = _feed(spark, data_dir, "labeled_mail"), scratch_path(spark, "model")
-    replay(learning.growing_word_model(labeled.stream, output), labeled)
+    replay(spark, learning.growing_word_model(labeled.stream, output), labeled)
     model = WordModel.of_snapshot(Snapshot.latest(spark, output))
     return model.with_stats(model.terms)
 
@@ -55,14 +58,14 @@ def stream_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of distinct training subjects up to date as labelled mail arrives."""
     labeled, output = _feed(spark, data_dir, "labeled_mail"), scratch_path(spark, "subjects")
-    replay(learning.distinct_subject_table(labeled.stream, output), labeled)
+    replay(spark, learning.distinct_subject_table(labeled.stream, output), labeled)
     return read_published(spark, output, SUBJECTS_TABLE)
 
 
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of spam, ham and unscored mail, correcting an hour for late rows."""
     inbox, output = _feed(spark, data_dir, "inbox_mail"), scratch_path(spark, "hours")
-    replay(classify.hourly_counts(_word_model(spark, data_dir), inbox.stream, output), inbox)
+    replay(spark, classify.hourly_counts(_word_model(spark, data_dir), inbox.stream, output), inbox)
     return read_published(spark, output, classify.HOURS_TABLE).select(
         "hour_start", "spam_messages", "ham_messages", "unscored", "spam_share", "delayed"
     )
@@ -70,28 +73,25 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_verdicts_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving reports to arriving mail, to surface missed spam and lost ham."""
-    inbox, reports = (_feed(spark, data_dir, table) for table in ("inbox_mail", "mail_reports"))
+    feed = MailAndReportsFeed(*read_tables(spark, data_dir, "inbox_mail", "mail_reports"))
     model, output = _word_model(spark, data_dir), scratch_path(spark, "matches")
-    replay(matching.report_outcomes(model, inbox.stream, reports.stream, output), inbox, reports)
+    replay(spark, matching.report_outcomes(model, feed.mail, feed.reports, output), feed)
     return read_published(spark, output, matching.MATCHES_TABLE)
 
 
-def stream_adaptive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_adaptive_filter(
+    spark: SparkSession, data_dir: str, interval: timedelta = timedelta(days=1)
+) -> DataFrame:
     """Classify mail in order of receipt, while learning from users' reports as they come."""
-    labeled, mail, marks = read_tables(
-        spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports"
-    )
-    wave_of = waves_by_time(mail, "received_at")
-    inbox = TableFeed(mail, "inbox_mail", wave_of("received_at"))
-    reports = TableFeed(marks, "mail_reports", wave_of("reported_at"))
-    output = scratch_path(spark, "filter")
-    replay(learning.adaptive_filter(labeled, inbox.stream, reports.stream, output), inbox, reports)
+    labeled, *arriving = read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")
+    feed, output = MailAndReportsFeed(*arriving, interval), scratch_path(spark, "filter")
+    replay(spark, learning.adaptive_filter(labeled, feed.mail, feed.reports, output), feed)
     verdicts = read_published(spark, output, VERDICTS_TABLE)
     return verdicts.select("msg_id", "received_at", "model_version", *_VERDICT_COLUMNS)
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> TableFeed:
-    return TableFeed(read_table(spark, data_dir, table), table)
+    return TableFeed(read_table(spark, data_dir, table))
 
 
 def _word_model(spark: SparkSession, data_dir: str) -> WordModel:

@@ -30,9 +30,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings above, overridden by ``settings``."""
     builder = SparkSession.builder.appName("mailsift")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Give any session those of the ``DEFAULT_SETTINGS`` that it has not set itself."""
     for name, value in DEFAULT_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
-    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

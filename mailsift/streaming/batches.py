@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from mailsift.session import apply_defaults
 from mailsift.sources.scratch import scratch_path, scratch_scope
 from mailsift.sources.snapshots import Snapshot
 from mailsift.sources.tables import SCHEMAS
@@ -35,9 +37,11 @@ def publish_batches(stream: DataFrame, output_path: str, step: Step) -> DataStre
     """Apply ``step`` to the output once for each micro-batch.
 
     The batch's number is published together with its effect. If Spark hands over a batch again
-    after a crash, it is therefore either known, or has left no trace.
+    after a crash, it is therefore either known, or has left no trace. State is kept in RocksDB
+    unless the session has chosen a store.
     """
     spark = stream.sparkSession
+    apply_defaults(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         output = Snapshot.latest(spark, output_path)
@@ -62,16 +66,26 @@ def publish_paired_batches(
     )
 
     def on_both(output: Snapshot, batch: DataFrame) -> Snapshot:
-        path = scratch_path(spark, "batch")
-        batch.write.parquet(path)
-        # The batch's own session has adaptive execution turned off, so the caller's reads it back.
-        stored = spark.read.schema(batch.schema).parquet(path)
+        stored = stored_batch(spark, batch)
         sides = (stored.where(F.isnotnull(side)).select(f"{side}.*") for side in stored.columns)
         return step(output, *sides)
 
     return publish_batches(both, output_path, on_both)
 
 
+def stored_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A micro-batch written once, for a step that reads it several times."""
+    path = scratch_path(spark, "batch")
+    batch.write.parquet(path)
+    # The batch's own session has adaptive execution turned off, so the caller's reads it back.
+    return spark.read.schema(batch.schema).parquet(path)
+
+
+def days_of(rows: DataFrame, column: str) -> set[date]:
+    """The dates in a column. They are few, however many the rows."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def run_available(job: DataStreamWriter) -> None:
     """Start a job, let it work off everything that has arrived, and stop it."""
     query = job.trigger(availableNow=True).start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +14,13 @@ from mailsift.models.hashed import HashedModel
 from mailsift.models.word import WordModel
 from mailsift.operators.records import first_subjects, with_tokens
 from mailsift.plans import VERDICTS_TABLE
+from mailsift.plans.routing import LAYOUT, not_yet_filed
+from mailsift.sources.folders import existing_folder, read_files
+from mailsift.sources.mail import MESSAGES_TABLE
+from mailsift.sources.scratch import scratch_scope
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import checkpoint_path, publish_batches
+from mailsift.streaming.batches import checkpoint_path, days_of, publish_batches, stored_batch
+from mailsift.streaming.listings import folder_listings
 
 HOURS_TABLE = "hours"
 
@@ -35,29 +42,52 @@ def word_verdicts(model: WordModel, mail: DataFrame, output_path: str) -> DataSt
     return publish_batches(first_subjects(mail, model.compat), output_path, step)
 
 
-def file_verdicts(model: WordModel, files: DataFrame, output_path: str) -> DataStreamWriter:
-    """Append a verdict per file of ``watch_folder``. Each comes once, so no state is needed."""
-
-    def step(output: Snapshot, batch: DataFrame) -> Snapshot:
-        verdicts = model.classify(batch.withColumnRenamed("file_path", "msg_id"))
-        return output.append(VERDICTS_TABLE, verdicts.withColumnRenamed("msg_id", "file_path"))
+def file_verdicts(
+    model: WordModel, folder: str, output_path: str, max_batch_bytes: int = 64 << 30
+) -> DataStreamWriter:
+    """Watch a mail folder, and append one verdict for each message file that appears in it.
 
-    return publish_batches(files, output_path, step)
+    The verdict table is the only memory of what has been done: a file is new if the table lacks
+    its path, however old the file is. A backlog is published in batches of about
+    ``max_batch_bytes``, so a stop loses the work on one of them at most.
+    """
+    spark = model.terms.sparkSession
+    watched = existing_folder(spark, folder)
+
+    def catch_up(listing: DataFrame, _: int) -> None:
+        output = Snapshot.latest(spark, output_path)
+        if VERDICTS_TABLE in output:
+            listing = listing.join(output.table(VERDICTS_TABLE), "file_path", "left_anti")
+        with scratch_scope(spark):
+            new = stored_batch(spark, listing)
+            backlog = new.agg(F.zeroifnull(F.sum("size"))).first()[0]
+            # The first look publishes even nothing, so that readers find a table.
+            batches = max(math.ceil(backlog / max_batch_bytes), int(VERDICTS_TABLE not in output))
+            for number in range(batches):
+                paths = new.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == number)
+                mail = read_files(paths, watched.parent.path).toDF("msg_id", "raw")
+                verdicts = model.classify(mail).withColumnRenamed("msg_id", "file_path")
+                output = output.append(VERDICTS_TABLE, verdicts).compact().publish()
+
+    writer = folder_listings(watched).writeStream
+    return writer.option("checkpointLocation", checkpoint_path(output_path)).foreachBatch(catch_up)
 
 
 def hashed_delivery(model: HashedModel, mail: DataFrame, output_path: str) -> DataStreamWriter:
-    """Deliver each distinct message, with its text, to Parquet files partitioned by ``folder``.
+    """Deliver each distinct message, with its text, under its ``folder`` and its day.
 
-    The hashed model is a column expression, so this is a plain streaming query with Spark's
-    own exactly-once file sink. Read the output with ``spark.read.parquet``.
+    The job has no state. Repeats are dropped within each batch, and against the ids that have
+    been delivered for the batch's own days.
     """
-    verdicts = model.classify(mail.selectExpr("*", "raw AS text")).withColumnRenamed("text", "raw")
-    return (
-        verdicts.withColumn("folder", folder_for("verdict"))
-        .writeStream.format("parquet")
-        .partitionBy("folder")
-        .options(path=output_path, checkpointLocation=checkpoint_path(output_path))
-    )
+
+    def step(output: Snapshot, batch: DataFrame) -> Snapshot:
+        new = not_yet_filed(batch, output, days_of(batch, "received_on"))
+        verdicts = model.classify(new.selectExpr("*", "raw AS text"))
+        filed = verdicts.withColumn("folder", folder_for("verdict")).hint("rebalance", *LAYOUT)
+        return output.append(MESSAGES_TABLE, filed.withColumnRenamed("text", "raw"), LAYOUT)
+
+    dated = mail.withColumn("received_on", F.to_date("received_at"))
+    return publish_batches(dated, output_path, step)
 
 
 def hourly_counts(model: WordModel, mail: DataFrame, output_path: str) -> DataStreamWriter:

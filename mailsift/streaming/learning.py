@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mailsift.models.word import WordModel
-from mailsift.models.word_updates import add_to_model, learn_from_reports
+from mailsift.models.word_updates import add_to_model
 from mailsift.operators.counting import count_terms
-from mailsift.operators.feedback import known_messages
+from mailsift.operators.feedback import count_changes, relabeled
 from mailsift.operators.records import (
     cleaned_subjects,
-    distinct_messages,
     first_of_subjects,
     ham_wins,
     labeled_only,
@@ -22,9 +21,11 @@ from mailsift.operators.records import (
 )
 from mailsift.plans import VERDICTS_TABLE
 from mailsift.plans.hashed import SUBJECTS_TABLE
+from mailsift.sources.files import Location
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import publish_batches, publish_paired_batches
+from mailsift.streaming.batches import publish_batches, stored_batch
+from mailsift.streaming.message_state import message_news
 
 FILED_TABLE = "filed_mail"
 
@@ -69,30 +70,35 @@ def adaptive_filter(
     classified with the model as it stands, and then its reports are learned, so a verdict never
     profits from a report on its own message. A report that comes before its message waits for
     it, and a later report undoes an earlier one. Verdicts and model are published together,
-    and ``model_version`` says which model gave a verdict. The output is also an ordinary word
-    model folder.
+    and ``model_version`` says which model gave a verdict. The output can be loaded as a word model.
+
+    Each message's subjects and last report are keyed state, so a batch reads the vocabulary and
+    the messages that it names, and nothing of the rest of history.
     """
-    _seed_filter(labeled, output_path)
+    spark = labeled.sparkSession
+    seed = _seeded(labeled, output_path)
+    (filed_folder,) = seed.folders(FILED_TABLE)
+    reader = spark.readStream.schema(seed.table(FILED_TABLE).schema)
+    filed = reader.parquet(Location(spark, filed_folder).pattern)
 
-    def step(output: Snapshot, new_mail: DataFrame, new_reports: DataFrame) -> Snapshot:
-        verdicts = WordModel.of_snapshot(output).score(first_of_subjects(new_mail))
-        # A verdict keeps all the subjects of its message, in case that is reported later.
-        verdicts = verdicts.drop("token_count").withColumn("model_version", F.lit(output.version))
-        output = output.append(VERDICTS_TABLE, verdicts)
-        known = known_messages(output.table(FILED_TABLE), output.table(VERDICTS_TABLE), "subjects")
-        learned, _ = learn_from_reports(output, known, new_reports)
-        return learned
+    def step(output: Snapshot, batch: DataFrame) -> Snapshot:
+        news = stored_batch(spark, batch)
+        arrivals = first_of_subjects(news.where("received_at IS NOT NULL"))
+        arrivals = arrivals.select("msg_id", "received_at", "subject", "tokens")
+        verdicts = WordModel.of_snapshot(output).score(arrivals).drop("token_count")
+        verdicts = verdicts.withColumn("model_version", F.lit(output.version))
+        changes = stage(count_changes(records_of_subjects(relabeled(news))), "count-changes")
+        return add_to_model(output.append(VERDICTS_TABLE, verdicts), changes)
 
-    messages = distinct_messages(with_subjects(mail.select("msg_id", "received_at", "raw")))
-    return publish_paired_batches(messages, reports, output_path, step)
+    return publish_batches(message_news(filed, with_subjects(mail), reports), output_path, step)
 
 
-def _seed_filter(labeled: DataFrame, output_path: str) -> None:
+def _seeded(labeled: DataFrame, output_path: str) -> Snapshot:
     output = Snapshot.latest(labeled.sparkSession, output_path)
     if output.version:
-        return
+        return output
     output = output.put(FILED_TABLE, with_subjects(labeled.select("msg_id", "label", "raw")))
     records = records_of_subjects(labeled_only(output.table(FILED_TABLE)))
     seeded = add_to_model(output, count_terms(records))
     WordModel.of_snapshot(seeded).checked()
-    seeded.publish()
+    return seeded.publish()

@@ -2,8 +2,8 @@
 
 Either side may come first and be late by any amount. A stream-stream join would therefore
 hold every message in its state for good, and give all reports on one message to one task. So
-both sides are appended to tables instead, and each batch is looked up in just the dates that
-can match it.
+both sides are appended to tables that are partitioned by day instead, and a batch reads just
+the days that can match one of its rows.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from mailsift.models.word import WordModel
 from mailsift.operators.copies import drop_copies
-from mailsift.operators.lookup import Lookup
+from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.operators.records import first_subjects, labeled_only, with_tokens
 from mailsift.plans import VERDICTS_TABLE
+from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import publish_paired_batches
+from mailsift.streaming.batches import days_of, publish_paired_batches
 
 MATCHES_TABLE = "matches"
 REPORTS_TABLE = "reports"
@@ -53,12 +54,13 @@ def report_outcomes(
     def step(before: Snapshot, new_mail: DataFrame, new_reports: DataFrame) -> Snapshot:
         scored = model.score(with_tokens(new_mail, model.compat).drop("subject"))
         verdicts = scored.select("msg_id", "received_at", "day", "verdict")
-        after = before.append(VERDICTS_TABLE, verdicts)
-        found = matches(new_reports, _near(after.table(VERDICTS_TABLE), new_reports, -reach, 0))
+        after = _append_by_day(before, VERDICTS_TABLE, verdicts)
+        reported = _partners(after.table(VERDICTS_TABLE), new_reports, range(-reach, 1))
+        found = matches(new_reports, stage(reported, "reported-mail"))
         if REPORTS_TABLE in before:
-            waiting = _near(before.table(REPORTS_TABLE), new_mail, 0, reach)
+            waiting = _near(before.table(REPORTS_TABLE), new_mail, range(reach + 1))
             found = found.unionByName(matches(waiting, after.last_write(VERDICTS_TABLE)))
-        return after.append(REPORTS_TABLE, new_reports).append(MATCHES_TABLE, found)
+        return _append_by_day(after, REPORTS_TABLE, new_reports).append(MATCHES_TABLE, found)
 
     dated_mail = mail.select("msg_id", "received_at", F.to_date("received_at").alias("day"), "raw")
     dated_reports = labeled_only(reports).withColumn("day", F.to_date("reported_at"))
@@ -67,13 +69,17 @@ def report_outcomes(
     return publish_paired_batches(messages, distinct_reports, output_path, step)
 
 
-def _near(stored: DataFrame, new: DataFrame, from_days: int, to_days: int) -> DataFrame:
-    """The stored rows whose ``day`` lies within some days of the new rows.
+def _append_by_day(output: Snapshot, table: str, rows: DataFrame) -> Snapshot:
+    return output.append(table, rows.hint("rebalance", "day"), ["day"])
 
-    The tables are written in order of arrival, so Parquet's statistics skip most of them.
-    """
-    first, last = new.agg(F.min("day"), F.max("day")).first()
-    if first is None:
-        return stored.limit(0)
-    earliest, latest = first + timedelta(days=from_days), last + timedelta(days=to_days)
-    return stored.where(F.col("day").between(earliest, latest))
+
+def _near(stored: DataFrame, new: DataFrame, offsets: range) -> DataFrame:
+    """The partitions of a stored table whose ``day`` lies some days from that of a new row."""
+    days = {day + timedelta(offset) for day in days_of(new, "day") for offset in offsets}
+    return stored.where(F.col("day").isin(*days))
+
+
+def _partners(stored: DataFrame, new: DataFrame, offsets: range) -> DataFrame:
+    """The rows of ``_near`` that are about the same message as a new row."""
+    ids = Lookup(new.select("msg_id").distinct(), ["msg_id"], TableSize(new.count()))
+    return ids.matching(_near(stored, new, offsets))

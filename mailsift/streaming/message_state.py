@@ -1,0 +1,96 @@
+"""Keyed state that turns streams of mail and reports into first arrivals and label changes."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from mailsift.operators.feedback import class_or_null
+from mailsift.shipping import ship_package
+
+_FILED, _DELIVERED, _REPORTED = range(3)
+_EVENT = ("msg_id", "kind", "time", "report_id", "label", "subjects")
+_NEWS = "msg_id bigint, received_at string, old_label string, label string, subjects string"
+_NEWS_COLUMNS = pd.Index(column.split()[0] for column in _NEWS.split(","))
+_STATE = (
+    "subjects string, delivered boolean, learned string, "
+    "report_time string, report_id bigint, reported string"
+)
+
+
+def message_news(filed: DataFrame, mail: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row for each message that a batch first delivers, or whose label it changes.
+
+    ``filed`` and ``mail`` have ``subjects``, and all of ``filed`` must come in the first batch.
+    A first delivery has its ``received_at``; a change has ``old_label`` and ``label``. Both have
+    ``msg_id`` and ``subjects``.
+    """
+    ship_package(mail.sparkSession)
+
+    def events(rows: DataFrame, kind: int, time: Column, report_id: Column, *rest: Column):
+        # Times travel as text, which sorts as they do, and no id is null, or pandas would round.
+        columns = "msg_id", F.lit(kind), time.cast("string"), report_id.cast("bigint"), *rest
+        return rows.select(*columns).toDF(*_EVENT)
+
+    subjects, nothing = F.to_json("subjects"), F.lit(None).cast("string")
+    reported = F.col("reported_at"), F.col("report_id"), class_or_null(), nothing
+    return (
+        events(filed, _FILED, F.lit(""), F.lit(0), class_or_null(), subjects)
+        .union(events(mail, _DELIVERED, F.col("received_at"), F.lit(0), nothing, subjects))
+        .union(events(reports, _REPORTED, *reported))
+        .transform(lambda rows: rows.mapInArrow(_last_of_each_kind, rows.schema))
+        .groupBy("msg_id")
+        .applyInPandasWithState(_advance, _NEWS, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        .withColumn("subjects", F.from_json("subjects", "array<string>"))
+    )
+
+
+@dataclass
+class _Message:
+    """What is remembered of a message. ``subjects`` is None while only reports on it have come."""
+
+    subjects: str | None = None
+    delivered: bool = False
+    learned: str | None = None
+    report_time: str = ""
+    report_id: int = 0
+    reported: str | None = None
+
+
+def _advance(
+    key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    message, news = _Message(*state.get) if state.exists else _Message(), []
+    for frame in frames:
+        for _, kind, time, report_id, label, subjects in frame.to_numpy(dtype=object):
+            if kind == _FILED:
+                message.subjects, message.learned = subjects, label
+            elif kind == _DELIVERED and not message.delivered:
+                message.subjects, message.delivered = message.subjects or subjects, True
+                news.append((*key, time, None, None, subjects))
+            elif kind == _REPORTED and (time, report_id) > (message.report_time, message.report_id):
+                message.report_time, message.report_id, message.reported = time, report_id, label
+    if message.subjects and message.report_time and message.reported != message.learned:
+        news.append((*key, None, message.learned, message.reported, message.subjects))
+        message.learned = message.reported
+    state.update(astuple(message))
+    if news:
+        yield pd.DataFrame(np.array(news, dtype=object), columns=_NEWS_COLUMNS, dtype=object)
+
+
+def _last_of_each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out events before the shuffle, so that a flood on one message swamps no task."""
+    for batch in batches:
+        ordered = batch.sort_by([(name, "descending") for name in _EVENT[:4]])
+        message, kind = ordered["msg_id"].to_numpy(), ordered["kind"].to_numpy()
+        opens = np.ones(len(ordered), bool)
+        opens[1:] = (message[1:] != message[:-1]) | (kind[1:] != kind[:-1])
+        yield ordered.filter(opens)

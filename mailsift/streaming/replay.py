@@ -1,23 +1,22 @@
 """Running a streaming job over stored data, to backfill its output or to rehearse a restart.
 
-The data is delivered in waves. The job is started for each wave, works it off and stops, so
-every wave after the first is handled by a job that has recovered from its checkpoint.
+The data is delivered in waves, each once the job has worked off the one before. Half way, the job
+is stopped, a wave arrives meanwhile, and the job starts again from its checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from datetime import datetime, time, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mailsift.session import changed_settings, parallelism
 from mailsift.sources.files import Location
-from mailsift.sources.folders import unpack_files, watch_folder
+from mailsift.sources.folders import unpack_files
 from mailsift.sources.scratch import scratch_path
-from mailsift.streaming.batches import read_stream, run_available
 
 WAVES = 3
 
@@ -25,77 +24,78 @@ _BYTES_PER_PARTITION = 128 << 20
 
 
 class Feed(Protocol):
-    """Stored data that can be made to arrive, and the stream on which it does."""
+    """Stored data that can be made to arrive."""
 
-    stream: DataFrame
+    waves: int
     size_bytes: int
 
-    def deliver(self, wave: int) -> None:
-        """Let one wave arrive."""
+    def deliver(self, wave: int) -> bool:
+        """Let one wave arrive, and say whether it held anything."""
 
 
 class TableFeed:
-    """The rows of a table, landing as Parquet files.
+    """Rows landing as Parquet files, in ``waves`` that each appear at once.
 
-    ``wave`` numbers each row from 0 to ``WAVES - 1``. By default rows are dealt out in turn,
-    so that every wave holds late rows and repeats of earlier ones.
+    ``wave`` numbers each row from 0. By default rows are dealt out in turn, so that every wave
+    holds late rows and repeats of earlier ones.
     """
 
-    def __init__(self, rows: DataFrame, table: str, wave: Column | None = None):
+    def __init__(self, rows: DataFrame, waves: int = WAVES, wave: Column | None = None):
         spark = rows.sparkSession
         root = Location(spark, scratch_path(spark, "replay"))
         self._waiting, self._landing = root / "waiting", root / "landing"
-        wave = F.monotonically_increasing_id() % WAVES if wave is None else wave
+        wave = F.monotonically_increasing_id() % waves if wave is None else wave
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting.path)
         if not self._waiting.names():
             # Without any file no batch would run, and the job would publish no table at all.
             rows.write.parquet(f"{self._waiting}/wave=0")
         self._landing.make_folder()
-        self.size_bytes = self._waiting.size()
-        self.stream = read_stream(spark, self._landing.path, table)
+        self.waves, self.size_bytes = waves, self._waiting.size()
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        self.stream = reader.parquet(self._landing.path)
 
-    def deliver(self, wave: int) -> None:
+    def deliver(self, wave: int) -> bool:
         """Move one wave's files into the landing folder."""
         files = self._waiting / f"wave={wave}"
-        if files.exists():
+        if arrives := files.exists():
             files.move_to(self._landing / f"wave-{wave}")
+        return arrives
+
+
+class MailAndReportsFeed(TableFeed):
+    """Incoming mail and reports arriving side by side, as the streams ``mail`` and ``reports``.
+
+    With an ``interval``, each wave is that much time, from the midnight before the first mail.
+    Reports that are dated before all mail or after it come with the first or the last wave.
+    """
+
+    def __init__(self, mail: DataFrame, reports: DataFrame, interval: timedelta | None = None):
+        both = mail.unionByName(reports, allowMissingColumns=True)
+        super().__init__(both, *(_waves_by_time(mail, interval) if interval else ()))
+        self.mail = self.stream.where("report_id IS NULL").select(*mail.columns)
+        self.reports = self.stream.where("report_id IS NOT NULL").select(*reports.columns)
 
 
 class FolderFeed:
-    """The files that an archive holds under one top-level folder, appearing in a watched folder."""
+    """The files that an archive holds under one top-level folder, appearing in ``folder``."""
 
-    def __init__(self, archive: DataFrame, folder: str):
+    def __init__(self, archive: DataFrame, name: str, waves: int = WAVES):
         spark = archive.sparkSession
-        self._files = archive.where(F.col("file_path").startswith(f"{folder}/"))
+        self._files = archive.where(F.col("file_path").startswith(f"{name}/"))
         self._root = Location(spark, scratch_path(spark, "replay"))
-        watched = self._root / folder
-        # An empty file is no message, but it makes a batch run even if no message ever comes.
-        (watched / "started").create("")
+        (self._root / name).make_folder()
+        self.folder, self.waves = f"{self._root}/{name}", waves
         self.size_bytes = self._files.agg(F.sum(F.length("file_bytes"))).first()[0] or 0
-        self.stream = watch_folder(spark, watched.path)
 
-    def deliver(self, wave: int) -> None:
+    def deliver(self, wave: int) -> bool:
         """Write one wave's files."""
-        in_wave = F.pmod(F.xxhash64("file_path"), F.lit(WAVES)) == wave
-        unpack_files(self._files.where(in_wave), self._root.path)
-
-
-def waves_by_time(rows: DataFrame, time: str) -> Callable[[str], Column]:
-    """Cut the span of ``time`` evenly, and return a function from any time column to its wave."""
-    first, last = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-
-    def wave(column: str) -> Column:
-        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in (first, last))
-        progress = F.try_divide((F.col(column) - start).cast("long"), (end - start).cast("long"))
-        return F.least(F.greatest(F.floor(progress * WAVES), F.lit(0)), F.lit(WAVES - 1))
-
-    return wave
+        in_wave = F.pmod(F.xxhash64("file_path"), F.lit(self.waves)) == wave
+        return unpack_files(self._files.where(in_wave), self._root.path) > 0
 
 
-def replay(job: DataStreamWriter, *feeds: Feed) -> None:
-    """Run ``job``, which reads the streams of ``feeds``, until all their waves are done."""
-    spark = feeds[0].stream.sparkSession
-    needed = sum(feed.size_bytes for feed in feeds) // _BYTES_PER_PARTITION
+def replay(spark: SparkSession, job: DataStreamWriter, feed: Feed) -> None:
+    """Run ``job``, which reads what ``feed`` delivers, until all the waves are done."""
+    needed = feed.size_bytes // _BYTES_PER_PARTITION
     tasks = min(parallelism(spark), max(needed, spark.sparkContext.defaultParallelism))
     settings = {
         # Streams do not merge small partitions, and each one costs state files in every batch.
@@ -103,8 +103,25 @@ def replay(job: DataStreamWriter, *feeds: Feed) -> None:
         # Spark looks up the files of a batch with one task each, unless it is given a limit.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }
+    restart = (feed.waves + 1) // 2
     with changed_settings(spark, settings):
-        for wave in range(WAVES):
-            for feed in feeds:
-                feed.deliver(wave)
-            run_available(job)
+        for first, end in ((0, restart), (restart, feed.waves)):
+            feed.deliver(first)
+            query = job.start()
+            try:
+                query.processAllAvailable()
+                for wave in range(first + 1, end):
+                    if feed.deliver(wave):
+                        query.processAllAvailable()
+            finally:
+                query.stop()
+
+
+def _waves_by_time(mail: DataFrame, interval: timedelta) -> tuple[int, Column]:
+    first, last = mail.selectExpr("date(min(received_at))", "string(max(received_at))").first()
+    if first is None:
+        return 1, F.lit(0)
+    waves = (datetime.fromisoformat(last) - datetime.combine(first, time())) // interval + 1
+    elapsed = F.coalesce("received_at", "reported_at") - F.lit(first).cast("timestamp_ntz")
+    wave = F.floor(elapsed.cast("long") / interval.total_seconds())
+    return waves, F.least(F.greatest(wave, F.lit(0)), F.lit(waves - 1))

@@ -11,7 +11,7 @@ from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tests.support.mail import read_rows
+from tests.support.mail import at, frame, message, read_rows
 
 
 def test_a_crashed_backfill_resumes_and_files_each_message_once(
@@ -42,3 +42,19 @@ def test_an_empty_inbox_gives_an_empty_table(spark, awkward_dir, tmp_path):
     inbox = read_table(spark, awkward_dir, "inbox_mail").limit(0)
     route_mail(word_model(spark, awkward_dir), inbox, str(tmp_path))
     assert read_published(spark, str(tmp_path), MESSAGES_TABLE).isEmpty()
+
+
+def test_open_days_wait_and_late_mail_for_a_finished_day_is_still_filed(
+    spark, awkward_dir, tmp_path, caplog
+):
+    def route(*ids_and_days: tuple[int, int]) -> list:
+        rows = [(msg_id, 1, None, at(days=day), message("win")) for msg_id, day in ids_and_days]
+        inbox = frame(spark, "inbox_mail", rows)
+        return route_mail(model, inbox, str(tmp_path), last_day=at(days=1).date())
+
+    model = word_model(spark, awkward_dir)
+    assert route((1, 0), (2, 1), (3, 2)) == [at().date(), at(days=1).date()]
+    assert route((1, 0), (2, 1), (3, 2), (4, 0), (1, 0)) == [at().date()]
+    assert f"finished days: {at().date()}" in caplog.text
+    filed = read_published(spark, str(tmp_path), MESSAGES_TABLE).select("msg_id")
+    assert_same_rows(filed, [(1,), (2,), (4,)])

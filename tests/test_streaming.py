@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mailsift import WordModel, read_published
-from mailsift.operators.records import training_records
+from mailsift import HashedModel, WordModel, read_published
+from mailsift.operators.records import distinct_subjects, training_records
 from mailsift.plans import VERDICTS_TABLE
 from mailsift.queries import streams
+from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.snapshots import MERGE_FAN_IN, Snapshot
 from mailsift.streaming import classify, learning, matching
-from mailsift.streaming.batches import read_stream, run_available
+from mailsift.streaming.batches import checkpoint_path, publish_batches, read_stream, run_available
+from mailsift.streaming.replay import TableFeed, replay
 from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.mail import (
@@ -55,6 +59,11 @@ def delivery(msg_id: int, subject: str, **received: float) -> tuple:
     return msg_id, 1, None, at(**received), message(subject)
 
 
+def spoil(folder: Path, pattern: str) -> None:
+    """Corrupt some of the test's own files on purpose, so that reading them would fail."""
+    assert [file.write_bytes(b"not Parquet") for file in folder.glob(pattern)]
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before_publishing", "after_publishing"])
 def test_a_crash_neither_loses_nor_repeats_a_verdict(
     spark, tmp_path, output, model, crash_on_publish, after
@@ -159,21 +168,114 @@ def test_each_adaptive_verdict_comes_from_a_model_of_all_earlier_reports(spark,
     labeled, inbox, reports = (
         read_rows(sample_dir, name) for name in ("labeled_mail", "inbox_mail", "mail_reports")
     )
-    start, end = (edge(row["received_at"] for row in inbox) for edge in (min, max))
+    first, end = (edge(row["received_at"] for row in inbox) for edge in (min, max))
+    start, interval = datetime(first.year, first.month, first.day), timedelta(days=7)
 
     def wave(time) -> int:
-        return min(max((time - start) * 3 // (end - start), 0), 2)
+        return (min(max(time, start), end) - start) // interval
 
     expected = set()
-    for number in range(3):
+    for number in range(wave(end) + 1):
         seen = [row for row in inbox if wave(row["received_at"]) < number]
         heard = [row for row in reports if wave(row["reported_at"]) < number]
         rules = plain.WordModel(plain.merged_corpus(labeled, seen, heard).values())
         arriving = (row for row in inbox if wave(row["received_at"]) == number)
         expected |= {(row["msg_id"], number + 1, *rules.score(row["raw"])) for row in arriving}
 
-    found = streams.stream_adaptive_filter(spark, sample_dir).drop("received_at", "subject")
-    assert_same_rows(found, expected)
+    found = streams.stream_adaptive_filter(spark, sample_dir, interval)
+    assert_same_rows(found.drop("received_at", "subject"), expected)
+
+
+def test_a_report_changes_the_next_days_verdict(spark, tmp_path):
+    big = 2**62
+    inbox = [delivery(big + day, "lottery", days=day, hours=23) for day in range(4)]
+    reports = [(big, big + 1, "spam", at(days=1.99)), (big + 1, big + 1, "ham", at(days=1))]
+    reports += [(big + 3, big + 1, None, at(days=2)), (big + 2, big + 1, "spam", at(days=2))]
+    data_dir = write_data_dir(
+        tmp_path, labeled_mail=labeled_rows(), inbox_mail=inbox * 2, mail_reports=reports
+    )
+    found = streams.stream_adaptive_filter(spark, data_dir).select("msg_id", "verdict")
+    assert_same_rows(found, enumerate(["ham", "ham", "spam", "ham"], start=big))
+
+
+def test_the_adaptive_filter_never_reads_its_earlier_mail_again(spark, tmp_path, output):
+    labeled = frame(spark, "labeled_mail", labeled_rows())
+    inbox, reports = (Landing(spark, tmp_path, name) for name in ("inbox_mail", "mail_reports"))
+    job = learning.adaptive_filter(labeled, inbox.stream, reports.stream, output)
+    inbox.receive(delivery(100, "lottery"))
+    run_available(job)
+
+    for folder in ("inbox_mail", "output/verdicts-*", "output/filed_mail-*"):
+        spoil(tmp_path, f"{folder}/*.parquet")
+    reports.receive((1, 100, "spam", at(days=1)), (2, 7, "spam", at(days=1)))
+    run_available(job)
+    learned = WordModel.load(spark, output).terms.where("term IN ('lottery', 'budget')")
+    assert_same_rows(learned, [("lottery", 1, 0), ("budget", 1, 0)])
+
+
+def test_a_very_late_report_reads_only_the_days_that_can_match(spark, tmp_path, output, model):
+    inbox, reports = (Landing(spark, tmp_path, name) for name in ("inbox_mail", "mail_reports"))
+    job = matching.report_outcomes(model, inbox.stream, reports.stream, output)
+    inbox.receive(*(delivery(day, "win", days=day) for day in (0, 50, 100)))
+    run_available(job)
+
+    spoil(tmp_path, f"output/*/day={at(days=50).date()}/*.parquet")
+    reports.receive(*((day, day, "spam", at(days=day)) for day in (0, 100)))
+    run_available(job)
+    assert read_published(spark, output, matching.MATCHES_TABLE).count() == 2
+
+
+def test_delivery_drops_repeats_without_state_and_without_other_days(spark, tmp_path, output):
+    hashed = HashedModel.fit(distinct_subjects(frame(spark, "labeled_mail", labeled_rows())))
+    inbox = Landing(spark, tmp_path, "inbox_mail")
+    job = classify.hashed_delivery(hashed, inbox.stream, output)
+    old, flooding, new = delivery(1, "notes"), delivery(2, "win", days=9), delivery(3, "x", days=9)
+    inbox.receive(old, *[flooding] * 5000)
+    run_available(job)
+
+    spoil(tmp_path, f"output/*/*/received_on={at().date()}/*.parquet")
+    inbox.receive(flooding, new)
+    run_available(job)
+    delivered = read_published(spark, output, MESSAGES_TABLE)
+    delivered = delivered.where(delivered.received_on > at().date())
+    assert_same_rows(delivered.select("msg_id", "raw"), [(2, flooding[-1]), (3, new[-1])])
+    assert not Path(checkpoint_path(output), "state").exists()
+
+
+def test_a_backlog_of_files_is_published_in_bounded_batches(
+    spark, tmp_path, output, model, crash_on_publish
+):
+    (tmp_path / "inbox").mkdir()
+    size = sum((tmp_path / "inbox" / f"{n}.eml").write_text(message("win")) for n in range(30))
+    job = classify.file_verdicts(model, str(tmp_path / "inbox"), output, max_batch_bytes=size // 3)
+    crash_on_publish(after=True)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        run_available(job)
+    assert 0 < read_published(spark, output, VERDICTS_TABLE).count() < 20
+    run_available(job)
+    paths = read_published(spark, output, VERDICTS_TABLE).select("file_path")
+    assert_same_rows(paths, [(f"inbox/{n}.eml",) for n in range(30)])
+    progress = (file for file in Path(checkpoint_path(output)).rglob("*") if file.is_file())
+    assert not any(b".eml" in file.read_bytes() for file in progress)
+
+
+def test_a_replay_runs_several_batches_on_either_side_of_one_restart(spark, output):
+    feed, runs = TableFeed(spark.range(99, numPartitions=1), waves=4), []
+
+    def step(snapshot: Snapshot, batch) -> Snapshot:
+        runs.append(spark.streams.active[0].runId)
+        return snapshot.append("numbers", batch)
+
+    replay(spark, publish_batches(feed.stream, output, step), feed)
+    assert list(Counter(runs).values()) == [2, 2]
+    assert_same_rows(read_published(spark, output, "numbers"), spark.range(99))
+
+
+def test_a_callers_own_session_keeps_state_off_the_heap(spark, tmp_path, output, model):
+    own, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" not in own.conf.get(setting)
+    classify.word_verdicts(model, Landing(own, tmp_path, "inbox_mail").stream, output)
+    assert "RocksDB" in own.conf.get(setting)
 
 
 @pytest.mark.parametrize("query", [streams.stream_classify_word, streams.stream_folder_verdicts])
