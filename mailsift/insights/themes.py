@@ -2,55 +2,56 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.operators.clustering import UNCLUSTERED, spherical_k_means
 from mailsift.operators.counting import token_rows
 from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.operators.ordering import first_per_group
 from mailsift.operators.sampling import DEFAULT_SEED
+from mailsift.operators.scoring import aggregate_tokens
 from mailsift.sources.scratch import stage
 
-# The theme of subjects that share no word with enough others.
+# The theme of subjects that share no word with any other message.
 MISCELLANEOUS = 0
 
-# The features are this many of the commonest terms. Typical terms are chosen from all.
-VOCABULARY_SIZE = 2048
-
-_PASSES = 10
-_UNCLUSTERED = -1
-
 
 def find_themes(
-    messages: DataFrame, themes: int = 20, typical_terms: int = 8, seed: int = DEFAULT_SEED
+    messages: DataFrame,
+    themes: int = 20,
+    typical_terms: int = 8,
+    seed: int = DEFAULT_SEED,
+    dimensions: int = 1 << 16,
+    max_passes: int = 50,
 ) -> DataFrame:
     """Group messages with a ``subject`` and ``tokens`` into at most ``themes`` themes.
 
     Returns one row per theme, numbered from 1 by falling size, with its ``messages``, their
     ``share`` of all, its distinct ``wordings``, its ``typical_terms`` and its most frequent
-    ``example_subject``. Every message counts in exactly one row.
+    ``example_subject``. Every message counts in exactly one row. ``passes`` and ``converged``
+    say whether the clustering came to rest within ``max_passes``.
 
-    Equal wordings are merged into one weighted point, which is clustered by spherical k-means
-    on TF-IDF vectors.
+    Equal wordings are merged into one weighted point, which is clustered by spherical k-means.
+    Its TF-IDF vector has every word that occurs in more than one message, hashed into
+    ``dimensions``, so the vocabulary can have any size.
     """
-    wordings = stage(
-        messages.groupBy(F.array_sort(F.array_distinct("tokens")).alias("tokens")).agg(
-            F.expr("count(*) AS messages"), F.expr("min(subject) AS subject")
-        ),
-        "wordings",
+    commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "subject"))
+    wordings = (
+        messages.groupBy("subject", F.array_sort(F.array_distinct("tokens")).alias("tokens"))
+        .count()
+        .groupBy("tokens")
+        .agg(F.expr("sum(count) AS messages"), commonest.alias("commonest"))
     )
-    clustered = stage(_with_cluster(wordings, themes, seed), "clustered")
+    points = stage(_with_features(stage(wordings, "wordings"), dimensions), "theme-points")
+    clustering = spherical_k_means(points, "messages", themes, dimensions, seed, max_passes)
+    clustered = stage(clustering.points.drop("features"), "clustered")
     sizes = clustered.groupBy("cluster").agg(
         F.expr("sum(messages) AS size"),
         F.expr("count(*) AS wordings"),
-        F.expr("min_by(subject, struct(-messages, subject)) AS example_subject"),
+        F.expr("min(commonest).subject AS example_subject"),
     )
-    unclustered = F.col("cluster") == _UNCLUSTERED
+    unclustered = F.col("cluster") == UNCLUSTERED
     by_size = Window.orderBy(unclustered, F.desc("size"), "example_subject")
     theme = F.when(unclustered, MISCELLANEOUS).otherwise(F.row_number().over(by_size))
     sizes = sizes.select("*", theme.alias("theme"), F.expr("sum(size) OVER () AS total"))
@@ -64,58 +65,26 @@ def find_themes(
         "wordings",
         "ifnull(typical_terms, array()) AS typical_terms",
         "example_subject",
+        f"{clustering.passes} AS passes",
+        f"{clustering.converged} AS converged",
     )
 
 
-def _tf_idf(wordings: DataFrame, total: int) -> PipelineModel | None:
-    """Turns ``tokens`` into the vectors ``present`` and ``features``; None if no term repeats."""
-    common = (
+def _with_features(wordings: DataFrame, dimensions: int) -> DataFrame:
+    """Add ``features``: the hashed place and the rarity of each word that other messages use."""
+    rarity = F.log1p(wordings.count() / F.count("*"))
+    shared = (
         token_rows(wordings)
         .groupBy("term")
-        .agg(F.expr("sum(messages) AS messages"), F.expr("count(*) AS wordings"))
-        .where("messages > 1")
-        .orderBy(F.desc("messages"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    if not common:
-        return None
-    rarity = [math.log(1 + total / row.wordings) for row in common]
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary([row.term for row in common], "tokens", "present"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features"),
-        ]
+        .agg(rarity.alias("value"), F.expr("sum(messages) AS uses"))
+        .where("uses > 1")
+        .select("term", F.pmod(F.hash("term"), F.lit(dimensions)).alias("index"), "value")
     )
-
-
-def _with_cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add ``cluster``, which is ``_UNCLUSTERED`` for a wording without any common term."""
-    total = wordings.count()
-    tf_idf = _tf_idf(wordings, total)
-    if tf_idf is None:
-        return wordings.withColumn("cluster", F.lit(_UNCLUSTERED))
-
-    # K-means draws its first centres per partition, so the layout must follow from the content.
-    laid_out = wordings.repartition(_partitions_for(total), "tokens")
-    vectors = tf_idf.transform(laid_out.sortWithinPartitions("tokens"))
-    has_common_term = F.array_size(F.unwrap_udt("present")["values"]) > 0
-    points = vectors.where(has_common_term)
-    k_means = KMeans(
-        k=themes,
-        seed=seed,
-        maxIter=_PASSES,
-        distanceMeasure="cosine",
-        weightCol="messages",
-        predictionCol="cluster",
-    )
-    assigned = k_means.fit(points).transform(points)
-    left_over = vectors.where(~has_common_term).withColumn("cluster", F.lit(_UNCLUSTERED))
-    return assigned.unionByName(left_over).select(*wordings.columns, "cluster")
-
-
-def _partitions_for(wordings: int) -> int:
-    """Both the number of partitions and their size grow with the root of the data."""
-    return math.ceil(math.sqrt(wordings) / 50)
+    features = F.expr("collect_list(struct(index, value)) FILTER (WHERE index IS NOT NULL)")
+    keyed = wordings.selectExpr("*", "md5(array_join(tokens, ' ')) AS key", "tokens AS words")
+    terms = Lookup.measured(stage(shared, "shared-terms"), "term")
+    points = aggregate_tokens(keyed, ["key"], terms, [F.sort_array(features).alias("features")])
+    return points.selectExpr("words AS tokens", "messages", "commonest", "features")
 
 
 def _typical_terms(clustered: DataFrame, sizes: Lookup, count: int) -> DataFrame:

@@ -15,6 +15,9 @@ from mailsift.operators.lookup import Lookup
 from mailsift.operators.scoring import aggregate_tokens
 from mailsift.sources.scratch import stage
 
+# What mail programs put before the subject of a reply or a forwarded message.
+REPLY_PREFIXES = ("re", "fw", "fwd")
+
 _SLOT_KEY = ("wording", "slot")
 
 
@@ -48,28 +51,48 @@ def subject_bursts(
     )
 
 
-def tagged_waves(model: WordModel, messages: DataFrame, min_tagged: int = 3) -> DataFrame:
+def tagged_waves(
+    model: WordModel, messages: DataFrame, min_tagged: int = 3, min_words: int = 2, hours: int = 12
+) -> DataFrame:
     """Waves whose messages add random tags to one ``template``, so as not to look alike.
 
     A tag is a word that occurs in a single message, and a template is the other words in their
-    order. Unknown words pull towards one class, so tags can also split a wave's verdicts:
+    order. It needs ``min_words`` different ones besides reply prefixes. Ordinary mail with a rare
+    word trickles in, whereas a wave has a peak: some ``hours`` clock hours, from ``peak_start``
+    on, hold at least ``min_tagged`` and more than half of its ``tagged_messages``.
+
+    Unknown words pull towards one class, so tags can also split a wave's verdicts:
     ``spam_messages`` says how many of its ``messages`` the model catches.
     """
-    scored = model.score(messages.select("msg_id", "tokens"), keep_tokens=True)
-    scored = stage(scored.selectExpr("msg_id", "tokens", "verdict = 'spam' AS is_spam"), "scored")
+    hour = slot_start("received_at").alias("hour")
+    scored = model.score(messages.select("msg_id", hour, "tokens"), keep_tokens=True)
+    scored = stage(scored.selectExpr("msg_id", "hour", "tokens", "verdict = 'spam' AS is_spam"))
     spread = token_rows(once_per_record(scored)).groupBy("term").agg(F.expr("count(*) AS spread"))
     shared = Lookup.measured(stage(spread.where("spread > 1"), "shared-terms"), "term")
 
     kept = "sort_array(collect_list(struct(position, term)) FILTER (WHERE spread > 1)).term AS kept"
+    telling_words = F.size(F.array_except("kept", F.lit(list(REPLY_PREFIXES))))
+    hour_number = F.unix_date(F.to_date("hour")) * 24 + F.hour("hour")
+    ahead = Window.partitionBy("template").orderBy(hour_number).rangeBetween(0, hours - 1)
     return (
         aggregate_tokens(scored, MESSAGE_KEY, shared, [F.expr(kept)])
-        .groupBy(F.array_join("kept", " ").alias("template"))
+        .where(telling_words >= min_words)
+        .groupBy(F.array_join("kept", " ").alias("template"), "hour")
+        .agg(
+            F.expr("count(*) AS in_hour"),
+            F.expr("count_if(size(kept) < token_count) AS tagged"),
+            F.expr("count_if(is_spam) AS spam"),
+        )
+        .withColumn("ahead", F.when(F.col("tagged") > 0, F.sum("tagged").over(ahead)).otherwise(0))
+        .groupBy("template")
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(size(kept) < token_count) AS tagged_messages"),
-            F.expr("count_if(is_spam) AS spam_messages"),
+            F.expr("sum(in_hour) AS messages"),
+            F.expr("sum(tagged) AS tagged_messages"),
+            F.expr("sum(spam) AS spam_messages"),
+            F.expr("min_by(hour, struct(-ahead, hour)) AS peak_start"),
+            F.expr("max(ahead) AS peak_tagged"),
         )
-        .where((F.col("template") != "") & (F.col("tagged_messages") >= min_tagged))
+        .where(f"peak_tagged >= {min_tagged:d} AND 2 * peak_tagged > tagged_messages")
     )
 
 

@@ -79,7 +79,8 @@ def subject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_subject_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waves that hide behind a random tag in each subject, and how much of each is caught."""
-    return waves.tagged_waves(word_model(spark, data_dir), inbox_records(spark, data_dir))
+    messages = inbox_records(spark, data_dir, "received_at")
+    return waves.tagged_waves(word_model(spark, data_dir), messages)
 
 
 def spam_subject_themes(spark: SparkSession, data_dir: str) -> DataFrame:

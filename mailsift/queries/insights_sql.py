@@ -173,16 +173,26 @@ TAGGED_SUBJECT_WAVES = query(
     """
 placed AS (
     SELECT *, count(DISTINCT msg_id) OVER (PARTITION BY term) = 1 AS is_tag
-    FROM (SELECT msg_id, verdict, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS position
+    FROM (SELECT msg_id, verdict, date_trunc('hour', received_at) AS slot,
+                 unnest(tokens) AS term, generate_subscripts(tokens, 1) AS position
           FROM verdicts)),
 untagged AS (
-    SELECT verdict, string_agg(term, ' ' ORDER BY position) FILTER (NOT is_tag) AS template,
+    SELECT verdict, slot, string_agg(term, ' ' ORDER BY position) FILTER (NOT is_tag) AS template,
            bool_or(is_tag) AS tagged
-    FROM placed GROUP BY msg_id, verdict)""",
+    FROM placed GROUP BY msg_id, verdict, slot
+    HAVING count(DISTINCT term) FILTER (NOT is_tag AND term NOT IN ('re', 'fw', 'fwd')) >= 2),
+peaks AS (
+    SELECT template, opening.slot AS peak_start, count(*) AS peak_tagged
+    FROM (SELECT DISTINCT template, slot FROM untagged WHERE tagged) opening
+    JOIN untagged later USING (template)
+    WHERE tagged AND later.slot BETWEEN opening.slot AND opening.slot + INTERVAL 11 HOUR
+    GROUP BY template, peak_start
+    QUALIFY row_number() OVER (PARTITION BY template ORDER BY peak_tagged DESC, peak_start) = 1)""",
     """
 SELECT template, count(*) AS messages, count(*) FILTER (tagged) AS tagged_messages,
-       count(*) FILTER (verdict = 'spam') AS spam_messages
-FROM untagged WHERE template NOTNULL GROUP BY template HAVING tagged_messages >= 3""",
+       count(*) FILTER (verdict = 'spam') AS spam_messages, peak_start, peak_tagged
+FROM untagged JOIN peaks USING (template) GROUP BY ALL
+HAVING peak_tagged >= 3 AND 2 * peak_tagged > tagged_messages""",
 )
 
 EMERGING_TERMS = query(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -252,6 +253,34 @@ def test_planted_campaigns_come_out_as_themes(spark):
     ]
 
 
+def test_no_campaign_is_left_out_or_torn_apart_however_large_the_vocabulary(spark):
+    campaigns = [" ".join(f"c{c}w{word}" for word in range(6)) for c in range(1000)]
+    subjects = [f"{text} tag{c}x{n}" for c, text in enumerate(campaigns) for n in range(7)]
+    found = themes_of(spark, subjects, 20)
+    assert MISCELLANEOUS not in [row.theme for row in found] and len(found) == 20
+    assert all(row.messages % 7 == 0 and row.converged for row in found)
+
+
+def test_campaigns_of_varied_rare_words_each_fill_one_theme(spark):
+    chooser, sizes = Random(0), range(1500, 700, -100)
+    pools = [[f"c{c}w{word}" for word in range(800)] for c in range(len(sizes))]
+    subjects = [
+        " ".join(chooser.sample(pool[:5], 3) + chooser.sample(pool, 6))
+        for pool, size in zip(pools, sizes)
+        for _ in range(size)
+    ]
+    for campaign, (row, size) in enumerate(zip(themes_of(spark, subjects, 8), sizes, strict=True)):
+        assert row.messages == pytest.approx(size, rel=0.02)
+        assert set(row.typical_terms) < set(pools[campaign])
+
+
+def test_the_example_is_the_commonest_subject_and_an_early_stop_is_reported(spark):
+    subjects = [["Big win"], ["big win"], ["big win"], ["win big"]]
+    messages = with_tokens(small_table(spark, subjects, "subject string"))
+    (row,) = find_themes(messages, max_passes=1).collect()
+    assert (row.example_subject, row.passes, row.converged) == ("big win", 1, False)
+
+
 @pytest.mark.parametrize("subjects", [[], ["alone"], ["same", "Same!"], ["a b", "a b", "a c"]])
 def test_fewer_subjects_than_themes_are_all_accounted_for(spark, subjects):
     assert sum(row.messages for row in themes_of(spark, subjects, 20)) == len(subjects)
