@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date, datetime
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from mailsift.errors import MailsiftError
 from mailsift.functions.verdicts import folder_for
 from mailsift.labels import HAM, SPAM
 from mailsift.models.word import WordModel
-from mailsift.plans import feedback, folders, hashed, routing, word
+from mailsift.operators.records import distinct_subjects
+from mailsift.plans import feedback, folders, hashed, model_files, promotion, routing, word
 from mailsift.queries.catalog import all_queries
 from mailsift.session import build_session
-from mailsift.sources.folders import watch_folder
+from mailsift.sources.mail import labeled_input
 from mailsift.sources.scratch import scratch_scope
 from mailsift.sources.snapshots import Snapshot, publish_table
 from mailsift.sources.tables import read_table, read_tables
@@ -50,7 +52,7 @@ def word_predict(spark: SparkSession, **options: Any) -> Report:
 def word_catch_up(spark: SparkSession, model_path: str, folder: str, output_path: str) -> Report:
     """Classify the files that have appeared in a folder since this command last ran."""
     model = WordModel.load(spark, model_path)
-    run_available(file_verdicts(model, watch_folder(spark, folder), output_path))
+    run_available(file_verdicts(model, folder, output_path))
     return {"version": Snapshot.latest(spark, output_path).version}
 
 
@@ -79,10 +81,34 @@ def learn_reports(spark: SparkSession, model_path: str, data_dir: str) -> Report
     return asdict(feedback.update_word_model(model_path, *tables).model.stats)
 
 
+def retrain(
+    spark: SparkSession, model_path: str, candidate_path: str, data_dir: str, cutoff: datetime
+) -> Report:
+    """Retrain on users' reports, and put the new word model live only if it tests better."""
+    tables = read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")
+    trial = promotion.retrain_and_promote(model_path, candidate_path, *tables, cutoff)
+    return {"models": [row.asDict() for row in trial.collect()]}
+
+
+def refresh_models(spark: SparkSession, data_dir: str, output_path: str) -> Report:
+    """Teach the deployed model files their mailboxes' reports, and write the new files."""
+    tables = read_tables(spark, data_dir, "model_files", "mailboxes", "inbox_mail", "mail_reports")
+    refresh = model_files.refresh_model_files(*tables, output_path)
+    return {"models_written": refresh.files.count(), "unusable_models": refresh.unusable_models}
+
+
+def write_subjects(spark: SparkSession, output_path: str, **options: Any) -> Report:
+    """Replace a folder's ham.txt and spam.txt by the distinct subjects of labelled mail."""
+    lists = hashed.write_subjects(distinct_subjects(labeled_input(spark, **options)), output_path)
+    return {"subjects": dict(lists.groupBy("label").count().collect())}
+
+
 def route(spark: SparkSession, model_path: str, data_dir: str, **options: Any) -> Report:
     """File incoming mail by verdict and day, resuming where an earlier run stopped."""
     model, inbox = WordModel.load(spark, model_path), read_table(spark, data_dir, "inbox_mail")
-    return {"days_filed": len(routing.route_mail(model, inbox, **options))}
+    finished = routing.finished_days(Snapshot.latest(spark, options["output_path"]))
+    filed = routing.route_mail(model, inbox, **options)
+    return {"days_filed": len(filed), "late_days": [str(day) for day in filed if day in finished]}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> Report:
@@ -120,6 +146,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--data": {"dest": "data_dir", "help": "folder of Parquet tables"},
     "--table": {"help": "table of mail"},
     "--folder": {"help": "folder of mail to classify, one message per file"},
+    "--file": {"dest": "files", "nargs": "+", "help": "message files to classify"},
     "--ham": {"dest": "ham_folder", "help": "folder of ham, one message per file"},
     "--spam": {"dest": "spam_folder", "help": "folder of spam, one message per file"},
     "--compat": {"action": "store_true", "help": "follow the legacy filter's rules"},
@@ -132,10 +159,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--smoothing": {"type": float, "help": "count added to every bucket"},
     "--seed": {"type": int, "help": "seed of the split"},
     "--days-per-step": {"type": int, "help": "days to file between two points of resumption"},
+    "--last-day": {"type": date.fromisoformat, "help": "the last day whose mail is complete"},
+    "--candidate": {"dest": "candidate_path", "help": "folder for the retrained model"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "UTC time that parts training from test"},
 }
 
 _LABELED_INPUT = ("--table", "--ham", "--spam")
-_INCOMING_INPUT = ("--table", "--folder")
+_INCOMING_INPUT = ("--table", "--folder", "--file")
 _HASHED_SETTINGS = ("--subjects", "--train-share", "--buckets", "--smoothing", "--seed")
 
 
@@ -164,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     add(hashed_predict, ["--model", "--output"], *_INCOMING_INPUT)
     add(import_folders, ["--ham", "--spam", "--output"])
     add(learn_reports, ["--model", "--data"])
-    add(route, ["--model", "--data", "--output"], "--days-per-step")
+    add(retrain, ["--model", "--candidate", "--data", "--cutoff"])
+    add(refresh_models, ["--data", "--output"])
+    add(write_subjects, ["--output"], *_LABELED_INPUT)
+    add(route, ["--model", "--data", "--output"], "--days-per-step", "--last-day")
     add(query, ["--data", "--output"]).add_argument("name", choices=all_queries(), metavar="name")
     return parser

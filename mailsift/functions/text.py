@@ -82,6 +82,10 @@ def split_lines(text: Column | str) -> Column:
 
 def split_at_line_ends(text: Column | str) -> Column:
     """Like ``split_lines`` but cheaper: a final line end is followed by an empty piece."""
+    return F.split(with_line_feeds(text), "\n")
+
+
+def with_line_feeds(text: Column | str) -> Column:
+    """A text with every line end, CRLF or CR, turned into LF."""
     line_feed = F.lit("\n")
-    unified = F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
-    return F.split(unified, "\n")
+    return F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)

@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import split_lines
+from mailsift.labels import CLASSES
 from mailsift.operators.counting import occurring, summed_counts
+from mailsift.operators.lookup import Lookup
 from mailsift.sources.model_text import (
+    GREATEST_COUNT,
     HEADER_FIELDS,
     SEPARATOR,
+    SIZE_FIELDS,
+    header_lines,
     is_term_line,
     last_counts,
+    term_line,
     term_lines,
     with_header,
     with_term,
 )
+from mailsift.sources.scratch import stage
 
 
 def headers(files: DataFrame) -> DataFrame:
@@ -102,3 +109,34 @@ def merged_counts(files: DataFrame) -> DataFrame:
     """The term counts of the files added up, with the number of ``models`` per term."""
     terms = model_terms(files)
     return occurring(terms.groupBy("term").agg(*summed_counts(), F.expr("count(*) AS models")))
+
+
+def refreshed_lines(parsed: DataFrame, learned: DataFrame) -> DataFrame:
+    """``model_id, place, line`` of usable files after adding ``learned`` counts per model.
+
+    The header is one row, with the lowest ``place``. Its sizes grow from the values as written
+    by the terms that are new to a class or to the file. A number stops at the greatest that the
+    format allows, so that a usable file stays usable.
+    """
+
+    def capped(name: str, number: str) -> str:
+        return f"least({number}, {GREATEST_COUNT}) AS {name}"
+
+    counts = [f"{label}_count" for label in CLASSES]
+    old = model_terms(parsed).withColumnsRenamed({name: f"old_{name}" for name in counts})
+    terms = old.join(learned, ["model_id", "term"], "full").selectExpr(
+        "model_id",
+        "term",
+        *(capped(name, f"ifnull(old_{name}, 0) + ifnull({name}, 0)") for name in counts),
+        *(f"ifnull(old_{c}_count, 0) = 0 AND {c}_count > 0 AS new_{c}_terms" for c in CLASSES),
+        "old_spam_count IS NULL AS new_vocab_size",
+    )
+    heads = stage(parsed.select("model_id", *SIZE_FIELDS), "old-headers")
+    terms = Lookup.measured(heads, "model_id").matching(stage(terms, "refreshed-terms"))
+    sizes = terms.groupBy("model_id").agg(
+        *(F.expr(capped(name, f"max({name}) + count_if(new_{name})")) for name in SIZE_FIELDS)
+    )
+    priors = {f"p_{c}": F.expr(f"{c}_terms / (spam_terms + ham_terms)") for c in CLASSES}
+    header = sizes.withColumns(priors).select("model_id", F.lit(0), header_lines())
+    body = terms.select("model_id", F.lit(1), term_line())
+    return header.union(body).toDF("model_id", "place", "line")

@@ -6,14 +6,27 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailsift.models.assigned import score_by_mailbox
 from mailsift.models.word import STAT_COLUMNS, TERMS_TABLE, WordModel
 from mailsift.models.word_sets import STATS_TABLE
 from mailsift.operators import model_files
-from mailsift.operators.records import incoming_records
+from mailsift.operators.counting import count_terms
+from mailsift.operators.feedback import judged
+from mailsift.operators.lookup import Lookup
+from mailsift.operators.mailboxes import with_mailbox
+from mailsift.operators.records import (
+    distinct_messages,
+    incoming_records,
+    records_of_subjects,
+    with_subjects,
+)
 from mailsift.plans import VERDICTS_TABLE
+from mailsift.sources.folders import read_files
+from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot, publish_table
+from mailsift.sources.text_files import write_many_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +41,14 @@ class Merge:
     unusable_models: int
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """The refreshed files as read back (``model_id, model_text``), and the files left out."""
+
+    files: DataFrame
+    unusable_models: int
+
+
 def import_model_files(files: DataFrame, output_path: str) -> Snapshot:
     """Publish the usable models' terms and statistics, and whatever was left out and why."""
     parsed = model_files.headers(files)
@@ -58,3 +79,26 @@ def classify_by_mailbox(
     messages = incoming_records(inbox).select("msg_id", "mailbox_id", "tokens")
     verdicts = score_by_mailbox(messages, mailboxes, files).drop("mailbox_id")
     return publish_table(verdicts, output_path, VERDICTS_TABLE)
+
+
+def refresh_model_files(
+    files: DataFrame, mailboxes: DataFrame, inbox: DataFrame, reports: DataFrame, output_path: str
+) -> Refresh:
+    """Teach each usable model the judged mail of its mailboxes, and write it as MODEL_ID.txt.
+
+    A model that learns no token is not written. Each file follows from the inputs alone and
+    replaces an older one in one step, so a run can be repeated without counting anything twice.
+    """
+    parsed = model_files.headers(files)
+    unusable = model_files.unusable(parsed).count()
+    logger.info("%d unusable model files are left out of the refresh", unusable)
+    messages = distinct_messages(with_subjects(inbox.select("msg_id", "mailbox_id", "raw")))
+    teaching = with_mailbox(judged(messages, reports), mailboxes, "model_id")
+    learned = stage(count_terms(records_of_subjects(teaching), "model_id"), "learned")
+    learners = Lookup.measured(learned.select("model_id").distinct(), "model_id")
+    lines = model_files.refreshed_lines(model_files.usable(learners.matching(parsed)), learned)
+
+    named = lines.select(F.concat("model_id", F.lit(".txt")), "place", "line")
+    written = read_files(write_many_text_files(named, output_path), output_path)
+    texts = written.selectExpr("bigint(substring_index(file_path, '.', 1)) AS model_id", "raw")
+    return Refresh(stage(texts.withColumnRenamed("raw", "model_text"), "refreshed"), unusable)

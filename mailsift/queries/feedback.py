@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsift.evaluation import nightly
+from mailsift.operators.records import distinct_subjects
 from mailsift.plans import feedback as jobs
+from mailsift.plans import promotion
+from mailsift.plans.hashed import LIST_SUFFIX, write_subjects
 from mailsift.plans.word import classify_with_word_model
 from mailsift.queries.shared import saved_word_model
-from mailsift.sources.scratch import scratch_path
+from mailsift.sources.scratch import scratch_path, stage
 from mailsift.sources.tables import read_tables, table_path
 
+RETRAINING_CUTOFF = datetime(2025, 4, 21)
+
 
 def merge_reports_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training corpus, merge the reports into it, and say what became of each message."""
@@ -51,5 +59,26 @@ def classify_with_daily_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("msg_id", "received_on", "vocab_size", "log_spam", "log_ham", "verdict")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the reports up to a cutoff, test on later mail, and go live only if better."""
+    live, candidate = saved_word_model(spark, data_dir), scratch_path(spark, "candidate")
+    tables = _mail_and_reports(spark, data_dir)
+    return promotion.retrain_and_promote(live, candidate, *tables, RETRAINING_CUTOFF)
+
+
+def refresh_subject_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ham.txt and spam.txt, replace them after the reports, and say where each line was."""
+    labeled, inbox, reports = _mail_and_reports(spark, data_dir)
+    corpus, lists = scratch_path(spark, "corpus"), scratch_path(spark, "subject-lists")
+
+    def listed(mail: DataFrame, column: str) -> DataFrame:
+        lines = write_subjects(distinct_subjects(mail), lists)
+        return lines.select("subject", F.concat("label", F.lit(LIST_SUFFIX)).alias(column))
+
+    before = stage(listed(jobs.store_corpus(labeled, corpus), "old_file_name"), "old-lists")
+    after = listed(jobs.merge_reports(corpus, labeled, inbox, reports), "file_name")
+    return after.join(before, "subject", "left")
+
+
 def _mail_and_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")

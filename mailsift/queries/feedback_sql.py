@@ -1,9 +1,11 @@
 """The results of ``queries.feedback`` in DuckDB SQL. Every model is built from scratch."""
 
 from mailsift.queries.shared_sql import (
+    CONFUSION,
     REPORTS,
     WORD_MODEL,
     WORD_VERDICTS,
+    hashed_lines,
     query,
     records_of,
     scored,
@@ -77,3 +79,46 @@ SELECT msg_id, model AS received_on, coalesce(vocab_size, 0) AS vocab_size,
        log_spam, log_ham, verdict
 FROM verdicts LEFT JOIN daily_stats USING (model)""",
 )
+
+RETRAIN_AND_PROMOTE = query(
+    WORD_MODEL,
+    REPORTS,
+    _KNOWN,
+    """
+early_reports AS (
+    SELECT * FROM mail_reports WHERE reported_at < '2025-04-21'
+    QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY reported_at DESC, report_id DESC) = 1),
+early_records AS (
+    SELECT * FROM (
+        SELECT 0 AS model, tokens, if(report_id ISNULL, old_label, label) AS label
+        FROM known_records LEFT JOIN early_reports USING (msg_id)
+        WHERE msg_id IN (SELECT msg_id FROM labeled_mail
+                         UNION SELECT msg_id FROM inbox WHERE received_at < '2025-04-21'))
+    WHERE label IN ('ham', 'spam')),
+later AS (FROM messages JOIN judged USING (msg_id) WHERE received_at >= '2025-04-21')""",
+    word_models("early", "early_records"),
+    scored("by_current", "later", "word"),
+    scored("by_candidate", "later", "early"),
+    f"""
+tested AS (
+    SELECT 'current' AS model_name, (SELECT count(*) FROM word_terms) AS vocab_size, {CONFUSION}
+    FROM by_current
+    UNION ALL SELECT 'candidate', (SELECT count(*) FROM early_terms), {CONFUSION}
+    FROM by_candidate),
+decision AS (
+    SELECT if(n.tp + n.tn > o.tp + o.tn AND n.fp <= o.fp, n.model_name, o.model_name) AS winner
+    FROM tested n, tested o WHERE n.model_name = 'candidate' AND o.model_name = 'current')""",
+    "SELECT tested.* EXCLUDE (accuracy), model_name = winner AS live FROM tested, decision",
+)
+
+REFRESH_SUBJECT_LISTS = query(
+    WORD_MODEL,
+    _MERGED,
+    hashed_lines("old_lines", "corpus"),
+    hashed_lines("new_lines", "merged"),
+    """
+SELECT *
+FROM (SELECT subject, min(label) || '.txt' AS file_name FROM new_lines GROUP BY subject)
+LEFT JOIN (SELECT subject, min(label) || '.txt' AS old_file_name FROM old_lines GROUP BY subject)
+USING (subject)""",
+)

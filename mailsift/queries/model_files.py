@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.evaluation.comparison import assigned_against_global
-from mailsift.models.word import TERMS_TABLE
+from mailsift.models.word import STAT_COLUMNS, TERMS_TABLE
 from mailsift.models.word_sets import STATS_TABLE
 from mailsift.operators.lookup import Lookup
-from mailsift.operators.model_files import validate
+from mailsift.operators.model_files import headers, model_terms, validate
 from mailsift.plans import model_files as jobs
 from mailsift.queries.shared import judged_records, word_model
 from mailsift.sources.scratch import scratch_path
@@ -46,3 +46,11 @@ def audit_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = judged_records(spark, data_dir, "mailbox_id")
     mailboxes, files = read_tables(spark, data_dir, "mailboxes", "model_files")
     return assigned_against_global(word_model(spark, data_dir), messages, mailboxes, files)
+
+
+def refresh_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teach each model file its mailboxes' reports, and list the new files' terms as read back."""
+    inputs = read_tables(spark, data_dir, "model_files", "mailboxes", "inbox_mail", "mail_reports")
+    files = jobs.refresh_model_files(*inputs, scratch_path(spark, "model-files")).files
+    stats = Lookup.measured(headers(files).select("model_id", *STAT_COLUMNS), "model_id")
+    return stats.attach(model_terms(files))

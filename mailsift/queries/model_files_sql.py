@@ -8,6 +8,7 @@ from mailsift.queries.shared_sql import (
     model_stats,
     query,
     scored,
+    word_models,
 )
 
 # ``file_terms`` of all the model files, and ``file_stats`` of the usable ones.
@@ -109,3 +110,37 @@ SELECT model AS model_id, count(*) AS judged_messages, avg((verdict = label)::IN
        avg((global_verdict = label)::INT) AS global_accuracy
 FROM own WHERE verdict NOTNULL GROUP BY model""",
 )
+
+# The greatest number that a model file can hold.
+_NINES = "9" * 18
+
+REFRESH_MODEL_FILES = query(
+    WORD_MODEL,
+    REPORTS,
+    MODEL_FILES,
+    """
+teaching AS (
+    SELECT model, label, tokens
+    FROM incoming JOIN judged USING (msg_id) JOIN mailboxes USING (mailbox_id)
+    JOIN file_stats ON model = model_id)""",
+    word_models("taught", "teaching"),
+    f"""
+refreshed AS (
+    SELECT model, term, coalesce(o.spam_count, 0) AS old_spam, coalesce(o.ham_count, 0) AS old_ham,
+           least(old_spam + coalesce(t.spam_count, 0), {_NINES}) AS spam,
+           least(old_ham + coalesce(t.ham_count, 0), {_NINES}) AS ham, o.term ISNULL AS is_new
+    FROM (FROM file_terms SEMI JOIN taught_terms USING (model)) o
+    FULL JOIN taught_terms t USING (model, term)),
+grown AS (
+    SELECT model,
+           least(max(spam_terms) + count(*) FILTER (old_spam = 0 AND spam > 0), {_NINES})
+               AS spam_terms,
+           least(max(ham_terms) + count(*) FILTER (old_ham = 0 AND ham > 0), {_NINES}) AS ham_terms,
+           least(max(vocab_size) + count(*) FILTER (is_new), {_NINES}) AS vocab_size
+    FROM refreshed JOIN file_stats USING (model) GROUP BY model)""",
+    """
+SELECT model AS model_id, term, spam AS spam_count, ham AS ham_count,
+       spam_terms, ham_terms, vocab_size, spam_terms / (spam_terms + ham_terms) AS p_spam,
+       ham_terms / (spam_terms + ham_terms) AS p_ham
+FROM refreshed JOIN grown USING (model)""",
+)

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.insights.misreading import misread_messages
 from mailsift.labels import HAM, SPAM
 from mailsift.models.texts import classify_texts
 from mailsift.plans import word as jobs
 from mailsift.plans.folders import import_folders
+from mailsift.plans.hashed import classify_with_hashed_model
 from mailsift.plans.routing import route_mail
-from mailsift.queries.shared import INBOX, saved_word_model, unpacked_mail_files, word_model
+from mailsift.queries.shared import (
+    INBOX,
+    saved_hashed_model,
+    saved_word_model,
+    unpacked_mail_files,
+    word_model,
+)
 from mailsift.sources.files import Location
 from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.model_text import HEADER_FIELDS, term_lines
@@ -85,12 +93,32 @@ def word_folders_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr("msg_id AS file_path", "subject", "log_spam", "log_ham", "verdict")
 
 
+def classify_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every archived file, named by its own path, with both saved models."""
+    root = f"{unpacked_mail_files(spark, data_dir)}/"
+    paths = read_table(spark, data_dir, "mail_files").select(F.concat(F.lit(root), "file_path"))
+    by_words = jobs.classify_with_word_model(
+        spark, saved_word_model(spark, data_dir), scratch_path(spark, "verdicts"), files=paths
+    ).withColumnsRenamed({"subject": "word_subject", "verdict": "word_verdict"})
+    by_hashes = classify_with_hashed_model(
+        spark, saved_hashed_model(spark, data_dir), scratch_path(spark, "verdicts"), files=paths
+    ).selectExpr("msg_id", "subject AS hashed_subject", "prediction", "verdict AS hashed_verdict")
+    file_path = F.substr("msg_id", F.lit(len(root) + 1)).alias("file_path")
+    return by_words.join(by_hashes, "msg_id").select(file_path, "*").drop("msg_id")
+
+
+def misread_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail whose subject the word classifier reads otherwise than its recipient sees it."""
+    inbox = read_table(spark, data_dir, "inbox_mail")
+    return misread_messages(word_model(spark, data_dir), inbox)
+
+
 def route_mail_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """File incoming mail by verdict and day, stopping once on the way, and count what was filed."""
     model, inbox = word_model(spark, data_dir), read_table(spark, data_dir, "inbox_mail")
     output = scratch_path(spark, "routed-mail")
-    route_mail(model, inbox, output, max_steps=1)
-    route_mail(model, inbox, output)
+    route_mail(model, inbox, output, days_per_step=1, max_steps=1)
+    route_mail(model, inbox, output, days_per_step=31)
     return (
         read_published(spark, output, MESSAGES_TABLE)
         .groupBy("folder", "received_on")

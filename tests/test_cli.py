@@ -36,6 +36,22 @@ def test_word_build_and_predict(run, flags):
     assert (status, report["verdicts"]) == (0, {"spam": 1})
 
 
+@pytest.mark.parametrize("kind, flags", [("word", ""), ("hashed", "--train-share 1")])
+def test_predicting_one_message_file_or_a_few(run, kind, flags):
+    run(f"{kind}-build --ham @ham --spam @spam --model @model {flags}")
+    predict = f"{kind}-predict --model @model --output @out --file @ham/3.eml"
+    assert run(predict)[1]["verdicts"] == {"ham": 1}
+    assert run(f"{predict} @spam/0.eml @spam/0.eml")[1]["verdicts"] == {"ham": 1, "spam": 1}
+    status, report = run(f"{predict} @ham/absent.eml")
+    assert status == 1 and "absent.eml" in report["error"]
+
+
+def test_writing_the_subject_lists(run, tmp_path):
+    _, report = run("write-subjects --ham @ham --spam @spam --output @lists")
+    assert report["subjects"] == {"ham": 4, "spam": 3}
+    assert "Win cash now\n" in (tmp_path / "lists" / "spam.txt").read_text()
+
+
 def test_catching_up_classifies_only_new_files_however_old(run, spark, tmp_path):
     run("word-build --ham @ham --spam @spam --model @model")
     catch_up = "word-catch-up --model @model --folder @inbox --output @out"
@@ -62,6 +78,9 @@ def test_import_then_hashed_build_and_predict(run):
 
 def test_commands_on_a_data_folder(run, awkward_dir):
     _, built = run(f"word-build --table {awkward_dir}/labeled_mail.parquet --model @model")
+    trial = f"retrain --data {awkward_dir} --model @model --candidate @new --cutoff 2040-01-01"
+    assert [model["live"] for model in run(trial)[1]["models"]] == [True, False]
+    assert run(f"refresh-models --data {awkward_dir} --output @files")[1]["unusable_models"] > 0
     _, updated = run(f"learn-reports --data {awkward_dir} --model @model")
     assert updated["vocab_size"] != built["vocab_size"]
     assert run(f"route --data {awkward_dir} --model @model --output @filed")[1]["days_filed"] == 7

@@ -7,7 +7,7 @@ import pytest
 from mailsift import build_word_model
 from mailsift.plans.folders import import_folders
 from mailsift.queries import hashed, streams, text_steps, word
-from mailsift.sources.folders import read_folders, unpack_files
+from mailsift.sources.folders import read_files, read_folders, unpack_files
 from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.mail import frame, read_rows
@@ -85,3 +85,20 @@ def test_imported_folders_serve_as_a_training_table(spark, tmp_path):
     import_folders(spark, labels, f"{tmp_path}/table")
     build = build_word_model(spark, f"{tmp_path}/model", table=f"{tmp_path}/table")
     assert_same_rows(build.model.terms, [("notes", 0, 1), ("win", 2, 0)])
+
+
+def test_every_named_file_is_classified_wherever_it_lies(spark, data_dir):
+    corpus = [(m["label"], m["raw"]) for m in read_rows(data_dir, "labeled_mail")]
+    by_words, by_hashes, expected = plain.WordModel(corpus), plain.HashedModel(corpus), []
+    for file in read_rows(data_dir, "mail_files"):
+        raw = file["file_bytes"].decode(errors="replace")
+        subject, verdict = plain.first(plain.cleaned_subjects(raw)), by_hashes.score(raw)[2]
+        (row,) = word_verdicts(by_words, {file["file_path"]: raw})
+        expected.append((*row, subject, {"spam": 1.0, "ham": 0.0}.get(verdict), verdict))
+    assert_same_rows(word.classify_message_files(spark, data_dir), expected)
+
+
+def test_a_missing_file_among_many_is_named(spark, tmp_path):
+    paths = frame(spark, "mail_files", [(f"{tmp_path}/gone.eml", b"")])
+    with pytest.raises(Exception, match=f"cannot read the message file {tmp_path}/gone.eml"):
+        read_files(paths).collect()
