@@ -29,9 +29,8 @@ from mailsift.llm.texts import WHITESPACE, Characters, document_id, document_tex
 from mailsift.operators.lookup import Lookup
 from mailsift.sources.scratch import Workspace, stage
 
-# In an entry's tally a probe counts 1 and an indexed segment this much. Only an entry with a
-# greater total can hold a segment and another line's probe.
-_INDEXED = 64
+# An entry's tally counts its probes, plus this much for each that is a line's own segment.
+_INDEXED = 1 << 32
 _SPARE_HASH_BITS = 16
 _MEMBERS = (
     "member bigint, buckets array<bigint>, home bigint, crowd bigint, bytes bigint, text string"
@@ -62,7 +61,8 @@ class LineDedup:
 
         Lines end at line feeds, and blank ones always stay. Returns a row per row of ``docs``:
         ``doc_id``, ``n_lines`` (not counting blank ones), ``n_removed``, ``n_near`` (the removed
-        lines that had no earlier exact copy), ``removed_lines`` (numbered from 0) and ``text``.
+        lines that had no earlier exact copy), ``removed_lines`` (numbered from 0), ``text``
+        and ``near_copies``, which names for each such ``line`` the one that stays in its stead.
 
         A null text is empty. A null ``doc_id`` ranks last, and a tie between equal ids goes by
         a hash of the texts. Identical rows are one document, and each gets its result. Other
@@ -81,13 +81,15 @@ class LineDedup:
             .withColumn("lines", F.split("text", "\n"))
             .withColumn("filled", F.array_compact(numbered))
             .withColumn("removed_lines", F.array_except("filled", F.coalesce("kept", F.array())))
+            .withColumn("near_copies", F.sort_array(F.coalesce("near_copies", F.array())))
             .select(
                 "doc_id",
                 F.size("filled").cast("bigint").alias("n_lines"),
                 F.size("removed_lines").cast("bigint").alias("n_removed"),
-                F.zeroifnull("n_near").alias("n_near"),
+                F.size("near_copies").cast("bigint").alias("n_near"),
                 "removed_lines",
                 F.array_join(F.transform(staying, lambda n: F.get("lines", n)), "\n").alias("text"),
+                "near_copies",
             )
         )
 
@@ -96,7 +98,7 @@ class LineDedup:
         return np.clip(lengths // self.min_segment - 1, 0, self.max_edits)
 
     def _originals(self, rows: DataFrame) -> DataFrame:
-        """Per document, the numbers of its lines that stay and the count of its near copies."""
+        """Per document, the numbers of its lines that stay, and its near copies of other lines."""
         first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "doc_hash", "number"))
         split = F.posexplode(F.split("text", "\n")).alias("number", "text")
         with Workspace(rows.sparkSession) as workspace:
@@ -116,15 +118,16 @@ class LineDedup:
             )
             classed = Lookup.measured(components, "member").attach(lines.drop("text"))
             linked = classed.where("component IS NOT NULL")
-            heads = linked.groupBy("component").agg(F.min_by("member", "first").alias("head"))
+            heads = linked.groupBy("component").agg(F.min("first").alias("head"))
             heads = Lookup.measured(workspace.stage(heads, "heads"), "component")
-            near = F.coalesce(F.col("head") != F.col("member"), F.lit(False))
+            near = F.coalesce(F.col("head") != F.col("first"), F.lit(False))
+            link = F.expr("struct(first.number line, head.doc_id kept_in, head.number kept_line)")
             originals = (
                 heads.attach(classed)
                 .groupBy("first.doc_id", "first.doc_hash")
                 .agg(
                     F.collect_list(F.when(~near, F.col("first.number"))).alias("kept"),
-                    F.count_if(near).alias("n_near"),
+                    F.collect_list(F.when(near, link)).alias("near_copies"),
                 )
             )
             return stage(originals, "original-lines")
@@ -142,9 +145,10 @@ class LineDedup:
 
         def meetings(rows: pa.Table, totals: Totals) -> pa.Table:
             line, keys, _ = self._entries(rows["text"], bits)
-            total = totals.counts[np.unique(keys, return_inverse=True)[1]]
-            met = np.flatnonzero(total > _INDEXED)
-            met = met[np.lexsort((keys[met], -total[met], line[met]))]
+            _, slots = np.unique(keys, return_inverse=True)
+            segments, probes = np.divmod(totals.counts[slots], _INDEXED)
+            met = np.flatnonzero((segments > 0) & (probes > 1))
+            met = met[np.lexsort((keys[met], -probes[met], line[met]))]
             bounds = run_bounds(line[met])
             busiest = met[bounds[:-1]]
             chosen = rows.take(line[busiest])
@@ -153,7 +157,7 @@ class LineDedup:
                     "member": chosen["member"],
                     "buckets": list_column(keys[met].view(np.int64), bounds),
                     "home": keys[busiest].view(np.int64),
-                    "crowd": total[busiest],
+                    "crowd": probes[busiest],
                     "bytes": pc.binary_length(chosen["text"]).cast(pa.int64()),
                     "text": chosen["text"],
                 }
@@ -175,7 +179,7 @@ class LineDedup:
                     start, end = (length * cut // (edits + 1) for cut in (segment, segment + 1))
                     content = hashes.of(characters.bounds[line] + start + shift, end - start)
                     key = (content + mix(length * (MAX_BAND + 1) + segment)) >> (64 - bits)
-                    weight = _INDEXED if surplus == shift == 0 else 1
+                    weight = 1 + _INDEXED * (surplus == shift == 0)
                     found.append((rows.start + line, key, np.full(len(line), weight)))
         return [np.concatenate(column) for column in zip(*found)]
 

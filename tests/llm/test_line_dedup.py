@@ -24,18 +24,18 @@ def brute_force(rows: list[tuple[int, str]], rules: LineDedup) -> list[tuple]:
         return abs(len(left) - len(right)) <= allowed and levenshtein(left, right) <= allowed
 
     classes = classes_of({line for _, text in rows for line in text.split("\n")}, similar)
-    seen, results = set(), []
+    seen, results = {}, []
     for doc_id, text in sorted(rows):
-        lines, removed, near = text.split("\n"), [], 0
+        lines, removed, near = text.split("\n"), [], []
         for number, line in enumerate(lines):
             if line.strip():
-                if classes[line] & seen:
+                if earlier := classes[line] & seen.keys():
                     removed.append(number)
-                    near += line not in seen
-                seen.add(line)
+                    near += [(number, *min(map(seen.get, earlier)))] * (line not in seen)
+                seen.setdefault(line, (doc_id, number))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         filled = sum(bool(line.strip()) for line in lines)
-        results.append((doc_id, filled, len(removed), near, removed, kept))
+        results.append((doc_id, filled, len(removed), len(near), removed, kept, near))
     return results
 
 
