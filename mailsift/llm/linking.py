@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import flat_list, owners_of, portions, ranges, run_bounds, run_sums
 from mailsift.llm.components import LINKS, connected_components, united
-from mailsift.operators.lookup import Lookup
+from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.session import parallelism
 from mailsift.shipping import ship_package
 from mailsift.sources.scratch import Workspace
@@ -89,9 +89,9 @@ def similarity_classes(
     visits = workspace.stage(_stray_visits(classed, workspace), "visits")
     if visits.isEmpty():
         return first
-    visited = visits.select(F.explode("cells").alias("cell"), F.lit(True).alias("visited"))
-    hosts = Lookup.measured(visited.distinct(), "cell").attach(classed).where("visited")
-    more = links(hosts.drop("visited"), _travelling(classed, visits), among_hosts=False)
+    visited = visits.select(F.explode("cells").alias("cell")).distinct()
+    hosts = Lookup(visited, ["cell"], TableSize(cells)).matching(classed)
+    more = links(hosts, _travelling(classed, visits), among_hosts=False)
     return connected_components(first.union(more), workspace)
 
 
@@ -124,7 +124,7 @@ def _stray_visits(classed: DataFrame, workspace: Workspace) -> DataFrame:
     )
     divided = workspace.stage(divided, "divided-buckets")
     largest_of = Lookup.measured(divided.select("bucket", "largest"), "bucket")
-    strays = largest_of.attach(entries).where("component != largest")
+    strays = largest_of.matching(entries).where("component != largest")
     # Gathering the strays cell by cell leaves the join one row per cell for any bucket.
     parties = strays.groupBy("bucket", "cell").agg(F.collect_list("member").alias("party"))
     elsewhere = F.array_remove(F.array_distinct(F.flatten(F.collect_set("cells"))), F.col("cell"))
@@ -139,9 +139,8 @@ def _stray_visits(classed: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _travelling(members: DataFrame, visits: DataFrame) -> DataFrame:
     """A copy of each member for every cell that it visits."""
-    marks = Lookup.measured(visits.select("member", F.lit(True).alias("travels")), "member")
-    travellers = marks.attach(members).where("travels").drop("travels")
-    return travellers.join(visits, "member").withColumn("cell", F.explode("cells")).drop("cells")
+    travellers = Lookup.measured(visits, "member").matching(members)
+    return travellers.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _link(

@@ -209,7 +209,7 @@ def _last_draws(sizes: DataFrame, leaves: Lookup, seed: int) -> DataFrame:
 
     last_blocks = stage(reaching(drawn, "block"), "mixture-blocks")
     last_blocks = Lookup(last_blocks, ["leaf", "block"], leaves.size)
-    candidates = last_blocks.attach(drawn.drop("wanted")).where("wanted IS NOT NULL")
+    candidates = last_blocks.matching(drawn.drop("wanted"))
     return reaching(candidates, "draw").select("leaf", F.col("draw").alias("last_draw"))
 
 

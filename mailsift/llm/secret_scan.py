@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
 from mailsift.functions.arrays import double_array
+from mailsift.functions.text import evaluate_once
 from mailsift.llm.texts import document_id, document_text
 
 ASSIGNMENT = (
@@ -129,9 +130,10 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     def scan(symbols: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
-            left = F.when(at >= window, counted(state, F.get(symbols, at - window), -1))
-            moved = _let(left.otherwise(state), lambda s: counted(s, F.get(symbols, at), 1))
-            return _let(moved, lambda s: s.withField("least", least(s, at)))
+            leaving, entering = F.get(symbols, at - window), F.get(symbols, at)
+            shrunk = F.when(at >= window, counted(state, leaving, -1)).otherwise(state)
+            moved = evaluate_once(shrunk, lambda s: counted(s, entering, 1))
+            return evaluate_once(moved, lambda s: s.withField("least", least(s, at)))
 
         def least(state: Column, at: Column) -> Column:
             return F.least(state.least, F.when(at >= window - 1, state.total))
@@ -146,7 +148,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     characters = F.regexp_extract_all(value, F.lit("."), 0)
     symbols = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1)
-    return F.round(_let(symbols, scan), 9)
+    return F.round(evaluate_once(symbols, scan), 9)
 
 
 def _random_strings(
@@ -187,7 +189,7 @@ def _matches(text: Column, pattern: str) -> Column:
         none = F.array().cast(_MATCHES)
         return F.when(F.size(values) > 0, matches.cast(_MATCHES)).otherwise(none)
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return evaluate_once(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _running_sums(values: Column) -> Column:
@@ -201,9 +203,4 @@ def _running_sums(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(start)).cast("int"))
         return F.aggregate(powers, start, add_earlier)
 
-    return _let(values, summed)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return evaluate_once(values, summed)

@@ -5,7 +5,7 @@ size. A file is little-endian 64-bit words: a magic number; how many documents i
 many of the first ones lack an id; the ids; the bounds of the documents among the file's tokens;
 and the tokens as directly addressable codes (see ``addressable_codes``).
 
-Every attempt of a task writes under new names. The Parquet table ``index``, written last, lists
+Every attempt of a task writes under new names. The Parquet table ``index``, published last, lists
 the files of the attempts that succeeded and where each begins in the stream. So a lost executor
 can leave unlisted files behind, but never a gap or a repeat.
 """
@@ -16,11 +16,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +33,12 @@ from mailsift.operators.ordering import running_totals
 from mailsift.session import parallelism
 from mailsift.shipping import ship_package
 from mailsift.sources.files import Location, unique_name
+from mailsift.sources.snapshots import Snapshot
+from mailsift.sources.task_files import file_system
 
 MAGIC = int.from_bytes(b"TOKDAC01", "little")
+INDEX_TABLE = "index"
 
-_INDEX = "file string, start bigint, n_documents bigint, n_tokens bigint"
 _WRITTEN = "task bigint, number bigint, file string, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _PORTION_BYTES = 6 << 20
@@ -72,12 +72,12 @@ class TokenStore:
         are ignored, and no rows give a store without files.
         """
         spark = docs.sparkSession
-        folder = Location(spark, path)
-        if (folder / "index").exists():
-            raise OutputExistsError(f"{folder} already holds a token store")
-        folder.make_folder()
+        draft = Snapshot.blank(spark, path)
+        if draft.version:
+            raise OutputExistsError(f"{path} already holds an output; choose a new path")
+        draft.root.make_folder()
         ship_package(spark)
-        uri, shared_spec = folder.path, spark.sparkContext.broadcast(tokenizer)
+        uri, shared_spec = draft.root.path, spark.sparkContext.broadcast(tokenizer)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task = TaskContext.get().partitionId()
@@ -95,16 +95,16 @@ class TokenStore:
             .mapInArrow(write_files, _WRITTEN)
         )
         placed = running_totals(files, F.col("task"), ["number"], ["n_tokens"])
-        index = placed.withColumnRenamed("n_tokens_before", "start")
-        index.select(*_column_names(_INDEX)).write.parquet((folder / "index").path)
-        return cls(spark, folder.path)
+        index = placed.selectExpr("file", "n_tokens_before AS start", "n_documents", "n_tokens")
+        draft.put(INDEX_TABLE, index).with_info(end_id=tokenizer.end_id).publish()
+        return cls(spark, uri)
 
     def files(self) -> DataFrame:
         """The ``file`` names, with their ``start`` in the stream and their sizes."""
-        index = Location(self.spark, self.path) / "index"
-        if not (index / "_SUCCESS").exists():
+        published = Snapshot.latest(self.spark, self.path)
+        if INDEX_TABLE not in published:
             raise InputError(f"{self.path} holds no finished token store")
-        return self.spark.read.schema(_INDEX).parquet(index.pattern)
+        return published.table(INDEX_TABLE)
 
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``, read from the files.
@@ -184,7 +184,7 @@ class TokenFile:
 @contextmanager
 def open_token_file(uri: str) -> Iterator[TokenFile]:
     """Open a token file by its path or URI. This needs no Spark, so a data loader can use it."""
-    system, path = _file_system(uri)
+    system, path = file_system(uri)
     with system.open_input_file(path) as source:
 
         def fetch(start: int, stop: int) -> np.ndarray:
@@ -216,7 +216,7 @@ class _Content:
         """Store these documents as one token file."""
         header = np.array([MAGIC, len(self.ids), self.ids.null_count])
         ids = self.ids.fill_null(0).to_numpy()
-        system, path = _file_system(uri)
+        system, path = file_system(uri)
         with system.open_output_stream(path) as sink:
             for section in (header, ids, bounds_of(self.sizes), encode(self.tokens, widths)):
                 sink.write(section.astype(WORD, copy=False).data)
@@ -237,11 +237,5 @@ def _contents(
         yield pending
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's view of a path that Hadoop wrote, without escapes and with its name for S3."""
-    scheme, _, rest = uri.partition(":") if not uri.startswith("/") else ("file", ":", uri)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
