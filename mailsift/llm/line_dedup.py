@@ -1,41 +1,28 @@
 """Removing lines that repeat, exactly or within a few edits, by a segment-partition join.
 
-If a line is cut into one more segment than the edits allowed, a similar line must hold one of
-the segments unchanged, and close to the same place. So each distinct line is indexed under its
-length, segment number and segment, and probes the indexes of its own and slightly shorter
-lengths with the few substrings that could match (Li, Deng, Wang and Feng, "Pass-Join", 2011).
-Lines that meet in an index entry are verified by banded bit-parallel edit distance.
-
 Exact copies are merged before anything else, so a line that every document has costs one row.
+The distinct lines meet in length-aware indexes of their segments (see ``segment_index``), and
+those that do are verified by banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
-from mailsift.llm.arrays import RollingHash, list_column, mix, run_bounds, text_portions, whole
 from mailsift.llm.edit_distance import MAX_BAND, BandedDistance
 from mailsift.llm.linking import CELL_BYTES, similarity_classes
-from mailsift.llm.tally import BLOCK_BYTES, Blocks, Counts, Totals
+from mailsift.llm.segment_index import SegmentIndex
+from mailsift.llm.tally import BLOCK_BYTES
 from mailsift.llm.texts import WHITESPACE, Characters, document_id, document_text
 from mailsift.operators.lookup import Lookup
 from mailsift.sources.scratch import Workspace, stage
 
-# An entry's tally counts its probes, plus this much for each that is a line's own segment.
-_INDEXED = 1 << 32
-_SPARE_HASH_BITS = 16
-_MEMBERS = (
-    "member bigint, buckets array<bigint>, home bigint, crowd bigint, bytes bigint, text string"
-)
-
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -49,6 +36,7 @@ class LineDedup:
 
     max_edits: int = 2
     min_segment: int = 12
+    crowd_limit: int = 2000
     block_bytes: int = BLOCK_BYTES
     cell_bytes: int = CELL_BYTES
 
@@ -93,14 +81,11 @@ class LineDedup:
             )
         )
 
-    def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits allowed between a line of each length and any line at least as long."""
-        return np.clip(lengths // self.min_segment - 1, 0, self.max_edits)
-
     def _originals(self, rows: DataFrame) -> DataFrame:
         """Per document, the numbers of its lines that stay, and its near copies of other lines."""
         first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "doc_hash", "number"))
         split = F.posexplode(F.split("text", "\n")).alias("number", "text")
+        index = SegmentIndex(self.max_edits, self.min_segment, self.crowd_limit, self.block_bytes)
         with Workspace(rows.sparkSession) as workspace:
             lines = (
                 rows.select("doc_id", "doc_hash", split)
@@ -111,8 +96,8 @@ class LineDedup:
             )
             lines = workspace.stage(lines, "distinct-lines")
             components = similarity_classes(
-                self._probed(lines.select("member", "text")),
-                lambda members: _EditDistance(members, self),
+                index.candidates(lines.select("member", "text"), workspace),
+                lambda members: _EditDistance(members, index),
                 workspace,
                 self.cell_bytes,
             )
@@ -132,79 +117,15 @@ class LineDedup:
             )
             return stage(originals, "original-lines")
 
-    def _probed(self, lines: DataFrame) -> DataFrame:
-        """The lines that meet another in the index, with the entries where they do."""
-        blocks = Blocks.of(lines, self.block_bytes)
-        expected = blocks.row_count * sum(1 for _ in _probes(self.max_edits))
-        bits = min(max(expected.bit_length(), 16) + _SPARE_HASH_BITS, 63)
-
-        def entry_counts(rows: pa.Table) -> Counts:
-            _, keys, weights = self._entries(rows["text"], bits)
-            distinct, slots = np.unique(keys, return_inverse=True)
-            return Counts(distinct, np.bincount(slots, weights).astype(np.int64))
-
-        def meetings(rows: pa.Table, totals: Totals) -> pa.Table:
-            line, keys, _ = self._entries(rows["text"], bits)
-            _, slots = np.unique(keys, return_inverse=True)
-            segments, probes = np.divmod(totals.counts[slots], _INDEXED)
-            met = np.flatnonzero((segments > 0) & (probes > 1))
-            met = met[np.lexsort((keys[met], -probes[met], line[met]))]
-            bounds = run_bounds(line[met])
-            busiest = met[bounds[:-1]]
-            chosen = rows.take(line[busiest])
-            return pa.table(
-                {
-                    "member": chosen["member"],
-                    "buckets": list_column(keys[met].view(np.int64), bounds),
-                    "home": keys[busiest].view(np.int64),
-                    "crowd": probes[busiest],
-                    "bytes": pc.binary_length(chosen["text"]).cast(pa.int64()),
-                    "text": chosen["text"],
-                }
-            )
-
-        return blocks.apply(meetings, blocks.tally(entry_counts, 1 << bits, expected), _MEMBERS)
-
-    def _entries(self, texts: pa.ChunkedArray, bits: int) -> list[np.ndarray]:
-        """The line, key and tally weight of every probe. A line's own segments are among them."""
-        texts = whole(texts)
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        for rows in text_portions(texts, (1 << 19) - 1):
-            characters = Characters.of(texts[rows])
-            hashes, lengths = RollingHash(characters.codes), np.diff(characters.bounds)
-            for edits in range(1, self.max_edits + 1):
-                for surplus, segment, shift in _probes(edits):
-                    line = np.flatnonzero(self.allowed_edits(lengths - surplus) == edits)
-                    length = lengths[line] - surplus
-                    start, end = (length * cut // (edits + 1) for cut in (segment, segment + 1))
-                    content = hashes.of(characters.bounds[line] + start + shift, end - start)
-                    key = (content + mix(length * (MAX_BAND + 1) + segment)) >> (64 - bits)
-                    weight = 1 + _INDEXED * (surplus == shift == 0)
-                    found.append((rows.start + line, key, np.full(len(line), weight)))
-        return [np.concatenate(column) for column in zip(*found)]
-
-
-def _probes(edits: int) -> Iterator[tuple[int, int, int]]:
-    """By how much a line may be longer, which segment it may hold, and how far displaced.
-
-    Some segment always survives that has no more edits before it than segments, and likewise
-    after it. That bounds its displacement from both ends.
-    """
-    for surplus in range(edits + 1):
-        for segment in range(edits + 1):
-            after = edits - segment
-            for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
-                yield surplus, segment, shift
-
 
 class _EditDistance:
     """Whether two lines are within the edits that the shorter one allows."""
 
-    def __init__(self, members: pa.Table, rules: LineDedup):
+    def __init__(self, members: pa.Table, index: SegmentIndex):
         characters = Characters.of(members["text"])
         self._lengths = np.diff(characters.bounds)
-        self._allowed = rules.allowed_edits(self._lengths)
-        self._distance = BandedDistance(characters.codes, characters.bounds, rules.max_edits)
+        self._allowed = index.allowed_edits(self._lengths)
+        self._distance = BandedDistance(characters.codes, characters.bounds, index.max_edits)
         one_hot = np.uint64(1) << (characters.codes % 61).astype(np.uint8)
         self._parities = np.bitwise_xor.reduceat(one_hot, characters.bounds[:-1])
 

@@ -50,6 +50,11 @@ class Comparison(Protocol):
         """The exact test, for pairs in ascending order of ``left``."""
 
 
+def bucket_keys(hashes: np.ndarray, probing: np.ndarray | bool = False) -> np.ndarray:
+    """Keys for a member's ``buckets``. Two members that only probe a bucket do not meet there."""
+    return (hashes << 1).view(np.int64) | probing
+
+
 def similarity_classes(
     members: DataFrame,
     comparison: Callable[[pa.Table], Comparison],
@@ -58,8 +63,8 @@ def similarity_classes(
 ) -> DataFrame:
     """``member`` and ``component`` for each member that is similar to one in a common bucket.
 
-    ``members`` has a unique ``member`` id, its ``buckets`` (an array of keys), the columns that
-    ``comparison`` reads and their size in ``bytes``. ``home`` is a key that a member probably
+    ``members`` has a unique ``member`` id, its ``buckets`` (see ``bucket_keys``), the columns
+    that ``comparison`` reads and their size in ``bytes``. ``home`` is a key that a member probably
     shares with its partners, and ``crowd`` bounds the number of members with that key. A poor
     home costs time, never a link.
     """
@@ -95,42 +100,46 @@ def similarity_classes(
     return connected_components(first.union(more), workspace)
 
 
+def _entries(members: DataFrame, *columns: str) -> DataFrame:
+    entries = members.select(F.explode("buckets").alias("key"), "cell", "member", *columns)
+    return entries.selectExpr("*", "shiftright(key, 1) AS bucket", "key & 1 = 0 AS indexed")
+
+
 def _leader_visits(placed: DataFrame) -> DataFrame:
-    """The least member of each bucket, with the other cells that hold some of the bucket."""
+    """The least indexed member of each bucket, with the bucket's other cells."""
     return (
-        placed.select(F.explode("buckets").alias("bucket"), "cell", "member")
+        _entries(placed)
         .groupBy("bucket", "cell")
-        .agg(F.min("member").alias("local"))
-        .withColumn("member", F.min("local").over(Window.partitionBy("bucket")))
-        .where("member != local")
+        .agg(F.expr("min(member) FILTER (WHERE indexed) AS least"))
+        .withColumn("member", F.min("least").over(Window.partitionBy("bucket")))
+        .where("member IS DISTINCT FROM least")
         .groupBy("member")
         .agg(F.collect_set("cell").alias("cells"))
     )
 
 
 def _stray_visits(classed: DataFrame, workspace: Workspace) -> DataFrame:
-    """The members outside the largest class of some bucket, with that bucket's other cells."""
-    entries = classed.select(F.explode("buckets").alias("bucket"), "cell", "member", "component")
-    classes = entries.groupBy("bucket", "cell", "component").count()
-    largest = F.max(F.struct("count", "component")).component
+    """The members outside the largest class of some bucket, with the other cells of its mates."""
+    entries = _entries(classed, "component")
     divided = (
-        classes.groupBy("bucket")
+        entries.groupBy("bucket", "cell", "component")
+        .agg(F.expr("count(*) AS members"), F.expr("any(indexed) AS indexed"))
+        .groupBy("bucket")
         .agg(
-            F.collect_set("cell").alias("cells"),
-            largest.alias("largest"),
-            (F.min("component") != F.max("component")).alias("mixed"),
+            F.expr("collect_set(cell) AS cells"),
+            F.expr("collect_set(cell) FILTER (WHERE indexed) AS indexed_cells"),
+            F.expr("max(struct(members, component)).component AS largest"),
+            F.expr("min(component) != max(component) AS mixed"),
         )
         .where("mixed AND size(cells) > 1")
     )
     divided = workspace.stage(divided, "divided-buckets")
-    largest_of = Lookup.measured(divided.select("bucket", "largest"), "bucket")
-    strays = largest_of.matching(entries).where("component != largest")
-    # Gathering the strays cell by cell leaves the join one row per cell for any bucket.
-    parties = strays.groupBy("bucket", "cell").agg(F.collect_list("member").alias("party"))
     elsewhere = F.array_remove(F.array_distinct(F.flatten(F.collect_set("cells"))), F.col("cell"))
     return (
-        parties.join(divided, "bucket")
-        .select(F.explode("party").alias("member"), "cell", "cells")
+        Lookup.measured(divided, "bucket")
+        .matching(entries)
+        .where("component != largest")
+        .withColumn("cells", F.expr("IF(indexed, cells, indexed_cells)"))
         .groupBy("member", "cell")
         .agg(elsewhere.alias("cells"))
         .drop("cell")
@@ -206,8 +215,8 @@ def _bucket_mates(
     keys, bounds = flat_list(buckets)
     owner = owners_of(np.diff(bounds))
     index = np.argsort(keys[: bounds[hosts]])
-    firsts = np.searchsorted(keys[index], keys)
-    mates = np.searchsorted(keys[index], keys, "right") - firsts
+    firsts = np.searchsorted(keys[index], keys & ~1)
+    mates = np.searchsorted(keys[index], keys ^ 1, "right") - firsts
     work = run_sums(mates, bounds[first_asker:]) + hosts // 8
     for some in portions(work, _PAIRS_AT_ONCE):
         start, stop = first_asker + some.start, first_asker + some.stop

@@ -34,7 +34,7 @@ from mailsift.llm.arrays import (
     run_sums,
     whole,
 )
-from mailsift.llm.linking import CELL_BYTES, similarity_classes
+from mailsift.llm.linking import CELL_BYTES, bucket_keys, similarity_classes
 from mailsift.llm.tally import BLOCK_BYTES, Blocks, Counts, Totals
 from mailsift.llm.texts import Words, document_id, document_text, text_digest
 from mailsift.operators.lookup import Lookup
@@ -181,7 +181,7 @@ class NearDuplicates:
         return pa.table(
             {
                 "member": ids.take(chosen),
-                "buckets": list_column(buckets.view(np.int64).ravel(), band_bounds),
+                "buckets": list_column(bucket_keys(buckets.ravel()), band_bounds),
                 "home": shingles[homes].view(np.int64),
                 "crowd": frequency[homes],
                 "bytes": 16 * sizes,

@@ -27,10 +27,10 @@ END_OF_DOCUMENT = 1
 
 # The mixture. Documents carry no domain, so each source is assigned one; the rest is web text.
 SOURCES_BY_DOMAIN = {
-    "reference": ("src10", "src11", "src12", "src13", "src14"),
+    "news": ("src10", "src11", "src12", "src13", "src14"),
     "forum": ("src15", "src16", "src17", "src18", "src19"),
 }
-DOMAIN_WEIGHTS = {"web": 0.55, "reference": 0.27, "forum": 0.18}
+DOMAIN_WEIGHTS = {"web": 0.55, "news": 0.27, "forum": 0.18}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.02
 MAX_EPOCHS = 2.0

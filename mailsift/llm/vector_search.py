@@ -41,7 +41,7 @@ def top_inner_products(
     data: DataFrame,
     k: int,
     skip_own_id: bool = True,
-    query_block_rows: int = 512,
+    query_block_rows: int = 4096,
     data_block_rows: int = 8192,
     leaf_size: int = 32,
 ) -> DataFrame:

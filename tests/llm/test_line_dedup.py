@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,10 @@ import pytest
 from mailsift.llm import LineDedup, queries
 from mailsift.llm.edit_distance import BandedDistance
 from mailsift.llm.recipe import read_corpus_table
+from mailsift.llm.segment_index import SegmentIndex
 from mailsift.llm.texts import Characters
+from mailsift.sources.scratch import Workspace
+from mailsift.sources.tables import small_table
 from tests.llm.support import classes_of, documents, edited, levenshtein, odd_texts, prose
 from tests.support.compare import assert_same_rows
 
@@ -54,7 +59,12 @@ def test_banded_distances_match_the_full_table(band):
 
 @pytest.mark.parametrize(
     "rules",
-    [LineDedup(), LineDedup(max_edits=3, min_segment=3, block_bytes=1000, cell_bytes=30_000)],
+    [
+        LineDedup(),
+        LineDedup(crowd_limit=1, cell_bytes=30_000),
+        LineDedup(max_edits=3, min_segment=3, block_bytes=1000, cell_bytes=30_000),
+        LineDedup(max_edits=3, min_segment=3, crowd_limit=10),
+    ],
 )
 def test_families_of_typos_match_brute_force(spark, rules):
     chooser = random.Random(7)
@@ -71,6 +81,23 @@ def test_families_of_typos_match_brute_force(spark, rules):
     assert_same_rows(rules.apply(documents(spark, rows)), expected)
 
 
+def test_lines_of_one_template_meet_only_where_they_are_alike(spark):
+    chooser, template = random.Random(0), "Your order {} has been shipped and will arrive soon"
+    codes = ["".join(chooser.choices(string.ascii_letters, k=12)) for _ in range(3000)]
+    codes += [f"#{code[1:]}#" for code in codes[:50]] + ["a" * 12]
+    texts = [template.format(code) for code in codes]
+    found = LineDedup().apply(documents(spark, enumerate(texts))).where("n_near > 0")
+    expected = [(3000 + original, [original]) for original in range(50)]
+    assert_same_rows(found.select("doc_id", "near_copies.kept_in"), expected)
+
+    lines = small_table(spark, enumerate(texts), "member bigint, text string")
+    with Workspace(spark) as workspace:
+        members = SegmentIndex(2, 12, 2000, 1 << 20).candidates(lines, workspace).collect()
+    sizes = Counter(key >> 1 for member in members for key in member.buckets)
+    pairs = sum(sizes[key >> 1] - 1 for member in members for key in member.buckets if key % 2 == 0)
+    assert 50 <= pairs < 5 * len(texts)
+
+
 def test_a_chain_of_near_copies_keeps_only_its_first_line(spark):
     far, middle = LINE.replace("line", "XXXX"), LINE.replace("line", "XXne")
     rows = [(1, f"{far}\n\nshort"), (2, f"{LINE}\n\nshirt\nshort"), (3, middle)]

@@ -93,7 +93,7 @@ def test_a_crowd_of_true_copies_takes_few_comparisons_however_many_cells_it_fill
             return np.ones(len(left), bool)
 
     members = spark.range(3000).selectExpr(
-        "id AS member", "array(1L, 2L) AS buckets", "0L AS home", "3000L AS crowd", "0L AS bytes"
+        "id AS member", "array(2L, 4L) AS buckets", "0L AS home", "3000L AS crowd", "0L AS bytes"
     )
     with Workspace(spark) as workspace:
         classes = similarity_classes(members, AllSimilar, workspace, cell_bytes=400_000)

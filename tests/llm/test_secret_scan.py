@@ -25,6 +25,7 @@ PATTERNS = {
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
+# Made up for the test; it opens nothing.
 RANDOM_KEY = "q8Zr3LwX0vTb7NcK2hYd5MsG"
 
 
