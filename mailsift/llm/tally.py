@@ -4,6 +4,9 @@ Rows are dealt into *blocks* of a few megabytes. A block counts its own keys and
 sorted and gap-coded, to *shards* that each own a range of keys. A shard adds up what it gets
 and answers every block with the totals in the order asked. A key costs a few bytes in place of
 a row, and however hot it is, it reaches its shard once per block.
+
+With more shards than ``FAN_OUT``, a block would have only a few keys for each. It then sends wider
+ranges to *relays*, each of which merges one range of many blocks and asks on their behalf.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from mailsift.shipping import ship_package
 
 BLOCK_BYTES = 6 << 20
 SHARD_KEYS = 1 << 20
+FAN_OUT = 1 << 14
 
 _GROUPS_PER_TASK = 16
 _QUESTIONS = "block bigint, shard bigint, keys binary, counts binary, tails binary, slots binary"
@@ -83,18 +87,16 @@ class Blocks:
         The keys must be spread evenly below ``key_space``. ``count`` gets the block's rows, and
         its ``Totals`` from an earlier tally if one is ``given``. Totals stop at ``ceiling``.
         """
-        shards = max(math.ceil(expected_keys / SHARD_KEYS), 16)
-        keys_per_shard = np.uint64(-(-key_space // shards))
+        ranges = _Ranges(1, key_space, max(math.ceil(expected_keys / SHARD_KEYS), 16)).finer()
 
         def ask(rows: pa.Table, *totals: Totals) -> pa.Table:
-            return _questions(rows["block"][0].as_py(), count(rows, *totals), keys_per_shard)
+            return _questions(rows["block"][0].as_py(), count(rows, *totals), ranges)
 
         if given is None:
             questions = self.rows.groupBy("block").applyInArrow(lambda rows: ask(rows), _QUESTIONS)
         else:
             questions = self.apply(ask, given, _QUESTIONS)
-        by_shard = _grouped(questions, "shard", shards).groupBy("shard")
-        return by_shard.applyInArrow(lambda asked: _answers(asked, ceiling), _ANSWERS)
+        return _answered(questions, ranges, ceiling)
 
     def apply(
         self, function: Callable[[pa.Table, Totals], pa.Table], given: DataFrame, schema: str
@@ -104,13 +106,49 @@ class Blocks:
         return paired.applyInArrow(lambda rows, answers: function(rows, _totals(answers)), schema)
 
 
+@dataclass(frozen=True)
+class _Ranges:
+    """The keys cut into ``count`` ranges of one ``width``, each as much as some ``shards``."""
+
+    count: int
+    width: int
+    shards: int
+
+    def finer(self) -> _Ranges:
+        cuts = min(self.shards, FAN_OUT)
+        return _Ranges(self.count * cuts, -(-self.width // cuts), -(-self.shards // cuts))
+
+
+def _answered(questions: DataFrame, ranges: _Ranges, ceiling: int | None) -> DataFrame:
+    def add_up(asked: pa.Table) -> pa.Table:
+        merged = _Merged(asked)
+        return merged.answers(merged.counts.counts.clip(0, ceiling))
+
+    if ranges.shards == 1:
+        shards = _grouped(questions, "shard", ranges.count).groupBy("shard")
+        return shards.applyInArrow(add_up, _ANSWERS)
+    finer = ranges.finer()
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        return _questions(asked["relay"][0].as_py(), _Merged(asked).counts, finer)
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Merged(asked).answers(_totals(answers).counts)
+
+    relay = F.col("shard") * ranges.shards + F.col("block") % ranges.shards
+    relays = _grouped(questions.withColumn("relay", relay), "relay", ranges.count * ranges.shards)
+    relays = relays.groupBy("relay")
+    answers = _answered(relays.applyInArrow(pass_on, _QUESTIONS), finer, ceiling)
+    return relays.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+
 def _grouped(rows: DataFrame, key: str, groups: int) -> DataFrame:
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(min(configured, groups), groups // _GROUPS_PER_TASK), key)
 
 
-def _questions(block: int, asked: Counts, keys_per_shard: np.uint64) -> pa.Table:
-    shard = (asked.keys // keys_per_shard).view(np.int64)
+def _questions(block: int, asked: Counts, ranges: _Ranges) -> pa.Table:
+    shard = (asked.keys // np.uint64(ranges.width)).view(np.int64)
     bounds = run_bounds(shard)
     tails = slots = pa.repeat(pa.scalar(b""), len(bounds) - 1)
     if asked.tails is not None:
@@ -129,23 +167,31 @@ def _questions(block: int, asked: Counts, keys_per_shard: np.uint64) -> pa.Table
     )
 
 
-def _answers(questions: pa.Table, ceiling: int | None) -> pa.Table:
-    keys, bounds = _unpack_ascending(questions["keys"])
-    counts, _ = _unpack(questions["counts"])
-    tails = flat_bytes(questions["tails"])[0].view(np.uint64)
-    columns = (tails, keys) if len(tails) else (keys,)
-    order = np.lexsort(columns)
-    runs = run_bounds(*(column[order] for column in columns))
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(run_sums(counts[order], runs).clip(0, ceiling), np.diff(runs))
-    return pa.table(
-        {
-            "asker": questions["block"],
-            "shard": questions["shard"],
-            "totals": _pack(totals, bounds),
-            "slots": questions["slots"],
-        }
-    )
+class _Merged:
+    """Several askers' questions about one range of keys, as the ``counts`` of the distinct keys."""
+
+    def __init__(self, questions: pa.Table):
+        keys, self._bounds = _unpack_ascending(questions["keys"])
+        counts, _ = _unpack(questions["counts"])
+        tails = flat_bytes(questions["tails"])[0].view(np.uint64)
+        columns = (tails, keys) if len(tails) else (keys,)
+        self._questions, self._order = questions, np.lexsort(columns)
+        self._runs = run_bounds(*(column[self._order] for column in columns))
+        firsts, sums = self._order[self._runs[:-1]], run_sums(counts[self._order], self._runs)
+        self.counts = Counts(keys[firsts], sums, tails[firsts] if len(tails) else None)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """The answer to each question, given the totals of the distinct keys."""
+        as_asked = np.empty(len(self._order), np.uint64)
+        as_asked[self._order] = np.repeat(totals, np.diff(self._runs))
+        return pa.table(
+            {
+                "asker": self._questions["block"],
+                "shard": self._questions["shard"],
+                "totals": _pack(as_asked, self._bounds),
+                "slots": self._questions["slots"],
+            }
+        )
 
 
 def _totals(answers: pa.Table) -> Totals:

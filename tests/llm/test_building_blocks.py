@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mailsift.llm import tally
 from mailsift.llm.arrays import RollingHash, portions
 from mailsift.llm.components import connected_components
 from mailsift.llm.tally import Blocks, Counts
@@ -57,7 +58,9 @@ def test_portions_respect_the_limit_but_never_split_an_element():
     assert slices == [slice(0, 2), slice(2, 3), slice(3, 6)]
 
 
-def test_a_tally_tells_each_block_the_totals_of_its_keys(spark):
+@pytest.mark.parametrize("fan_out", [tally.FAN_OUT, 3], ids=["directly", "through_relays"])
+def test_a_tally_tells_each_block_the_totals_of_its_keys(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(tally, "FAN_OUT", fan_out)
     chooser = random.Random(1)
     pool = [0, 2**64 - 1, *(chooser.getrandbits(64) for _ in range(900))]
     keys = [pool[7]] * 1000 + chooser.choices(pool, k=2000)

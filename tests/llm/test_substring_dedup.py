@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mailsift.llm import queries, queries_sql, remove_repeated_passages
+from mailsift.llm import queries, queries_sql, remove_repeated_passages, tally
 from mailsift.llm.substring_dedup import CountMin, Windows
 from mailsift.llm.texts import WORD_PATTERN
 from tests.llm.support import documents, odd_texts, prose, run_sql
@@ -40,8 +40,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(found, run_sql(sample_dir, "documents", queries_sql.REPEATED_PASSAGES))
 
 
-@pytest.mark.parametrize("depth, cells_per_word", [(2, 8), (3, 0.01)])
-def test_any_sketch_gives_the_brute_force_result(spark, depth, cells_per_word):
+@pytest.mark.parametrize("depth, cells_per_word, fan_out", [(2, 8, tally.FAN_OUT), (3, 0.01, 5)])
+def test_any_sketch_matches_brute_force(spark, monkeypatch, depth, cells_per_word, fan_out):
+    monkeypatch.setattr(tally, "FAN_OUT", fan_out)
     passage, just_short = prose(1, 35), prose(2, 34)
     rows = [(n, " ".join(prose(n, n % 7) + passage + prose(-n, n % 5))) for n in range(10, 150)]
     rows += [(n, " ".join([f"a{n}", *just_short, f"z{n}"])) for n in range(200, 210)]
