@@ -7,17 +7,17 @@ This source remembers nothing but a marker of the folder's state; its reader dec
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from mailsift.shipping import ship_package
 from mailsift.sources.files import HIDDEN_PREFIXES, Location
 from mailsift.sources.task_files import file_system
 
@@ -32,47 +32,50 @@ def folder_listings(folder: Location) -> DataFrame:
 
     Files must appear whole: written elsewhere or under a hidden name, and then renamed.
     """
-    ship_package(folder.spark)
-    folder.spark.dataSource.register(_Listings)
-    return folder.spark.readStream.format(_Listings.name()).option("folder", folder.path).load()
+    source = _listing_source(*file_system(folder.path), folder.name)
+    folder.spark.dataSource.register(source)
+    return folder.spark.readStream.format(source.name()).load()
 
 
-class _Listings(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "mail_folder_listings"
+def _listing_source(system: FileSystem, path: str, folder_name: str) -> type[DataSource]:
+    """The source for one folder.
 
-    def schema(self) -> str:
-        return "file_path string, size bigint"
+    Spark polls it in a process that gets no shipped packages. So its classes are local, which
+    makes them travel whole, and they use nothing else of this library.
+    """
+    format_name = f"mail_folder_{uuid.uuid4().hex}"
+
+    def messages() -> Iterator[FileInfo]:
+        for file in system.get_file_info(FileSelector(path)):
+            if file.is_file and file.size and not file.base_name.startswith(HIDDEN_PREFIXES):
+                yield file
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"])
+    class Reader(DataSourceStreamReader):
+        def initialOffset(self) -> dict:
+            return {"marker": ""}
 
+        def latestOffset(self) -> dict:
+            if system.type_name in _DATED_FOLDERS:
+                return {"marker": str(system.get_file_info(path).mtime_ns)}
+            return {"marker": str(sum(zlib.crc32(file.path.encode()) for file in messages()))}
 
-class _ListingReader(DataSourceStreamReader):
-    def __init__(self, uri: str):
-        self._uri = uri
+        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            return [InputPartition(0)]
 
-    def initialOffset(self) -> dict:
-        return {"marker": ""}
+        def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+            for files in batched(messages(), _NAMES_AT_ONCE):
+                paths = [f"{folder_name}/{file.base_name}" for file in files]
+                yield pa.record_batch({"file_path": paths, "size": [file.size for file in files]})
 
-    def latestOffset(self) -> dict:
-        system, path = file_system(self._uri)
-        if system.type_name in _DATED_FOLDERS:
-            return {"marker": str(system.get_file_info(path).mtime_ns)}
-        return {"marker": str(sum(zlib.crc32(file.path.encode()) for file in self._messages()))}
+    class Listings(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return format_name
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(0)]
+        def schema(self) -> str:
+            return "file_path string, size bigint"
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        folder = self._uri.rpartition("/")[2]
-        for files in batched(self._messages(), _NAMES_AT_ONCE):
-            paths = [f"{folder}/{file.base_name}" for file in files]
-            yield pa.record_batch({"file_path": paths, "size": [file.size for file in files]})
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return Reader()
 
-    def _messages(self) -> Iterator[FileInfo]:
-        system, path = file_system(self._uri)
-        for file in system.get_file_info(FileSelector(path)):
-            if file.is_file and file.size and not file.base_name.startswith(HIDDEN_PREFIXES):
-                yield file
+    return Listings

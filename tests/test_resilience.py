@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import mailsift
 from mailsift.operators.copies import drop_copies
 from mailsift.queries import insights, model_steps, validation
 from mailsift.streaming.batches import read_stream
@@ -40,3 +46,17 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [flooding, other])
     (state,) = query.recentProgress[0].stateOperators
     assert state.customMetrics["numDroppedDuplicateRows"] < 5
+
+
+def test_jobs_run_where_only_the_submitting_process_has_the_package(awkward_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(mailsift.__file__).parents[1])!r})
+from mailsift import build_session
+from mailsift.queries.streams import stream_folder_verdicts
+spark = build_session({{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+assert not stream_folder_verdicts(spark, {awkward_dir!r}).isEmpty()
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", script]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
