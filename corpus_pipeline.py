@@ -23,10 +23,9 @@ from mailsift.sources.scratch import stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Repeated rows stay or go together.
 
-    It learns from the labelled ones among ``docs``; if it finds no junk there, all stay.
+    It learns from the folder's labelled documents; if it finds no junk there, all rows stay.
     """
-    docs = docs.select(*recipe.DOCUMENT_COLUMNS)
-    return recipe.quality_model(docs, sf_dir).keep_good(docs)
+    return recipe.quality_model(spark, sf_dir).keep_good(docs.select(*recipe.DOCUMENT_COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

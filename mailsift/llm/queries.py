@@ -94,7 +94,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    scores = recipe.quality_model(docs, data_dir).score(docs)
+    scores = recipe.quality_model(spark, data_dir).score(docs)
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 

@@ -46,10 +46,10 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality classifier, fitted to the labelled ``docs`` that are not held out."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return QualityModel.fit(docs.where(~held_out()), labels.where(~held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted to a folder's labelled documents that are not held out."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return QualityModel.fit(*(table.where(~held_out()) for table in tables))
 
 
 def planned_mixture(docs: DataFrame) -> Mixture:

@@ -11,6 +11,7 @@ import corpus_pipeline
 from mailsift.llm import recipe
 from mailsift.sources.scratch import stage
 from tests.llm.support import documents, odd_texts
+from tests.support.compare import assert_same_rows
 
 
 def stage_results(spark, docs, data_dir: str) -> list[list]:
@@ -43,8 +44,20 @@ def test_each_stage_removes_what_it_is_there_for(spark, sample_dir):
     assert Counter(row.doc_id for row in tokens) == copies
 
 
-@pytest.mark.parametrize("rows", [odd_texts(), []])
-def test_odd_rows_and_an_empty_table_get_through(spark, sample_dir, rows):
-    *_, mixed, tokens = stage_results(spark, documents(spark, rows), sample_dir)
-    assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
-    assert bool(tokens) == bool(rows)
+@pytest.mark.parametrize("name, function", corpus_pipeline.STAGES[:-1])
+def test_a_stage_passes_odd_rows_on_unchanged_or_not_at_all(spark, sample_dir, name, function):
+    ordinary = recipe.read_corpus_table(spark, sample_dir, "documents").take(3)
+    docs = documents(spark, [*odd_texts(), *ordinary])
+    kept = stage(function(spark, docs, sample_dir), name)
+    assert tuple(kept.columns) == recipe.DOCUMENT_COLUMNS
+    assert set() < set(kept.collect()) <= set(docs.select(*kept.columns).collect())
+
+
+def test_the_last_stage_stores_every_odd_row(spark, sample_dir):
+    docs = documents(spark, odd_texts())
+    stored = corpus_pipeline.write_token_files(spark, docs, sample_dir)
+    assert_same_rows(stored.select("doc_id"), docs.select("doc_id"))
+
+
+def test_an_empty_table_gets_through(spark, sample_dir):
+    assert not any(stage_results(spark, documents(spark, []), sample_dir))

@@ -46,7 +46,8 @@ def test_held_out_labels_teach_nothing(spark, sample_dir, tmp_path):
     flipped = F.when(recipe.held_out(), 1 - labels.quality).otherwise(labels.quality)
     labels.withColumn("quality", flipped).write.parquet(table_path(str(tmp_path), "labels"))
     docs = recipe.read_corpus_table(spark, sample_dir, "documents")
-    honest, misled = (recipe.quality_model(docs, folder) for folder in (sample_dir, str(tmp_path)))
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    honest, misled = (recipe.quality_model(spark, folder) for folder in (sample_dir, str(tmp_path)))
     assert np.allclose(honest.classes[0].inverse_factor, misled.classes[0].inverse_factor)
 
 
