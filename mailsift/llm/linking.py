@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import flat_list, owners_of, portions, ranges, run_bounds, run_sums
 from mailsift.llm.components import LINKS, connected_components, united
+from mailsift.llm.worker_memory import release_memory
 from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.session import parallelism
 from mailsift.shipping import ship_package
@@ -158,6 +159,7 @@ def _link(
     among_hosts: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Work through cells, each given as its hosts and then any number of guests."""
+    release_memory()
     for (_, are_guests), pieces in groupby(_pieces(batches), key=lambda piece: piece[0]):
         if not are_guests:
             hosts = pa.Table.from_batches([rows for _, rows in pieces])

@@ -32,6 +32,7 @@ from mailsift.llm.arrays import (
     ranges,
     run_bounds,
     run_sums,
+    text_portions,
     whole,
 )
 from mailsift.llm.linking import CELL_BYTES, bucket_keys, similarity_classes
@@ -45,6 +46,7 @@ IDF_UNITS = 1 << 12
 
 _SPARE_HASH_BITS = 16
 _BYTES_PER_SHINGLE = 6
+_PORTION_BYTES = 1 << 19
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 1024
 _MEMBERS = (
@@ -237,17 +239,24 @@ class _Bags:
 
     @classmethod
     def of(cls, texts: pa.ChunkedArray, size: int, bits: int) -> _Bags:
-        words = Words.folded(texts)
-        shingles = np.maximum(words.counts - size + 1, words.counts > 0)
-        text = owners_of(shingles)
-        starts, sizes = ranges(words.bounds[:-1], shingles), np.minimum(words.counts, size)[text]
-        hashes = RollingHash(words.hashes()).of(starts, sizes) >> (64 - bits)
+        texts = whole(texts)
+        parts = (texts[rows] for rows in text_portions(texts, _PORTION_BYTES))
+        hashes, shingles = map(np.concatenate, zip(*(_shingles(p, size, bits) for p in parts)))
         vocabulary, slots = np.unique(hashes, return_inverse=True)
-        entries, counts = np.unique(text << 32 | slots, return_counts=True)
+        entries, counts = np.unique(owners_of(shingles) << 32 | slots, return_counts=True)
         bounds = np.searchsorted(entries, np.arange(len(texts) + 1) << 32)
         return cls(vocabulary, entries & 0xFFFFFFFF, counts, bounds)
 
 
+def _shingles(texts: pa.Array, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, and how many each text has."""
+    words = Words.folded(texts)
+    counts = np.maximum(words.counts - size + 1, words.counts > 0)
+    sizes = np.repeat(np.minimum(words.counts, size), counts)
+    hashes = RollingHash(words.hashes()).of(ranges(words.bounds[:-1], counts), sizes)
+    return hashes >> (64 - bits), counts
+
+
 class _WeightedJaccard:
     """The sum of the lesser weights over the sum of the greater ones, against a threshold."""
 

@@ -10,8 +10,8 @@ Training is one pass that shuffles statistics, never texts. Scoring shuffles not
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
-from mailsift.llm.arrays import flat_list, list_column, text_portions
+from mailsift.llm.arrays import list_column, text_portions
 from mailsift.llm.text_statistics import STATISTICS, text_statistics
 from mailsift.llm.texts import document_id, document_text
 from mailsift.shipping import ship_package
@@ -121,34 +121,25 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> dict[int, np.ndarray]:
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
-    def statistics(texts: pa.Array) -> pa.Array:
-        return list_column(_statistics(texts).ravel(), _WIDTH * np.arange(len(texts) + 1))
-
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = flat_list(batch["statistics"])[0].reshape(-1, _WIDTH)
-            points, marks = np.insert(points, 0, 1, axis=1), batch["quality"].to_numpy()
-            for label in np.unique(marks):
-                own = points[marks == label]
-                yield pa.record_batch({"quality": [label], "moment": [(own.T @ own).ravel()]})
+    def point(texts: pa.Array) -> pa.Array:
+        points = np.insert(_statistics(texts), 0, 1, axis=1)
+        return list_column(points.ravel(), points.shape[1] * np.arange(len(texts) + 1))
 
     marks = (
         labels.where("quality IN (0, 1)")
         .groupBy(document_id())
-        .agg(F.min("quality").cast("bigint").alias("quality"))
+        .agg(F.min("quality").cast("int").alias("quality"))
     )
+    # These sums stay in the JVM: a second Python step in a task would need a second worker.
+    cells = map(sorted, product(range(_WIDTH + 1), repeat=2))
+    products = ", ".join(f"sum(point[{row}] * point[{column}])" for row, column in cells)
     sums = (
-        docs.select(document_id(), statistics(document_text()).alias("statistics"))
+        docs.select(document_id(), point(document_text()).alias("point"))
         .join(marks, "doc_id")
-        .mapInArrow(partial_moments, "quality bigint, moment array<double>")
-        .select("quality", F.posexplode("moment").alias("cell", "value"))
-        .groupBy("quality", "cell")
-        .agg(F.sum("value"))
+        .groupBy("quality")
+        .agg(F.expr(f"array({products})"))
     )
-    moments: dict[int, np.ndarray] = {}
-    for label, cell, value in sums.collect():
-        moments.setdefault(label, np.zeros((_WIDTH + 1, _WIDTH + 1))).flat[cell] = value
-    return moments
+    return {label: np.reshape(moment, (_WIDTH + 1, -1)) for label, moment in sums.collect()}
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import binary_column, bounds_of, flat_bytes, run_bounds, run_sums
+from mailsift.llm.worker_memory import release_memory
 from mailsift.shipping import ship_package
 
 BLOCK_BYTES = 6 << 20
@@ -90,6 +91,7 @@ class Blocks:
         ranges = _Ranges(1, key_space, max(math.ceil(expected_keys / SHARD_KEYS), 16)).finer()
 
         def ask(rows: pa.Table, *totals: Totals) -> pa.Table:
+            release_memory()
             return _questions(rows["block"][0].as_py(), count(rows, *totals), ranges)
 
         if given is None:

@@ -226,10 +226,11 @@ def _contents(
     batches: Iterator[pa.RecordBatch], tokenizer: TokenizerSpec, file_tokens: int
 ) -> Iterator[_Content]:
     pending = _Content(pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.uint32))
-    for batch in batches:
-        for rows in text_portions(batch["text"], _PORTION_BYTES):
-            tokens, sizes = worker_encoder(tokenizer).encode(batch["text"][rows])
-            pending += _Content(batch["doc_id"][rows], sizes, tokens)
+    parts = (b[rows] for b in batches for rows in text_portions(b["text"], _PORTION_BYTES))
+    with worker_encoder(tokenizer) as encoder:
+        for part in parts:
+            tokens, sizes = encoder.encode(part["text"])
+            pending += _Content(part["doc_id"], sizes, tokens)
             while len(pending.tokens) >= max(file_tokens, 1):
                 full, pending = pending.split(max(file_tokens, 1))
                 yield full

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -16,6 +19,7 @@ from tokenizers import Tokenizer
 from mailsift.errors import InputError
 from mailsift.llm.arrays import bounds_of, flat_list, list_column, text_portions
 from mailsift.llm.texts import padded
+from mailsift.llm.worker_memory import release_memory
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -26,6 +30,9 @@ _LINES_AT_ONCE = 32
 # Follows each word of a line. Should a word have the same token, the words are encoded singly.
 _WORD_END = "\x01"
 _SPACING_PROBE = "It's  a\ttest,\r\nof 12 spaced-out words ."
+_IDLE_SECONDS = 3
+
+_expiries: list[threading.Timer] = []
 
 
 @dataclass(frozen=True)
@@ -119,8 +126,28 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
+@contextmanager
+def worker_encoder(spec: TokenizerSpec) -> Iterator[Encoder]:
+    """The encoder that a Python worker's successive tasks share. It goes once they stop coming."""
+    while _expiries:
+        _expiries.pop().cancel()
+    release_memory()
+    try:
+        yield _shared_encoder(spec)
+    finally:
+        expiry = threading.Timer(_IDLE_SECONDS, _drop_encoder)
+        expiry.daemon = True
+        expiry.start()
+        _expiries.append(expiry)
+
+
 @lru_cache(maxsize=1)
-def worker_encoder(spec: TokenizerSpec) -> Encoder:
-    """The encoder that the tasks of one Python worker share. Like them, it uses a single core."""
+def _shared_encoder(spec: TokenizerSpec) -> Encoder:
+    # A task has a single core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(spec)
+
+
+def _drop_encoder() -> None:
+    _shared_encoder.cache_clear()
+    release_memory()
