@@ -21,6 +21,7 @@ from mailsift.sources.scratch import scratch_path
 WAVES = 3
 
 _BYTES_PER_PARTITION = 128 << 20
+_LEAST_BYTES_PER_TASK = 32 << 10
 
 
 class Feed(Protocol):
@@ -96,7 +97,8 @@ class FolderFeed:
 def replay(spark: SparkSession, job: DataStreamWriter, feed: Feed) -> None:
     """Run ``job``, which reads what ``feed`` delivers, until all the waves are done."""
     needed = feed.size_bytes // _BYTES_PER_PARTITION
-    tasks = min(parallelism(spark), max(needed, spark.sparkContext.defaultParallelism))
+    useful = feed.size_bytes // feed.waves // _LEAST_BYTES_PER_TASK + 1
+    tasks = min(parallelism(spark), max(needed, min(useful, spark.sparkContext.defaultParallelism)))
     settings = {
         # Streams do not merge small partitions, and each one costs state files in every batch.
         "spark.sql.shuffle.partitions": str(tasks),
