@@ -103,11 +103,17 @@ class Encoder:
             # The words that came first are the likeliest to come again.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._learned(numbered.dictionary[known:])])
-        self._words, self._word_ids = numbered.dictionary, word_ids
-        return word_ids.take(numbered.indices[known:])
+        # The many known words probe a table of the few at hand, which is cheaper than the reverse.
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct), -1, np.int32)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._learned(new)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(slots).take(numbered.indices)
 
     def _learned(self, words: pa.Array) -> pa.Array:
         """``ids`` for single words, which the tokenizer takes faster a line of them at a time."""
@@ -131,7 +137,6 @@ def worker_encoder(spec: TokenizerSpec) -> Iterator[Encoder]:
     """The encoder that a Python worker's successive tasks share. It goes once they stop coming."""
     while _expiries:
         _expiries.pop().cancel()
-    release_memory()
     try:
         yield _shared_encoder(spec)
     finally:
@@ -143,6 +148,7 @@ def worker_encoder(spec: TokenizerSpec) -> Iterator[Encoder]:
 
 @lru_cache(maxsize=1)
 def _shared_encoder(spec: TokenizerSpec) -> Encoder:
+    release_memory()
     # A task has a single core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(spec)
