@@ -10,7 +10,9 @@ already connected, and emits only a spanning forest.
    class visits all the bucket's cells. Any pair that is still apart includes such a member, so
    the classes are exactly those that verifying every pair of every bucket would give.
 
-Only a large bucket of members that are *not* similar costs quadratic time, spread over its cells.
+A visitor is copied in two steps, to each *region* of cells and from there to the cells. So no row
+lists all the cells of a crowd, and no task makes all the copies of its leader. Only a large bucket
+of members that are *not* similar costs quadratic time, spread over its cells.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import flat_list, owners_of, portions, ranges, run_bounds, run_sums
@@ -34,6 +36,7 @@ from mailsift.shipping import ship_package
 from mailsift.sources.scratch import Workspace
 
 CELL_BYTES = 8 << 20
+REGION_CELLS = 2048
 
 # Charged for every member, so that a cell of tiny members has few enough pairs too.
 _MEMBER_BYTES = 4096
@@ -87,7 +90,7 @@ def similarity_classes(
         return rows.mapInArrow(lambda batches: _link(batches, comparison, among_hosts), LINKS)
 
     alone = placed.withColumn("component", F.col("member"))
-    leaders = _travelling(alone, workspace.stage(_leader_visits(placed), "visits"))
+    leaders = _travelling(alone, workspace.stage(_leader_visits(placed), "visits"), tasks)
     first = connected_components(links(alone, leaders, among_hosts=True), workspace)
 
     classed = Lookup.measured(first, "member").attach(placed)
@@ -97,7 +100,7 @@ def similarity_classes(
         return first
     visited = visits.select(F.explode("cells").alias("cell")).distinct()
     hosts = Lookup(visited, ["cell"], TableSize(cells)).matching(classed)
-    more = links(hosts, _travelling(classed, visits), among_hosts=False)
+    more = links(hosts, _travelling(classed, visits, tasks), among_hosts=False)
     return connected_components(first.union(more), workspace)
 
 
@@ -106,15 +109,19 @@ def _entries(members: DataFrame, *columns: str) -> DataFrame:
     return entries.selectExpr("*", "shiftright(key, 1) AS bucket", "key & 1 = 0 AS indexed")
 
 
+def _region() -> Column:
+    return F.expr(f"cell DIV {REGION_CELLS}")
+
+
 def _leader_visits(placed: DataFrame) -> DataFrame:
-    """The least indexed member of each bucket, with the bucket's other cells."""
+    """The least indexed member of each bucket, with the bucket's other cells region by region."""
     return (
         _entries(placed)
         .groupBy("bucket", "cell")
         .agg(F.expr("min(member) FILTER (WHERE indexed) AS least"))
         .withColumn("member", F.min("least").over(Window.partitionBy("bucket")))
         .where("member IS DISTINCT FROM least")
-        .groupBy("member")
+        .groupBy("member", _region().alias("region"))
         .agg(F.collect_set("cell").alias("cells"))
     )
 
@@ -124,33 +131,48 @@ def _stray_visits(classed: DataFrame, workspace: Workspace) -> DataFrame:
     entries = _entries(classed, "component")
     divided = (
         entries.groupBy("bucket", "cell", "component")
-        .agg(F.expr("count(*) AS members"), F.expr("any(indexed) AS indexed"))
+        .agg(F.expr("count(*) AS members"))
         .groupBy("bucket")
         .agg(
-            F.expr("collect_set(cell) AS cells"),
-            F.expr("collect_set(cell) FILTER (WHERE indexed) AS indexed_cells"),
+            F.collect_set(_region()).alias("regions"),
             F.expr("max(struct(members, component)).component AS largest"),
-            F.expr("min(component) != max(component) AS mixed"),
+            F.expr("min(component) != max(component) AND min(cell) != max(cell) AS divided"),
         )
-        .where("mixed AND size(cells) > 1")
+        .where("divided")
+    )
+    mates = Lookup.measured(workspace.stage(divided, "divided-buckets"), "bucket").matching(entries)
+    occupied = mates.groupBy("bucket", _region().alias("region")).agg(
+        F.expr("collect_set(cell) AS cells"),
+        F.expr("collect_set(cell) FILTER (WHERE indexed) AS indexed_cells"),
     )
-    divided = workspace.stage(divided, "divided-buckets")
+    strays = mates.where("component != largest").withColumn("region", F.explode("regions"))
     elsewhere = F.array_remove(F.array_distinct(F.flatten(F.collect_set("cells"))), F.col("cell"))
     return (
-        Lookup.measured(divided, "bucket")
-        .matching(entries)
-        .where("component != largest")
+        Lookup.measured(workspace.stage(occupied, "occupied-cells"), "bucket", "region")
+        .attach(strays.drop("regions"))
         .withColumn("cells", F.expr("IF(indexed, cells, indexed_cells)"))
-        .groupBy("member", "cell")
+        .groupBy("member", "cell", "region")
         .agg(elsewhere.alias("cells"))
+        .where("size(cells) > 0")
         .drop("cell")
     )
 
 
-def _travelling(members: DataFrame, visits: DataFrame) -> DataFrame:
+def _travelling(members: DataFrame, visits: DataFrame, tasks: int) -> DataFrame:
     """A copy of each member for every cell that it visits."""
-    travellers = Lookup.measured(visits, "member").matching(members)
-    return travellers.withColumn("cell", F.explode("cells")).drop("cells")
+    routes = visits.groupBy("member").agg(F.collect_list("region").alias("regions"))
+    # A member has no more regions than cells, so the size of the visits bounds that of the routes.
+    size = Lookup.measured(visits, "member", "region").size
+    return (
+        Lookup(routes, ["member"], size)
+        .matching(members)
+        .withColumn("region", F.explode("regions"))
+        .drop("regions")
+        .repartition(tasks, "member", "region")
+        .join(visits, ["member", "region"])
+        .withColumn("cell", F.explode("cells"))
+        .drop("region", "cells")
+    )
 
 
 def _link(
