@@ -39,6 +39,11 @@ def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stage``, but tightly compressed, and freeing the shuffles that led here."""
+    return _written_tightly(rows, scratch_path(rows.sparkSession, purpose))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove everything that is staged inside the block when the block ends.
@@ -60,11 +65,8 @@ class Workspace(OwnFolder):
         super().__init__(Location(spark, shared_folder(spark)), "workspace")
 
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Like ``stage``, but tightly compressed, and freeing the shuffles that led here."""
-        path = f"{self.path}/{unique_name(purpose)}"
-        with changed_settings(self.spark, _RELEASE_SHUFFLES):
-            rows.write.parquet(path, compression="zstd")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Like ``stage_large``, for as long as this workspace lasts."""
+        return _written_tightly(rows, f"{self.path}/{unique_name(purpose)}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,6 +80,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/mailsift-{context.applicationId}"
 
 
+def _written_tightly(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with changed_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """What a local session without a checkpoint folder uses. It goes when Python exits."""
