@@ -28,6 +28,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _NOT_WHITESPACE = bytes(code not in WHITESPACE for code in range(256))
 _ALPHANUMERIC_OR_WIDE = bytes(code > 127 or chr(code).isalnum() for code in range(256))
+_LETTER_OR_WIDE = bytes(code > 127 or chr(code).isalpha() for code in range(256))
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 
@@ -96,6 +97,11 @@ class Words:
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
         return cls._split(plain, _ALPHANUMERIC_OR_WIDE)
 
+    @classmethod
+    def terms(cls, texts: pa.Array) -> Words:
+        """The runs of ASCII letters and of any characters beyond ASCII, with A to Z lowered."""
+        return cls._split(pc.ascii_lower(texts), _LETTER_OR_WIDE)
+
     @classmethod
     def _split(cls, texts: pa.Array, word_bytes: bytes) -> Words:
         spaced, text_bounds = flat_bytes(padded(texts, " ", ""))
@@ -112,6 +118,12 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def strings(self) -> pa.Array:
+        """Each word on its own."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = binary_column(self.data, edges)
+        return words_and_gaps.take(2 * np.arange(len(self.starts))).view(pa.string())
+
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
