@@ -13,6 +13,8 @@ from mailsift.llm.near_dedup import NearDuplicates
 from mailsift.llm.quality import THRESHOLD
 from mailsift.llm.recipe import held_out, read_corpus_table
 from mailsift.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from mailsift.llm.simhash import SimHash
+from mailsift.llm.source_divergence import SourceDivergence
 from mailsift.llm.substring_dedup import remove_repeated_passages
 from mailsift.llm.vector_search import quantized, top_inner_products
 
@@ -101,3 +103,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies."""
     return NearDuplicates().classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms it overuses most."""
+    return SourceDivergence().audit(read_corpus_table(spark, data_dir, "documents"))
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the least id that steps of up to three bits lead to from it."""
+    components = SimHash().components(read_corpus_table(spark, data_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return components.select("doc_id", digits.alias("fingerprint"), "component_id")

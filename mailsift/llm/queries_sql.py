@@ -51,3 +51,44 @@ SELECT query_id,
 FROM scores
 QUALIFY rank <= 5
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS text
+    FROM documents
+),
+uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+kept AS (
+    SELECT lang, term,
+           1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+),
+shares AS (
+    SELECT lang, source, term, n, q,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 1)
+               // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL)
+    USING (lang, source, term)
+),
+items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b
+      ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER
+           AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""
