@@ -18,7 +18,12 @@ from mailsift.errors import OutputExistsError
 # Spark's readers pass over files whose names start like this.
 HIDDEN_PREFIXES = (".", "_")
 
-_COPY_BUFFER_BYTES = 1 << 20
+# Options for Spark's readers and writers. On a mounted file system, Hadoop would otherwise keep a
+# checksum file beside each file, and the two could not be replaced in one step.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def unique_name(prefix: str) -> str:
@@ -81,10 +86,10 @@ class Location:
         """The bytes in this file, or in all the files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, apart from the hidden ones."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names in this folder, with the hidden ones only on request."""
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith(HIDDEN_PREFIXES))
+        return sorted(name for name in found if hidden or not name.startswith(HIDDEN_PREFIXES))
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
@@ -117,6 +122,9 @@ class Location:
 
     def supersede(self, target: Location) -> None:
         """Make this file the new content of the file ``target``, in one step."""
+        if not target.exists():
+            self.move_to(target)
+            return
         option = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
@@ -125,25 +133,18 @@ class Location:
             self._path, target._path, options
         )
 
-    def join_from(self, pieces: Sequence[Location]) -> None:
-        """Create this file as the concatenation of non-empty files in the same folder.
-
-        HDFS does this by relinking blocks. Object stores cannot, so there the bytes are
-        streamed through a fixed buffer.
-        """
-        if pieces and self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            path_class = self._java("org.apache.hadoop.fs.Path")
-            paths = self.spark.sparkContext._gateway.new_array(path_class, len(pieces))
-            for index, piece in enumerate(pieces):
-                paths[index] = piece._path
-            self._system.create(self._path, False).close()
-            self._system.concat(self._path, paths)
-            return
-        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._system.create(self._path, False)) as joined:
-            for piece in pieces:
-                with closing(self._system.open(piece._path)) as source:
-                    copy(source, joined, _COPY_BUFFER_BYTES)
+    def can_concat(self) -> bool:
+        """Whether the file system joins files by itself, as HDFS does by relinking their blocks."""
+        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concat(self, pieces: Sequence[Location]) -> None:
+        """Have the file system create this file from non-empty files in the same folder."""
+        path_class = self._java("org.apache.hadoop.fs.Path")
+        paths = self.spark.sparkContext._gateway.new_array(path_class, len(pieces))
+        for index, piece in enumerate(pieces):
+            paths[index] = piece._path
+        self._system.create(self._path, False).close()
+        self._system.concat(self._path, paths)
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 
 from mailsift.sources.files import unique_name
 
+_CHUNK_BYTES = 1 << 20
 _URI = re.compile(r"(?s)([a-z][a-z0-9+.-]*):(//[^/]*)?(/.*)")
 
 
@@ -35,13 +38,28 @@ def read_file(uri: str) -> bytes:
         return file.read()
 
 
-def write_file(system: FileSystem, path: str, pieces: Iterable[bytes | memoryview]) -> None:
-    """Make a file appear with its whole content, in place of any older one."""
+def read_chunks(uri: str) -> Iterator[bytes]:
+    """The bytes of a file of any size, a few at a time."""
+    system, path = file_system(uri)
+    with system.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            yield chunk
+
+
+@contextmanager
+def replacing(system: FileSystem, path: str) -> Iterator[NativeFile]:
+    """A stream whose whole content appears at ``path`` when the block ends without an error."""
     draft = posixpath.join(posixpath.dirname(path), unique_name(".draft"))
     with system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    system.move(draft, path)
+
+
+def write_file(system: FileSystem, path: str, pieces: Iterable[bytes | memoryview]) -> None:
+    """Make a file appear with its whole content, in place of any older one."""
+    with replacing(system, path) as stream:
         for piece in pieces:
             stream.write(piece)
-    system.move(draft, path)
 
 
 @lru_cache(maxsize=16)

@@ -3,40 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.errors import OutputExistsError
 from mailsift.shipping import ship_package
 from mailsift.sources.files import Location, OwnFolder
 from mailsift.sources.scratch import stage
-from mailsift.sources.task_files import file_system, write_file
+from mailsift.sources.task_files import file_system, read_chunks, write_file
+from mailsift.sources.text_parts import draft_parts
 
 
 def write_text_files(lines: DataFrame, folder: Location, heads: Mapping[str, str]) -> None:
     """Write a few large files, each its text in ``heads`` and then its rows of (name, line).
 
-    The executors write the lines in parts, which are then concatenated. Older files are
-    replaced, each in one step, only once all the new ones are complete.
+    The executors write the lines in parts. The file system joins those if it can, and otherwise a
+    task for each file does. Older files are replaced, each in one step, only once all the new ones
+    are complete. An output that need not be one file is better written by ``write_text_parts``.
     """
     names = list(heads)
     if taken := [name for name in names if (folder / name).is_folder()]:
         raise OutputExistsError(f"{folder / taken[0]} is a folder, so no file can be written there")
-    number = F.array_position(F.lit(names), F.col("name")).alias("number")
     with OwnFolder(folder, ".export") as work:
-        numbered = lines.toDF("name", "line").select(number, "line")
-        numbered.write.partitionBy("number").text(work.path, lineSep="\n")
-        drafts = {name: work / f"number={n}" for n, name in enumerate(names, start=1)}
-        for name, draft in drafts.items():
-            (draft / "head").create(heads[name])
-            pieces = [piece for part in draft.names() if (piece := draft / part).size()]
-            (draft / "whole").join_from(pieces)
-        for name, draft in drafts.items():
-            (draft / "whole").supersede(folder / name)
+        joins = {}
+        for number, parts in enumerate(draft_parts(lines, work, names)):
+            beside = parts[0].parent if parts else work / str(number)
+            (beside / "head").create(heads[names[number]])
+            joins[beside / "whole"] = [piece for piece in (beside / "head", *parts) if piece.size()]
+        if folder.can_concat() and all(joins.values()):
+            for whole, pieces in joins.items():
+                whole.concat(pieces)
+        else:
+            _join_in_tasks(folder.spark, joins)
+        for name, whole in zip(names, joins):
+            whole.supersede(folder / name)
 
 
 def write_many_text_files(lines: DataFrame, path: str) -> DataFrame:
@@ -66,3 +69,17 @@ def write_many_text_files(lines: DataFrame, path: str) -> DataFrame:
     ordered = lines.toDF("name", "place", "line").repartition("name")
     written = ordered.sortWithinPartitions("name", "place").mapInArrow(write, "file_path string")
     return stage(written, "written-files")
+
+
+def _join_in_tasks(spark: SparkSession, joins: Mapping[Location, list[Location]]) -> None:
+    ship_package(spark)
+    uris = [(whole.path, [piece.path for piece in pieces]) for whole, pieces in joins.items()]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for whole, pieces in (uris[number] for number in batch["id"].to_pylist()):
+                write_file(*file_system(whole), chain.from_iterable(map(read_chunks, pieces)))
+            yield batch
+
+    files = spark.range(len(uris), numPartitions=len(uris))
+    files.mapInArrow(join, files.schema).collect()
