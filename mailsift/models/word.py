@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.errors import ModelError, TrainingDataError
+from mailsift.errors import InputError, ModelError, TrainingDataError
 from mailsift.functions.text import trim_blanks
 from mailsift.labels import CLASSES, HAM, SPAM
 from mailsift.models.storage import open_model
@@ -35,6 +35,7 @@ from mailsift.operators.scoring import (
     unknown_tokens,
     with_verdict,
 )
+from mailsift.sources.buckets import Buckets
 from mailsift.sources.files import Location
 from mailsift.sources.model_text import read_model_text, write_model_text
 from mailsift.sources.scratch import stage
@@ -121,10 +122,12 @@ class WordModel:
     smoothing: float = 1.0
 
     @classmethod
-    def fit(cls, records: DataFrame, compat: bool = False, path: str | None = None) -> WordModel:
+    def fit(
+        cls, records: DataFrame, compat: bool = False, path: str | None = None, buckets: int = 0
+    ) -> WordModel:
         """Learn from records with a ``label`` and ``tokens``, and save at ``path`` if given."""
         counts = count_compat_terms(records) if compat else count_terms(records)
-        return cls.from_counts(counts, compat, path)
+        return cls.from_counts(counts, compat, path, buckets=buckets)
 
     @classmethod
     def from_counts(
@@ -134,14 +137,18 @@ class WordModel:
         path: str | None = None,
         smoothing: float = 1.0,
         require_both_classes: bool = True,
+        buckets: int = 0,
         **notes: Any,
     ) -> WordModel:
         """Make a model of term counts. With ``path``, it replaces the model saved there.
 
         The counts are computed once, straight into the place where they are kept. ``notes``
         are saved along with the settings. A model that lacks a class cannot be loaded again.
+
+        A model that is too large to broadcast should be saved in as many ``buckets`` as scoring
+        should have tasks. Tokens are then brought to its terms, which never move.
         """
-        draft = Snapshot.blank(counts.sparkSession, path).put(TERMS_TABLE, counts) if path else None
+        draft = _draft_of_terms(counts, path, buckets) if path else None
         terms = draft.table(TERMS_TABLE) if draft else stage(counts, TERMS_TABLE)
         model = cls.over(terms, compat, smoothing)
         if require_both_classes:
@@ -266,9 +273,9 @@ class WordModel:
             "smoothing": self.smoothing,
         }
 
-    def save(self, path: str, **notes: Any) -> None:
+    def save(self, path: str, buckets: int = 0, **notes: Any) -> None:
         """Save a copy of this model, with some ``notes``, in place of the one at ``path``."""
-        draft = Snapshot.blank(self.terms.sparkSession, path).put(TERMS_TABLE, self.terms)
+        draft = _draft_of_terms(self.terms, path, buckets)
         draft.with_info(**notes, **self.description()).publish()
 
     def export_text(self, path: str) -> None:
@@ -297,3 +304,10 @@ class WordModel:
         info = snapshot.info
         stats, size = WordStats(**info["stats"]), TableSize(**info["size"])
         return cls(snapshot.table(TERMS_TABLE), stats, size, info["compat"], info["smoothing"])
+
+
+def _draft_of_terms(terms: DataFrame, path: str, buckets: int) -> Snapshot:
+    if buckets < 0:
+        raise InputError("the number of term buckets cannot be negative")
+    layout = Buckets("term", buckets) if buckets else None
+    return Snapshot.blank(terms.sparkSession, path).put(TERMS_TABLE, terms, buckets=layout)

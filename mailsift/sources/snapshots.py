@@ -3,7 +3,7 @@
 An output folder holds named Parquet tables and a few settings::
 
     model/
-      terms-1f0c.../          written once by Spark, never changed
+      terms-1f0c.../          written once by Spark; only an erasure changes it
       _versions/1.json        which folders make up each table, and the settings
       _versions/2.json
 
@@ -16,7 +16,7 @@ expired from outside, and version files must stay. One job writes to an output a
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailsift.errors import InputError
-from mailsift.sources.files import Location, is_unique_name, unique_name
+from mailsift.sources.buckets import Buckets
+from mailsift.sources.files import WITHOUT_CHECKSUM_FILES, Location, is_unique_name, unique_name
 
 # An optional boolean column of the rows given to ``upsert``: true takes the key out of the table.
 DELETED = "_deleted"
@@ -45,6 +46,8 @@ class _Table:
     file_format: str
     # Folder name to the number of writes that it holds, oldest folder first.
     folders: dict[str, int]
+    # The ``Buckets`` of the first folder, if it has any.
+    buckets: Sequence[Any] | None = None
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self:
@@ -92,7 +98,10 @@ class Snapshot:
             # The large base is only filtered, so small changes never make it shuffle.
             changed_keys = self._scan(table, later).select(*table.key)
             kept = rows.join(changed_keys, table.key, "left_anti").select(*rows.columns)
-            rows = kept.unionByName(self._newest_rows(table, later))
+            newest = self._newest_rows(table, later)
+            if buckets := self.buckets(name):
+                newest = newest.repartition(buckets.files, buckets.column)
+            rows = kept.unionByName(newest)
         return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def last_write(self, name: str) -> DataFrame:
@@ -104,6 +113,11 @@ class Snapshot:
         """A table's folders, oldest first. Unless it was upserted, its rows are just theirs."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
+    def buckets(self, name: str) -> Buckets | None:
+        """The buckets that a table was put in, if any."""
+        saved = self._tables[name].buckets
+        return Buckets(*saved) if saved else None
+
     def superseded_folders(self) -> list[str]:
         """Table folders that this version does not use. Expire them once no job is running."""
         used = {folder for table in self._tables.values() for folder in table.folders}
@@ -116,10 +130,12 @@ class Snapshot:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        buckets: Buckets | None = None,
     ) -> Snapshot:
         """Make ``rows`` the whole content of a table."""
         schema = rows.drop(DELETED).schema.jsonValue()
-        return self._extend(name, _Table(schema, [], list(partition_by), file_format, {}), rows)
+        table = _Table(schema, [], list(partition_by), file_format, {}, buckets)
+        return self._extend(name, table, rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Add rows to a table, creating it if need be."""
@@ -159,8 +175,11 @@ class Snapshot:
 
     def _extend(self, name: str, table: _Table, rows: DataFrame, writes: int = 1) -> Snapshot:
         folder = unique_name(name)
-        writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
-        writer.save(f"{self.root}/{folder}")
+        if table.buckets and not table.folders:
+            Buckets(*table.buckets).write(rows, self.root / folder)
+        else:
+            writer = rows.write.format(table.file_format).partitionBy(*table.partition_by)
+            writer.options(**WITHOUT_CHECKSUM_FILES).save(f"{self.root}/{folder}")
         return self._with(name, replace(table, folders={**table.folders, folder: writes}))
 
     def _compact(self, name: str) -> Snapshot:
@@ -178,8 +197,11 @@ class Snapshot:
         schema = StructType.fromJson(table.schema)
         if table.key:
             schema.add(DELETED, "boolean")
+        if table.buckets and list(folders) == list(table.folders)[:1]:
+            return Buckets(*table.buckets).read(self.root / folders[0], schema)
         spark = self.root.spark
         reader = spark.read.format(table.file_format).schema(schema)
+        reader = reader.options(**WITHOUT_CHECKSUM_FILES)
         if not table.partition_by:
             return reader.load([f"{self.root.pattern}/{folder}" for folder in folders])
         # Spark discovers partition values under one folder at a time, and none in an empty one.
