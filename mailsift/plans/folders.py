@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import split_lines
+from mailsift.sources.charsets import CharsetNames
 from mailsift.sources.folders import read_folders
 from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.snapshots import publish_table
 
 
 def import_folders(
-    spark: SparkSession, labels: Mapping[str, str | None], output_path: str
+    spark: SparkSession,
+    labels: Mapping[str, str | None],
+    output_path: str,
+    charsets: CharsetNames = None,
 ) -> DataFrame:
     """Publish the messages of some folders as ``file_path, label, raw, line_count``.
 
     ``labels`` maps each folder to the label of its messages. Listing and opening small files
     costs far more than reading them, so a large corpus should be imported once.
     """
-    mail = read_folders(spark, labels).withColumn("line_count", F.array_size(split_lines("raw")))
-    return publish_table(mail, output_path, MESSAGES_TABLE)
+    mail = read_folders(spark, labels, charsets)
+    counted = mail.withColumn("line_count", F.array_size(split_lines("raw")))
+    return publish_table(counted, output_path, MESSAGES_TABLE)

@@ -1,79 +1,81 @@
 """Folders that hold one message per file.
 
 A message is a non-empty file directly inside the folder whose name does not start with "."
-or "_". It is decoded as UTF-8, with U+FFFD for each malformed sequence.
+or "_". Unless charsets are given, it is decoded as UTF-8, with U+FFFD for each malformed sequence.
+Tasks list, open and decode the files.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
 from mailsift.session import parallelism
 from mailsift.shipping import ship_package
+from mailsift.sources.charsets import CharsetNames, Charsets
 from mailsift.sources.files import Location
+from mailsift.sources.listing import list_messages
 from mailsift.sources.task_files import absolute_uri, file_system, read_file, write_file
 
 _FILES_AT_ONCE = 128
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TEXT_COLUMNS = ("raw", "charset", "digest")
 
-_READ_OPTIONS = {
-    # Otherwise a subfolder named like "year=2024" would be taken for a partition.
-    "recursiveFileLookup": "true",
-    "ignoreCorruptFiles": "false",
-    "ignoreMissingFiles": "false",
-    # Hadoop's default local file system fails on names with a colon, which Maildir uses.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
-
-def read_folders(spark: SparkSession, labels: Mapping[str, str | None]) -> DataFrame:
+def read_folders(
+    spark: SparkSession, labels: Mapping[str, str | None], charsets: CharsetNames = None
+) -> DataFrame:
     """The messages of each folder in ``labels`` as ``file_path, label, raw``.
 
-    ``file_path`` is the folder's own name and the file's, such as ``inbox/0001.eml``.
+    ``file_path`` is the folder's own name and the file's, such as ``inbox/0001.eml``. With
+    ``charsets``, each message also has the ``charset`` that fitted it (see ``Charsets.decode``).
     """
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_READ_OPTIONS)
+    mail = with_text(list_messages(spark, labels), Charsets.of(charsets))
+    return mail.select("file_path", "label", "raw", *(["charset"] if charsets else []))
+
 
-    def labeled(path: str) -> DataFrame:
-        folder = existing_folder(spark, path)
-        label = F.lit(labels[path]).cast("string").alias("label")
-        return _messages(reader.load(folder.pattern), folder).select("file_path", label, "raw")
+def read_files(paths: DataFrame, base: str = ".", charsets: CharsetNames = None) -> DataFrame:
+    """``file_path, raw`` for each ``file_path``: a URI, an absolute path or a path below ``base``.
 
-    # Spark would give each task only some thirty files, however small they are.
-    return reduce(DataFrame.unionByName, map(labeled, labels)).coalesce(parallelism(spark))
+    A named file is a message even if it is empty or hidden. ``charsets`` adds ``charset``.
+    """
+    files = paths.selectExpr("file_path", "file_path AS path")
+    mail = with_text(files, Charsets.of(charsets), base)
+    return mail.select("file_path", "raw", *(["charset"] if charsets else []))
 
 
-def read_files(paths: DataFrame, base: str = ".") -> DataFrame:
-    """``file_path, raw`` for each ``file_path``: a URI, an absolute path or a path below ``base``.
+def with_text(files: DataFrame, charsets: Charsets, base: str = ".") -> DataFrame:
+    """Replace each ``path`` by that file's ``raw`` text, its ``charset`` and its bytes' ``digest``.
 
-    A named file is a message even if it is empty or hidden, which Spark's readers would skip.
-    The tasks open the files, and fail with the name of one that is missing or unreadable.
+    The tasks fail with the name of a file that is missing or unreadable.
     """
-    spark = paths.sparkSession
+    spark = files.sparkSession
     ship_package(spark)
     root, below = Location(spark, "/").path, Location(spark, base).path
 
-    def content_of(path: str) -> bytes:
+    def opened(path: str) -> tuple[str, str | None, str]:
         try:
-            return read_file(absolute_uri(path, root, below))
+            content = read_file(absolute_uri(path, root, below))
         except OSError as error:
             raise InputError(f"cannot read the message file {path}: {error}") from error
+        return *charsets.decode(content), hashlib.sha256(content).hexdigest()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in batched(batch["file_path"].to_pylist(), _FILES_AT_ONCE):
-                yield pa.record_batch({"file_path": some, "content": list(map(content_of, some))})
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                rows = batch[start : start + _FILES_AT_ONCE]
+                for name, values in zip(_TEXT_COLUMNS, zip(*map(opened, rows["path"].to_pylist()))):
+                    rows = rows.append_column(name, pa.array(values, pa.string()))
+                yield rows.drop_columns("path")
 
-    spread = paths.select("file_path").repartition(parallelism(spark), "file_path")
-    return spread.mapInArrow(read, "file_path string, content binary").select("file_path", _raw())
+    result = files.drop("path").withColumns(dict.fromkeys(_TEXT_COLUMNS, F.lit("")))
+    spread = files.repartition(parallelism(spark), "path")
+    return spread.mapInArrow(read, result.schema.toNullable())
 
 
 def unpack_files(archive: DataFrame, path: str) -> int:
@@ -98,24 +100,3 @@ def unpack_files(archive: DataFrame, path: str) -> int:
 
     written = archive.select("file_path", "file_bytes").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
-
-
-def existing_folder(spark: SparkSession, path: str) -> Location:
-    """The mail folder at ``path``, which must be there."""
-    folder = Location(spark, path)
-    if not folder.is_folder():
-        problem = "is a file" if folder.exists() else "does not exist"
-        raise InputError(f"the mail folder {path} {problem}")
-    return folder
-
-
-def _raw() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string")).alias("raw")
-
-
-def _messages(files: DataFrame, folder: Location) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    directly_inside = F.col("path") == F.concat(F.lit(f"{folder}/"), name)
-    return files.where((F.col("length") > 0) & directly_inside & ~name.rlike(r"\A[._]")).select(
-        F.concat(F.lit(f"{folder.name}/"), name).alias("file_path"), _raw()
-    )

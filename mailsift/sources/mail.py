@@ -1,7 +1,7 @@
 """The mail that an entry point is given, from a table or from folders, in one shape.
 
 A table is a Parquet path or the output of ``import_folders``. Mail from files has its
-``file_path`` as ``msg_id``.
+``file_path`` as ``msg_id``, and if ``charsets`` are given also the ``charset`` that decoded it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
 from mailsift.labels import HAM, SPAM
+from mailsift.sources.charsets import CharsetNames
 from mailsift.sources.files import Location
 from mailsift.sources.folders import read_files, read_folders
 from mailsift.sources.snapshots import Snapshot
@@ -24,41 +25,55 @@ MESSAGES_TABLE = "messages"
 MessageFiles = str | Sequence[str] | DataFrame
 
 
+def class_folders(ham_folder: str, spam_folder: str) -> dict[str, str]:
+    """The label of each of the two folders."""
+    if ham_folder == spam_folder:
+        raise InputError("the ham folder and the spam folder must differ")
+    return {ham_folder: HAM, spam_folder: SPAM}
+
+
 def labeled_input(
     spark: SparkSession,
     table: str | None = None,
     ham_folder: str | None = None,
     spam_folder: str | None = None,
+    charsets: CharsetNames = None,
 ) -> DataFrame:
     """Training mail as ``msg_id, label, raw``."""
     if table and not (ham_folder or spam_folder):
-        mail = _read_mail_table(spark, table, SCHEMAS["labeled_mail"])
+        mail = _read_mail_table(spark, table, SCHEMAS["labeled_mail"], charsets)
     elif ham_folder and spam_folder and not table:
-        if ham_folder == spam_folder:
-            raise InputError("the ham folder and the spam folder must differ")
-        mail = read_folders(spark, {ham_folder: HAM, spam_folder: SPAM})
+        mail = read_folders(spark, class_folders(ham_folder, spam_folder), charsets)
     else:
         raise InputError("give either a table, or a ham folder and a spam folder")
-    return mail.withColumnRenamed("file_path", "msg_id").select("msg_id", "label", "raw")
+    return _in_shape(mail, "label")
 
 
 def incoming_input(
     spark: SparkSession,
     table: str | None = None,
-    folder: str | None = None,
+    folder: str | Sequence[str] | None = None,
     files: MessageFiles | None = None,
+    charsets: CharsetNames = None,
 ) -> DataFrame:
     """Mail to classify as ``msg_id, raw``, with ``mailbox_id`` if the source has it."""
     if bool(table) + bool(folder) + (files is not None) != 1:
         raise InputError("give either a table or a mail folder or message files")
     if table:
-        mail = _read_mail_table(spark, table, SCHEMAS["inbox_mail"])
+        mail = _read_mail_table(spark, table, SCHEMAS["inbox_mail"], charsets)
     elif folder:
-        mail = read_folders(spark, {folder: None})
+        folders = dict.fromkeys([folder] if isinstance(folder, str) else folder)
+        if len({Location(spark, path).name for path in folders}) < len(folders):
+            raise InputError("the folders' own names must differ, as they identify the messages")
+        mail = read_folders(spark, folders, charsets)
     else:
-        mail = read_files(_path_table(spark, files).distinct())
+        mail = read_files(_path_table(spark, files).distinct(), charsets=charsets)
+    return _in_shape(mail, "mailbox_id")
+
+
+def _in_shape(mail: DataFrame, column: str) -> DataFrame:
     mail = mail.withColumnRenamed("file_path", "msg_id")
-    return mail.select(*(name for name in ("msg_id", "mailbox_id", "raw") if name in mail.columns))
+    return mail.select(*(it for it in ("msg_id", column, "charset", "raw") if it in mail.columns))
 
 
 def _path_table(spark: SparkSession, files: MessageFiles) -> DataFrame:
@@ -71,7 +86,11 @@ def _path_table(spark: SparkSession, files: MessageFiles) -> DataFrame:
     return small_table(spark, zip(paths), "file_path string")
 
 
-def _read_mail_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_mail_table(
+    spark: SparkSession, path: str, schema: str, charsets: CharsetNames
+) -> DataFrame:
+    if charsets:
+        raise InputError("charsets are for message files; the text in a table is decoded already")
     published = Snapshot.latest(spark, path)
     if published.version:
         return published.table(MESSAGES_TABLE)

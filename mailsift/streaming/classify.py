@@ -15,12 +15,15 @@ from mailsift.models.word import WordModel
 from mailsift.operators.records import first_subjects, with_tokens
 from mailsift.plans import VERDICTS_TABLE
 from mailsift.plans.routing import LAYOUT, not_yet_filed
-from mailsift.sources.folders import existing_folder, read_files
+from mailsift.sources.charsets import CharsetNames, Charsets
+from mailsift.sources.folders import with_text
+from mailsift.sources.listing import existing_folder
 from mailsift.sources.mail import MESSAGES_TABLE
+from mailsift.sources.manifest import FILES_TABLE, Arrivals
 from mailsift.sources.scratch import scratch_scope
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import checkpoint_path, days_of, publish_batches, stored_batch
-from mailsift.streaming.listings import folder_listings
+from mailsift.streaming.batches import checkpoint_path, days_of, publish_batches
+from mailsift.streaming.listings import folder_signals
 
 HOURS_TABLE = "hours"
 
@@ -43,33 +46,39 @@ def word_verdicts(model: WordModel, mail: DataFrame, output_path: str) -> DataSt
 
 
 def file_verdicts(
-    model: WordModel, folder: str, output_path: str, max_batch_bytes: int = 64 << 30
+    model: WordModel,
+    folder: str,
+    output_path: str,
+    max_batch_bytes: int = 64 << 30,
+    charsets: CharsetNames = None,
 ) -> DataStreamWriter:
     """Watch a mail folder, and append one verdict for each message file that appears in it.
 
-    The verdict table is the only memory of what has been done: a file is new if the table lacks
-    its path, however old the file is. A backlog is published in batches of about
-    ``max_batch_bytes``, so a stop loses the work on one of them at most.
+    A manifest that is published with the verdicts is the only memory of what has been done: a file
+    is new if it lacks the name, however old the file is. A backlog is published in batches of about
+    ``max_batch_bytes``, so a stop loses the work on one of them at most. An output without a
+    manifest is replaced.
     """
     spark = model.terms.sparkSession
-    watched = existing_folder(spark, folder)
+    watched, decoding = existing_folder(spark, folder), Charsets.of(charsets)
 
-    def catch_up(listing: DataFrame, _: int) -> None:
+    def catch_up(_signal: DataFrame, _batch_id: int) -> None:
         output = Snapshot.latest(spark, output_path)
-        if VERDICTS_TABLE in output:
-            listing = listing.join(output.table(VERDICTS_TABLE), "file_path", "left_anti")
+        if first_look := FILES_TABLE not in output:
+            output = Snapshot.blank(spark, output_path)
         with scratch_scope(spark):
-            new = stored_batch(spark, listing)
-            backlog = new.agg(F.zeroifnull(F.sum("size"))).first()[0]
+            arrivals = Arrivals.find(output, watched.path)
+            backlog = arrivals.new.agg(F.zeroifnull(F.sum("size"))).first()[0]
             # The first look publishes even nothing, so that readers find a table.
-            batches = max(math.ceil(backlog / max_batch_bytes), int(VERDICTS_TABLE not in output))
-            for number in range(batches):
-                paths = new.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == number)
-                mail = read_files(paths, watched.parent.path).toDF("msg_id", "raw")
-                verdicts = model.classify(mail).withColumnRenamed("msg_id", "file_path")
-                output = output.append(VERDICTS_TABLE, verdicts).compact().publish()
-
-    writer = folder_listings(watched).writeStream
+            batches = max(math.ceil(backlog / max_batch_bytes), int(first_look))
+            for part in (arrivals.part(number, batches) for number in range(batches)):
+                mail = with_text(part.new.selectExpr("path", "file_path AS msg_id"), decoding)
+                verdicts = model.classify(mail.select("msg_id", "raw"))
+                verdicts = verdicts.withColumnRenamed("msg_id", "file_path")
+                draft = part.recorded_in(output.append(VERDICTS_TABLE, verdicts))
+                output = draft.compact().publish()
+
+    writer = folder_signals(watched).writeStream
     return writer.option("checkpointLocation", checkpoint_path(output_path)).foreachBatch(catch_up)
 
 

@@ -1,43 +1,40 @@
-"""A streaming source that lists a mail folder whenever it has changed.
+"""A streaming source that says when a mail folder is worth another look.
 
 Spark's own file source remembers every name that it has seen in the memory of the submitting
 process, or else passes over files with an old modification time, as mail that is moved in has.
-This source remembers nothing but a marker of the folder's state; its reader decides what is new.
+This source remembers nothing but a marker of the folder's state, and never lists it. Its reader
+finds what is new with the help of a manifest (see ``sources.manifest``).
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-import zlib
 from collections.abc import Iterator
-from itertools import batched
 
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from mailsift.sources.files import HIDDEN_PREFIXES, Location
+from mailsift.sources.files import Location
 from mailsift.sources.task_files import file_system
 
-_NAMES_AT_ONCE = 10_000
-
 # On these file systems, a folder's modification time changes whenever a file is added.
 _DATED_FOLDERS = ("local", "hdfs")
 
 
-def folder_listings(folder: Location) -> DataFrame:
-    """A stream whose every batch has the ``file_path`` and ``size`` of all a folder's messages.
+def folder_signals(folder: Location, seconds: float = 10) -> DataFrame:
+    """A stream with a row whenever a folder has changed, or on object stores every few ``seconds``.
 
     Files must appear whole: written elsewhere or under a hidden name, and then renamed.
     """
-    source = _listing_source(*file_system(folder.path), folder.name)
+    source = _signal_source(*file_system(folder.path), seconds)
     folder.spark.dataSource.register(source)
     return folder.spark.readStream.format(source.name()).load()
 
 
-def _listing_source(system: FileSystem, path: str, folder_name: str) -> type[DataSource]:
+def _signal_source(system: FileSystem, path: str, seconds: float) -> type[DataSource]:
     """The source for one folder.
 
     Spark polls it in a process that gets no shipped packages. So its classes are local, which
@@ -45,11 +42,6 @@ def _listing_source(system: FileSystem, path: str, folder_name: str) -> type[Dat
     """
     format_name = f"mail_folder_{uuid.uuid4().hex}"
 
-    def messages() -> Iterator[FileInfo]:
-        for file in system.get_file_info(FileSelector(path)):
-            if file.is_file and file.size and not file.base_name.startswith(HIDDEN_PREFIXES):
-                yield file
-
     class Reader(DataSourceStreamReader):
         def initialOffset(self) -> dict:
             return {"marker": ""}
@@ -57,25 +49,23 @@ def _listing_source(system: FileSystem, path: str, folder_name: str) -> type[Dat
         def latestOffset(self) -> dict:
             if system.type_name in _DATED_FOLDERS:
                 return {"marker": str(system.get_file_info(path).mtime_ns)}
-            return {"marker": str(sum(zlib.crc32(file.path.encode()) for file in messages()))}
+            return {"marker": str(time.time() // seconds)}
 
         def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-            return [InputPartition(0)]
+            return [InputPartition(end["marker"])]
 
-        def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-            for files in batched(messages(), _NAMES_AT_ONCE):
-                paths = [f"{folder_name}/{file.base_name}" for file in files]
-                yield pa.record_batch({"file_path": paths, "size": [file.size for file in files]})
+        def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
+            yield (partition.value,)
 
-    class Listings(DataSource):
+    class Signals(DataSource):
         @classmethod
         def name(cls) -> str:
             return format_name
 
         def schema(self) -> str:
-            return "file_path string, size bigint"
+            return "marker string"
 
         def streamReader(self, schema: StructType) -> DataSourceStreamReader:
             return Reader()
 
-    return Listings
+    return Signals
