@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailsift.functions.text import evaluate_once
+
+# The constants of 32-bit MurmurHash3, and the seed that Spark ML gives it.
+_BLOCK_FACTORS = (0xCC9E2D51, 0x1B873593)
+_BLOCK_OFFSET = 0xE6546B64
+_FINAL_FACTORS = (0x85EBCA6B, 0xC2B2AE35)
+_MURMUR_SEED = 42
+
 # 13 hex digits are 52 bits, the most whole digits that a double holds exactly.
 _DRAW_DIGITS = 13
 
@@ -14,9 +22,38 @@ def string_hash(text: Column | str) -> Column:
     return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int")
 
 
-def bucket_of(text: Column | str, buckets: int) -> Column:
-    """The feature bucket of a non-null text, from 0 to ``buckets - 1``."""
-    return F.pmod(string_hash(text), F.lit(buckets))
+def murmur3_hash(text: Column | str) -> Column:
+    """MurmurHash3 of a text's UTF-8 in signed 32 bits, as Spark ML's ``HashingTF`` has it.
+
+    SQL's ``hash`` is a variant that differs whenever the bytes are not a multiple of four.
+    """
+
+    def with_block(state: Column, digits: Column) -> Column:
+        return evaluate_once(
+            state.bitwiseXOR(_scrambled(digits)),
+            lambda mixed: (_rotated(mixed, 13) * 5 + _BLOCK_OFFSET) % 2**32,
+        )
+
+    def finished(state: Column) -> Column:
+        for bits, factor in zip((16, 13, 16), (*_FINAL_FACTORS, 1)):
+            state = _times(state.bitwiseXOR(F.shiftright(state, bits)), factor)
+        return F.shiftright(F.shiftleft(state, 32), 32).cast("int")
+
+    def hashed(digits: Column) -> Column:
+        blocks = F.regexp_extract_all(digits, F.lit(".{8}"), 0)
+        state = F.aggregate(blocks, F.lit(_MURMUR_SEED).cast("bigint"), with_block)
+        state = state.bitwiseXOR(_scrambled(F.right(digits, F.length(digits) % 8)))
+        return evaluate_once(state.bitwiseXOR(F.shiftright(F.length(digits), 1)), finished)
+
+    return evaluate_once(F.hex(text), hashed)
+
+
+HASHES = {"jvm": string_hash, "murmur3": murmur3_hash}
+
+
+def bucket_of(text: Column | str, buckets: int, hashing: str = "jvm") -> Column:
+    """The feature bucket of a non-null text, from 0 to ``buckets - 1``, by one of ``HASHES``."""
+    return F.pmod(HASHES[hashing](text), F.lit(buckets))
 
 
 def seeded_draw(seed: int, *key: Column | str) -> Column:
@@ -26,3 +63,19 @@ def seeded_draw(seed: int, *key: Column | str) -> Column:
     """
     digest = F.md5(F.concat_ws(":", F.lit(seed), *key))
     return F.conv(F.substring(digest, 1, _DRAW_DIGITS), 16, 10).cast("long") / 16**_DRAW_DIGITS
+
+
+def _scrambled(digits: Column) -> Column:
+    """MurmurHash3's step for up to four bytes, given as hex digits with the lowest byte first."""
+    in_order = F.regexp_replace(F.rpad(digits, 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1")
+    product = _times(F.conv(in_order, 16, 10).cast("bigint"), _BLOCK_FACTORS[0])
+    return evaluate_once(product, lambda word: _times(_rotated(word, 15), _BLOCK_FACTORS[1]))
+
+
+def _times(word: Column, factor: int) -> Column:
+    # As a signed 32-bit number the factor gives the same low bits, and no overflow.
+    return (word * ((factor + 2**31) % 2**32 - 2**31)).bitwiseAND(2**32 - 1)
+
+
+def _rotated(word: Column, bits: int) -> Column:
+    return F.shiftleft(word, bits) % 2**32 + F.shiftright(word, 32 - bits)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mailsift.errors import InputError, OutputExistsError, TrainingDataError
 from mailsift.functions.arrays import sum_at
-from mailsift.functions.hashing import bucket_of
+from mailsift.functions.hashing import HASHES, bucket_of
 from mailsift.functions.text import split_at_spaces, split_keeping_gaps
 from mailsift.functions.verdicts import as_number, decide, margin
 from mailsift.labels import CLASSES, HAM, SPAM
@@ -40,18 +40,24 @@ class HashedFeatures:
 
     With ``compat``, training hashes the whole subject as one term while classifying hashes its
     words, as the legacy filter did. The two then agree only by collision.
+
+    ``hashing`` is "jvm", the legacy filter's string hash, or "murmur3", which gives the buckets of
+    Spark ML's ``HashingTF``.
     """
 
     buckets: int = DEFAULT_BUCKETS
     compat: bool = False
+    hashing: str = "jvm"
 
     def __post_init__(self) -> None:
         if not 1 <= self.buckets <= MAX_BUCKETS:
             raise InputError(f"buckets must lie between 1 and {MAX_BUCKETS}, not {self.buckets}")
+        if self.hashing not in HASHES:
+            raise InputError(f"hashing must be one of {list(HASHES)}, not {self.hashing!r}")
 
     def bucket(self, text: Column | str) -> Column:
         """The bucket of one non-null text."""
-        return bucket_of(text, self.buckets)
+        return bucket_of(text, self.buckets, self.hashing)
 
     def for_training(self, subject: Column | str) -> Column:
         """The buckets that a subject is trained and evaluated with, one per occurrence."""
