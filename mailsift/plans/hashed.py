@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from mailsift.models.hashed import (
     vacant_model_folder,
 )
 from mailsift.operators.metrics import accuracy
-from mailsift.operators.records import distinct_subjects, labeled_only
+from mailsift.operators.reading import CharsetCounts, MessageTally
 from mailsift.operators.sampling import DEFAULT_SEED, TEST, TRAIN, on_side, split_by_chance
 from mailsift.plans import VERDICTS_TABLE
+from mailsift.sources.charsets import CharsetNames
 from mailsift.sources.files import Location
 from mailsift.sources.mail import MessageFiles, incoming_input, labeled_input
 from mailsift.sources.snapshots import publish_table
 from mailsift.sources.text_files import write_text_files
+from mailsift.sources.text_parts import read_text_parts, write_text_parts
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +44,20 @@ class HashedBuild:
     subjects: DataFrame
     # The percentage of test subjects that the model gets right; None if all of them trained.
     accuracy_pct: float | None
+    # The messages per class and charset, if charsets were given.
+    charsets_read: CharsetCounts
+
+
+def write_subject_parts(subjects: DataFrame, path: str) -> None:
+    """Write any number of subjects as lines in the folders ham and spam, in place of older ones."""
+    folder = Location(subjects.sparkSession, path)
+    write_text_parts(subjects.select("label", "subject"), folder, CLASSES)
+
+
+def read_subject_parts(spark: SparkSession, path: str) -> DataFrame:
+    """``subject, label`` for each line that ``write_subject_parts`` has left in a folder."""
+    lines = read_text_parts(Location(spark, path), CLASSES)
+    return lines.selectExpr("line AS subject", "name AS label")
 
 
 def write_subjects(subjects: DataFrame, path: str) -> DataFrame:
@@ -55,6 +72,11 @@ def write_subjects(subjects: DataFrame, path: str) -> DataFrame:
     return read_subjects(spark, path)
 
 
+def has_subject_files(folder: Location) -> bool:
+    """Whether a folder has both ham.txt and spam.txt."""
+    return all((folder / (label + LIST_SUFFIX)).is_file() for label in CLASSES)
+
+
 def read_subjects(spark: SparkSession, path: str) -> DataFrame:
     """``subject, label`` for each line of the two subject lists in a folder."""
 
@@ -78,20 +100,21 @@ def build_hashed_model(
     smoothing: float = 1.0,
     compat: bool = False,
     seed: int = DEFAULT_SEED,
+    hashing: str = "jvm",
+    charsets: CharsetNames = None,
 ) -> HashedBuild:
     """Build a hashed model from a random share of the distinct subjects, and test it on the rest.
 
-    The subjects are also written as text, by default inside the model's folder. An existing
-    model is never replaced.
+    The subjects are also written as text per class, by default inside the model's folder. An
+    existing model is never replaced.
     """
-    features = HashedFeatures(buckets, compat)
+    features, tally = HashedFeatures(buckets, compat, hashing), MessageTally(charsets)
     vacant_model_folder(spark, model_path)
-    mail = labeled_only(labeled_input(spark, table, ham_folder, spam_folder))
-    messages_read = dict.fromkeys(CLASSES, 0) | dict(mail.groupBy("label").count().collect())
-    logger.info("messages read per class: %s", messages_read)
+    mail = labeled_input(spark, table, ham_folder, spam_folder, charsets)
+    subjects = tally.stage_subjects(mail, compat)
+    logger.info("messages read per class: %s", tally.by_charset() or tally.by_class())
 
-    subjects_path = subjects_path or f"{model_path}/{SUBJECTS_TABLE}"
-    subjects = write_subjects(distinct_subjects(mail, compat), subjects_path)
+    write_subject_parts(subjects, subjects_path or f"{model_path}/{SUBJECTS_TABLE}")
     split = split_by_chance(subjects, ["subject"], train_share, seed)
     model = HashedModel.fit(on_side(split, TRAIN), features, smoothing)
     tested = model.score(on_side(split, TEST), as_trained=True)
@@ -100,7 +123,8 @@ def build_hashed_model(
 
     model.save(spark, model_path)
     logger.info("hashed model saved at %s; holdout accuracy %s%%", model_path, accuracy_pct)
-    return HashedBuild(model, messages_read, model.score(split, as_trained=True), accuracy_pct)
+    scored = model.score(split, as_trained=True)
+    return HashedBuild(model, tally.by_class(), scored, accuracy_pct, tally.by_charset())
 
 
 def classify_with_hashed_model(
@@ -109,10 +133,11 @@ def classify_with_hashed_model(
     output_path: str,
     *,
     table: str | None = None,
-    folder: str | None = None,
+    folder: str | Sequence[str] | None = None,
     files: MessageFiles | None = None,
+    charsets: CharsetNames = None,
 ) -> DataFrame:
-    """Classify a table, a folder or named files with a saved model, and publish the verdicts."""
+    """Classify a table, folders or named files with a saved model, and publish the verdicts."""
     model = HashedModel.load(spark, model_path)
-    verdicts = model.classify(incoming_input(spark, table, folder, files))
+    verdicts = model.classify(incoming_input(spark, table, folder, files, charsets))
     return publish_table(verdicts, output_path, VERDICTS_TABLE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
 
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.errors import InputError, UnknownTermError
 from mailsift.models.word import WordModel
 from mailsift.operators.metrics import accuracy
-from mailsift.operators.records import training_records
+from mailsift.operators.reading import CharsetCounts, MessageTally, charsets_by_folder
 from mailsift.plans import VERDICTS_TABLE
+from mailsift.sources.charsets import CharsetNames
 from mailsift.sources.mail import MessageFiles, incoming_input, labeled_input
-from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot, publish_table
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ class WordBuild:
 
     model: WordModel
     accuracy: float
+    messages_read: dict[str, int]
+    # The messages per class and charset, if charsets were given.
+    charsets_read: CharsetCounts
 
 
 def build_word_model(
@@ -39,17 +43,26 @@ def build_word_model(
     spam_folder: str | None = None,
     compat: bool = False,
     as_text: bool = False,
+    charsets: CharsetNames = None,
+    term_buckets: int = 0,
 ) -> WordBuild:
     """Build a word model from a table or from two class folders, in place of any older one.
 
-    The model is saved as a folder, or with ``as_text`` as one file in the exchange format.
+    The model is saved as a folder, or with ``as_text`` as one file in the exchange format. Each
+    message file is decoded by the first of ``charsets`` that fits it. For ``term_buckets``, see
+    ``WordModel.from_counts``.
     """
-    mail = labeled_input(spark, table, ham_folder, spam_folder)
-    records = stage(training_records(mail, compat), "records")
-    model = WordModel.fit(records, compat, None if as_text else model_path)
+    if as_text and term_buckets:
+        raise InputError("a model that is one text file has no buckets")
+    tally = MessageTally(charsets)
+    mail = labeled_input(spark, table, ham_folder, spam_folder, charsets)
+    records = tally.stage_records(mail, compat)
+    logger.info("messages read per class: %s", tally.by_charset() or tally.by_class())
+    model = WordModel.fit(records, compat, None if as_text else model_path, term_buckets)
     if as_text:
         model.export_text(model_path)
-    build = WordBuild(model, accuracy(model.score_training_records(records)))
+    share_right = accuracy(model.score_training_records(records))
+    build = WordBuild(model, share_right, tally.by_class(), tally.by_charset())
     logger.info("word model saved at %s; training accuracy %.4f", model_path, build.accuracy)
     return build
 
@@ -60,25 +73,36 @@ def classify_with_word_model(
     output_path: str,
     *,
     table: str | None = None,
-    folder: str | None = None,
+    folder: str | Sequence[str] | None = None,
     files: MessageFiles | None = None,
     unknown: UnknownPolicy = "score",
     compat_text: bool = False,
+    charsets: CharsetNames = None,
 ) -> DataFrame:
-    """Classify a table, a folder or named files with a saved model, and publish the verdicts.
+    """Classify a table, folders or named files with a saved model, and publish the verdicts.
 
     ``unknown`` says what a word that the model has never seen does. "score" gives it a count
     of 0. "hold" sets its message aside: the verdicts are then partitioned by ``status``.
-    "fail" stops the job before anything is published.
+    "fail" stops the job before anything is published. With ``charsets``, each verdict says which of
+    them decoded its file.
     """
     if unknown not in get_args(UnknownPolicy):
         raise InputError(f"unknown must be one of {get_args(UnknownPolicy)}, not {unknown!r}")
     model = WordModel.load(spark, model_path, compat_text)
-    mail = incoming_input(spark, table, folder, files)
+    mail = incoming_input(spark, table, folder, files, charsets)
     if unknown == "score":
-        return publish_table(model.classify(mail), output_path, VERDICTS_TABLE)
+        verdicts = publish_table(model.classify(mail), output_path, VERDICTS_TABLE)
+    else:
+        verdicts = _publish_strictly(model, mail, output_path, unknown)
+    if folder and charsets:
+        logger.info("messages read per folder: %s", charsets_by_folder(verdicts))
+    return verdicts
+
 
-    draft = Snapshot.blank(spark, output_path)
+def _publish_strictly(
+    model: WordModel, mail: DataFrame, output_path: str, unknown: UnknownPolicy
+) -> DataFrame:
+    draft = Snapshot.blank(mail.sparkSession, output_path)
     draft = draft.put(VERDICTS_TABLE, model.classify_strictly(mail), ["status"])
     verdicts = draft.table(VERDICTS_TABLE)
     if unknown == "fail" and (held := verdicts.where("status = 'unknown_term'").first()):

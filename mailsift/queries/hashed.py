@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.labels import HAM, SPAM
 from mailsift.models.hashed import HashedFeatures, HashedModel
+from mailsift.models.ml_stages import SubjectClassifier
+from mailsift.operators.records import distinct_messages
 from mailsift.plans import hashed as jobs
 from mailsift.queries.shared import INBOX, corpus_subjects, saved_hashed_model, unpacked_mail_files
 from mailsift.sources.scratch import scratch_path
-from mailsift.sources.tables import table_path
+from mailsift.sources.tables import read_tables, table_path
 
 _VERDICT_COLUMNS = ("subject", "log_spam", "log_ham", "prediction", "verdict")
 _HOLDOUT_COLUMNS = ("side", "log_spam", "log_ham", "verdict", "accuracy_pct")
@@ -39,6 +42,22 @@ def classify_hashed_model_compat(spark: SparkSession, data_dir: str) -> DataFram
     return _classify(spark, data_dir, saved_hashed_model(spark, data_dir, compat=True))
 
 
+def classify_murmur_hashed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and use a hashed model whose buckets are those of Spark ML's ``HashingTF``."""
+    model, table = scratch_path(spark, "model"), table_path(data_dir, "labeled_mail")
+    jobs.build_hashed_model(spark, model, table=table, train_share=1, hashing="murmur3")
+    return _classify(spark, data_dir, model)
+
+
+def classify_with_ml_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the hashed model in a Spark ML pipeline, save it, and classify with it as loaded."""
+    labeled, inbox = read_tables(spark, data_dir, "labeled_mail", "inbox_mail")
+    path = scratch_path(spark, "pipeline")
+    Pipeline(stages=[SubjectClassifier()]).fit(labeled).save(path)
+    verdicts = PipelineModel.load(path).transform(inbox)
+    return distinct_messages(verdicts.select("msg_id", *_VERDICT_COLUMNS))
+
+
 def hashed_folders_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """From class folders to a saved hashed model, and from that to an inbox folder's verdicts."""
     root, model = unpacked_mail_files(spark, data_dir), scratch_path(spark, "model")
@@ -53,7 +72,9 @@ def hashed_folders_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_subjects_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the distinct cleaned subjects as text per class, and list them as read back."""
-    return jobs.write_subjects(corpus_subjects(spark, data_dir), scratch_path(spark, "subjects"))
+    path = scratch_path(spark, "subjects")
+    jobs.write_subject_parts(corpus_subjects(spark, data_dir), path)
+    return jobs.read_subject_parts(spark, path)
 
 
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ CLASSIFY_HASHED_MODEL = query(MAIL, hashed_verdicts("hashed"), _VERDICTS)
 
 CLASSIFY_HASHED_MODEL_COMPAT = query(MAIL, hashed_verdicts("hashed", compat=True), _VERDICTS)
 
+CLASSIFY_WITH_ML_PIPELINE = CLASSIFY_HASHED_MODEL
+
 WRITE_SUBJECTS_BY_CLASS = query(
     MAIL, hashed_inputs("hashed"), "SELECT subject, label FROM hashed_subjects"
 )

@@ -19,6 +19,7 @@ from mailsift.queries.shared import (
     unpacked_mail_files,
     word_model,
 )
+from mailsift.session import parallelism
 from mailsift.sources.files import Location
 from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.model_text import HEADER_FIELDS, term_lines
@@ -26,6 +27,8 @@ from mailsift.sources.scratch import scratch_path
 from mailsift.sources.snapshots import read_published
 from mailsift.sources.tables import read_table, read_tables, small_table, table_path
 
+MAIL_CHARSETS = ("UTF-8", "ISO-8859-1")
+
 
 def build_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the word model; list its terms with its statistics and training accuracy."""
@@ -49,6 +52,14 @@ def classify_word_model_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("msg_id", "subject", "score_spam", "score_ham", "verdict")
 
 
+def classify_with_bucketed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify with a word model saved in hash buckets, which is never shuffled however large."""
+    model, table = scratch_path(spark, "model"), table_path(data_dir, "labeled_mail")
+    jobs.build_word_model(spark, model, table=table, term_buckets=parallelism(spark))
+    verdicts = _classify(spark, data_dir, model)
+    return verdicts.select("msg_id", "subject", "log_spam", "log_ham", "verdict")
+
+
 def lookup_saved_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify strictly, holding back each message with a word that the model has never seen."""
     verdicts = _classify(spark, data_dir, saved_word_model(spark, data_dir), unknown="hold")
@@ -93,6 +104,21 @@ def word_folders_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr("msg_id AS file_path", "subject", "log_spam", "log_ham", "verdict")
 
 
+def mixed_charset_folders_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on and classify folders of UTF-8 and Latin-1 files, keeping their accented letters."""
+    root, model = unpacked_mail_files(spark, data_dir), scratch_path(spark, "model")
+    ham, spam, inbox = (f"{root}/{name}" for name in (HAM, SPAM, INBOX))
+    jobs.build_word_model(spark, model, ham_folder=ham, spam_folder=spam, charsets=MAIL_CHARSETS)
+    output = scratch_path(spark, "verdicts")
+    verdicts = jobs.classify_with_word_model(
+        spark, model, output, folder=[ham, spam, inbox], charsets=MAIL_CHARSETS
+    )
+    label = f"nullif(substring_index(msg_id, '/', 1), '{INBOX}') AS label"
+    return verdicts.selectExpr(
+        "msg_id AS file_path", label, "charset", "subject", "log_spam", "log_ham", "verdict"
+    )
+
+
 def classify_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every archived file, named by its own path, with both saved models."""
     root = f"{unpacked_mail_files(spark, data_dir)}/"

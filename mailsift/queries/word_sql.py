@@ -31,6 +31,8 @@ CLASSIFY_WORD_MODEL = query(
     WORD_VERDICTS, "SELECT msg_id, subject, log_spam, log_ham, verdict FROM verdicts"
 )
 
+CLASSIFY_WITH_BUCKETED_MODEL = CLASSIFY_WORD_MODEL
+
 CLASSIFY_WORD_MODEL_COMPAT = query(
     WORD_MODEL,
     COMPAT_MODEL,
