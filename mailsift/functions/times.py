@@ -16,3 +16,8 @@ def slot_start(timestamp: Column | str, minutes: int = 60) -> Column:
     minute = F.minute(timestamp)
     midnight = F.to_date(timestamp).cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(timestamp), mins=minute - minute % minutes)
+
+
+def minute_number(timestamp: str) -> Column:
+    """The whole minutes from 1970 to a timestamp, which is given as SQL."""
+    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MINUTE")

@@ -54,6 +54,19 @@ def running_totals(
     )
 
 
+def with_previous(rows: DataFrame, by: str, block: Column, value: str) -> DataFrame:
+    """Add as ``previous`` the next smaller ``value`` of each row's group, or null for the least.
+
+    The values of a group must be distinct and not null, and ``block`` must never fall as they rise.
+    """
+    blocked = rows.withColumn("_block", block)
+    carried = F.lag(value).over(Window.partitionBy(by).orderBy("_block")).alias("previous")
+    inside = F.lag(value).over(Window.partitionBy(by, "_block").orderBy(value))
+    greatest = blocked.groupBy(by, "_block").agg(F.max(value).alias(value))
+    joined = blocked.join(greatest.select(by, "_block", carried), [by, "_block"])
+    return joined.withColumn("previous", F.coalesce(inside, "previous")).drop("_block")
+
+
 def with_place(rows: DataFrame, block: Column, order: Sequence[Column | str]) -> DataFrame:
     """Number the rows from 1 as ``place``, and add their number as ``places``."""
     counted = running_totals(rows.withColumn("_row", F.lit(1)), block, order, ["_row"])

@@ -15,7 +15,7 @@ from mailsift.sources.mail import MESSAGES_TABLE
 from mailsift.sources.scratch import scratch_path
 from mailsift.sources.snapshots import Snapshot, read_published
 from mailsift.sources.tables import read_table, read_tables
-from mailsift.streaming import classify, learning, matching
+from mailsift.streaming import adaptive, classify, learning, matching
 from mailsift.streaming.replay import FolderFeed, MailAndReportsFeed, TableFeed, replay
 
 _VERDICT_COLUMNS = ("subject", "log_spam", "log_ham", "verdict")
@@ -80,14 +80,14 @@ def stream_verdicts_with_reports(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_adaptive_filter(
-    spark: SparkSession, data_dir: str, interval: timedelta = timedelta(days=1)
+    spark: SparkSession, data_dir: str, interval: timedelta = timedelta(weeks=1)
 ) -> DataFrame:
-    """Classify mail in order of receipt, while learning from users' reports as they come."""
+    """Classify each arriving message by a model that has learned every report before its time."""
     labeled, *arriving = read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")
     feed, output = MailAndReportsFeed(*arriving, interval), scratch_path(spark, "filter")
-    replay(spark, learning.adaptive_filter(labeled, feed.mail, feed.reports, output), feed)
+    replay(spark, adaptive.adaptive_filter(labeled, feed.mail, feed.reports, output), feed)
     verdicts = read_published(spark, output, VERDICTS_TABLE)
-    return verdicts.select("msg_id", "received_at", "model_version", *_VERDICT_COLUMNS)
+    return verdicts.select("msg_id", "vocab_size", "log_spam", "log_ham", "verdict")
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> TableFeed:

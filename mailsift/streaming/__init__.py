@@ -5,5 +5,5 @@ its checkpoint inside its output folder, so starting it on the same folder resum
 
 No row is ever too late and a repeated delivery can come at any time, so the jobs set no
 watermark. The state that they keep per message is its id, and for the adaptive filter also its
-subjects and its last report.
+subjects and its reports.
 """

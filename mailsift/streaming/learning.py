@@ -1,4 +1,4 @@
-"""Keeping models and training data up to date as mail and reports arrive."""
+"""Keeping models and training data up to date as labelled mail arrives."""
 
 from __future__ import annotations
 
@@ -6,28 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mailsift.models.word import WordModel
 from mailsift.models.word_updates import add_to_model
 from mailsift.operators.counting import count_terms
-from mailsift.operators.feedback import count_changes, relabeled
-from mailsift.operators.records import (
-    cleaned_subjects,
-    first_of_subjects,
-    ham_wins,
-    labeled_only,
-    records_of_subjects,
-    training_records,
-    with_subjects,
-)
-from mailsift.plans import VERDICTS_TABLE
+from mailsift.operators.records import cleaned_subjects, ham_wins, training_records
 from mailsift.plans.hashed import SUBJECTS_TABLE
-from mailsift.sources.files import Location
 from mailsift.sources.scratch import stage
 from mailsift.sources.snapshots import Snapshot
-from mailsift.streaming.batches import publish_batches, stored_batch
-from mailsift.streaming.message_state import message_news
-
-FILED_TABLE = "filed_mail"
+from mailsift.streaming.batches import publish_batches
 
 
 def growing_word_model(labeled: DataFrame, model_path: str) -> DataStreamWriter:
@@ -59,46 +44,3 @@ def distinct_subject_table(labeled: DataFrame, output_path: str) -> DataStreamWr
         return output.upsert(SUBJECTS_TABLE, changed, ["subject"])
 
     return publish_batches(subjects, output_path, step).outputMode("update")
-
-
-def adaptive_filter(
-    labeled: DataFrame, mail: DataFrame, reports: DataFrame, output_path: str
-) -> DataStreamWriter:
-    """Classify a stream of mail with a word model that learns from a stream of reports.
-
-    On its first start, the filter builds its model from the table ``labeled``. Each batch is
-    classified with the model as it stands, and then its reports are learned, so a verdict never
-    profits from a report on its own message. A report that comes before its message waits for
-    it, and a later report undoes an earlier one. Verdicts and model are published together,
-    and ``model_version`` says which model gave a verdict. The output can be loaded as a word model.
-
-    Each message's subjects and last report are keyed state, so a batch reads the vocabulary and
-    the messages that it names, and nothing of the rest of history.
-    """
-    spark = labeled.sparkSession
-    seed = _seeded(labeled, output_path)
-    (filed_folder,) = seed.folders(FILED_TABLE)
-    reader = spark.readStream.schema(seed.table(FILED_TABLE).schema)
-    filed = reader.parquet(Location(spark, filed_folder).pattern)
-
-    def step(output: Snapshot, batch: DataFrame) -> Snapshot:
-        news = stored_batch(spark, batch)
-        arrivals = first_of_subjects(news.where("received_at IS NOT NULL"))
-        arrivals = arrivals.select("msg_id", "received_at", "subject", "tokens")
-        verdicts = WordModel.of_snapshot(output).score(arrivals).drop("token_count")
-        verdicts = verdicts.withColumn("model_version", F.lit(output.version))
-        changes = stage(count_changes(records_of_subjects(relabeled(news))), "count-changes")
-        return add_to_model(output.append(VERDICTS_TABLE, verdicts), changes)
-
-    return publish_batches(message_news(filed, with_subjects(mail), reports), output_path, step)
-
-
-def _seeded(labeled: DataFrame, output_path: str) -> Snapshot:
-    output = Snapshot.latest(labeled.sparkSession, output_path)
-    if output.version:
-        return output
-    output = output.put(FILED_TABLE, with_subjects(labeled.select("msg_id", "label", "raw")))
-    records = records_of_subjects(labeled_only(output.table(FILED_TABLE)))
-    seeded = add_to_model(output, count_terms(records))
-    WordModel.of_snapshot(seeded).checked()
-    return seeded.publish()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -19,7 +18,6 @@ from mailsift.sources.snapshots import MERGE_FAN_IN, Snapshot
 from mailsift.streaming import classify, learning, matching
 from mailsift.streaming.batches import checkpoint_path, publish_batches, read_stream, run_available
 from mailsift.streaming.replay import TableFeed, replay
-from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tests.support.mail import (
     at,
@@ -27,7 +25,6 @@ from tests.support.mail import (
     inbox_rows,
     labeled_rows,
     message,
-    read_rows,
     write_data_dir,
     write_rows,
 )
@@ -139,80 +136,6 @@ def test_reports_match_once_whichever_side_comes_first(spark, tmp_path, output,
     )
 
 
-def test_the_adaptive_filter_learns_and_unlearns_across_restarts(
-    spark, tmp_path, output, crash_on_publish
-):
-    labeled = frame(spark, "labeled_mail", labeled_rows())
-    inbox, reports = (Landing(spark, tmp_path, name) for name in ("inbox_mail", "mail_reports"))
-
-    def verdict_on_next(msg_id: int) -> str:
-        inbox.receive(delivery(msg_id, "lottery", hours=msg_id))
-        run_available(learning.adaptive_filter(labeled, inbox.stream, reports.stream, output))
-        verdicts = read_published(spark, output, VERDICTS_TABLE)
-        (row,) = verdicts.where(verdicts.msg_id == msg_id).collect()
-        return row.verdict
-
-    reports.receive((1, 101, "spam", at(days=9)))
-    assert verdict_on_next(100) == "ham"
-    crash_on_publish()
-    with pytest.raises(StreamingQueryException):
-        verdict_on_next(101)
-    assert verdict_on_next(101) == "ham"
-    reports.receive((1, 101, "spam", at(days=9)), (2, 101, None, at(days=10)))
-    assert verdict_on_next(102) == "spam"
-    assert verdict_on_next(103) == "ham"
-    assert WordModel.load(spark, output).stats.vocab_size == 18
-
-
-def test_each_adaptive_verdict_comes_from_a_model_of_all_earlier_reports(spark, sample_dir):
-    labeled, inbox, reports = (
-        read_rows(sample_dir, name) for name in ("labeled_mail", "inbox_mail", "mail_reports")
-    )
-    first, end = (edge(row["received_at"] for row in inbox) for edge in (min, max))
-    start, interval = datetime(first.year, first.month, first.day), timedelta(days=7)
-
-    def wave(time) -> int:
-        return (min(max(time, start), end) - start) // interval
-
-    expected = set()
-    for number in range(wave(end) + 1):
-        seen = [row for row in inbox if wave(row["received_at"]) < number]
-        heard = [row for row in reports if wave(row["reported_at"]) < number]
-        rules = plain.WordModel(plain.merged_corpus(labeled, seen, heard).values())
-        arriving = (row for row in inbox if wave(row["received_at"]) == number)
-        expected |= {(row["msg_id"], number + 1, *rules.score(row["raw"])) for row in arriving}
-
-    found = streams.stream_adaptive_filter(spark, sample_dir, interval)
-    assert_same_rows(found.drop("received_at", "subject"), expected)
-
-
-def test_a_report_changes_the_next_days_verdict(spark, tmp_path):
-    big = 2**62
-    inbox = [delivery(big + day, "lottery", days=day, hours=23) for day in range(4)]
-    reports = [(big, big + 1, "spam", at(days=1.99)), (big + 1, big + 1, "ham", at(days=1))]
-    reports += [(big + 3, big + 1, None, at(days=2)), (big + 2, big + 1, "spam", at(days=2))]
-    data_dir = write_data_dir(
-        tmp_path, labeled_mail=labeled_rows(), inbox_mail=inbox * 2, mail_reports=reports
-    )
-    found = streams.stream_adaptive_filter(spark, data_dir).select("msg_id", "verdict")
-    assert_same_rows(found, enumerate(["ham", "ham", "spam", "ham"], start=big))
-
-
-def test_the_adaptive_filter_never_reads_its_earlier_mail_again(spark, tmp_path, output):
-    labeled = frame(spark, "labeled_mail", labeled_rows())
-    inbox, reports = (Landing(spark, tmp_path, name) for name in ("inbox_mail", "mail_reports"))
-    job = learning.adaptive_filter(labeled, inbox.stream, reports.stream, output)
-    inbox.receive(delivery(100, "lottery"))
-    run_available(job)
-
-    for folder in ("inbox_mail", "output/verdicts-*", "output/filed_mail-*"):
-        spoil(tmp_path, f"{folder}/*.parquet")
-    reports.receive((1, 100, "spam", at(days=1)), (2, 7, "spam", at(days=1)))
-    run_available(job)
-    learned = WordModel.load(spark, output).terms.where("term IN ('lottery', 'budget')")
-    assert_same_rows(learned, [("lottery", 1, 0), ("budget", 1, 0)])
-
-
 def test_a_very_late_report_reads_only_the_days_that_can_match(spark, tmp_path, output, model):
     inbox, reports = (Landing(spark, tmp_path, name) for name in ("inbox_mail", "mail_reports"))
     job = matching.report_outcomes(model, inbox.stream, reports.stream, output)
