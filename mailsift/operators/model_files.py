@@ -111,32 +111,43 @@ def merged_counts(files: DataFrame) -> DataFrame:
     return occurring(terms.groupBy("term").agg(*summed_counts(), F.expr("count(*) AS models")))
 
 
-def refreshed_lines(parsed: DataFrame, learned: DataFrame) -> DataFrame:
+def refreshed_lines(parsed: DataFrame, learned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``model_id, place, line`` of usable files after adding ``learned`` counts per model.
 
     The header is one row, with the lowest ``place``. Its sizes grow from the values as written
-    by the terms that are new to a class or to the file. A number stops at the greatest that the
-    format allows, so that a usable file stays usable.
+    by the terms that are new to a class or to the file. A model with a number that the format
+    cannot hold gets no lines; the second result has its ``model_id`` and the ``reason``.
     """
-
-    def capped(name: str, number: str) -> str:
-        return f"least({number}, {GREATEST_COUNT}) AS {name}"
-
     counts = [f"{label}_count" for label in CLASSES]
     old = model_terms(parsed).withColumnsRenamed({name: f"old_{name}" for name in counts})
     terms = old.join(learned, ["model_id", "term"], "full").selectExpr(
         "model_id",
         "term",
-        *(capped(name, f"ifnull(old_{name}, 0) + ifnull({name}, 0)") for name in counts),
+        *(f"ifnull(old_{name}, 0) + ifnull({name}, 0) AS {name}" for name in counts),
         *(f"ifnull(old_{c}_count, 0) = 0 AND {c}_count > 0 AS new_{c}_terms" for c in CLASSES),
         "old_spam_count IS NULL AS new_vocab_size",
     )
-    heads = stage(parsed.select("model_id", *SIZE_FIELDS), "old-headers")
-    terms = Lookup.measured(heads, "model_id").matching(stage(terms, "refreshed-terms"))
-    sizes = terms.groupBy("model_id").agg(
-        *(F.expr(capped(name, f"max({name}) + count_if(new_{name})")) for name in SIZE_FIELDS)
+    terms = stage(terms, "refreshed-terms")
+    growth = terms.groupBy("model_id").agg(
+        *(F.expr(f"count_if(new_{name}) AS new_{name}") for name in SIZE_FIELDS),
+        *(F.expr(f"max({name}) AS {name}") for name in counts),
+    )
+    reasons = (
+        F.when(F.col(name) > GREATEST_COUNT, F.format_string(f"{name} would be %d", name))
+        for name in (*SIZE_FIELDS, *counts)
+    )
+    heads = (
+        parsed.select("model_id", *SIZE_FIELDS)
+        .join(growth, "model_id")
+        .withColumns({name: F.expr(f"{name} + new_{name}") for name in SIZE_FIELDS})
+        .select("model_id", *SIZE_FIELDS, F.coalesce(*reasons).alias("reason"))
     )
+    heads = stage(heads, "new-headers")
+    fitting = heads.where("reason IS NULL")
     priors = {f"p_{c}": F.expr(f"{c}_terms / (spam_terms + ham_terms)") for c in CLASSES}
-    header = sizes.withColumns(priors).select("model_id", F.lit(0), header_lines())
-    body = terms.select("model_id", F.lit(1), term_line())
-    return header.union(body).toDF("model_id", "place", "line")
+    header = fitting.withColumns(priors).select("model_id", F.lit(0), header_lines())
+    body = Lookup.measured(fitting.select("model_id"), "model_id").matching(terms)
+    lines = header.union(body.select("model_id", F.lit(1), term_line()))
+    reason = F.concat("reason", F.lit(", which a model file cannot hold")).alias("reason")
+    overflowing = heads.where("reason IS NOT NULL").select("model_id", reason)
+    return lines.toDF("model_id", "place", "line"), overflowing

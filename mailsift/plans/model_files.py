@@ -47,6 +47,8 @@ class Refresh:
 
     files: DataFrame
     unusable_models: int
+    # ``model_id, reason`` of the models that were not written, because a number grew too large.
+    overflowing: DataFrame
 
 
 def import_model_files(files: DataFrame, output_path: str) -> Snapshot:
@@ -86,8 +88,9 @@ def refresh_model_files(
 ) -> Refresh:
     """Teach each usable model the judged mail of its mailboxes, and write it as MODEL_ID.txt.
 
-    A model that learns no token is not written. Each file follows from the inputs alone and
-    replaces an older one in one step, so a run can be repeated without counting anything twice.
+    A model that learns no token is not written, and one that outgrows the format is reported
+    instead. Each file follows from the inputs alone and replaces an older one in one step, so a
+    run can be repeated without counting anything twice.
     """
     parsed = model_files.headers(files)
     unusable = model_files.unusable(parsed).count()
@@ -96,9 +99,13 @@ def refresh_model_files(
     teaching = with_mailbox(judged(messages, reports), mailboxes, "model_id")
     learned = stage(count_terms(records_of_subjects(teaching), "model_id"), "learned")
     learners = Lookup.measured(learned.select("model_id").distinct(), "model_id")
-    lines = model_files.refreshed_lines(model_files.usable(learners.matching(parsed)), learned)
+    taught = model_files.usable(learners.matching(parsed))
+    lines, overflowing = model_files.refreshed_lines(taught, learned)
+    for model_id, reason in overflowing.toLocalIterator():
+        logger.warning("model %d is not written: %s", model_id, reason)
 
     named = lines.select(F.concat("model_id", F.lit(".txt")), "place", "line")
     written = read_files(write_many_text_files(named, output_path), output_path)
     texts = written.selectExpr("bigint(substring_index(file_path, '.', 1)) AS model_id", "raw")
-    return Refresh(stage(texts.withColumnRenamed("raw", "model_text"), "refreshed"), unusable)
+    refreshed = stage(texts.withColumnRenamed("raw", "model_text"), "refreshed")
+    return Refresh(refreshed, unusable, overflowing)

@@ -127,20 +127,21 @@ teaching AS (
     f"""
 refreshed AS (
     SELECT model, term, coalesce(o.spam_count, 0) AS old_spam, coalesce(o.ham_count, 0) AS old_ham,
-           least(old_spam + coalesce(t.spam_count, 0), {_NINES}) AS spam,
-           least(old_ham + coalesce(t.ham_count, 0), {_NINES}) AS ham, o.term ISNULL AS is_new
+           old_spam + coalesce(t.spam_count, 0) AS spam,
+           old_ham + coalesce(t.ham_count, 0) AS ham, o.term ISNULL AS is_new
     FROM (FROM file_terms SEMI JOIN taught_terms USING (model)) o
     FULL JOIN taught_terms t USING (model, term)),
 grown AS (
     SELECT model,
-           least(max(spam_terms) + count(*) FILTER (old_spam = 0 AND spam > 0), {_NINES})
-               AS spam_terms,
-           least(max(ham_terms) + count(*) FILTER (old_ham = 0 AND ham > 0), {_NINES}) AS ham_terms,
-           least(max(vocab_size) + count(*) FILTER (is_new), {_NINES}) AS vocab_size
-    FROM refreshed JOIN file_stats USING (model) GROUP BY model)""",
+           max(s.spam_terms) + count(*) FILTER (old_spam = 0 AND spam > 0) AS spam_terms,
+           max(s.ham_terms) + count(*) FILTER (old_ham = 0 AND ham > 0) AS ham_terms,
+           max(s.vocab_size) + count(*) FILTER (is_new) AS vocab_size,
+           max(greatest(spam, ham)) AS most
+    FROM refreshed JOIN file_stats s USING (model) GROUP BY model),
+fitting AS (FROM grown WHERE greatest(spam_terms, ham_terms, vocab_size, most) <= {_NINES})""",
     """
 SELECT model AS model_id, term, spam AS spam_count, ham AS ham_count,
        spam_terms, ham_terms, vocab_size, spam_terms / (spam_terms + ham_terms) AS p_spam,
        ham_terms / (spam_terms + ham_terms) AS p_ham
-FROM refreshed JOIN grown USING (model)""",
+FROM refreshed JOIN fitting USING (model)""",
 )

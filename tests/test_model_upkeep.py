@@ -71,3 +71,21 @@ def test_refreshed_files_grow_their_headers_and_a_rerun_changes_nothing(spark, t
         assert_same_rows(model.terms, [("win", 2, 2), ("old", 4, 0), ("new", 1, 0)])
     assert file.name == "0.txt" and model.stats.p_spam == 3 / 1_000_001
     assert file.read_text().split("\n")[1:5] == ["0.000002999997000003", "3", "999998", "31"]
+
+
+def test_a_model_that_outgrows_the_format_is_reported_and_stops_no_other(spark, tmp_path):
+    nines = "9" * 18
+    texts = [f"1\n1\n1\n1\n1\nwin;{count};0\n" for count in (nines, nines[1:] + "8")]
+    texts.append(f"1\n1\n1\n1\n{nines}\n")
+    refresh = refresh_model_files(
+        frame(spark, "model_files", enumerate(texts)),
+        frame(spark, "mailboxes", [(n, "someone@example.test", None, n) for n in range(3)]),
+        frame(spark, "inbox_mail", [(n, n, None, at(), message("win")) for n in range(3)]),
+        frame(spark, "mail_reports", [(n, n, "spam", at()) for n in range(3)]),
+        str(tmp_path),
+    )
+    reason = f"would be {10**18}, which a model file cannot hold"
+    expected = [(0, f"spam_count {reason}"), (2, f"vocab_size {reason}")]
+    assert_same_rows(refresh.overflowing, expected)
+    (file,) = tmp_path.iterdir()
+    assert file.name == "1.txt" and file.read_text().endswith(f"win;{nines};0\n")
