@@ -17,14 +17,25 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.errors import MailsiftError
+from mailsift.functions.hashing import HASHES
 from mailsift.functions.verdicts import folder_for
-from mailsift.labels import HAM, SPAM
 from mailsift.models.word import WordModel
+from mailsift.operators.reading import charsets_by_folder
 from mailsift.operators.records import distinct_subjects
-from mailsift.plans import feedback, folders, hashed, model_files, promotion, routing, word
+from mailsift.plans import (
+    erasure,
+    feedback,
+    folders,
+    hashed,
+    model_files,
+    promotion,
+    routing,
+    syncing,
+    word,
+)
 from mailsift.queries.catalog import all_queries
 from mailsift.session import build_session
-from mailsift.sources.mail import labeled_input
+from mailsift.sources.mail import class_folders, labeled_input
 from mailsift.sources.scratch import scratch_scope
 from mailsift.sources.snapshots import Snapshot, publish_table
 from mailsift.sources.tables import read_table, read_tables
@@ -41,37 +52,44 @@ Report = dict[str, Any]
 def word_build(spark: SparkSession, **options: Any) -> Report:
     """Build a word model from labelled mail."""
     build = word.build_word_model(spark, **options)
-    return {"accuracy": build.accuracy, **asdict(build.model.stats)}
+    return {"accuracy": build.accuracy, **asdict(build.model.stats), **_read_by(build)}
+
+
+def word_sync(spark: SparkSession, **options: Any) -> Report:
+    """Bring a word model up to date with its class folders, opening only the changed files."""
+    sync = syncing.sync_word_model(spark, **options)
+    outcomes = dict(sync.files.groupBy("outcome").count().collect())
+    return {"accuracy": sync.accuracy, **asdict(sync.model.stats), "files": outcomes}
 
 
 def word_predict(spark: SparkSession, **options: Any) -> Report:
     """Classify mail with a saved word model."""
-    return _tally(word.classify_with_word_model(spark, **options))
+    return _tally(word.classify_with_word_model(spark, **options), options)
 
 
-def word_catch_up(spark: SparkSession, model_path: str, folder: str, output_path: str) -> Report:
+def word_catch_up(spark: SparkSession, model_path: str, **options: Any) -> Report:
     """Classify the files that have appeared in a folder since this command last ran."""
     model = WordModel.load(spark, model_path)
-    run_available(file_verdicts(model, folder, output_path))
-    return {"version": Snapshot.latest(spark, output_path).version}
+    run_available(file_verdicts(model, **options))
+    return {"version": Snapshot.latest(spark, options["output_path"]).version}
 
 
 def hashed_build(spark: SparkSession, **options: Any) -> Report:
     """Build a hashed model from labelled mail."""
     build = hashed.build_hashed_model(spark, **options)
-    return {"accuracy_pct": build.accuracy_pct, "messages_read": build.messages_read}
+    return {"accuracy_pct": build.accuracy_pct, **_read_by(build)}
 
 
 def hashed_predict(spark: SparkSession, **options: Any) -> Report:
     """Classify mail with a saved hashed model."""
-    return _tally(hashed.classify_with_hashed_model(spark, **options))
+    return _tally(hashed.classify_with_hashed_model(spark, **options), options)
 
 
 def import_folders(
-    spark: SparkSession, ham_folder: str, spam_folder: str, output_path: str
+    spark: SparkSession, ham_folder: str, spam_folder: str, **options: Any
 ) -> Report:
     """Turn a ham and a spam folder into a table that the build commands accept."""
-    mail = folders.import_folders(spark, {ham_folder: HAM, spam_folder: SPAM}, output_path)
+    mail = folders.import_folders(spark, class_folders(ham_folder, spam_folder), **options)
     return {"messages": mail.count()}
 
 
@@ -94,7 +112,18 @@ def refresh_models(spark: SparkSession, data_dir: str, output_path: str) -> Repo
     """Teach the deployed model files their mailboxes' reports, and write the new files."""
     tables = read_tables(spark, data_dir, "model_files", "mailboxes", "inbox_mail", "mail_reports")
     refresh = model_files.refresh_model_files(*tables, output_path)
-    return {"models_written": refresh.files.count(), "unusable_models": refresh.unusable_models}
+    return {
+        "models_written": refresh.files.count(),
+        "unusable_models": refresh.unusable_models,
+        "overflowing_models": refresh.overflowing.count(),
+    }
+
+
+def erase_closed(spark: SparkSession, data_dir: str, **paths: str) -> Report:
+    """Erase the mail of closed mailboxes from a corpus and all that goes with it."""
+    stores = erasure.MailStores(**{name.removesuffix("_path"): it for name, it in paths.items()})
+    tables = read_tables(spark, data_dir, "mailboxes", "labeled_mail", "inbox_mail")
+    return asdict(erasure.erase_messages(stores, erasure.closed_mailbox_mail(*tables)))
 
 
 def write_subjects(spark: SparkSession, output_path: str, **options: Any) -> Report:
@@ -136,8 +165,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _tally(verdicts: DataFrame) -> Report:
-    return {"verdicts": dict(verdicts.groupBy(folder_for("verdict")).count().collect())}
+def _read_by(build: word.WordBuild | hashed.HashedBuild) -> Report:
+    by_charset = {"charsets_read": build.charsets_read} if build.charsets_read else {}
+    return {"messages_read": build.messages_read, **by_charset}
+
+
+def _tally(verdicts: DataFrame, options: dict[str, Any]) -> Report:
+    report = {"verdicts": dict(verdicts.groupBy(folder_for("verdict")).count().collect())}
+    if {"folder", "charsets"} <= options.keys():
+        report["charsets_read"] = charsets_by_folder(verdicts)
+    return report
 
 
 _OPTIONS: dict[str, dict[str, Any]] = {
@@ -146,6 +183,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--data": {"dest": "data_dir", "help": "folder of Parquet tables"},
     "--table": {"help": "table of mail"},
     "--folder": {"help": "folder of mail to classify, one message per file"},
+    "--charset": {"dest": "charsets", "nargs": "+", "help": "charsets to try on each file in turn"},
     "--file": {"dest": "files", "nargs": "+", "help": "message files to classify"},
     "--ham": {"dest": "ham_folder", "help": "folder of ham, one message per file"},
     "--spam": {"dest": "spam_folder", "help": "folder of spam, one message per file"},
@@ -153,9 +191,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--as-text": {"action": "store_true", "help": "save the model as one text file"},
     "--compat-text": {"action": "store_true", "help": "the text model file is a compat model"},
     "--unknown": {"choices": get_args(word.UnknownPolicy), "help": "what an unknown word does"},
-    "--subjects": {"dest": "subjects_path", "help": "where to write the subjects as text"},
+    "--subjects": {"dest": "subjects_path", "help": "folder of the subjects as text"},
     "--train-share": {"type": float, "help": "share of the subjects to train on"},
     "--buckets": {"type": int, "help": "number of hash buckets"},
+    "--hashing": {"choices": HASHES, "help": "how a word finds its bucket"},
+    "--term-buckets": {"type": int, "help": "files to hash a large model's terms into"},
+    "--corpus": {"dest": "corpus_path", "help": "folder of the stored corpus"},
+    "--verdicts": {"dest": "verdicts_path", "help": "folder of the published verdicts"},
+    "--reports": {"dest": "reports_path", "help": "folder of the published reports"},
     "--smoothing": {"type": float, "help": "count added to every bucket"},
     "--seed": {"type": int, "help": "seed of the split"},
     "--days-per-step": {"type": int, "help": "days to file between two points of resumption"},
@@ -164,9 +207,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--cutoff": {"type": datetime.fromisoformat, "help": "UTC time that parts training from test"},
 }
 
-_LABELED_INPUT = ("--table", "--ham", "--spam")
-_INCOMING_INPUT = ("--table", "--folder", "--file")
-_HASHED_SETTINGS = ("--subjects", "--train-share", "--buckets", "--smoothing", "--seed")
+_LABELED_INPUT = ("--table", "--ham", "--spam", "--charset")
+_INCOMING_INPUT = ("--table", "--folder", "--file", "--charset")
+_HASHED_SETTINGS = ("--train-share", "--buckets", "--hashing", "--smoothing", "--seed")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -187,15 +230,17 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, required=flag in required, **_OPTIONS[flag])
         return subparser
 
-    add(word_build, ["--model"], *_LABELED_INPUT, "--compat", "--as-text")
+    add(word_build, ["--model"], *_LABELED_INPUT, "--compat", "--as-text", "--term-buckets")
+    add(word_sync, ["--model", "--ham", "--spam"], "--charset")
     add(word_predict, ["--model", "--output"], *_INCOMING_INPUT, "--unknown", "--compat-text")
-    add(word_catch_up, ["--model", "--folder", "--output"])
-    add(hashed_build, ["--model"], *_LABELED_INPUT, "--compat", *_HASHED_SETTINGS)
+    add(word_catch_up, ["--model", "--folder", "--output"], "--charset")
+    add(hashed_build, ["--model"], *_LABELED_INPUT, "--compat", "--subjects", *_HASHED_SETTINGS)
     add(hashed_predict, ["--model", "--output"], *_INCOMING_INPUT)
-    add(import_folders, ["--ham", "--spam", "--output"])
+    add(import_folders, ["--ham", "--spam", "--output"], "--charset")
     add(learn_reports, ["--model", "--data"])
     add(retrain, ["--model", "--candidate", "--data", "--cutoff"])
     add(refresh_models, ["--data", "--output"])
+    add(erase_closed, ["--data", "--corpus", "--model", "--subjects", "--verdicts", "--reports"])
     add(write_subjects, ["--output"], *_LABELED_INPUT)
     add(route, ["--model", "--data", "--output"], "--days-per-step", "--last-day")
     add(query, ["--data", "--output"]).add_argument("name", choices=all_queries(), metavar="name")

@@ -1,4 +1,4 @@
-"""Learning from users' spam and ham reports."""
+"""Learning from users' spam and ham reports, and forgetting the mail of users who have left."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.evaluation import nightly
-from mailsift.operators.records import distinct_subjects
+from mailsift.models.word import WordModel
+from mailsift.operators.copies import drop_copies
+from mailsift.operators.records import distinct_subjects, training_records
+from mailsift.plans import erasure, promotion
 from mailsift.plans import feedback as jobs
-from mailsift.plans import promotion
-from mailsift.plans.hashed import LIST_SUFFIX, write_subjects
+from mailsift.plans.hashed import LIST_SUFFIX, write_subject_parts, write_subjects
 from mailsift.plans.word import classify_with_word_model
 from mailsift.queries.shared import saved_word_model
-from mailsift.sources.scratch import scratch_path, stage
-from mailsift.sources.tables import read_tables, table_path
+from mailsift.sources.scratch import Workspace, scratch_path, scratch_scope, stage
+from mailsift.sources.snapshots import publish_table
+from mailsift.sources.tables import read_table, read_tables, table_path
 
 RETRAINING_CUTOFF = datetime(2025, 4, 21)
 
@@ -80,5 +83,26 @@ def refresh_subject_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before, "subject", "left")
 
 
+def erase_closed_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all the stores, erase the mail of closed mailboxes from them, and list what changed."""
+    labeled, inbox, reports = _mail_and_reports(spark, data_dir)
+    stores = erasure.MailStores.under(scratch_path(spark, "stores"))
+    with scratch_scope(spark):
+        corpus = jobs.store_corpus(labeled, stores.corpus)
+        WordModel.fit(training_records(corpus), path=stores.model)
+        write_subject_parts(distinct_subjects(corpus), stores.subjects)
+        table = table_path(data_dir, "inbox_mail")
+        classify_with_word_model(spark, stores.model, stores.verdicts, table=table)
+        publish_table(drop_copies(reports, "report_id"), stores.reports, erasure.REPORTS_TABLE)
+
+    closed = erasure.closed_mailbox_mail(read_table(spark, data_dir, "mailboxes"), labeled, inbox)
+    with Workspace(spark) as workspace:
+        before = workspace.stage(erasure.inventory(spark, stores), "inventory")
+        erasure.erase_messages(stores, closed)
+        after = erasure.inventory(spark, stores).withColumnRenamed("count", "new_count")
+        both = before.withColumnRenamed("count", "old_count").join(after, ["store", "item"], "full")
+        return stage(both.fillna(0).where("old_count != new_count"), "erased-items")
+
+
 def _mail_and_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "labeled_mail", "inbox_mail", "mail_reports")

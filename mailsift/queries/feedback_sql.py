@@ -122,3 +122,27 @@ FROM (SELECT subject, min(label) || '.txt' AS file_name FROM new_lines GROUP BY
 LEFT JOIN (SELECT subject, min(label) || '.txt' AS old_file_name FROM old_lines GROUP BY subject)
 USING (subject)""",
 )
+
+ERASE_CLOSED_MAILBOXES = query(
+    WORD_MODEL,
+    """
+erased AS (
+    SELECT DISTINCT msg_id
+    FROM (SELECT msg_id, mailbox_id FROM labeled_mail UNION SELECT msg_id, mailbox_id FROM inbox)
+    ANTI JOIN mailboxes USING (mailbox_id) WHERE mailbox_id NOTNULL)""",
+    hashed_lines("listed", "corpus"),
+    """
+uses AS (
+    SELECT 'corpus' AS store, msg_id::TEXT AS item, msg_id FROM corpus
+    UNION ALL SELECT 'verdicts', msg_id::TEXT, msg_id FROM inbox
+    UNION ALL SELECT DISTINCT 'reports', report_id::TEXT, msg_id FROM mail_reports
+    UNION ALL SELECT label || '_terms', unnest(tokens), msg_id FROM records),
+counted AS (
+    SELECT store, item, 1 AS was, (msg_id NOT IN (FROM erased))::INT AS stays FROM uses
+    UNION ALL SELECT min(label) || '_subjects', subject, 1, 0 FROM listed GROUP BY subject
+    UNION ALL SELECT min(label) || '_subjects', subject, 0, 1
+    FROM listed ANTI JOIN erased USING (msg_id) GROUP BY subject)""",
+    """
+SELECT store, item, sum(was)::BIGINT AS old_count, sum(stays)::BIGINT AS new_count
+FROM counted GROUP BY store, item HAVING old_count <> new_count""",
+)

@@ -68,6 +68,21 @@ def test_catching_up_classifies_only_new_files_however_old(run, spark, tmp_path)
     }
 
 
+def test_syncing_a_model_and_predicting_with_charsets(run, tmp_path):
+    (tmp_path / "inbox" / "old.eml").write_bytes(message("café notes").encode("latin-1"))
+    _, report = run("word-sync --ham @ham --spam @spam --model @model --charset UTF-8 cp1252")
+    assert (report["files"], report["vocab_size"]) == ({"added": 7}, 18)
+    predict = "word-predict --model @model --folder @inbox --output @out"
+    _, report = run(f"{predict} --charset UTF-8 cp1252")
+    assert report["charsets_read"] == {"inbox": {"UTF-8": 1, "cp1252": 1}}
+
+
+def test_erasing_names_the_store_that_is_missing(run, awkward_dir):
+    stores = "--corpus @c --model @absent --subjects @s --verdicts @v --reports @r"
+    status, report = run(f"erase-closed --data {awkward_dir} {stores}")
+    assert status == 1 and "no model" in report["error"] and "absent" in report["error"]
+
+
 def test_import_then_hashed_build_and_predict(run):
     assert run("import-folders --ham @ham --spam @spam --output @mail")[1]["messages"] == 7
     _, report = run("hashed-build --table @mail --model @model --train-share 1 --buckets 1000")
