@@ -3,24 +3,40 @@
 The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. At each step it
 writes the symbol under it, and moves on or stays as a random bit of that step and symbol says.
 Two walks that an edit has put out of step drift at random until they meet, and then agree
-again, so a small edit distance becomes a small Hamming distance. A key samples a few coordinates
-of one embedding; each repetition has its own walk and its own samples.
+again, so a small edit distance becomes a small Hamming distance.
+
+A key samples a few coordinates of one embedding; each repetition has its own walk and its own
+samples. Walks agree in stretches, so a key's coordinates lie close together, and the repetitions
+spread their stretches evenly from the start of the embedding to its end.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from mailsift.errors import InputError
 
-_TRIALS = 600
-_REPETITIONS_AT_ONCE = 32
+# The key of samples that all hit the same symbol. It says too little to be looked up.
+NO_KEY = 0
+
+_DELETE, _REPLACE, _INSERT = range(3)
+_TRIALS = 32
+_TRIAL_REPETITIONS = 32
+# Covers the error of the trials, and sequences that are somewhat shorter than the hasher's size.
+_SAFETY = 1.5
 _MOST_REPETITIONS = 4096
 
 
+def sampled_steps(coordinates: int) -> int:
+    """The length of the stretch from which a key takes its coordinates."""
+    return coordinates * 3 // 2
+
+
 @dataclass(frozen=True)
 class EditHasher:
     """The random choices of all repetitions: a row per step and a column per repetition.
@@ -35,10 +51,17 @@ class EditHasher:
     @classmethod
     def random(cls, size: int, coordinates: int, repetitions: int, seed: list[int]) -> EditHasher:
         """A hasher for sequences of ``size`` symbols, which a walk crosses in twice the steps."""
-        random, shape = np.random.default_rng(seed), (2 * size, repetitions)
-        coins, factors = random.integers(2**64, size=(2, *shape), dtype=np.uint64) | np.uint64(1)
-        sampled = random.random(shape).argsort(axis=0) < coordinates
-        return cls(coins, factors * sampled)
+        random, steps = np.random.default_rng(seed), 2 * size
+        stretch = min(sampled_steps(coordinates), steps)
+        firsts = np.linspace(0, steps - stretch, repetitions).astype(int)
+        places = firsts + random.random((stretch, repetitions)).argsort(axis=0)[:coordinates]
+        factors = random.integers(2**64, size=places.shape, dtype=np.uint64) | np.uint64(1)
+        # Factors that add up to 0 give ``NO_KEY``. The first repetition always gives a key.
+        factors[0, 1:] -= factors[:, 1:].sum(axis=0)
+        samples = np.zeros((steps, repetitions), np.uint64)
+        samples[places, np.arange(repetitions)] = factors
+        coins = random.integers(2**64, size=samples.shape, dtype=np.uint64) | np.uint64(1)
+        return cls(coins, samples)
 
     @property
     def repetitions(self) -> int:
@@ -54,13 +77,14 @@ class EditHasher:
         symbols = np.pad(sequences, ((0, 0), (0, 1))).ravel()
         places = np.tile(np.arange(count) * (size + 1), (self.repetitions, 1))
         keys = np.zeros(places.shape, np.uint64)
-        for coins, samples in zip(self.coins, self.samples):
-            written = symbols.take(places)
+        unfinished = np.logical_or.accumulate(self.samples[::-1] > 0)[::-1].argmax(axis=1)
+        for coins, samples, first in zip(self.coins, self.samples, unfinished):
+            written = symbols.take(places[first:])
             sampling = np.flatnonzero(samples)
-            keys[sampling] += written[sampling] * samples[sampling, None]
-            written *= coins[:, None]
+            keys[sampling] += written[sampling - first] * samples[sampling, None]
+            written *= coins[first:, None]
             written >>= 63
-            places += written.view(np.int64)
+            places[first:] += written.view(np.int64)
         return keys.T
 
 
@@ -70,28 +94,38 @@ def calibrated_hasher(
 ) -> EditHasher:
     """A hasher with enough repetitions to find the share ``recall`` of the worst copies allowed.
 
-    The known bounds on the embedding are far too loose to choose by. So repetitions are added
-    until that share of random sequences collides with a copy that has ``edits`` random edits.
+    The known bounds on the embedding are far too loose to choose by. So trials measure how often
+    one repetition finds a copy in the windows that start within ``edits`` of it. The worst counts,
+    of deletions, replacements and insertions that are spread evenly or crowd the start.
     """
+    if not edits:
+        return EditHasher.random(size, coordinates, 1, [seed, size])
     random = np.random.default_rng([seed, size, edits])
-    originals = random.integers(1, 2**64, (_TRIALS, size + edits), np.uint64)
-    copies = np.array([_edited(row, size, edits, random) for row in originals.tolist()], np.uint64)
-    parts, found = [], np.zeros((_TRIALS, 1), bool)
-    for part in range(_MOST_REPETITIONS // _REPETITIONS_AT_ONCE):
-        hasher = EditHasher.random(size, coordinates, _REPETITIONS_AT_ONCE, [seed, size, part])
-        collides = hasher.keys(originals[:, :size]) == hasher.keys(copies)
-        found = np.logical_or.accumulate(collides | found[:, -1:], axis=1)
-        enough = found.mean(axis=0) >= recall
-        needed = enough.argmax() + 1 if enough.any() else _REPETITIONS_AT_ONCE
-        parts.append((hasher.coins[:, :needed], hasher.samples[:, :needed]))
-        if enough.any():
-            return EditHasher(*(np.concatenate(table, axis=1) for table in zip(*parts)))
-    raise InputError(f"a recall of {recall} is out of reach for {edits} edits in {size} words")
-
-
-def _edited(symbols: list[int], size: int, edits: int, random: np.random.Generator) -> list[int]:
-    places = sorted(random.choice(size, min(edits, size), replace=False), reverse=True)
-    strangers = random.integers(1, 2**64, len(places), np.uint64).tolist()
-    for place, stranger, kind in zip(places, strangers, random.integers(3, size=len(places))):
-        symbols[place : place + 1] = ([], [stranger], [stranger, symbols[place]])[kind]
-    return symbols[:size]
+    trial = EditHasher.random(size, coordinates, _TRIAL_REPETITIONS, [seed, size, 1])
+    spread, crowded = np.arange(1, edits + 1) * size // (edits + 1), np.arange(edits)
+    patterns = [(spread, _DELETE), (spread, _REPLACE), (spread, _INSERT), (crowded, _REPLACE)]
+    chance = 0.5
+    for places, kind in patterns:
+        originals = random.integers(1, 2**64, (_TRIALS, size), np.uint64)
+        texts = _amid_strangers(originals, places, kind, random)
+        windows = sliding_window_view(texts, size, axis=1)[:, : 2 * edits + 1]
+        found = trial.keys(windows.reshape(-1, size)).reshape(_TRIALS, -1, trial.repetitions)
+        wanted = trial.keys(originals)
+        chance = min(chance, ((found == wanted[:, None]).any(axis=1) & (wanted != NO_KEY)).mean())
+    needed = _SAFETY * math.log1p(-recall) / math.log1p(-chance) if chance else math.inf
+    if needed > _MOST_REPETITIONS:
+        raise InputError(f"a recall of {recall} is out of reach for {edits} edits in {size} words")
+    return EditHasher.random(size, coordinates, math.ceil(needed), [seed, size])
+
+
+def _amid_strangers(
+    originals: np.ndarray, places: np.ndarray, kind: int, random: np.random.Generator
+) -> np.ndarray:
+    """Each row with one kind of edit at ``places``, after as many other symbols and before more."""
+    (count, size), edits = originals.shape, len(places)
+    strangers = random.integers(1, 2**64, (count, 4 * edits), np.uint64)
+    order = list(range(size))
+    for number, place in reversed(list(enumerate(places))):
+        order[place : place + 1] = ([], [size + number], [size + number, place])[kind]
+    copies = np.hstack([originals, strangers])[:, order]
+    return np.hstack([strangers[:, edits : 2 * edits], copies, strangers[:, 2 * edits :]])

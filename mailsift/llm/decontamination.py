@@ -1,12 +1,12 @@
 """Finding benchmark items in documents, even where some of their words were changed.
 
-Items of about the same size form a group. Windows of that size are embedded and hashed like the
+Items of about the same size form a class. Windows of that size are embedded and hashed like the
 items (see ``cgk``), as often as the target recall needs, and every collision is verified by the
 exact edit distance between the whole item and the text around the window. A window is spared the
-embedding only if it has too few of the group's word triples to hold a match, which loses nothing.
+embedding only if it cannot be near a match (see ``passages``), which loses nothing.
 
-The benchmark is indexed in parts of bounded size, and each part is broadcast for one scan of the
-documents, which are never shuffled.
+The documents are scanned once and never shuffled. A large benchmark is indexed in parts of bounded
+size; the scan then sets aside the documents that any part might be in, and the parts search those.
 """
 
 from __future__ import annotations
@@ -23,33 +23,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
-from mailsift.llm.arrays import owners_of, portions, ranges, run_bounds, salt, text_portions, whole
-from mailsift.llm.cgk import EditHasher, calibrated_hasher
-from mailsift.llm.edit_distance import best_alignments
-from mailsift.llm.texts import Words, document_id, document_text, text_digest
+from mailsift.llm.arrays import text_portions, whole
+from mailsift.llm.cgk import EditHasher, calibrated_hasher, sampled_steps
+from mailsift.llm.leak_index import LeakIndex
+from mailsift.llm.passages import Passages, RunFilter, SizeClass, Symbols
+from mailsift.llm.texts import document_id, document_text, text_digest
 from mailsift.operators.lookup import Lookup
 from mailsift.shipping import ship_package
 from mailsift.sources.scratch import Workspace, stage
 
-_MATCHES = "digest string, item_id bigint, edits bigint, start bigint, end bigint"
-_GROUP_SPREAD = 1.2
+_MATCHES = "digest string, item_id bigint, partial boolean, edits bigint, start bigint, end bigint"
 _BYTES_PER_ITEM = 128
+_BYTES_PER_WORD = 6
 _PORTION_BYTES = 2 << 20
-_WALKS_AT_ONCE = 1 << 15
-_PAIRS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
 class Decontamination:
     """What counts as a leak of a benchmark item, and how hard to look.
 
-    Texts are compared as words in lower case without punctuation. A stretch of a document leaks
-    an item of ``n`` words if it is within ``edit_rate * n`` word edits of it, as long as
-    ``min_words`` words are left untouched; a shorter item proves nothing and never matches. An
-    item of more than ``passage_words`` is cut into equal passages, each of which can leak it.
+    Texts are compared as words in lower case without punctuation; in a script without spaces, each
+    character is a word. A stretch of a document leaks an item of ``n`` words if it is within
+    ``edit_rate * n`` word edits of it. The edits must leave ``min_words`` words untouched, so an
+    item no longer than that matches only verbatim. Even one word does: keep answers such as "yes"
+    out of the benchmark.
+
+    An item of more than ``passage_words`` is found by any of its overlapping passages, and then
+    verified whole. If only a passage is close enough, the leak is a partial one.
 
     Verbatim copies are always found, and a reported leak is always real. A copy with the most
-    edits allowed is found with a chance of about ``recall``, and closer ones more surely.
+    edits allowed is found with a chance of ``recall`` or more, wherever those edits lie.
     """
 
     edit_rate: float = 0.2
@@ -61,19 +64,20 @@ class Decontamination:
     part_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_rate < 1 and 0 < self.recall < 1 and self.coordinates > 0):
-            raise InputError("the edit rate and the recall must be below 1, and a key not empty")
+        if not (0 <= self.edit_rate < 1 and 0 < self.recall < 1 and self.coordinates > 1):
+            raise InputError("edit rate and recall must be below 1, and coordinates at least 2")
         if not 0 < 2 * self.min_words <= self.passage_words:
             raise InputError("a passage must have room for twice the least number of words")
 
     def find_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``doc_id`` and ``leaks`` for every row, given a ``benchmark`` of item_id and text.
 
-        ``leaks`` has the best match found of each leaked item: ``item_id``, ``edits``, and the
-        ``start`` and exclusive ``end`` among the document's words, in that order. A tie goes to
-        the earlier stretch. Null texts are empty and match nothing, on either side. Ids are only
-        passed on, so they may be null; repeated documents each get their result, and identical
-        items count once. Other columns are ignored, and an empty benchmark leaks nowhere.
+        ``leaks`` has the best match found of each leaked item: ``item_id``, ``edits``, the
+        ``start`` and exclusive ``end`` among the document's words, and whether it is ``partial``.
+        A whole match beats a partial one, and a tie goes to the earlier stretch. Null texts are
+        empty and match nothing, on either side. Ids are only passed on, so they may be null;
+        repeated documents each get their result, and identical items count once. Other columns
+        are ignored, and an empty benchmark leaks nowhere.
         """
         rows = self._leaks(docs, benchmark).attach(docs.select(document_id(), text_digest()))
         return rows.select("doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
@@ -86,7 +90,8 @@ class Decontamination:
 
     def allowed_edits(self, sizes: np.ndarray) -> np.ndarray:
         """The edits allowed for passages of these numbers of words."""
-        return np.minimum((sizes * self.edit_rate + 1e-9).astype(int), sizes - self.min_words)
+        by_rate = (sizes * self.edit_rate + 1e-9).astype(int)
+        return np.minimum(by_rate, np.maximum(sizes - self.min_words, 0))
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> Lookup:
         """The leaks of every text that has any, by its digest."""
@@ -94,157 +99,74 @@ class Decontamination:
         ship_package(spark)
         items = benchmark.select(F.col("item_id").cast("bigint"), document_text())
         size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + _BYTES_PER_ITEM))).first()[0]
-        parts = max(math.ceil(size / self.part_bytes), 1)
+        count = max(math.ceil(size / self.part_bytes), 1)
+        parts = [items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == n) for n in range(count)]
+        texts = docs.select(text_digest(), document_text())
         with Workspace(spark) as workspace:
+            if count > 1:
+                runs = RunFilter.for_words(size // _BYTES_PER_WORD)
+                for part in parts:
+                    runs.add(self._passages(part)[1], self._size_classes())
+                shared = spark.sparkContext.broadcast(runs)
+                texts = workspace.stage(_suspects(texts, shared), "suspects")
+                shared.destroy()
             found = []
-            for part in range(parts):
-                own = items.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part).distinct()
-                index = spark.sparkContext.broadcast(_Index.of(own.toArrow(), self))
-                found.append(workspace.stage(_matches(docs, index), "matches"))
-                index.destroy()
-            best = F.min(F.struct("item_id", "edits", "start", "end"))
+            for part in parts:
+                shared = spark.sparkContext.broadcast(self._index(part))
+                found.append(workspace.stage(_matches(texts, shared), "matches"))
+                shared.destroy()
+            best = F.min(F.struct("partial", "edits", "start", "end"))
+            leak = F.expr("struct(item_id, best.edits, best.start, best.end, best.partial)")
             leaks = (
-                reduce(lambda earlier, later: earlier.union(later), found)
+                reduce(DataFrame.union, found)
                 .groupBy("digest", "item_id")
-                .agg(best.alias("leak"))
+                .agg(best.alias("best"))
                 .groupBy("digest")
-                .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+                .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
             )
             return Lookup.measured(stage(leaks, "leaks"), "digest")
 
+    def _size_classes(self) -> list[SizeClass]:
+        # The first key of a verbatim copy must not reach the words after it.
+        exact_up_to = max(self.min_words, sampled_steps(self.coordinates))
+        return SizeClass.all(self.passage_words, exact_up_to, self.allowed_edits)
 
-def _matches(docs: DataFrame, index: Broadcast[_Index]) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_portions(batch["text"], _PORTION_BYTES):
-                yield from index.value.search(batch[rows])
+    def _passages(self, part: DataFrame) -> tuple[pa.Array, Passages]:
+        items = part.distinct().toArrow()
+        return whole(items["item_id"]), Passages.of(items["text"], self.passage_words)
 
-    return docs.select(text_digest(), document_text()).mapInArrow(search, _MATCHES)
+    def _index(self, part: DataFrame) -> tuple[pa.Array, LeakIndex]:
+        def hasher_for(own: SizeClass) -> EditHasher:
+            return calibrated_hasher(own.most, own.edits, self.coordinates, self.recall, self.seed)
 
+        item_ids, passages = self._passages(part)
+        index = LeakIndex.of(passages, self._size_classes(), self.allowed_edits, hasher_for)
+        return item_ids, index
 
-@dataclass(frozen=True)
-class _Index:
-    """One part of the benchmark. ``triples`` has a bit per group, set for the group's triples."""
-
-    item_ids: pa.Array
-    groups: list[_SizeGroup]
-    triples: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, rules: Decontamination) -> _Index:
-        words = Words.folded(items["text"])
-        cuts = -(-words.counts // rules.passage_words) * (words.counts >= rules.min_words)
-        item, number = owners_of(cuts), ranges(0, cuts)
-        starts, ends = (
-            words.bounds[item] + words.counts[item] * cut // cuts[item]
-            for cut in (number, number + 1)
-        )
-        sizes, symbols = ends - starts, words.hashes()
-        triples = np.zeros(1 << min(len(symbols).bit_length() + 5, 22), np.uint16)
-        cells = _triple_cells(symbols, len(triples))
-        steps = np.floor(np.log(sizes / rules.min_words) / np.log(_GROUP_SPREAD))
-        groups = []
-        for step in np.unique(steps):
-            own = steps == step
-            triples[cells[ranges(starts[own], np.maximum(sizes[own] - 2, 0))]] |= _bit(len(groups))
-            passages = _stretches(symbols, starts[own], sizes[own].max(), starts[own], ends[own])
-            groups.append(_SizeGroup.of(passages, sizes[own], item[own], rules))
-        return cls(whole(items["item_id"]), groups, triples)
-
-    def search(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The best match of each item in each text, group by group."""
-        words = Words.folded(rows["text"])
-        symbols = words.hashes()
-        bits = self.triples.take(_triple_cells(symbols, len(self.triples)))
-        known = np.flatnonzero(bits)
-        for number, group in enumerate(self.groups):
-            starts = group.possible_starts(known[bits[known] & _bit(number) > 0], len(symbols))
-            at_once = max(_WALKS_AT_ONCE // group.hasher.repetitions, 1)
-            for first in range(0, len(starts), at_once):
-                text, item, *leak = group.matches(words, symbols, starts[first : first + at_once])
-                columns = [rows["digest"].take(text), self.item_ids.take(item), *leak]
-                yield pa.record_batch(columns, ["digest", "item_id", "edits", "start", "end"])
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Symbols]]:
+    for batch in batches:
+        for some in text_portions(batch["text"], _PORTION_BYTES):
+            yield batch[some], Symbols.of(batch["text"][some])
 
-@dataclass(frozen=True)
-class _SizeGroup:
-    """Passages of about one size as rows of symbols, and their sorted keys."""
-
-    passages: np.ndarray
-    sizes: np.ndarray
-    allowed: np.ndarray
-    items: np.ndarray
-    hasher: EditHasher
-    keys: np.ndarray
-    owners: np.ndarray
-
-    @classmethod
-    def of(
-        cls, passages: np.ndarray, sizes: np.ndarray, items: np.ndarray, rules: Decontamination
-    ) -> _SizeGroup:
-        window, allowed = int(sizes.min()), rules.allowed_edits(sizes)
-        edits = int(np.ceil(allowed * window / sizes).max())
-        hasher = calibrated_hasher(window, edits, rules.coordinates, rules.recall, rules.seed)
-        keys = hasher.keys(passages[:, :window]).ravel()
-        order = np.argsort(keys)
-        owners = (order // hasher.repetitions).astype(np.int32)
-        return cls(passages, sizes, allowed, items, hasher, keys[order], owners)
-
-    def possible_starts(self, known: np.ndarray, words: int) -> np.ndarray:
-        """Where a match could start, given where the group's triples do. An edit spoils three."""
-        needed = int((self.sizes - 2 - 3 * self.allowed).min())
-        if needed < 1:
-            return np.arange(words)
-        reach = int((self.sizes + self.allowed).max()) - 3
-        firsts, lasts = known[: max(len(known) - needed + 1, 0)], known[needed - 1 :]
-        dense = lasts - firsts <= reach
-        latest = firsts[dense]
-        earliest = np.maximum(lasts[dense] - reach, np.append(0, latest + 1)[:-1])
-        return ranges(earliest, latest - earliest + 1)
-
-    def matches(self, words: Words, symbols: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """The text, item, edits, start and end of the best matches around these windows."""
-        margin = int(self.allowed.max())
-        text = np.searchsorted(words.bounds, starts, "right") - 1
-        low, high = words.bounds[text], words.bounds[text + 1]
-        around = _stretches(symbols, starts - margin, self.sizes.max() + 2 * margin, low, high)
-        keys = self.hasher.keys(around[:, margin : margin + self.sizes.min()])
-
-        found = [np.zeros((5, 0), np.int64)]
-        for window, passage in self._collisions(keys):
-            patterns, sizes = self.passages[passage], self.sizes[passage]
-            edits, *span = best_alignments(patterns, sizes, around[window])
-            start, end = (span + (starts - margin - low)[window]).clip(0, (high - low)[window])
-            columns = np.stack([text[window], self.items[passage], edits, start, end])
-            found.append(columns[:, edits <= self.allowed[passage]])
-        columns = np.concatenate(found, axis=1)
-        columns = columns[:, np.lexsort(columns[::-1])]
-        return list(columns[:, run_bounds(*columns[:2])[:-1]].copy())
-
-    def _collisions(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The distinct pairs of a window and a passage that share a key, a few at a time."""
-        firsts = np.searchsorted(self.keys, keys)
-        window, repetition = np.nonzero(self.keys.take(firsts, mode="clip") == keys)
-        firsts = firsts[window, repetition]
-        counts = np.searchsorted(self.keys, keys[window, repetition], "right") - firsts
-        for some in portions(counts, _PAIRS_AT_ONCE):
-            passage = self.owners[ranges(firsts[some], counts[some])]
-            pairs = np.repeat(window[some], counts[some]) * len(self.sizes) + passage
-            yield np.divmod(np.unique(pairs), len(self.sizes))
-
-
-def _bit(group: int) -> np.uint16:
-    return np.uint16(1 << group % 16)
-
-
-def _triple_cells(symbols: np.ndarray, cells: int) -> np.ndarray:
-    triples = (symbols[:-2] * salt(0) + symbols[1:-1]) * salt(0) + symbols[2:]
-    return (triples >> (65 - cells.bit_length())).view(np.int64)
-
-
-def _stretches(
-    symbols: np.ndarray, starts: np.ndarray, size: int, low: np.ndarray, high: np.ndarray
-) -> np.ndarray:
-    """A row of ``size`` symbols from each start on, with 0 outside its ``low`` and ``high``."""
-    places = starts[:, None] + np.arange(size)
-    return symbols.take(places, mode="clip") * ((places >= low[:, None]) & (places < high[:, None]))
+
+def _suspects(texts: DataFrame, runs: Broadcast[RunFilter]) -> DataFrame:
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, symbols in _portions(batches):
+            suspect = np.zeros(len(rows), bool)
+            for _, text, _ in runs.value.windows(symbols):
+                suspect[text] = True
+            yield rows.filter(suspect)
+
+    return texts.mapInArrow(sift, "digest string, text string")
+
+
+def _matches(texts: DataFrame, shared: Broadcast[tuple[pa.Array, LeakIndex]]) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_ids, index = shared.value
+        for rows, symbols in _portions(batches):
+            text, item, partial, *leak = index.search(symbols)
+            columns = [rows["digest"].take(text), item_ids.take(item), partial > 0, *leak]
+            yield pa.record_batch(columns, [column.split()[0] for column in _MATCHES.split(",")])
+
+    return texts.mapInArrow(search, _MATCHES)

@@ -70,9 +70,10 @@ def best_alignments(
     A pattern is the first ``size`` symbols of its row. Of equally near stretches, the one that
     starts first and then ends first is taken.
     """
-    places = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    number = np.int32 if max(texts.shape[1], patterns.shape[1]) < 1 << 14 else np.int64
+    places = np.arange(texts.shape[1] + 1, dtype=number)
     # A cell holds its edits times this unit, plus the place where its alignment starts.
-    unit = np.int32(len(places))
+    unit = number(len(places))
     cells = np.tile(places, (len(texts), 1))
     for row in range(sizes.max(initial=0)):
         replaced = cells[:, :-1] + (texts != patterns[:, row, None]) * unit

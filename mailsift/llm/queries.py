@@ -41,7 +41,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, and where its closest leak lies."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    closest = F.array_min(F.transform("leaks", lambda leak: F.struct(leak.edits, leak.alias("it"))))
+    closest = F.expr("array_min(transform(leaks, it -> struct(it.partial, it.edits, it AS it)))")
     return (
         Decontamination()
         .find_leaks(docs, items)
@@ -53,6 +53,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
             closest.it.edits.alias("edits"),
             closest.it.start.alias("start_word"),
             closest.it.end.alias("end_word"),
+            closest.it.partial.alias("partial"),
         )
     )
 
@@ -83,7 +84,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that came before, exactly or within two edits."""
+    """Each document without the lines that came before, exactly or within a few edits.
+
+    Two edits are allowed from 36 characters on, one from 24, and none in a shorter line.
+    """
     return LineDedup().apply(read_corpus_table(spark, data_dir, "documents"))
 
 
@@ -106,7 +110,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source is from the others of its language, and the 200 terms it overuses most."""
+    """How far each source is from the others in a language, and its 200 most overused terms."""
     return SourceDivergence().audit(read_corpus_table(spark, data_dir, "documents"))
 
 

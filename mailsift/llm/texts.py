@@ -30,6 +30,9 @@ _NOT_WHITESPACE = bytes(code not in WHITESPACE for code in range(256))
 _ALPHANUMERIC_OR_WIDE = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 _LETTER_OR_WIDE = bytes(code > 127 or chr(code).isalpha() for code in range(256))
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+# The scripts that are written without spaces. In UTF-8, their letters begin at this byte or above.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_FIRST_UNSPACED_BYTE = 0xE0
 
 
 def document_id() -> Column:
@@ -93,8 +96,13 @@ class Words:
 
     @classmethod
     def folded(cls, texts: pa.Array) -> Words:
-        """The runs of letters and digits in lower case, so that layout makes no difference."""
+        """The runs of letters and digits in lower case, so that layout makes no difference.
+
+        In a script without spaces, such as Chinese, each character is a word.
+        """
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
+        if flat_bytes(plain)[0].max(initial=0) >= _FIRST_UNSPACED_BYTE:
+            plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
         return cls._split(plain, _ALPHANUMERIC_OR_WIDE)
 
     @classmethod

@@ -66,7 +66,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def folded_words(text: str | None) -> list[str]:
-    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", text or "")
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced.lower())
 
 
 def levenshtein(left: Sequence, right: Sequence, anywhere: bool = False) -> int:

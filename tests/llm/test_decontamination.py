@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mailsift.llm import Decontamination, queries
-from mailsift.llm.cgk import calibrated_hasher
+from mailsift.llm.cgk import NO_KEY, calibrated_hasher
 from mailsift.llm.edit_distance import best_alignments
 from mailsift.llm.recipe import SCHEMAS, read_corpus_table
 from mailsift.sources.tables import small_table
@@ -41,10 +43,10 @@ def test_alignments_are_the_nearest_stretches(pattern, text):
 def test_keys_collide_more_often_the_closer_two_sequences_are():
     hasher = calibrated_hasher(30, 6, 4, 0.95, 0)
     pool = np.random.default_rng(1).integers(1, 2**64, (200, 90), np.uint64)
-    rates = []
+    rates, keys = [], hasher.keys(pool[:, :30])
     for edits in (0, 3, 15, 250):
         copies = [edited(row, edits, n, pool[n - 1])[:30] for n, row in enumerate(pool)]
-        rates.append(np.mean(hasher.keys(pool[:, :30]) == hasher.keys(np.array(copies))))
+        rates.append(np.mean(keys == hasher.keys(np.array(copies)), where=keys != NO_KEY))
     assert 1 == rates[0] > rates[1] > rates[2] > 0.01 > rates[3]
 
 
@@ -62,7 +64,7 @@ def test_recall_and_precision_against_brute_force(spark):
     found = {doc_id: leaks for doc_id, leaks in leaks_by_id(spark, rows).items() if leaks}
 
     assert set(found) <= set(truth) and len(truth) < len(rows) - 50
-    for doc_id, [(item_id, edits, start, end)] in found.items():
+    for doc_id, [(item_id, edits, start, end, _)] in found.items():
         assert levenshtein(ITEMS[item_id], dict(rows)[doc_id].split()[start:end]) == edits
     assert all(found[doc_id][0][1] == 0 for doc_id, (edits, _) in truth.items() if edits == 0)
     hardest = [n in found for n, (edits, allowed) in truth.items() if edits == allowed > 0]
@@ -81,20 +83,73 @@ def test_case_and_layout_do_not_hide_a_leak_and_a_border_does_not_make_one(spark
     expected = {1: [(23, 0, 1, 24)], 4: [(8, 0, 50_046, 50_054), (23, 0, 50_000, 50_023)]}
     docs = documents(spark, rows).coalesce(1)
     found = Decontamination().find_leaks(docs, benchmark(spark)).where("size(leaks) > 0").collect()
-    assert {row.doc_id: list(map(tuple, row.leaks)) for row in found} == expected
+    assert {row.doc_id: [leak[:4] for leak in row.leaks] for row in found} == expected
+
+
+def test_recall_holds_wherever_the_edits_lie_and_whatever_their_kind(spark):
+    items = {n: prose(n, size) for n, size in enumerate([10, 15, 20, 30, 35, 50, 60, 100] * 5)}
+    rows, patterns = [], list(product(range(3), ["spread", "front", "back"]))
+    for (number, (kind, where)), (n, item) in product(enumerate(patterns), items.items()):
+        edits, copy = len(item) // 5, list(item)
+        first = {"front": 1, "back": len(item) - edits - 1}.get(where)
+        for at in reversed(range(first, first + edits) if first else range(2, len(item), 5)):
+            copy[at : at + 1] = ([], ["other"], ["other", copy[at]])[kind]
+        assert levenshtein(item, copy) <= edits
+        words = prose(n + 50, n % 3 * 8) + copy + ["end"] * (n % 2)
+        rows.append((100 * number + n, " ".join(words)))
+    found = leaks_by_id(spark, rows, [(n, " ".join(item)) for n, item in items.items()])
+    whole = [n // 100 for n in found if [leak[::4] for leak in found[n]] == [(n % 100, False)]]
+    assert min(np.bincount(whole, minlength=len(patterns))) >= 0.95 * len(items)
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    question = "世界上最高的山峰是哪一座它的海拔大约是多少米请用一句话回答这个问题"
+    items = [(1, "Who wrote the novel Pride and Prejudice?"), (2, question), (3, "ka lo")]
+    rows = [
+        (1, "Quiz: who wrote the novel pride and prejudice"),
+        (2, "who wrote the novel sense and prejudice"),
+        (3, f"问题：{question}。答案如下"),
+        (4, question.replace("大约", "约")),
+        (5, "lo ka lo"),
+    ]
+    expected = {1: [(1, 0, 1, 8, False)], 2: [], 3: [(2, 0, 2, 35, False)]}
+    expected |= {4: [(2, 1, 0, 32, False)], 5: [(3, 0, 1, 3, False)]}
+    assert leaks_by_id(spark, rows, items) == expected
 
 
-def test_a_benchmark_in_several_parts_gives_the_same_leaks(spark):
+def test_a_long_item_is_verified_whole_and_any_long_quote_is_a_partial_leak(spark):
+    item, filler = prose(3, 100), prose(4, 30)
+    altered = ["other" if at % 7 == 3 else word for at, word in enumerate(item)]
+    rows = [(at, " ".join(filler + item[at : at + 50])) for at in range(51)]
+    rows += [(60, " ".join(filler + item)), (61, " ".join(altered)), (62, " ".join(item[40:70]))]
+    found = leaks_by_id(spark, rows, [(3, " ".join(item))])
+    assert all(found[at][0][-1] for at in range(51))
+    assert found[0] == [(3, 0, 30, 80, True)] and found[62] == []
+    assert found[60] == [(3, 0, 30, 130, False)] and found[61] == [(3, 14, 0, 100, False)]
+
+
+def test_a_benchmark_in_several_parts_gives_the_same_leaks_from_one_scan(spark):
     rows = [(1, " ".join(sum(ITEMS.values(), []))), (2, "nothing here")]
+    scanned = spark.sparkContext.accumulator(0)
+    docs = documents(spark, rows).select("doc_id", "text")
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rules = Decontamination(part_bytes=700)
+    found = rules.find_leaks(docs.mapInArrow(counting, docs.schema), benchmark(spark))
+    assert scanned.value == len(rows)
     whole = leaks_by_id(spark, rows)
-    assert len(whole[1]) == len(ITEMS) and leaks_by_id(spark, rows, part_bytes=700) == whole
+    assert len(whole[1]) == len(ITEMS) and dict(found.collect()) == whole
 
 
 def test_odd_items(spark):
-    long, short = prose(3, 300), " ".join(ITEMS[15])
-    items = [(1, None), (2, ""), (3, " ".join(long)), (4, "ka lo"), (None, short), (None, short)]
-    rows = [(1, " ".join(long[100:230])), (2, "ka lo"), (3, short), (4, "")]
-    expected = {1: [(3, 0, 20, 80)], 2: [], 3: [(None, 0, 0, 15)], 4: []}
+    long, short = " ".join(prose(3, 3000)), " ".join(ITEMS[15])
+    items = [(1, None), (2, ""), (3, long), (4, "?!"), (None, short), (None, short)]
+    rows = [(1, long), (2, "?!"), (3, short), (4, "")]
+    expected = {1: [(3, 0, 0, 3000, False)], 2: [], 3: [(None, 0, 0, 15, False)], 4: []}
     assert leaks_by_id(spark, rows, items) == expected
 
 
