@@ -14,11 +14,13 @@ import numpy as np
 from mailsift.llm.arrays import bounds_of, ranges, run_bounds
 
 NO_SCORE = np.iinfo(np.int64).min
+# A score of this size or more, of either sign, is cut down to it.
+OVERFLOW = 2**63 - 1
+# Bounds are floating-point numbers. This share of the greatest possible score covers their error.
+ROUNDING = 1e-9
 
 _SCALE_BASE = 1.3
 _SCORES_AT_ONCE = 1 << 19
-# Bounds are floating-point numbers. This share of the greatest possible score covers their error.
-_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ class DualTreeSearch:
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         queries, data = self._queries.centres(groups), self._data.centres(nodes)
         query_radii, data_radii = self._queries.radii[groups], self._data.radii[nodes]
-        bounds = queries @ data.T + _ROUNDING * self._greatest
+        bounds = queries @ data.T + ROUNDING * self._greatest
         bounds += np.outer(query_radii, np.sqrt(_squares(data)) + data_radii)
         bounds += np.outer(np.sqrt(_squares(queries)), data_radii)
         return bounds
@@ -130,16 +132,27 @@ class DualTreeSearch:
     def _score(self, groups: np.ndarray, leaves: np.ndarray) -> None:
         asking, offered = self._queries.members(groups), self._data.members(leaves)
         self.pairs_scored += len(asking) * len(offered)
-        # Doubles multiply much faster, and hold integers exactly below this size.
-        exact = float if self._greatest < 2**52 else np.int64
-        rows, data = self._data.rows[offered], self._data.points[offered].astype(exact)
+        rows, data = self._data.rows[offered], self._data.points[offered]
         at_once = max(_SCORES_AT_ONCE // max(len(offered), 1), 1)
         for start in range(0, len(asking), at_once):
             some = asking[start : start + at_once]
-            scores = (self._queries.points[some].astype(exact) @ data.T).astype(np.int64)
+            scores = self._products(self._queries.points[some], data)
             scores[self._barred[some, None] == rows] = NO_SCORE
             self._keep_best(some, rows, scores)
 
+    def _products(self, queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Exact scores by the fastest numbers that hold them: doubles, longs or Python's own."""
+        if self._greatest < 2**62:
+            exact = float if self._greatest < 2**52 else np.int64
+            return (queries.astype(exact) @ data.astype(exact, copy=False).T).astype(np.int64)
+        rough = [points.astype(float) for points in (queries, data)]
+        large = np.outer(*map(_squares, rough)) >= 2.0**104
+        scores = np.where(large, 0, rough[0] @ rough[1].T).astype(np.int64)
+        for query, row in zip(*np.nonzero(large)):
+            score = sum(int(a) * int(b) for a, b in zip(queries[query], data[row]))
+            scores[query, row] = max(min(score, OVERFLOW), -OVERFLOW)
+        return scores
+
     def _keep_best(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
         k = self._scores.shape[1]
         least = self._scores[queries, -1]

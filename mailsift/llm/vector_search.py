@@ -1,8 +1,9 @@
-"""Exact top-k search by inner product, with a pair of cover trees in every task.
+"""Exact top-k search by inner product, with cover trees across tasks and within each.
 
-Queries and data are dealt by id into blocks of bounded size, so equal vectors cannot crowd one.
-Each query block meets each data block in one task, where both are indexed and searched together.
-A query's best results from all blocks are then ranked, k at a time before the shuffle.
+The data is divided into cells (see ``vector_cells``). A query searches its most promising cell
+first, and then only the cells whose radius allows a score as high as its k-th so far. A cell and
+its visitors are dealt by id into blocks of bounded size, so equal vectors cannot crowd one. Each
+pair of such blocks meets in one task, where both are indexed and searched together.
 """
 
 from __future__ import annotations
@@ -11,27 +12,33 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
-from mailsift.llm.arrays import flat_list
-from mailsift.llm.cover_tree import CoverTree, DualTreeSearch
+from mailsift.llm.cover_tree import OVERFLOW, CoverTree, DualTreeSearch
+from mailsift.llm.vector_cells import Cells, matrix_of
+from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.operators.ordering import first_per_group
 from mailsift.shipping import ship_package
 from mailsift.sources.scratch import stage
+from mailsift.sources.tables import small_table
 
-# Below this squared length, no inner product of two vectors overflows 64 bits.
-_GREATEST_SQUARE = 2.0**63 * (1 - 1e-9)
+# Far beyond any scaled 32-bit float. Above it, the bounds would overflow a double.
+_GREATEST_COMPONENT = 2.0**200
+_CELLS_PER_BLOCK = 4
 _TILES_PER_TASK = 64
+_SCORES = "query_id bigint, vec_id bigint, score bigint"
+_TILE = ("cell", "query_block", "data_block")
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component as a double; null where that is no 64-bit integer."""
+    """``floor(scale * x)`` for each component, in doubles; null where that is not finite."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        fractional = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return fractional.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, component)
 
@@ -47,29 +54,20 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best data rows, or all if fewer: query_id, rank (from 1), vec_id, score.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller
-    ``vec_id``. A row takes no part if its id, its vector or a component is null, or if the vector
-    is so long that its squared length overflows 64 bits. Shorter vectors end in zeros. Rows that
-    share an id count once, with the greatest vector. Other columns are ignored, and if either
-    table is empty, so is the result.
+    Both tables have ``vec_id`` and ``vector``, an array of whole numbers as integers or doubles.
+    Scores are exact, and ties go to the smaller ``vec_id``. The job fails only if a score to be
+    returned does not fit 64 bits, or if a component is beyond 2**200.
+
+    A row takes no part if its id, its vector or a component is null. Shorter vectors end in zeros.
+    Rows that share an id count once, with the greatest vector. Other columns are ignored, and if
+    either table is empty, so is the result.
     """
     if min(k, query_block_rows, data_block_rows, leaf_size) < 1:
         raise InputError("k and the sizes of blocks and leaves must be positive")
-    spark = data.sparkSession
-    ship_package(spark)
-    queries, data = _usable(queries), _usable(data)
-    query_blocks = max(math.ceil(queries.count() / query_block_rows), 1)
-    data_blocks = max(math.ceil(data.count() / data_block_rows), 1)
-    tiles, cores = query_blocks * data_blocks, spark.sparkContext.defaultParallelism
-    tasks = max(tiles // _TILES_PER_TASK, min(tiles, 4 * cores))
-
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int):
-        return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            .repartition(tasks, "query_block", "data_block")
-            .groupBy("query_block", "data_block")
-        )
+    ship_package(data.sparkSession)
+    data = _usable(data)
+    rows = data.count()
+    cells = Cells.of(data, rows, _CELLS_PER_BLOCK * (rows // data_block_rows))
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         query_ids, ids, scores = (np.zeros(0, np.int64),) * 3
@@ -77,20 +75,64 @@ def top_inner_products(
             query_ids, ids, scores = _search_tile(asking, offered, k, skip_own_id, leaf_size)
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
 
-    candidates = (
-        dealt(queries, "query_block", query_blocks, "data_block", data_blocks)
-        .cogroup(dealt(data, "data_block", data_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    )
-    best = first_per_group(candidates, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    def candidates(visitors: DataFrame, cell: Column) -> DataFrame:
+        visits = visitors.select("vec_id", "vector", cell.alias("cell"))
+        asking, offered = _tiles(visits, cells, query_block_rows, data_block_rows)
+        return asking.cogroup(offered).applyInArrow(search, _SCORES)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    queries = cells.with_best(_usable(queries))
+    best = ranked(candidates(queries, F.col("best")))
+    if len(cells.sizes) > 1:
+        best = stage(best, "first-results")
+        kth = best.where(F.col("place") == k).selectExpr("query_id vec_id", "double(score) least")
+        further = cells.with_hopeful(queries.join(kth, "vec_id", "left"))
+        best = ranked(best.drop("place").union(candidates(further, F.explode("cells"))))
+    problem = F.format_string("the score of %d with %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error(problem))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.col("vec_id").isNotNull() & (square < _GREATEST_SQUARE))
-    return stage(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
+    floating = dict(rows.dtypes)["vector"] in ("array<double>", "array<float>")
+    kind = "array<double>" if floating else "array<bigint>"
+    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast(kind))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    within = F.forall("vector", lambda x: F.abs(x.cast("double")) <= _GREATEST_COMPONENT)
+    problem = F.raise_error(F.format_string("vector %d is too large to be searched", "vec_id"))
+    vector = F.max(F.when(within, F.col("vector")).otherwise(problem)).alias("vector")
+    return stage(usable.groupBy("vec_id").agg(vector), "vectors")
+
+
+def _tiles(
+    visits: DataFrame, cells: Cells, query_block_rows: int, data_block_rows: int
+) -> tuple[GroupedData, GroupedData]:
+    """The visitors and the vectors of each tile. A cell without visitors is not shuffled."""
+    spark = visits.sparkSession
+    plan = [
+        (cell, math.ceil(count / query_block_rows), math.ceil(cells.sizes[cell] / data_block_rows))
+        for cell, count in visits.groupBy("cell").count().collect()
+        if cells.sizes[cell]
+    ]
+    tiles = sum(query_blocks * data_blocks for _, query_blocks, data_blocks in plan)
+    tasks = max(tiles // _TILES_PER_TASK, min(tiles, 4 * spark.sparkContext.defaultParallelism), 1)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        blocks = small_table(spark, plan, "cell int, query_blocks int, data_blocks int")
+        return (
+            Lookup(blocks, ["cell"], TableSize(len(plan)))
+            .matching(rows)
+            .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s").cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*_TILE, "vec_id", "vector")
+            .repartition(tasks, *_TILE)
+            .groupBy(*_TILE)
+        )
+
+    asking = dealt(visits, "query_block", "data_block")
+    return asking, dealt(cells.vectors, "data_block", "query_block")
 
 
 def _search_tile(
@@ -100,14 +142,8 @@ def _search_tile(
     query_ids, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     own_row = np.searchsorted(ids, query_ids)
     barred = np.where(skip_own_id & (ids.take(own_row, mode="clip") == query_ids), own_row, -1)
-    lists = [flat_list(rows["vector"]) for rows in (queries, data)]
-    width = max(np.diff(bounds).max() for _, bounds in lists)
-    trees = [CoverTree.of(_matrix(values, bounds, width), leaf_size) for values, bounds in lists]
+    offered = matrix_of(data["vector"], matrix_of(queries["vector"]).shape[1])
+    asking = matrix_of(queries["vector"], offered.shape[1])
+    trees = CoverTree.of(asking, leaf_size), CoverTree.of(offered, leaf_size)
     query, row, scores = DualTreeSearch(*trees, k, barred).run()
     return query_ids[query], ids[row], scores
-
-
-def _matrix(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(bounds) - 1, width), np.int64)
-    matrix[np.arange(width) < np.diff(bounds)[:, None]] = values
-    return matrix

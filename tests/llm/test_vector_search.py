@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift.llm import quantized, queries, queries_sql, top_inner_products
+from mailsift.llm import quantized, queries, queries_sql, top_inner_products, vector_search
 from mailsift.llm.cover_tree import CoverTree, DualTreeSearch
 from mailsift.sources.tables import small_table
 from tests.llm.support import run_sql
@@ -84,18 +84,46 @@ def test_blocks_and_a_flood_of_one_vector_change_nothing(spark, skip_own_id):
     assert_same_rows(found, brute_force(asking, offered, 5, skip_own_id))
 
 
+def test_most_tiles_of_clustered_vectors_are_never_shuffled(spark, monkeypatch):
+    offered = dict(enumerate(clustered(1600, 16, 3, seed=5).tolist()))
+    asking, tiles, met = {n: offered[n] for n in range(0, 1600, 25)}, vector_search._tiles, []
+
+    def counted(visits, cells, *sizes):
+        met.extend(cells.sizes[row.cell] for row in visits.collect())
+        return tiles(visits, cells, *sizes)
+
+    monkeypatch.setattr(vector_search, "_tiles", counted)
+    tables = vectors(spark, asking.items()), vectors(spark, offered.items())
+    found = top_inner_products(*tables, 5, data_block_rows=100)
+    assert_same_rows(found, brute_force(asking, offered, 5))
+    assert sum(met) < 0.15 * len(asking) * len(offered)
+
+
+def test_huge_vectors_take_part_until_a_returned_score_overflows(spark):
+    def search(*more: list[float], k: int):
+        rows = enumerate([[1.0, 0.0], [2e7, 0.0], [0.5, 0.5], *more])
+        table = small_table(spark, rows, "vec_id bigint, e array<float>")
+        table = table.select("vec_id", quantized("e").alias("vector"))
+        return top_inner_products(table.where("vec_id = 0"), table, k)
+
+    expected = [(0, 1, 1, 1_310_720_000_000), (0, 2, 3, 49_152), (0, 3, 2, 32_768)]
+    assert_same_rows(search([0.75, 3e38], [-3e38, 0.0], k=3), expected)
+    with pytest.raises(Exception, match="score of 0 with 3 does not fit"):
+        search([-3e38, 0.0], k=3).collect()
+
+
 def test_odd_rows(spark):
     big = 2**31 - 1
     usable = {1: [big, 1], 2: [big, 2], 3: [big, 3], 4: [], 5: [0, 0, 7], 6: [-1]}
-    unusable = [(None, [1]), (7, None), (8, [1, None]), (9, [2**40]), (6, [-1]), (6, [-2])]
+    unusable = [(None, [1]), (7, None), (8, [1, None]), (6, [-1]), (6, [-2])]
     table = vectors(spark, [*usable.items(), *unusable])
     assert_same_rows(top_inner_products(table, table, 9), brute_force(usable, usable, 9))
 
 
 def test_quantizing_rounds_down_and_spoils_what_is_not_finite(spark):
-    rows = [([0.999, -0.001, 0.0],), ([math.nan, math.inf, -math.inf, None, 1e30],), (None,)]
+    rows = [([0.999, -0.001, 0.0],), ([math.nan, math.inf, -math.inf, None, 2.0**100],), (None,)]
     found = small_table(spark, rows, "e array<float>").select(quantized("e")).collect()
-    assert [row[0] for row in found] == [[255, -1, 0], [None] * 5, None]
+    assert [row[0] for row in found] == [[255, -1, 0], [*[None] * 4, 2**108], None]
 
 
 def test_empty_tables_and_a_lone_vector(spark):
