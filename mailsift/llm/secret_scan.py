@@ -1,8 +1,8 @@
 """Finding secrets in texts, with built-in Spark expressions only and without a shuffle.
 
 Three patterns find the well-known shapes. Beyond them, any long run of one character class is
-a candidate, and is reported if some window of it has the Shannon entropy of random characters
-and no allow-list entry explains it. As the window slides, one character's count falls and
+a candidate unless an allow-list entry explains it, and those of its windows that have the Shannon
+entropy of random characters are reported. As the window slides, one character's count falls and
 another's rises, and the entropy is corrected by just those two terms.
 """
 
@@ -11,14 +11,14 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
-from mailsift.functions.arrays import double_array
 from mailsift.functions.text import evaluate_once
 from mailsift.llm.texts import document_id, document_text
 
@@ -63,10 +63,13 @@ ALLOW_LIST = (
     r"(?!.*(?:[a-z][0-9]|[0-9][a-z]))[a-z0-9/_-]+",
     # UUIDs.
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
-    # Placeholders and spelled-out alphabets.
-    r"(?i:.*(?:example|placeholder|changeme|abcdefgh|01234567).*)",
 )
+# A window that overlaps one of these words, in any case, is harmless. The rest of its run is not.
+PLACEHOLDERS = ("example", "placeholder", "changeme", "abcdefgh", "01234567")
 
+# Entropies are whole numbers of these parts of a bit, so that no error builds up along a run.
+_PARTS = 2**40
+_STRETCH = "struct<start: int, end: int, least: bigint>"
 _MATCHES = "array<struct<start: int, value: string>>"
 
 
@@ -75,14 +78,15 @@ def scan_secrets(
     window: int = 20,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    placeholders: Sequence[str] = PLACEHOLDERS,
 ) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of (kind, start, end, entropy), for every row.
 
     The kinds are ``PATTERN_KINDS`` and then ``entropy_`` plus a class's name. Places count code
     points from 0, and ends are exclusive; an assignment's span includes its keyword. Spans are
     ordered by start, then by kind as listed, and those of different kinds may overlap.
-    ``entropy`` is that of the most random window, and null for pattern matches, which the
-    allow-list never suppresses.
+    An entropy span covers random windows that overlap or touch. ``entropy`` is that of its most
+    random one, and null for pattern matches, which nothing ever suppresses.
 
     A null text is empty and has no secrets. ``doc_id`` is only passed on, so it may be null or
     repeated. Other columns are ignored, and no rows give no rows.
@@ -103,7 +107,7 @@ def scan_secrets(
     found = [_spans(matches, rank, PATTERN_KINDS[rank]) for rank, matches in enumerate(by_pattern)]
     for place, own in enumerate(classes):
         harmless = [*allow_list, *(f"{narrower.pattern}+" for narrower in classes[:place])]
-        found.append(_random_strings(text, own, window, harmless, rank=len(found)))
+        found.append(_random_strings(text, own, window, harmless, placeholders, len(found)))
     secrets = F.transform(
         F.sort_array(F.concat(*found)),
         lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "entropy"))),
@@ -111,74 +115,99 @@ def scan_secrets(
     return texts.select("doc_id", secrets.alias("secrets"))
 
 
-def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
-    """The highest entropy in bits among the windows of ``value``, which must fill one.
+def random_stretches(value: Column, window: int, min_entropy: float) -> Column:
+    """``start``, ``end`` and peak ``entropy`` of each stretch of random windows in an ASCII text.
 
     With ``c`` running over a window's counts, its entropy is ``log2(window)`` less the sum of
-    ``c * log2(c) / window``. That sum is kept up to date as the window moves.
+    ``c * log2(c) / window``. That sum is kept up to date as the window moves. A window with a space
+    in it is never random.
     """
-    terms = [count * math.log2(max(count, 1)) / window for count in range(window + 1)]
-    term = double_array(terms)
-
-    def counted(state: Column, symbol: Column, change: int) -> Column:
-        before = F.get(state.counts, symbol)
-        counts = F.transform(
-            state.counts, lambda count, i: F.when(i == symbol, count + change).otherwise(count)
-        )
-        total = state.total + F.get(term, before + change) - F.get(term, before)
-        return F.struct(counts.alias("counts"), total.alias("total"), state.least.alias("least"))
-
-    def scan(symbols: Column) -> Column:
-        def slide(state: Column, at: Column) -> Column:
-            leaving, entering = F.get(symbols, at - window), F.get(symbols, at)
-            shrunk = F.when(at >= window, counted(state, leaving, -1)).otherwise(state)
-            moved = evaluate_once(shrunk, lambda s: counted(s, entering, 1))
-            return evaluate_once(moved, lambda s: s.withField("least", least(s, at)))
-
-        def least(state: Column, at: Column) -> Column:
-            return F.least(state.least, F.when(at >= window - 1, state.total))
-
-        start = F.struct(
-            F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
-            F.lit(0.0).alias("total"),
-            F.lit(None).cast("double").alias("least"),
-        )
-        places = F.sequence(F.lit(0), F.size(symbols) - 1)
-        return F.aggregate(places, start, slide, lambda state: math.log2(window) - state.least)
-
-    characters = F.regexp_extract_all(value, F.lit("."), 0)
-    symbols = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1)
-    return F.round(evaluate_once(symbols, scan), 9)
+    terms = [round(_PARTS * c * math.log2(max(c, 1)) / window) for c in range(window + 1)]
+    gains = F.lit([after - before for before, after in pairwise(terms)])
+    greatest_total = round(_PARTS * (math.log2(window) - min_entropy)) + window
+
+    def slide(data: Column, state: Column, end: Column) -> Column:
+        start = F.greatest(end - window, F.lit(0))
+        staying = F.substring(data, start + 1, end - start - 1).cast("string")
+
+        def gain(place: Column) -> Column:
+            others = F.replace(staying, F.substring(data, place, 1).cast("string"))
+            return F.get(gains, end - start - 1 - F.octet_length(others))
+
+        def moved(total: Column) -> Column:
+            spaced = F.substring(data, start + 1, window).cast("string").contains(" ")
+            last = state["open"]
+            longer = _named(start=last.start, end=end, least=F.least(last.least, total))
+            fresh, closed = _named(start=start, end=end, least=total), state["closed"]
+            ordinary = (total > greatest_total) | (end < window) | spaced
+            return (
+                F.when(ordinary, _named(total=total, open=last, closed=closed))
+                .when(last.end >= start, _named(total=total, open=longer, closed=closed))
+                .otherwise(_named(total=total, open=fresh, closed=F.concat(closed, F.array(last))))
+            )
+
+        leaving = F.when(end > window, gain(start)).otherwise(0)
+        return evaluate_once(state.total + gain(end) - leaving, moved)
+
+    def finished(state: Column) -> Column:
+        def stretch(it: Column) -> Column:
+            entropy = F.round(math.log2(window) - it.least / _PARTS, 9)
+            return _named(start=it.start, end=it.end, entropy=entropy)
+
+        found = F.concat(state["closed"], F.array(state["open"]))
+        return F.transform(F.filter(found, lambda it: it.isNotNull()), stretch)
+
+    def scan(data: Column) -> Column:
+        state = f"struct<total: bigint, open: {_STRETCH}, closed: array<{_STRETCH}>>"
+        nothing = F.struct(F.lit(0), F.lit(None), F.array()).cast(state)
+        ends = F.sequence(F.lit(1), F.length(data))
+        return F.aggregate(ends, nothing, lambda state, end: slide(data, state, end), finished)
+
+    # A piece of a string is found by walking to it, and a piece of binary data at once.
+    return evaluate_once(value.cast("binary"), scan)
 
 
 def _random_strings(
-    text: Column, own: CharacterClass, window: int, harmless: Sequence[str], rank: int
+    text: Column,
+    own: CharacterClass,
+    window: int,
+    harmless: Sequence[str],
+    placeholders: Sequence[str],
+    rank: int,
 ) -> Column:
     candidates = _matches(text, f"{own.pattern}{{{window},}}")
     if harmless:
         allowed = "|".join(f"(?:{pattern})" for pattern in harmless)
         candidates = F.filter(candidates, lambda match: ~match.value.rlike(rf"\A(?:{allowed})\z"))
-    spans = _spans(
-        candidates, rank, f"entropy_{own.name}", lambda v: peak_entropy(v, own.alphabet, window)
-    )
-    return F.filter(spans, lambda span: span.entropy >= own.min_entropy)
 
+    def spans(match: Column) -> Column:
+        blanked, kind = match.value, f"entropy_{own.name}"
+        for word in placeholders:
+            blanked = F.regexp_replace(blanked, f"(?i){re.escape(word)}", " " * len(word))
+        return F.transform(
+            random_stretches(blanked, window, own.min_entropy),
+            lambda it: _span(match.start + it.start, match.start + it.end, rank, kind, it.entropy),
+        )
 
-def _spans(
-    matches: Column, rank: int, kind: str, entropy: Callable[[Column], Column] | None = None
-) -> Column:
+    return F.flatten(F.transform(candidates, spans))
+
+
+def _spans(matches: Column, rank: int, kind: str) -> Column:
     def span(match: Column) -> Column:
-        return F.struct(
-            match.start.alias("start"),
-            F.lit(rank).alias("rank"),
-            F.lit(kind).alias("kind"),
-            (match.start + F.length(match.value)).alias("end"),
-            (entropy(match.value) if entropy else F.lit(None).cast("double")).alias("entropy"),
-        )
+        end = match.start + F.length(match.value)
+        return _span(match.start, end, rank, kind, F.lit(None).cast("double"))
 
     return F.transform(matches, span)
 
 
+def _span(start: Column, end: Column, rank: int, kind: str, entropy: Column) -> Column:
+    return _named(start=start, rank=F.lit(rank), kind=F.lit(kind), end=end, entropy=entropy)
+
+
+def _named(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches, placed by the lengths of the gaps between them."""
 

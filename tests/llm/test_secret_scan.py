@@ -12,7 +12,7 @@ import pytest
 
 from mailsift.llm import queries, scan_secrets
 from mailsift.llm.recipe import read_corpus_table
-from mailsift.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES
+from mailsift.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, PLACEHOLDERS
 from tests.llm.support import documents, odd_texts, plan_of
 
 # Each kind's pattern, the group that must be long enough, and its least length.
@@ -43,15 +43,27 @@ def entropy(window: str) -> float:
     return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
 
+def random_stretches(match: re.Match, min_entropy: float) -> list[tuple]:
+    value = re.sub("(?i)" + "|".join(PLACEHOLDERS), lambda word: " " * len(word[0]), match[0])
+    stretches = []
+    for at in range(len(value) - 19):
+        start, window = match.start() + at, value[at : at + 20]
+        if " " not in window and entropy(window) >= min_entropy:
+            touches = stretches and stretches[-1][1] >= start
+            first, _, peak = stretches.pop() if touches else (start, 0, 0)
+            stretches.append((first, start + 20, max(peak, entropy(window))))
+    return [(start, end, pytest.approx(peak)) for start, end, peak in stretches]
+
+
 def all_spans(text: str) -> list[tuple]:
     spans = [(*span, None) for span in pattern_spans(text)]
     for own in CHARACTER_CLASSES:
         for match in re.finditer(f"{own.pattern}{{20,}}", text):
             narrowest = next(c for c in CHARACTER_CLASSES if set(match[0]) <= set(c.alphabet))
-            peak = max(map(entropy, {match[0][at : at + 20] for at in range(len(match[0]) - 19)}))
             allowed = any(re.fullmatch(pattern, match[0]) for pattern in ALLOW_LIST)
-            if narrowest is own and peak >= own.min_entropy and not allowed:
-                spans.append((f"entropy_{own.name}", *match.span(), pytest.approx(peak)))
+            if narrowest is own and not allowed:
+                stretches = random_stretches(match, own.min_entropy)
+                spans += [(f"entropy_{own.name}", *stretch) for stretch in stretches]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -92,7 +104,12 @@ def test_hand_worked_spans(spark):
 def test_a_window_finds_a_key_that_padding_hides_from_whole_string_entropy(spark):
     text = "x" * 200 + RANDOM_KEY + "x" * 200
     assert entropy(text) < 1
-    assert scanned(spark, [text]) == [[("entropy_base64", 0, 424, pytest.approx(math.log2(20)))]]
+    assert scanned(spark, [text]) == [[("entropy_base64", 196, 228, pytest.approx(math.log2(20)))]]
+
+
+def test_a_placeholder_hides_only_the_windows_that_overlap_it(spark):
+    [[span]] = scanned(spark, [f"hooks/example/{RANDOM_KEY}"])
+    assert span[:3] == ("entropy_base64", len("hooks/example"), len(f"hooks/example/{RANDOM_KEY}"))
 
 
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
@@ -101,10 +118,10 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
         "QuickBrownFoxJumpsOverLazyDogs",
         "org/blog/2031/quick-brown-fox-jumps",
         "7d3f9a1c-52be-4086-9e7a-c41b0f6d28e5",
-        RANDOM_KEY + "EXAMPLE",
+        f"{RANDOM_KEY[:12]}EXAMPLE{RANDOM_KEY[12:]}",
     ]
     assert not any(scanned(spark, harmless))
-    assert all(scanned(spark, harmless, allow_list=()))
+    assert all(scanned(spark, harmless, allow_list=(), placeholders=()))
     [spans] = scanned(spark, [f"token={RANDOM_KEY}"], allow_list=[".*"])
     assert [span[0] for span in spans] == ["assign"]
 
