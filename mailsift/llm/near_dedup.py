@@ -3,7 +3,8 @@
 A document is a bag of word shingles, each weighing its frequency times its inverse document
 frequency, so that boilerplate counts for little. Improved consistent weighted sampling (Ioffe,
 2010) gives two documents the same sample with a chance equal to their weighted Jaccard
-similarity. Bands of samples find the candidates, and the similarity itself decides.
+similarity. Bands of samples find the candidates, and the similarity itself decides. Pages from
+one template often share a band by chance; their other samples rule them out before that test.
 
 Exact copies are merged first and count once in the document frequencies, which cover all
 distinct texts. A text that has too much weight in shingles that no other text has cannot reach
@@ -49,9 +50,12 @@ _BYTES_PER_SHINGLE = 6
 _PORTION_BYTES = 1 << 19
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 1024
+# A sketch keeps four bits of each sample. It wrongly rules a pair out with this chance at most.
+_SAMPLES_PER_WORD = 16
+_SKETCH_RISK = 1e-6
 _MEMBERS = (
     "member bigint, buckets array<bigint>, home bigint, crowd bigint, bytes bigint, "
-    "shingles array<bigint>, weights array<bigint>, total bigint"
+    "shingles array<bigint>, weights array<bigint>, total bigint, sketch array<bigint>"
 )
 
 
@@ -59,8 +63,9 @@ _MEMBERS = (
 class NearDuplicates:
     """What counts as a near duplicate, and how finely the work is divided.
 
-    Shingles are runs of ``shingle_words`` words, in lower case and without punctuation; a
-    shorter text is one shingle. With ``n`` distinct texts of which ``df`` have a shingle, its
+    Words are taken in lower case and without punctuation; in a script without spaces, each
+    character is a word. Shingles are runs of ``shingle_words`` words, and a text with fewer of
+    them is one shingle. With ``n`` distinct texts of which ``df`` have a shingle, its
     inverse document frequency is ``1 + ln((1 + n) / (1 + df))``. The default bands miss a pair
     at the threshold with a chance of 1 in 14,000, and a closer pair far more rarely.
     """
@@ -77,6 +82,11 @@ class NearDuplicates:
         if min(self.shingle_words, self.bands, self.band_size) < 1 or not 0 < self.threshold <= 1:
             raise InputError("shingles and bands must not be empty, nor the threshold outside 0-1")
 
+    @property
+    def samples(self) -> int:
+        """The number of samples of each text."""
+        return self.bands * self.band_size
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``class_id``, ``class_size`` and ``is_duplicate`` for every row.
 
@@ -113,7 +123,7 @@ class NearDuplicates:
             texts = workspace.stage(texts, "distinct-texts")
             components = similarity_classes(
                 self._sampled(texts.select("member", "text")),
-                lambda members: _WeightedJaccard(members, self.threshold),
+                lambda members: _WeightedJaccard(members, self.threshold, self.samples),
                 workspace,
                 self.cell_bytes,
             )
@@ -166,30 +176,29 @@ class NearDuplicates:
         shingles = bags.vocabulary[bags.slots]
 
         chosen = np.flatnonzero(hopeful)
-        buckets = np.empty((len(chosen), self.bands), np.uint64)
+        samples = np.empty((len(chosen), self.samples), np.uint64)
         homes = np.empty(len(chosen), np.int64)
         for row, text in enumerate(chosen):
             own = slice(*bags.bounds[text : text + 2])
-            samples = weighted_samples(
-                shingles[own], weights[own], self.bands * self.band_size, self.seed
-            )
-            buckets[row] = samples.reshape(self.bands, -1).sum(axis=1)
+            samples[row] = weighted_samples(shingles[own], weights[own], self.samples, self.seed)
             # Shingles are in hash order, so this is a min-hash of the text's commoner half.
             homes[row] = own.start + np.argmax(frequency[own] >= np.median(frequency[own]))
 
         kept = shared & np.repeat(hopeful, np.diff(bags.bounds))
         sizes = run_sums(kept, bags.bounds)[chosen]
-        band_bounds = self.bands * np.arange(len(chosen) + 1)
+        buckets = samples.reshape(-1, self.band_size).sum(axis=1)
+        sketches, rows = _sketches(samples), np.arange(len(chosen) + 1)
         return pa.table(
             {
                 "member": ids.take(chosen),
-                "buckets": list_column(bucket_keys(buckets.ravel()), band_bounds),
+                "buckets": list_column(bucket_keys(buckets), self.bands * rows),
                 "home": shingles[homes].view(np.int64),
                 "crowd": frequency[homes],
                 "bytes": 16 * sizes,
                 "shingles": list_column(shingles[kept].view(np.int64), bounds_of(sizes)),
                 "weights": list_column(weights[kept], bounds_of(sizes)),
                 "total": totals[chosen],
+                "sketch": list_column(sketches.ravel().view(np.int64), sketches.shape[1] * rows),
             }
         )
 
@@ -228,6 +237,21 @@ def _random_tables(count: int, seed: int) -> list[np.ndarray]:
     return [table.astype(np.float32) for table in tables]
 
 
+def _sketches(samples: np.ndarray) -> np.ndarray:
+    """The top four bits of each row's samples, packed into 64-bit words."""
+    tops = np.pad(samples >> 60, ((0, 0), (0, -samples.shape[1] % _SAMPLES_PER_WORD)))
+    return np.ascontiguousarray(tops[:, 0::2] << 4 | tops[:, 1::2], np.uint8).view(np.uint64)
+
+
+@lru_cache(maxsize=1)
+def _most_differences(samples: int, threshold: float) -> int:
+    """In how many places the sketches of similar texts can differ, but for ``_SKETCH_RISK``."""
+    differs, chances = (1 - threshold) * 15 / 16, np.ones(1)
+    for _ in range(samples):
+        chances = np.convolve(chances, [1 - differs, differs])
+    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_RISK))
+
+
 @dataclass(frozen=True)
 class _Bags:
     """Each text's distinct shingles, as ascending slots of a sorted vocabulary, with counts."""
@@ -260,8 +284,10 @@ def _shingles(texts: pa.Array, size: int, bits: int) -> tuple[np.ndarray, np.nda
 class _WeightedJaccard:
     """The sum of the lesser weights over the sum of the greater ones, against a threshold."""
 
-    def __init__(self, members: pa.Table, threshold: float):
-        self._threshold = threshold
+    def __init__(self, members: pa.Table, threshold: float, samples: int):
+        self._threshold, self._most_differences = threshold, _most_differences(samples, threshold)
+        sketches = flat_list(members["sketch"])[0].view(np.uint64)
+        self._sketch_words = np.ascontiguousarray(sketches.reshape(members.num_rows, -1).T)
         self._weights, self._bounds = flat_list(members["weights"])
         self._totals = members["total"].to_numpy()
         self._shared = run_sums(self._weights, self._bounds)
@@ -270,7 +296,15 @@ class _WeightedJaccard:
         self._laid_out = np.zeros(len(shingles.dictionary), np.int64)
 
     def slack(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._excess(np.minimum(self._shared[left], self._shared[right]), left, right)
+        slack = self._excess(np.minimum(self._shared[left], self._shared[right]), left, right)
+        possible = np.flatnonzero(slack >= 0)
+        left, right, differences = left[possible], right[possible], np.zeros(len(possible), int)
+        for words in self._sketch_words:
+            unequal = words[left] ^ words[right]
+            unequal |= unequal >> 1
+            differences += np.bitwise_count((unequal | unequal >> 2) & 0x1111111111111111)
+        slack[possible] = self._most_differences - differences
+        return slack
 
     def similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         overlaps = np.zeros(len(left), np.int64)

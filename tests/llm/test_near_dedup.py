@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift.llm import NearDuplicates, queries
+from mailsift.llm import NearDuplicates, near_dedup, queries
 from mailsift.llm.linking import similarity_classes
 from mailsift.llm.near_dedup import IDF_UNITS, weighted_samples
 from mailsift.llm.recipe import read_corpus_table
@@ -47,10 +48,10 @@ def brute_force(rows: list[tuple[int, str]]) -> list[tuple]:
 
 
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
-    random = np.random.default_rng(0)
-    keys = random.integers(2**62, size=1500).astype(np.uint64)
-    left = random.integers(1, 100, 1500)
-    for right in (left, 2 * left, random.permutation(left), left * (np.arange(1500) < 1200)):
+    generator = np.random.default_rng(0)
+    keys = generator.integers(2**62, size=1500).astype(np.uint64)
+    left = generator.integers(1, 100, 1500)
+    for right in (left, 2 * left, generator.permutation(left), left * (np.arange(1500) < 1200)):
         used = right > 0
         ours = weighted_samples(keys, left, 2000, seed=0)
         theirs = weighted_samples(keys[used][::-1], right[used][::-1], 2000, seed=0)
@@ -101,6 +102,42 @@ def test_a_crowd_of_true_copies_takes_few_comparisons_however_many_cells_it_fill
     assert comparisons.value < 2 * 3000
 
 
+def test_pages_of_one_template_take_few_exact_comparisons(spark, monkeypatch):
+    comparisons = spark.sparkContext.accumulator(0)
+    chooser, template = random.Random(0), prose(0, 400)
+
+    def counting(members, comparison, *rest):
+        class Counted:
+            def __init__(self, rows):
+                self.inner = comparison(rows)
+                self.slack = self.inner.slack
+
+            def similar(self, left, right):
+                comparisons.add(len(left))
+                return self.inner.similar(left, right)
+
+        return similarity_classes(members, Counted, *rest)
+
+    def page() -> str:
+        slots = {at: f"slot{at}x{chooser.randrange(8)}" for at in range(10, 400, 20)}
+        return " ".join(slots.get(at, word) for at, word in enumerate(template))
+
+    pages = [page() for _ in range(1000)]
+    docs = documents(spark, enumerate([*pages, *(f"{text} again" for text in pages[:20])]))
+    monkeypatch.setattr(near_dedup, "similarity_classes", counting)
+    found = NearDuplicates().classes(docs).where("is_duplicate").select("doc_id", "class_id")
+    assert_same_rows(found, [(1000 + n, n) for n in range(20)])
+    assert comparisons.value < 2 * len(pages)
+
+
+def test_a_text_without_spaces_matches_its_near_copy(spark):
+    text, other = ("".join(prose(seed, 150, "山川田中本日月火水木")) for seed in (1, 2))
+    rows = [(1, text), (2, f"{text[:200]}金{text[201:]}"), (3, other)]
+    expected = [(1, 1, 2, False), (2, 1, 2, True), (3, 3, 1, False)]
+    assert brute_force(rows) == expected
+    assert_same_rows(NearDuplicates().classes(documents(spark, rows)), expected)
+
+
 def test_shared_boilerplate_weighs_too_little_to_make_duplicates(spark):
     footer = prose(0, 200)
     rows = [(n, " ".join(prose(n, 15) + footer)) for n in range(1, 80)]
