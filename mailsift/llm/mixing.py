@@ -129,6 +129,17 @@ class Mixture:
         return planned.withColumn("epoch", F.explode(epochs))
 
 
+def with_reading_order(stored: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``epoch`` and ``draw`` to the stored copies of a mixture's documents.
+
+    A token store goes by id, so it has a document's copies side by side; ``start`` tells them
+    apart. Reading by ``epoch`` and then ``draw`` gives back the mixture's seeded order.
+    """
+    copies = Window.partitionBy("doc_id", "ids_crc32").orderBy("start")
+    numbered = stored.withColumn("epoch", F.row_number().over(copies) - 1)
+    return numbered.withColumn("draw", _draw(seed, F.col("epoch")))
+
+
 def leaf_budgets(
     supply: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float
 ) -> DataFrame:

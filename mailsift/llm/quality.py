@@ -5,7 +5,7 @@ cloud, and junk strays from it in many directions. The covariances are shrunk to
 one and towards its diagonal (Friedman, "Regularized discriminant analysis", 1989), so that a
 small class or a constant statistic does no harm.
 
-Training is one pass that shuffles statistics, never texts. Scoring shuffles nothing.
+Training is one pass that measures only the labelled texts. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from mailsift.errors import InputError
 from mailsift.llm.arrays import list_column, text_portions
 from mailsift.llm.text_statistics import STATISTICS, text_statistics
 from mailsift.llm.texts import document_id, document_text
+from mailsift.operators.lookup import Lookup
 from mailsift.shipping import ship_package
 
 THRESHOLD = 0.7
@@ -134,8 +135,9 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> dict[int, np.ndarray]:
     cells = map(sorted, product(range(_WIDTH + 1), repeat=2))
     products = ", ".join(f"sum(point[{row}] * point[{column}])" for row, column in cells)
     sums = (
-        docs.select(document_id(), point(document_text()).alias("point"))
-        .join(marks, "doc_id")
+        Lookup.measured(marks, "doc_id")
+        .matching(docs.select(document_id(), "text"))
+        .select("quality", point(document_text()).alias("point"))
         .groupBy("quality")
         .agg(F.expr(f"array({products})"))
     )

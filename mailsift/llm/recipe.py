@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm.mixing import Level, Mixture
+from mailsift.llm.mixing import Level, Mixture, with_reading_order
 from mailsift.llm.quality import QualityModel
 from mailsift.llm.token_store import TokenStore
 from mailsift.llm.tokenizing import TokenizerSpec
 from mailsift.sources.scratch import scratch_path
+from mailsift.sources.snapshots import Snapshot
 from mailsift.sources.tables import table_path
 
 SCHEMAS = {
@@ -25,6 +26,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOKEN_FOLDER_SETTING = "spark.mailsift.tokenFolder"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+READING_ORDER_TABLE = "reading_order"
 
 # The mixture. Documents carry no domain, so each source is assigned one; the rest is web text.
 SOURCES_BY_DOMAIN = {
@@ -66,8 +68,24 @@ def planned_mixture(docs: DataFrame) -> Mixture:
 
 def stored_token_digests(docs: DataFrame) -> DataFrame:
     """Write ``docs`` as token files, and read back each one's place, length and checksum."""
+    return _digests(_token_store(docs))
+
+
+def stored_mixture(docs: DataFrame) -> DataFrame:
+    """Like ``stored_token_digests``, with the order to read in, which is published in the store."""
+    store = _token_store(docs)
+    order = with_reading_order(_digests(store))
+    published = Snapshot.latest(store.spark, store.path).put(READING_ORDER_TABLE, order).publish()
+    return published.table(READING_ORDER_TABLE)
+
+
+def _token_store(docs: DataFrame) -> TokenStore:
     spark = docs.sparkSession
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_path(spark, "tokens")
     tokenizer = TokenizerSpec.load(TOKENIZER_FILE, END_OF_DOCUMENT, wordwise=True)
-    stored = TokenStore.write(docs, folder, tokenizer).documents()
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return TokenStore.write(docs, folder, tokenizer)
+
+
+def _digests(store: TokenStore) -> DataFrame:
+    digest = F.crc32("ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", digest)

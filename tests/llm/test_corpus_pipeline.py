@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from mailsift.llm import recipe
 from mailsift.sources.scratch import stage
 from tests.llm.support import documents, odd_texts
+from tests.llm.test_quality import plain_statistics
 from tests.support.compare import assert_same_rows
 
 
@@ -41,16 +43,33 @@ def test_each_stage_removes_what_it_is_there_for(spark, sample_dir):
     assert len(filtered[-1]) > 0.65 * len(rows)
     copies = Counter(row.doc_id for row in mixed)
     assert set(mixed) < set(filtered[-1]) and set(copies.values()) == {1, 2}
-    assert Counter(row.doc_id for row in tokens) == copies
+    selection = recipe.planned_mixture(documents(spark, filtered[-1])).selection()
+    order = [(row.doc_id, row.epoch, row.draw) for row in tokens]
+    assert_same_rows(selection.select("doc_id", "epoch", "draw"), order)
 
 
 @pytest.mark.parametrize("name, function", corpus_pipeline.STAGES[:-1])
-def test_a_stage_passes_odd_rows_on_unchanged_or_not_at_all(spark, sample_dir, name, function):
+def test_a_stage_passes_on_exactly_the_odd_rows_that_its_rule_keeps(
+    spark, sample_dir, name, function
+):
     ordinary = recipe.read_corpus_table(spark, sample_dir, "documents").take(3)
-    docs = documents(spark, [*odd_texts(), *ordinary])
-    kept = stage(function(spark, docs, sample_dir), name)
-    assert tuple(kept.columns) == recipe.DOCUMENT_COLUMNS
-    assert set() < set(kept.collect()) <= set(docs.select(*kept.columns).collect())
+    leak = (None, recipe.read_corpus_table(spark, sample_dir, "benchmark").first().text)
+    rows = [*odd_texts(), *ordinary, leak]
+    docs = documents(spark, rows)
+    if function is corpus_pipeline.keep_good_quality:
+        points = np.array([plain_statistics(row[1] or "") for row in rows])
+        scores = recipe.quality_model(spark, sample_dir).probabilities(points)
+        expected = [row for row, score in zip(rows, scores) if score >= 0.7]
+    elif function is corpus_pipeline.drop_near_duplicates:
+        expected = set(rows) - {(901, ""), (None, None)}
+    elif function is corpus_pipeline.drop_contaminated:
+        expected = rows[:-1]
+    else:
+        # The odd rows are one leaf, whose budget is then exactly one epoch.
+        docs, expected = documents(spark, odd_texts()), odd_texts()
+    kept = function(spark, docs, sample_dir)
+    assert tuple(kept.columns) == recipe.DOCUMENT_COLUMNS and 0 < len(expected) < len(rows)
+    assert_same_rows(stage(kept, name), documents(spark, expected).select(*kept.columns))
 
 
 def test_the_last_stage_stores_every_odd_row(spark, sample_dir):

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from mailsift.errors import TrainingDataError
 from mailsift.llm import LanguageProfiles, ProfileSpace, queries
@@ -25,6 +26,25 @@ def samples(first_id: int, words: int) -> list[tuple]:
     ]
 
 
+def plain_profile(text: str) -> np.ndarray:
+    def scrambled(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value % 2**64 ^ value % 2**64 >> shift) * factor
+        return value
+
+    def vector(letter: str) -> np.ndarray:
+        step, base = scrambled(0x9E3779B97F4A7C15) | 1, scrambled(ord(letter) + 1)
+        data = b"".join(scrambled(base + n * step).to_bytes(8, "little") for n in range(1, 33))
+        return np.array([-1 if bit == "1" else 1 for byte in data for bit in f"{byte:08b}"])
+
+    words = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+    trigrams = Counter(word[at : at + 3] for word in words for at in range(len(word) - 2))
+    return sum(
+        round(math.sqrt(count)) * np.roll(vector(a), 2) * np.roll(vector(b), 1) * vector(c)
+        for (a, b, c), count in trigrams.items()
+    )
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageProfiles:
     unusable = [(50, "abc abc", None), (51, None, "void"), (52, "123", "void")]
@@ -41,17 +61,23 @@ def test_held_out_accuracy(spark, sample_dir):
 
 
 def test_a_profile_is_the_weighted_sum_of_products_of_rotated_letter_vectors():
-    space, text = ProfileSpace(dimensions=128), "Abba, abba abba; a CAB!"
-    alphabet = " abc"
-    unrotated = space._rotated_letters(np.array([ord(letter) for letter in alphabet]))[2]
-    vector = dict(zip(alphabet, 1 - 2 * np.unpackbits(unrotated, axis=1).astype(int)))
-    words = [" abba "] * 3 + [" a ", " cab "]
-    trigrams = Counter(word[at : at + 3] for word in words for at in range(len(word) - 2))
-    expected = sum(
-        round(math.sqrt(count)) * np.roll(vector[a], 2) * np.roll(vector[b], 1) * vector[c]
-        for (a, b, c), count in trigrams.items()
-    )
-    assert space.profiles(pa.array([text]), np.arange(1))[0].tolist() == expected.tolist()
+    text = "Abba, abba abba; a CAB!"
+    (found,) = ProfileSpace().profiles(pa.array([text]), np.arange(1))
+    assert found.tolist() == plain_profile(text).tolist()
+
+
+def test_predictions_are_the_greatest_cosines_to_plainly_summed_prototypes(spark, model):
+    prototypes = {
+        language: sum(plain_profile(text) for _, text, own in samples(0, 50) if own == language)
+        for language in SYLLABLES
+    }
+    rows, expected = [*samples(100, 3), (1, "abc cba CBA да", None), (2, "xyz", None)], []
+    for doc_id, text, _ in rows:
+        profile = plain_profile(text) / np.linalg.norm(plain_profile(text))
+        cosines = [(profile @ it / np.linalg.norm(it), name) for name, it in prototypes.items()]
+        score, language = max(cosines)
+        expected.append((doc_id, language, pytest.approx(max(score, 0))))
+    assert model.predict(documents(spark, rows)).collect() == expected
 
 
 def test_the_order_of_letters_tells_languages_apart(spark, model):

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from mailsift.llm import QualityModel, queries, recipe
@@ -20,6 +25,23 @@ def text_and_label(n: int) -> tuple[str, int]:
     return (junk[n % 3], 0) if n % 4 == 0 else (" ".join(words).capitalize() + ".", 1)
 
 
+def plain_statistics(text: str) -> list[float]:
+    words, visible = text.encode().split(), [it for it in text if not it.isspace()]
+    marks = sum(it in ".,;:?'\"()-’“”«»、。，" for it in visible)
+    digits, letters = (len(regex.findall(kind, text)) for kind in (r"\p{N}", r"[\p{L}\p{M}]"))
+    capitals, symbols = sum(map(str.isupper, visible)), len(visible) - letters - digits - marks
+    short, triples = sum(len(word) <= 3 for word in words), list(zip(words, words[1:], words[2:]))
+    commonest = max(Counter(words).values(), default=0)
+    repeats = commonest, sum(a == b for a, b in pairwise(words)), len(triples) - len(set(triples))
+    return [
+        math.log(1 + math.log(1 + len(words))),
+        math.log((len(visible) + 40) / (len(words) + 8)),
+        math.log((short + 3) / (len(words) - short + 6)),
+        *(math.sqrt(n / (len(visible) + 40) + 0.01) for n in (capitals, digits, marks, symbols)),
+        *(math.sqrt(n / (len(words) + 8) + 0.01) for n in repeats),
+    ]
+
+
 def tables(spark, ids: range):
     labels = [(n, text_and_label(n)[1]) for n in ids]
     docs = documents(spark, [(n, text_and_label(n)[0]) for n in ids])
@@ -51,9 +73,9 @@ def test_held_out_labels_teach_nothing(spark, sample_dir, tmp_path):
     assert np.allclose(honest.classes[0].inverse_factor, misled.classes[0].inverse_factor)
 
 
-def test_log_odds_are_those_of_two_gaussians_with_shrunk_covariances(model):
+def test_scores_are_those_of_two_gaussians_over_plainly_counted_statistics(spark, model):
     texts, labels = map(np.array, zip(*map(text_and_label, range(120))))
-    points = text_statistics(pa.array(texts))
+    points = np.array([plain_statistics(text) for text in texts])
     own = [np.cov(points[labels == label].T, bias=True) for label in (0, 1)]
     pooled = 0.25 * own[0] + 0.75 * own[1]
     densities = []
@@ -64,12 +86,15 @@ def test_log_odds_are_those_of_two_gaussians_with_shrunk_covariances(model):
         densities.append(np.log(prior) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
     found = model.classes[1].log_density(points) - model.classes[0].log_density(points)
     assert np.allclose(found, densities[1] - densities[0])
+    scores = [row.score for row in model.score(tables(spark, range(120))[0]).collect()]
+    assert np.allclose(scores, np.exp(densities[1] - np.logaddexp(*densities)), atol=0)
 
 
 def test_a_texts_statistics_do_not_depend_on_its_neighbours():
     texts = [text or "" for _, text in odd_texts()] + ["one", "one two two two two"]
     together = text_statistics(pa.array(texts))
     assert together.shape == (len(texts), len(STATISTICS)) and np.isfinite(together).all()
+    assert np.allclose(together, [plain_statistics(text) for text in texts])
     assert np.array_equal(together, [text_statistics(pa.array([text]))[0] for text in texts])
 
 

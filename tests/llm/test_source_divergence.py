@@ -56,7 +56,8 @@ def test_the_query_matches_its_sql_and_limits_terms_before_the_shuffle(spark, sa
 
 
 def test_a_hand_worked_language(spark):
-    rows = [(1, "a a b", "xx", "left"), (2, "A, a; b once", "xx", "left"), (3, "a b", "xx", "right")]
+    rows = [(1, "a a b", "xx", "left"), (2, "A, a; b once", "xx", "left")]
+    rows.append((3, "a b", "xx", "right"))
     # Left has the shares 5/8 and 3/8, right 1/2 each, and the language 6/10 and 4/10.
     expected = [
         ("xx", "left", "pair", "right", 31_249_999 + 31_249_999, 1),
