@@ -46,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, and list its place, length and checksum in the files."""
-    return recipe.stored_token_digests(docs)
+    """Encode every row, repeats included, and list its place, length and checksum in the files.
+
+    Training reads the rows by ``epoch`` and then ``draw``. The list is also published in the store.
+    """
+    return recipe.stored_mixture(docs)
 
 
 STAGES = [
