@@ -135,7 +135,9 @@ class Location:
 
     def can_concat(self) -> bool:
         """Whether the file system joins files by itself, as HDFS does by relinking their blocks."""
-        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+        claimed = self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+        # The local one claims to, but copies the bytes through this process.
+        return claimed and not self.path.startswith("file:")
 
     def concat(self, pieces: Sequence[Location]) -> None:
         """Have the file system create this file from non-empty files in the same folder."""

@@ -2,7 +2,6 @@
 
 A message is a non-empty file directly inside the folder whose name does not start with "."
 or "_". Unless charsets are given, it is decoded as UTF-8, with U+FFFD for each malformed sequence.
-Tasks list, open and decode the files.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,19 @@ from mailsift.session import parallelism
 from mailsift.shipping import ship_package
 from mailsift.sources.charsets import CharsetNames, Charsets
 from mailsift.sources.files import Location
-from mailsift.sources.listing import list_messages
-from mailsift.sources.task_files import absolute_uri, file_system, read_file, write_file
+from mailsift.sources.listing import existing_folder, list_messages
+from mailsift.sources.task_files import absolute_uri, file_system, is_mounted, read_file, write_file
 
 _FILES_AT_ONCE = 128
 _TEXT_COLUMNS = ("raw", "charset", "digest")
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+_READ_OPTIONS = {
+    # Otherwise a subfolder named like "year=2024" would be taken for a partition.
+    "recursiveFileLookup": "true",
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+}
 
 
 def read_folders(
@@ -34,8 +42,16 @@ def read_folders(
 
     ``file_path`` is the folder's own name and the file's, such as ``inbox/0001.eml``. With
     ``charsets``, each message also has the ``charset`` that fitted it (see ``Charsets.decode``).
+
+    Mounted folders are listed by many tasks (see ``listing``). Others cannot be, and are left to
+    Spark's own reader, which works wherever Hadoop does but keeps the names in one process.
     """
-    mail = with_text(list_messages(spark, labels), Charsets.of(charsets))
+    decoding = Charsets.of(charsets)
+    folders = {existing_folder(spark, path): label for path, label in labels.items()}
+    if all(is_mounted(folder.path) for folder in folders):
+        mail = with_text(list_messages(spark, labels), decoding)
+    else:
+        mail = _read_by_spark(spark, folders, decoding)
     return mail.select("file_path", "label", "raw", *(["charset"] if charsets else []))
 
 
@@ -100,3 +116,31 @@ def unpack_files(archive: DataFrame, path: str) -> int:
 
     written = archive.select("file_path", "file_bytes").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
+
+
+def _read_by_spark(
+    spark: SparkSession, labels: Mapping[Location, str | None], charsets: Charsets
+) -> DataFrame:
+    ship_package(spark)
+    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_READ_OPTIONS)
+    name = F.substring_index("path", "/", -1)
+
+    def messages(folder: Location) -> DataFrame:
+        directly_inside = F.col("path") == F.concat(F.lit(f"{folder}/"), name)
+        files = reader.load(folder.pattern).where(F.col("length") > 0)
+        return files.where(directly_inside & ~name.rlike(r"\A[._]")).select(
+            F.concat(F.lit(f"{folder.name}/"), name).alias("file_path"),
+            F.lit(labels[folder]).cast("string").alias("label"),
+            "content",
+        )
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            decoded = zip(*map(charsets.decode, rows["content"].to_pylist()))
+            for column, values in zip(_TEXT_COLUMNS, decoded):
+                rows = rows.append_column(column, pa.array(values, pa.string()))
+            yield rows.drop_columns("content")
+
+    # Spark would give each task only some thirty files, however small they are.
+    files = reduce(DataFrame.union, map(messages, labels)).coalesce(parallelism(spark))
+    return files.mapInArrow(decode, "file_path string, label string, raw string, charset string")

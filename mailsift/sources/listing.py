@@ -25,7 +25,7 @@ from mailsift.errors import InputError
 from mailsift.session import parallelism
 from mailsift.shipping import ship_package
 from mailsift.sources.files import HIDDEN_PREFIXES, Location
-from mailsift.sources.task_files import file_system
+from mailsift.sources.task_files import file_system, is_mounted
 
 BUCKETS = 1 << 16
 
@@ -66,7 +66,7 @@ def list_messages(
 
     def messages(task: int) -> Iterator[tuple]:
         for number, (uri, folder_name, label) in enumerate(folders):
-            if uri.startswith("file:"):
+            if is_mounted(uri):
                 entries = partial(_mounted_entries, file_system(uri)[1], task, tasks)
             else:
                 entries = partial(iter, _remote_entries(uri) if number % tasks == task else [])

@@ -13,7 +13,6 @@ from pyarrow.fs import FileSystem
 
 from mailsift.sources.files import unique_name
 
-_CHUNK_BYTES = 1 << 20
 _URI = re.compile(r"(?s)([a-z][a-z0-9+.-]*):(//[^/]*)?(/.*)")
 
 
@@ -24,6 +23,11 @@ def absolute_uri(path: str, root: str, base: str) -> str:
     return root.removesuffix("/") + path if path.startswith("/") else posixpath.join(base, path)
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether a URI names a path of the operating system's own file tree."""
+    return uri.startswith("file:")
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path for a local path, or for a URI unescaped as Hadoop has it."""
     parts = _URI.fullmatch(uri) or _URI.fullmatch(f"file:{posixpath.abspath(uri)}")
@@ -38,14 +42,6 @@ def read_file(uri: str) -> bytes:
         return file.read()
 
 
-def read_chunks(uri: str) -> Iterator[bytes]:
-    """The bytes of a file of any size, a few at a time."""
-    system, path = file_system(uri)
-    with system.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
-            yield chunk
-
-
 @contextmanager
 def replacing(system: FileSystem, path: str) -> Iterator[NativeFile]:
     """A stream whose whole content appears at ``path`` when the block ends without an error."""

@@ -3,42 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from itertools import chain, groupby
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailsift.errors import OutputExistsError
 from mailsift.shipping import ship_package
 from mailsift.sources.files import Location, OwnFolder
 from mailsift.sources.scratch import stage
-from mailsift.sources.task_files import file_system, read_chunks, write_file
-from mailsift.sources.text_parts import draft_parts
+from mailsift.sources.tables import small_table
+from mailsift.sources.task_files import file_system, write_file
+from mailsift.sources.text_parts import draft_parts, numbered
 
 
 def write_text_files(lines: DataFrame, folder: Location, heads: Mapping[str, str]) -> None:
-    """Write a few large files, each its text in ``heads`` and then its rows of (name, line).
+    """Write a few large files, each its lines in ``heads`` and then its rows of (name, line).
 
-    The executors write the lines in parts. The file system joins those if it can, and otherwise a
-    task for each file does. Older files are replaced, each in one step, only once all the new ones
-    are complete. An output that need not be one file is better written by ``write_text_parts``.
+    Where the file system can join files, as HDFS can, the executors write parts for it to join.
+    Elsewhere one task writes each file, so an output that need not be one file is better written
+    by ``write_text_parts``. Older files are replaced, each in one step, only once all the new ones
+    are complete.
     """
     names = list(heads)
     if taken := [name for name in names if (folder / name).is_folder()]:
         raise OutputExistsError(f"{folder / taken[0]} is a folder, so no file can be written there")
     with OwnFolder(folder, ".export") as work:
-        joins = {}
-        for number, parts in enumerate(draft_parts(lines, work, names)):
-            beside = parts[0].parent if parts else work / str(number)
-            (beside / "head").create(heads[names[number]])
-            joins[beside / "whole"] = [piece for piece in (beside / "head", *parts) if piece.size()]
-        if folder.can_concat() and all(joins.values()):
-            for whole, pieces in joins.items():
-                whole.concat(pieces)
-        else:
-            _join_in_tasks(folder.spark, joins)
-        for name, whole in zip(names, joins):
+        write = _joined_by_storage if folder.can_concat() else _written_whole
+        for name, whole in zip(names, write(numbered(lines, names), work, list(heads.values()))):
             whole.supersede(folder / name)
 
 
@@ -71,15 +65,28 @@ def write_many_text_files(lines: DataFrame, path: str) -> DataFrame:
     return stage(written, "written-files")
 
 
-def _join_in_tasks(spark: SparkSession, joins: Mapping[Location, list[Location]]) -> None:
-    ship_package(spark)
-    uris = [(whole.path, [piece.path for piece in pieces]) for whole, pieces in joins.items()]
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for whole, pieces in (uris[number] for number in batch["id"].to_pylist()):
-                write_file(*file_system(whole), chain.from_iterable(map(read_chunks, pieces)))
-            yield batch
-
-    files = spark.range(len(uris), numPartitions=len(uris))
-    files.mapInArrow(join, files.schema).collect()
+def _joined_by_storage(lines: DataFrame, work: Location, heads: list[str]) -> list[Location]:
+    files = []
+    for number, (head, parts) in enumerate(zip(heads, draft_parts(lines, work, len(heads)))):
+        beside = parts[0].parent if parts else work / str(number)
+        (beside / "head").create(head)
+        if parts:
+            (beside / "whole").concat([beside / "head", *parts] if head else parts)
+        files.append(beside / ("whole" if parts else "head"))
+    return files
+
+
+def _written_whole(lines: DataFrame, work: Location, heads: list[str]) -> list[Location]:
+    firsts = [(number, head.removesuffix("\n"), 0) for number, head in enumerate(heads) if head]
+    ordered = (
+        small_table(work.spark, firsts, "number int, line string, place int")
+        .union(lines.withColumn("place", F.lit(1)))
+        .repartitionById(len(heads), "number")
+        .sortWithinPartitions("number", "place")
+    )
+    drafts = draft_parts(ordered.drop("place"), work, len(heads))
+    for number, parts in enumerate(drafts):
+        if not parts:
+            parts.append(work / str(number))
+            parts[0].create("")
+    return [whole for (whole,) in drafts]

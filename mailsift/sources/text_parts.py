@@ -31,12 +31,16 @@ COMPLETE, REPLACING = "complete\n", "replacing\n"
 _PART = re.compile(r"part-(\d{5,})\.txt")
 
 
-def draft_parts(lines: DataFrame, work: Location, names: Sequence[str]) -> list[list[Location]]:
-    """Write rows of (name, line) into the new folder ``work``, and list each name's files."""
-    number = F.array_position(F.lit(list(names)), F.col("name")).alias("number")
-    numbered = lines.toDF("name", "line").select(number, "line")
-    numbered.write.partitionBy("number").text(work.path, lineSep="\n")
-    drafts = (work / f"number={number}" for number in range(1, len(names) + 1))
+def numbered(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows of (name, line) as ``number, line``, where a name's number is its place in ``names``."""
+    number = (F.array_position(F.lit(list(names)), F.col("name")) - 1).cast("int")
+    return lines.toDF("name", "line").select(number.alias("number"), "line")
+
+
+def draft_parts(lines: DataFrame, work: Location, outputs: int) -> list[list[Location]]:
+    """Write ``numbered`` lines into the new folder ``work``, and list each number's files."""
+    lines.write.option("maxRecordsPerFile", 0).partitionBy("number").text(work.path, lineSep="\n")
+    drafts = (work / f"number={number}" for number in range(outputs))
     return [[draft / part for part in draft.names()] if draft.exists() else [] for draft in drafts]
 
 
@@ -49,7 +53,7 @@ def write_text_parts(lines: DataFrame, folder: Location, names: Sequence[str]) -
     if taken := [name for name in names if (folder / name).is_file()]:
         raise OutputExistsError(f"{folder / taken[0]} is a file, so no parts can be written there")
     with OwnFolder(folder, ".export") as work:
-        drafts = draft_parts(lines, work, names)
+        drafts = draft_parts(numbered(lines, names), work, len(names))
 
         def put(content: str, target: Location) -> None:
             (work / "small").create(content)

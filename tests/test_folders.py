@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from mailsift import build_word_model
@@ -72,6 +74,15 @@ def test_wildcards_and_colons_in_paths_are_not_special(spark, tmp_path):
     assert_same_rows(read_folders(spark, {f"{root}/ham/": "ham"}), [(names[0], "ham", "text")])
 
 
+def test_folders_are_read_where_only_hadoop_can_reach_them(spark, tmp_path):
+    files = [("ham/1", b"caf\xe9"), ("ham/2", b""), ("ham/_3", b"x"), ("ham/day=1/4", b"x")]
+    unpack_files(frame(spark, "mail_files", files), str(tmp_path))
+    mount, hadoop = f"mount{uuid.uuid4().hex}", spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{mount}.link./mail", tmp_path.as_uri())
+    mail = read_folders(spark, {f"viewfs://{mount}/mail/ham": "ham"}, word.MAIL_CHARSETS)
+    assert_same_rows(mail, [("ham/1", "ham", "café", "ISO-8859-1")])
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="lies outside"):
         unpack_files(frame(spark, "mail_files", [("../escaped", b"x")]), str(tmp_path / "root"))

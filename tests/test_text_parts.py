@@ -1,4 +1,4 @@
-"""Text outputs in parts, and single text files that tasks join."""
+"""Text outputs in parts, and single text files."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def test_a_hashed_build_scans_its_mail_once_and_joins_no_file(spark, tmp_path, m
     mail = spark.read.parquet(table)
     mail = mail.mapInArrow(counting, mail.schema)
     monkeypatch.setattr("mailsift.plans.hashed.labeled_input", lambda *_: mail)
-    monkeypatch.delattr(text_files, "_join_in_tasks")
+    monkeypatch.delattr(Location, "can_concat")
     build = build_hashed_model(spark, f"{tmp_path}/model", table=table, train_share=1)
     assert (build.messages_read, build.subjects.count()) == ({"spam": 3, "ham": 2}, 3)
     assert scanned.value == 6
@@ -89,11 +89,12 @@ def test_a_hashed_build_scans_its_mail_once_and_joins_no_file(spark, tmp_path, m
     assert_same_rows(listed, [("  ", "ham"), ("", "spam"), ("a", "spam")])
 
 
-def test_single_files_hold_their_head_and_all_their_parts(spark, tmp_path):
-    folder, heads = Location(spark, str(tmp_path)), {"even": "head\n", "odd": "", "none": ""}
-    text_files.write_text_files(numbers(spark, 0, 40, parts=4), folder, heads)
-    assert {file.name: file.read_text().split() for file in tmp_path.iterdir()} == {
-        "even": ["head", *map(str, range(0, 40, 2))],
-        "odd": [*map(str, range(1, 40, 2))],
-        "none": [],
-    }
+@pytest.mark.parametrize("by_storage", [True, False])
+def test_single_files_hold_their_head_and_all_their_lines(spark, tmp_path, monkeypatch, by_storage):
+    monkeypatch.setattr(Location, "can_concat", lambda _: by_storage)
+    folder, heads = Location(spark, str(tmp_path)), {"even": "z\na\n", "odd": "", "none": ""}
+    text_files.write_text_files(numbers(spark, 10, 50, parts=4), folder, heads)
+    lines = {file.name: file.read_text().splitlines() for file in tmp_path.iterdir()}
+    assert lines.keys() == heads.keys() and (lines["even"][:2], lines["none"]) == (["z", "a"], [])
+    assert sorted(lines["even"][2:]) == [*map(str, range(10, 50, 2))]
+    assert sorted(lines["odd"]) == [*map(str, range(11, 50, 2))]
