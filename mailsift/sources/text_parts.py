@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError, OutputExistsError
-from mailsift.sources.files import Location, OwnFolder
+from mailsift.sources.files import WITHOUT_CHECKSUM_FILES, Location, OwnFolder
 
 STATE_FILE = "_state"
 COMPLETE, REPLACING = "complete\n", "replacing\n"
@@ -39,7 +39,8 @@ def numbered(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def draft_parts(lines: DataFrame, work: Location, outputs: int) -> list[list[Location]]:
     """Write ``numbered`` lines into the new folder ``work``, and list each number's files."""
-    lines.write.option("maxRecordsPerFile", 0).partitionBy("number").text(work.path, lineSep="\n")
+    writer = lines.write.options(maxRecordsPerFile=0, **WITHOUT_CHECKSUM_FILES)
+    writer.partitionBy("number").text(work.path, lineSep="\n")
     drafts = (work / f"number={number}" for number in range(outputs))
     return [[draft / part for part in draft.names()] if draft.exists() else [] for draft in drafts]
 
