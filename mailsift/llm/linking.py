@@ -12,7 +12,8 @@ already connected, and emits only a spanning forest.
 
 A visitor is copied in two steps, to each *region* of cells and from there to the cells. So no row
 lists all the cells of a crowd, and no task makes all the copies of its leader. Only a large bucket
-of members that are *not* similar costs quadratic time, spread over its cells.
+of members that are *not* similar costs quadratic time, spread over its cells. Members that have
+sketches spend that time on those alone, and skip the visits that cannot link (see ``scouting``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import flat_list, owners_of, portions, ranges, run_bounds, run_sums
 from mailsift.llm.components import LINKS, connected_components, united
+from mailsift.llm.scouting import promising_cells
+from mailsift.llm.sketches import Tolerance
 from mailsift.llm.worker_memory import release_memory
 from mailsift.operators.lookup import Lookup, TableSize
 from mailsift.session import parallelism
@@ -41,6 +44,8 @@ REGION_CELLS = 2048
 # Charged for every member, so that a cell of tiny members has few enough pairs too.
 _MEMBER_BYTES = 4096
 _CELLS_PER_TASK = 8
+# Where cells are far from full, a crowd is cut to their mean size, down to this share of a full one.
+_LEAST_FILLING = 1 / 16
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -64,13 +69,14 @@ def similarity_classes(
     comparison: Callable[[pa.Table], Comparison],
     workspace: Workspace,
     cell_bytes: int = CELL_BYTES,
+    tolerance: Tolerance | None = None,
 ) -> DataFrame:
     """``member`` and ``component`` for each member that is similar to one in a common bucket.
 
     ``members`` has a unique ``member`` id, its ``buckets`` (see ``bucket_keys``), the columns
     that ``comparison`` reads and their size in ``bytes``. ``home`` is a key that a member probably
     shares with its partners, and ``crowd`` bounds the number of members with that key. A poor
-    home costs time, never a link.
+    home costs time, never a link. With a ``tolerance``, each member also has a ``sketch``.
     """
     spark = members.sparkSession
     ship_package(spark)
@@ -79,7 +85,8 @@ def similarity_classes(
     total_bytes = members.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
     cells = max(math.ceil(total_bytes / cell_bytes), parallelism(spark))
     tasks = max(cells // _CELLS_PER_TASK, parallelism(spark))
-    crowd_cells = F.greatest(F.col("crowd") * F.col("bytes") / cell_bytes, F.lit(1))
+    piece_bytes = max(total_bytes / cells, cell_bytes * _LEAST_FILLING)
+    crowd_cells = F.greatest(F.col("crowd") * F.col("bytes") / piece_bytes, F.lit(1))
     part = F.pmod(F.xxhash64("member"), F.pow(2, F.ceil(F.log2(crowd_cells))).cast("bigint"))
     placed = members.withColumn("cell", F.pmod(F.xxhash64("home", part), F.lit(cells)))
     placed = placed.drop("home", "crowd")
@@ -90,12 +97,18 @@ def similarity_classes(
         return rows.mapInArrow(lambda batches: _link(batches, comparison, among_hosts), LINKS)
 
     alone = placed.withColumn("component", F.col("member"))
-    leaders = _travelling(alone, workspace.stage(_leader_visits(placed), "visits"), tasks)
+    visits = workspace.stage(_leader_visits(placed, tolerance), "visits")
+    leaders = _travelling(alone, visits, tasks)
     first = connected_components(links(alone, leaders, among_hosts=True), workspace)
 
     classed = Lookup.measured(first, "member").attach(placed)
     classed = classed.withColumn("component", F.coalesce("component", "member"))
-    visits = workspace.stage(_stray_visits(classed, workspace), "visits")
+    if tolerance:
+        entries = _entries(classed, "component", "sketch")
+        visits = _by_region(promising_cells(entries, tolerance, workspace))
+    else:
+        visits = _stray_visits(classed, workspace)
+    visits = workspace.stage(visits, "visits")
     if visits.isEmpty():
         return first
     visited = visits.select(F.explode("cells").alias("cell")).distinct()
@@ -113,16 +126,29 @@ def _region() -> Column:
     return F.expr(f"cell DIV {REGION_CELLS}")
 
 
-def _leader_visits(placed: DataFrame) -> DataFrame:
-    """The least indexed member of each bucket, with the bucket's other cells region by region."""
-    return (
-        _entries(placed)
+def _by_region(visits: DataFrame) -> DataFrame:
+    cells = F.collect_set("cell").alias("cells")
+    return visits.groupBy("member", _region().alias("region")).agg(cells)
+
+
+def _leader_visits(placed: DataFrame, tolerance: Tolerance | None) -> DataFrame:
+    """The least indexed member of each bucket, with the bucket's other cells region by region.
+
+    It skips a cell whose least member looks unlike it. What that misses, the strays make up for.
+    """
+    glance, alike, bucket = F.lit(0), F.lit(True), Window.partitionBy("bucket")
+    if tolerance:
+        glance, alike = F.get("sketch", 0), tolerance.at_a_glance(F.col("glance"), F.col("leading"))
+    leader = {"member": F.min("least"), "leading": F.min_by("glance", "least")}
+    return _by_region(
+        _entries(placed.withColumn("glance", glance), "glance")
         .groupBy("bucket", "cell")
-        .agg(F.expr("min(member) FILTER (WHERE indexed) AS least"))
-        .withColumn("member", F.min("least").over(Window.partitionBy("bucket")))
-        .where("member IS DISTINCT FROM least")
-        .groupBy("member", _region().alias("region"))
-        .agg(F.collect_set("cell").alias("cells"))
+        .agg(
+            F.expr("min(member) FILTER (WHERE indexed) AS least"),
+            F.expr("min_by(glance, member) AS glance"),
+        )
+        .withColumns({name: value.over(bucket) for name, value in leader.items()})
+        .where(F.expr("member IS DISTINCT FROM least") & alike)
     )
 
 

@@ -4,7 +4,7 @@ A document is a bag of word shingles, each weighing its frequency times its inve
 frequency, so that boilerplate counts for little. Improved consistent weighted sampling (Ioffe,
 2010) gives two documents the same sample with a chance equal to their weighted Jaccard
 similarity. Bands of samples find the candidates, and the similarity itself decides. Pages from
-one template often share a band by chance; their other samples rule them out before that test.
+one template often share a band by chance; their sketches rule them out before their shingles meet.
 
 Exact copies are merged first and count once in the document frequencies, which cover all
 distinct texts. A text that has too much weight in shingles that no other text has cannot reach
@@ -37,6 +37,7 @@ from mailsift.llm.arrays import (
     whole,
 )
 from mailsift.llm.linking import CELL_BYTES, bucket_keys, similarity_classes
+from mailsift.llm.sketches import STEP, Sketches, Tolerance, sample_planes, weight_bins
 from mailsift.llm.tally import BLOCK_BYTES, Blocks, Counts, Totals
 from mailsift.llm.texts import Words, document_id, document_text, text_digest
 from mailsift.operators.lookup import Lookup
@@ -50,12 +51,9 @@ _BYTES_PER_SHINGLE = 6
 _PORTION_BYTES = 1 << 19
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 1024
-# A sketch keeps four bits of each sample. It wrongly rules a pair out with this chance at most.
-_SAMPLES_PER_WORD = 16
-_SKETCH_RISK = 1e-6
 _MEMBERS = (
     "member bigint, buckets array<bigint>, home bigint, crowd bigint, bytes bigint, "
-    "shingles array<bigint>, weights array<bigint>, total bigint, sketch array<bigint>"
+    "shingles array<bigint>, weights array<bigint>, sketch array<bigint>"
 )
 
 
@@ -121,11 +119,13 @@ class NearDuplicates:
                 .select("*", text_digest(), F.monotonically_increasing_id().alias("member"))
             )
             texts = workspace.stage(texts, "distinct-texts")
+            tolerance = Tolerance(self.samples, self.threshold)
             components = similarity_classes(
                 self._sampled(texts.select("member", "text")),
-                lambda members: _WeightedJaccard(members, self.threshold, self.samples),
+                lambda members: _WeightedJaccard(members, tolerance),
                 workspace,
                 self.cell_bytes,
+                tolerance,
             )
             grouped = (
                 Lookup.measured(components, "member")
@@ -168,7 +168,8 @@ class NearDuplicates:
     ) -> pa.Table:
         frequency = frequencies[bags.slots]
         idf = 1 + np.log((1 + texts) / (1 + frequency))
-        weights = bags.counts * np.rint(IDF_UNITS * idf).astype(np.int64)
+        units = np.rint(IDF_UNITS * idf).astype(np.int64)
+        weights = bags.counts * units
         totals = run_sums(weights, bags.bounds)
         shared = frequency > 1
         shared_weight = run_sums(weights * shared, bags.bounds)
@@ -187,7 +188,9 @@ class NearDuplicates:
         kept = shared & np.repeat(hopeful, np.diff(bags.bounds))
         sizes = run_sums(kept, bags.bounds)[chosen]
         buckets = samples.reshape(-1, self.band_size).sum(axis=1)
-        sketches, rows = _sketches(samples), np.arange(len(chosen) + 1)
+        bins = weight_bins(shingles[kept], bags.counts[kept] * (units[kept] // STEP), sizes)
+        sketches = Sketches(sample_planes(samples), bins, totals[chosen], shared_weight[chosen])
+        rows = np.arange(len(chosen) + 1)
         return pa.table(
             {
                 "member": ids.take(chosen),
@@ -197,8 +200,7 @@ class NearDuplicates:
                 "bytes": 16 * sizes,
                 "shingles": list_column(shingles[kept].view(np.int64), bounds_of(sizes)),
                 "weights": list_column(weights[kept], bounds_of(sizes)),
-                "total": totals[chosen],
-                "sketch": list_column(sketches.ravel().view(np.int64), sketches.shape[1] * rows),
+                "sketch": sketches.column(),
             }
         )
 
@@ -237,21 +239,6 @@ def _random_tables(count: int, seed: int) -> list[np.ndarray]:
     return [table.astype(np.float32) for table in tables]
 
 
-def _sketches(samples: np.ndarray) -> np.ndarray:
-    """The top four bits of each row's samples, packed into 64-bit words."""
-    tops = np.pad(samples >> 60, ((0, 0), (0, -samples.shape[1] % _SAMPLES_PER_WORD)))
-    return np.ascontiguousarray(tops[:, 0::2] << 4 | tops[:, 1::2], np.uint8).view(np.uint64)
-
-
-@lru_cache(maxsize=1)
-def _most_differences(samples: int, threshold: float) -> int:
-    """In how many places the sketches of similar texts can differ, but for ``_SKETCH_RISK``."""
-    differs, chances = (1 - threshold) * 15 / 16, np.ones(1)
-    for _ in range(samples):
-        chances = np.convolve(chances, [1 - differs, differs])
-    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_RISK))
-
-
 @dataclass(frozen=True)
 class _Bags:
     """Each text's distinct shingles, as ascending slots of a sorted vocabulary, with counts."""
@@ -284,27 +271,15 @@ def _shingles(texts: pa.Array, size: int, bits: int) -> tuple[np.ndarray, np.nda
 class _WeightedJaccard:
     """The sum of the lesser weights over the sum of the greater ones, against a threshold."""
 
-    def __init__(self, members: pa.Table, threshold: float, samples: int):
-        self._threshold, self._most_differences = threshold, _most_differences(samples, threshold)
-        sketches = flat_list(members["sketch"])[0].view(np.uint64)
-        self._sketch_words = np.ascontiguousarray(sketches.reshape(members.num_rows, -1).T)
+    def __init__(self, members: pa.Table, tolerance: Tolerance):
+        self._tolerance, self._sketches = tolerance, Sketches.read(members["sketch"])
         self._weights, self._bounds = flat_list(members["weights"])
-        self._totals = members["total"].to_numpy()
-        self._shared = run_sums(self._weights, self._bounds)
         shingles = whole(members["shingles"]).flatten().dictionary_encode()
         self._slots = shingles.indices.to_numpy().astype(np.intp)
         self._laid_out = np.zeros(len(shingles.dictionary), np.int64)
 
     def slack(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        slack = self._excess(np.minimum(self._shared[left], self._shared[right]), left, right)
-        possible = np.flatnonzero(slack >= 0)
-        left, right, differences = left[possible], right[possible], np.zeros(len(possible), int)
-        for words in self._sketch_words:
-            unequal = words[left] ^ words[right]
-            unequal |= unequal >> 1
-            differences += np.bitwise_count((unequal | unequal >> 2) & 0x1111111111111111)
-        slack[possible] = self._most_differences - differences
-        return slack
+        return self._tolerance.slack(self._sketches, left, right)
 
     def similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         overlaps = np.zeros(len(left), np.int64)
@@ -316,10 +291,8 @@ class _WeightedJaccard:
             lesser = np.minimum(self._laid_out[self._slots[theirs]], self._weights[theirs])
             self._laid_out[self._slots[own]] = 0
             overlaps[start:stop] = np.add.reduceat(lesser, bounds_of(sizes[start:stop])[:-1])
-        return self._excess(overlaps, left, right) >= 0
-
-    def _excess(self, overlaps: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return overlaps / (self._totals[left] + self._totals[right] - overlaps) - self._threshold
+        unions = self._sketches.totals[left] + self._sketches.totals[right] - overlaps
+        return overlaps / unions >= self._tolerance.threshold
 
 
 def _leads_class() -> Column:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift.llm import NearDuplicates, near_dedup, queries
+from mailsift.llm import NearDuplicates, near_dedup, queries, scouting
 from mailsift.llm.linking import similarity_classes
 from mailsift.llm.near_dedup import IDF_UNITS, weighted_samples
 from mailsift.llm.recipe import read_corpus_table
@@ -64,7 +64,8 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), brute_force(docs))
 
 
-def test_a_crowd_around_the_threshold_loses_no_link_across_cells(spark):
+def test_a_crowd_around_the_threshold_loses_no_link_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(scouting, "TILE_MEMBERS", 20)
     base, strangers = prose(0, 400), prose(1, 900)
     rows = [(n, " ".join(edited(base, n % 8, n, strangers))) for n in range(150)]
     rows += [(n, " ".join(prose(n, 30))) for n in range(200, 500)]
@@ -102,13 +103,14 @@ def test_a_crowd_of_true_copies_takes_few_comparisons_however_many_cells_it_fill
     assert comparisons.value < 2 * 3000
 
 
-def test_pages_of_one_template_take_few_exact_comparisons(spark, monkeypatch):
-    comparisons = spark.sparkContext.accumulator(0)
+def test_pages_of_one_template_are_hardly_compared_or_copied(spark, monkeypatch):
+    comparisons, loaded = (spark.sparkContext.accumulator(0) for _ in range(2))
     chooser, template = random.Random(0), prose(0, 400)
 
     def counting(members, comparison, *rest):
         class Counted:
             def __init__(self, rows):
+                loaded.add(rows.num_rows)
                 self.inner = comparison(rows)
                 self.slack = self.inner.slack
 
@@ -122,12 +124,14 @@ def test_pages_of_one_template_take_few_exact_comparisons(spark, monkeypatch):
         slots = {at: f"slot{at}x{chooser.randrange(8)}" for at in range(10, 400, 20)}
         return " ".join(slots.get(at, word) for at, word in enumerate(template))
 
-    pages = [page() for _ in range(1000)]
+    pages = [page() for _ in range(4000)]
     docs = documents(spark, enumerate([*pages, *(f"{text} again" for text in pages[:20])]))
     monkeypatch.setattr(near_dedup, "similarity_classes", counting)
-    found = NearDuplicates().classes(docs).where("is_duplicate").select("doc_id", "class_id")
-    assert_same_rows(found, [(1000 + n, n) for n in range(20)])
-    assert comparisons.value < 2 * len(pages)
+    found = NearDuplicates(cell_bytes=1 << 20).classes(docs).where("is_duplicate")
+    assert_same_rows(found.select("doc_id", "class_id"), [(4000 + n, n) for n in range(20)])
+    assert comparisons.value < 50
+    # A page is loaded up to three times at home. Visiting every cell would make that forty.
+    assert loaded.value < 4 * len(pages)
 
 
 def test_a_text_without_spaces_matches_its_near_copy(spark):
