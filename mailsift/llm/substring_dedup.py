@@ -17,11 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailsift.errors import InputError
 from mailsift.llm.arrays import RollingHash, list_column, owners_of, ranges, run_bounds, run_sums
 from mailsift.llm.tally import BLOCK_BYTES, Blocks, Counts, Totals
 from mailsift.llm.texts import Words, document_id, document_text
+from mailsift.operators.lookup import Lookup
+from mailsift.sources.scratch import stage
 
 _REPEATED = 2
 _BYTES_PER_WORD = 6
@@ -53,7 +56,7 @@ def remove_repeated_passages(
     """
     if min(window, sketch_depth, cells_per_word) <= 0:
         raise InputError("the window and the size of the sketch must be positive")
-    blocks = Blocks.of(docs.select(document_id(), document_text()), block_bytes)
+    blocks = Blocks.of(told_apart(docs.select(document_id(), document_text())), block_bytes)
     words = blocks.text_bytes / _BYTES_PER_WORD + 1
     sketch = CountMin(sketch_depth, math.ceil(words * cells_per_word))
 
@@ -75,6 +78,21 @@ def remove_repeated_passages(
     return blocks.apply(cut, exact, _RESULT)
 
 
+def told_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, numbered where ids repeat, so that identical ones go to different blocks.
+
+    The numbers are stored, because every pass and every retry has to deal the rows alike.
+    """
+    keyed = rows.withColumn("number", F.xxhash64("doc_id"))
+    repeated = keyed.groupBy("number").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = Lookup.measured(stage(repeated, "repeated-ids"), "number")
+    if not repeated.size.rows:
+        return rows
+    marked = repeated.attach(keyed)
+    numbered = marked.where("copies > 1").withColumn("number", F.monotonically_increasing_id())
+    return marked.where("copies IS NULL").union(stage(numbered, "repeated-rows")).drop("copies")
+
+
 @dataclass(frozen=True)
 class Windows:
     """A block's distinct windows in the order of their fingerprints, whatever its row order.

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from mailsift.llm import queries, queries_sql, remove_repeated_passages, tally
-from mailsift.llm.substring_dedup import CountMin, Windows
+from mailsift.llm.substring_dedup import CountMin, Windows, told_apart
 from mailsift.llm.texts import WORD_PATTERN
 from tests.llm.support import documents, odd_texts, prose, run_sql
 from tests.support.compare import assert_same_rows
@@ -74,5 +74,13 @@ def test_the_sketch_never_underestimates_and_lets_few_single_windows_through():
     assert 0 < np.mean(estimates[windows.counts == 1] == 2) < 0.03
 
 
+def test_a_flood_of_identical_rows_is_spread_over_the_blocks(spark):
+    text = " ".join(prose(1, 40))
+    docs = documents(spark, [(1, text), (None, text)] * 2000 + [(2, "alone")])
+    blocks = tally.Blocks.of(told_apart(docs.select("doc_id", "text")), block_bytes=30_000)
+    sizes = [size for _, size in blocks.rows.groupBy("block").count().collect()]
+    assert sum(sizes) == 4001 and max(sizes) < 200
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
