@@ -14,24 +14,25 @@ from mailsift.errors import OutputExistsError
 from mailsift.shipping import ship_package
 from mailsift.sources.files import Location, OwnFolder
 from mailsift.sources.scratch import stage
+from mailsift.sources.stripes import join_in_stripes
 from mailsift.sources.tables import small_table
-from mailsift.sources.task_files import file_system, write_file
+from mailsift.sources.task_files import file_system, is_mounted, write_file
 from mailsift.sources.text_parts import draft_parts, numbered
 
 
 def write_text_files(lines: DataFrame, folder: Location, heads: Mapping[str, str]) -> None:
     """Write a few large files, each its lines in ``heads`` and then its rows of (name, line).
 
-    Where the file system can join files, as HDFS can, the executors write parts for it to join.
-    Elsewhere one task writes each file, so an output that need not be one file is better written
-    by ``write_text_parts``. Older files are replaced, each in one step, only once all the new ones
-    are complete.
+    The executors write parts, which HDFS joins by itself and a mounted file system with the help of
+    many tasks. Elsewhere one task writes each file, so an output that need not be one file is
+    better written by ``write_text_parts``. Older files are replaced, each in one step, only once
+    all the new ones are complete.
     """
     names = list(heads)
     if taken := [name for name in names if (folder / name).is_folder()]:
         raise OutputExistsError(f"{folder / taken[0]} is a folder, so no file can be written there")
     with OwnFolder(folder, ".export") as work:
-        write = _joined_by_storage if folder.can_concat() else _written_whole
+        write = _joined if folder.can_concat() or is_mounted(folder.path) else _written_whole
         for name, whole in zip(names, write(numbered(lines, names), work, list(heads.values()))):
             whole.supersede(folder / name)
 
@@ -65,13 +66,13 @@ def write_many_text_files(lines: DataFrame, path: str) -> DataFrame:
     return stage(written, "written-files")
 
 
-def _joined_by_storage(lines: DataFrame, work: Location, heads: list[str]) -> list[Location]:
-    files = []
+def _joined(lines: DataFrame, work: Location, heads: list[str]) -> list[Location]:
+    files, join = [], Location.concat if work.can_concat() else join_in_stripes
     for number, (head, parts) in enumerate(zip(heads, draft_parts(lines, work, len(heads)))):
         beside = parts[0].parent if parts else work / str(number)
         (beside / "head").create(head)
         if parts:
-            (beside / "whole").concat([beside / "head", *parts] if head else parts)
+            join(beside / "whole", [beside / "head", *parts] if head else parts)
         files.append(beside / ("whole" if parts else "head"))
     return files
 

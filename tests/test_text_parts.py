@@ -9,7 +9,7 @@ import pytest
 from mailsift import build_hashed_model
 from mailsift.errors import InputError
 from mailsift.plans.hashed import read_subject_parts
-from mailsift.sources import text_files
+from mailsift.sources import stripes, text_files
 from mailsift.sources.files import Location
 from mailsift.sources.text_parts import read_text_parts, write_text_parts
 from tests.support.compare import assert_same_rows
@@ -89,12 +89,33 @@ def test_a_hashed_build_scans_its_mail_once_and_joins_no_file(spark, tmp_path, m
     assert_same_rows(listed, [("  ", "ham"), ("", "spam"), ("a", "spam")])
 
 
-@pytest.mark.parametrize("by_storage", [True, False])
-def test_single_files_hold_their_head_and_all_their_lines(spark, tmp_path, monkeypatch, by_storage):
-    monkeypatch.setattr(Location, "can_concat", lambda _: by_storage)
+@pytest.mark.parametrize("storage", ["joining", "mounted", "neither"])
+def test_single_files_hold_their_head_and_all_their_lines(spark, tmp_path, monkeypatch, storage):
+    monkeypatch.setattr(Location, "can_concat", lambda _: storage == "joining")
+    monkeypatch.setattr(text_files, "is_mounted", lambda _: storage == "mounted")
     folder, heads = Location(spark, str(tmp_path)), {"even": "z\na\n", "odd": "", "none": ""}
     text_files.write_text_files(numbers(spark, 10, 50, parts=4), folder, heads)
     lines = {file.name: file.read_text().splitlines() for file in tmp_path.iterdir()}
     assert lines.keys() == heads.keys() and (lines["even"][:2], lines["none"]) == (["z", "a"], [])
     assert sorted(lines["even"][2:]) == [*map(str, range(10, 50, 2))]
     assert sorted(lines["odd"]) == [*map(str, range(11, 50, 2))]
+
+
+@pytest.mark.parametrize("sizes", [[0], [16, 16], [3, 0, 0, 70, 1, 22, 0]])
+def test_stripes_cut_across_pieces_and_characters(spark, tmp_path, monkeypatch, sizes):
+    monkeypatch.setattr(stripes, "STRIPE_BYTES", 32)
+    folder = Location(spark, f"{tmp_path}/100% odd")
+    texts = [f"{number}é" * size for number, size in enumerate(sizes)]
+    pieces = [folder / str(number) for number in range(len(texts))]
+    for piece, text in zip(pieces, texts):
+        piece.create(text)
+    stripes.join_in_stripes(folder / "whole", pieces)
+    assert (folder / "whole").read_text() == "".join(texts)
+
+
+def test_a_piece_that_was_cut_short_fails_the_join(spark, tmp_path, monkeypatch):
+    folder = Location(spark, str(tmp_path))
+    (folder / "piece").create("abc")
+    monkeypatch.setattr(Location, "size", lambda _: 4)
+    with pytest.raises(Exception, match="has become shorter"):
+        stripes.join_in_stripes(folder / "whole", [folder / "piece"])
