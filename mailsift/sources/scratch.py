@@ -21,7 +21,7 @@ from mailsift.sources.files import Location, OwnFolder, unique_name
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Without this, shuffle files stay until the submitting JVM happens to collect its garbage.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -82,7 +82,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _written_tightly(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with changed_settings(spark, _RELEASE_SHUFFLES):
+    # The setting reaches all jobs of a session, so one that has chosen a value is left alone.
+    chosen = spark.conf.get(RELEASE_SETTING, None)
+    with changed_settings(spark, {} if chosen else {RELEASE_SETTING: "true"}):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

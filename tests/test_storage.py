@@ -8,9 +8,18 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mailsift.errors import InputError, OutputExistsError
-from mailsift.sources.scratch import CHECKPOINT_SETTING, scratch_path, scratch_scope, stage
+from mailsift.session import changed_settings
+from mailsift.sources.scratch import (
+    CHECKPOINT_SETTING,
+    RELEASE_SETTING,
+    scratch_path,
+    scratch_scope,
+    stage,
+    stage_large,
+)
 from mailsift.sources.snapshots import DELETED, Snapshot, publish_table, read_published
 from mailsift.sources.tables import small_table
 from tests.support.compare import assert_same_rows
@@ -77,6 +86,20 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert not inside.exists() and outside.count() == 3
 
 
+def test_shuffles_are_released_early_unless_the_session_has_chosen_otherwise(spark, monkeypatch):
+    parquet, seen = DataFrameWriter.parquet, []
+
+    def watched(*arguments, **options):
+        seen.append(spark.conf.get(RELEASE_SETTING))
+        parquet(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    stage_large(spark.range(3), "numbers")
+    with changed_settings(spark, {RELEASE_SETTING: "false"}):
+        stage_large(spark.range(3), "numbers")
+    assert seen == ["true", "false"] and spark.conf.get(RELEASE_SETTING, None) is None
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
