@@ -25,6 +25,7 @@ from mailsift.llm.run_columns import RunColumn, clustered_places
 from mailsift.llm.texts import Words
 from mailsift.operators.lookup import Lookup
 from mailsift.operators.ordering import first_per_group
+from mailsift.session import parallelism
 from mailsift.shipping import ship_package
 from mailsift.sources.scratch import stage, stage_large
 
@@ -32,6 +33,8 @@ from mailsift.sources.scratch import stage, stage_large
 PARTS = 1_000_000_000
 
 _PORTION_BYTES = 8 << 20
+# To give idle cores work, slices shrink to as little as this share of their full size.
+_LEAST_FILLING = 1 / 16
 _COUNTS = "lang string, source string, term string, occurrences bigint, documents bigint"
 _PAIR_SUMS = pa.schema(
     dict.fromkeys(("lang", "source", "item"), pa.string())
@@ -110,11 +113,13 @@ class SourceDivergence:
         place = F.row_number().over(language.orderBy("terms", "source"))
         dealt = sources.withColumns({"panels": panels, "panel": place % panels})
         fullest = F.max(F.sum("terms").over(Window.partitionBy("lang", "panel"))).over(language)
+        fewest, most = (F.ceil(fullest / (self.slice_counts * it)) for it in (1, _LEAST_FILLING))
+        cores = F.lit(parallelism(counts.sparkSession))
         planned = dealt.select(
             *("lang", "source", "total", "panel", "panels"),
             F.sum("total").over(language).alias("lang_total"),
             F.sum("own_terms").over(language).alias("vocabulary"),
-            F.greatest(F.ceil(fullest / self.slice_counts), F.lit(1)).alias("slices"),
+            F.greatest(fewest, F.least(most, cores), F.lit(1)).alias("slices"),
         )
         return Lookup.measured(stage(planned, "sources"), "lang", "source")
 
