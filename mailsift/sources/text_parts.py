@@ -10,25 +10,31 @@
 
 The executors write all the text, and the submitting process only renames their files. The parts
 have fixed names, so a new output takes the place of the old one part by part; it never has fewer
-parts, though some may be empty. ``_state`` says whether such a replacement is under way.
+parts, though some may be empty. ``_state`` says whether such a replacement is under way, and else
+names the run that wrote the parts, so that a reader can tell if another has overtaken it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.errors import InputError, OutputExistsError
-from mailsift.sources.files import WITHOUT_CHECKSUM_FILES, Location, OwnFolder
+from mailsift.sources.files import WITHOUT_CHECKSUM_FILES, Location, OwnFolder, unique_name
+from mailsift.sources.scratch import stage
 
 STATE_FILE = "_state"
 COMPLETE, REPLACING = "complete\n", "replacing\n"
 
 _PART = re.compile(r"part-(\d{5,})\.txt")
+# An object store copies a part in order to rename it, so many are renamed at a time.
+_RENAMES_AT_ONCE = 16
 
 
 def numbered(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -56,36 +62,51 @@ def write_text_parts(lines: DataFrame, folder: Location, names: Sequence[str]) -
     with OwnFolder(folder, ".export") as work:
         drafts = draft_parts(numbered(lines, names), work, len(names))
 
-        def put(content: str, target: Location) -> None:
-            (work / "small").create(content)
-            (work / "small").supersede(target)
+        def put(content: Location | str, target: Location) -> None:
+            if isinstance(content, str):
+                text, content = content, work / unique_name("small")
+                content.create(text)
+            content.supersede(target)
 
         put(REPLACING, folder / STATE_FILE)
         for name, parts in zip(names, drafts):
-            (folder / name).make_folder()
-            older = [int(part[1]) for part in map(_PART.fullmatch, (folder / name).names()) if part]
-            for number in sorted({0, *range(len(parts)), *older}):
-                target = folder / f"{name}/part-{number:05d}.txt"
-                if number < len(parts):
-                    parts[number].supersede(target)
-                else:
-                    put("", target)
-        put(COMPLETE, folder / STATE_FILE)
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                targets = _places(folder / name, len(parts))
+                list(pool.map(put, chain(parts, repeat("")), targets))
+        put(f"{COMPLETE}{unique_name('run')}\n", folder / STATE_FILE)
 
 
 def is_complete(folder: Location) -> bool:
     """Whether ``folder`` holds an output whose last writing has finished."""
-    state = folder / STATE_FILE
-    return state.is_file() and state.read_text() == COMPLETE
+    return _state(folder).startswith(COMPLETE)
 
 
 def read_text_parts(folder: Location, names: Sequence[str]) -> DataFrame:
-    """``name, line`` for each line of an output."""
-    if not is_complete(folder):
+    """``name, line`` for each line of an output, all of them written by the same run.
+
+    The lines are copied at once, so later runs leave the result as it is. If one replaces the
+    parts during the copying, this fails and can be called again.
+    """
+    if not (state := _state(folder)).startswith(COMPLETE):
         raise InputError(f"{folder} holds no finished text output")
     reader = folder.spark.read.option("pathGlobFilter", "part-[0-9][0-9][0-9][0-9][0-9]*.txt")
     parts = (
         reader.text((folder / name).pattern, lineSep="\n").select(F.lit(name), "value")
         for name in names
     )
-    return reduce(DataFrame.union, parts).toDF("name", "line")
+    lines = stage(reduce(DataFrame.union, parts).toDF("name", "line"), "text-parts")
+    if _state(folder) != state:
+        raise InputError(f"the text output in {folder} was replaced while it was being read")
+    return lines
+
+
+def _places(folder: Location, parts: int) -> list[Location]:
+    """Where some new parts go, followed by the older parts that they leave over; at least one."""
+    folder.make_folder()
+    older = (int(part[1]) for part in map(_PART.fullmatch, folder.names()) if part)
+    return [folder / f"part-{number:05d}.txt" for number in sorted({0, *range(parts), *older})]
+
+
+def _state(folder: Location) -> str:
+    state = folder / STATE_FILE
+    return state.read_text() if state.is_file() else ""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from mailsift import build_hashed_model
 from mailsift.errors import InputError
 from mailsift.plans.hashed import read_subject_parts
-from mailsift.sources import stripes, text_files
+from mailsift.sources import stripes, text_files, text_parts
 from mailsift.sources.files import Location
 from mailsift.sources.text_parts import read_text_parts, write_text_parts
 from tests.support.compare import assert_same_rows
@@ -67,6 +68,35 @@ def test_a_half_replaced_output_is_refused_until_a_run_mends_it(spark, tmp_path,
     assert read_text_parts(folder, NAMES).isEmpty() and not lines_on_disk(tmp_path)
 
 
+def test_a_reader_gets_the_lines_of_one_run_or_an_error(spark, tmp_path, monkeypatch):
+    folder, stage = Location(spark, str(tmp_path)), text_parts.stage
+
+    def overtaken(lines, purpose):
+        write_text_parts(numbers(spark, 100, 200, parts=3), folder, NAMES)
+        return stage(lines, purpose)
+
+    write_text_parts(numbers(spark, 0, 2, parts=1), folder, NAMES)
+    earlier = read_text_parts(folder, NAMES)
+    with monkeypatch.context() as patch, pytest.raises(InputError, match="was replaced"):
+        patch.setattr(text_parts, "stage", overtaken)
+        read_text_parts(folder, NAMES)
+    assert_same_rows(earlier, [("even", "0"), ("odd", "1")])
+    assert_same_rows(read_text_parts(folder, NAMES), numbers(spark, 100, 200, parts=1))
+
+
+def test_slow_renames_do_not_wait_for_each_other(spark, tmp_path, monkeypatch):
+    together, supersede = Barrier(4, timeout=60), Location.supersede
+
+    def slow(part: Location, target: Location) -> None:
+        if target.name.startswith("part-"):
+            together.wait()
+        supersede(part, target)
+
+    monkeypatch.setattr(Location, "supersede", slow)
+    write_text_parts(numbers(spark, 0, 8, parts=4), Location(spark, str(tmp_path)), NAMES)
+    assert lines_on_disk(tmp_path) == [*map(str, range(8))]
+
+
 def test_a_hashed_build_scans_its_mail_once_and_joins_no_file(spark, tmp_path, monkeypatch):
     rows = labeled_rows([("ham", "  "), ("spam", "!"), ("spam", "a"), ("spam", "a"), ("x", "b")])
     rows.append((9, "ham", 1, at(), None))
