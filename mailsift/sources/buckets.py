@@ -41,6 +41,16 @@ class Buckets(NamedTuple):
             )
             return folder.spark.table(name)
 
+    def united(self, stored: DataFrame, others: DataFrame) -> DataFrame:
+        """Rows read from these buckets, and ``others`` dealt into the same, still as buckets."""
+        # A union keeps its sides' partitioning only if both state it in just the same way. A fresh
+        # alias on each side sees to that, and its metadata keeps the optimizer from removing it.
+        left, right = (
+            rows.withMetadata(self.column, {"buckets": self.files})
+            for rows in (stored, others.repartition(self.files, self.column))
+        )
+        return left.unionByName(right)
+
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:

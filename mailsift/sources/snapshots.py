@@ -99,9 +99,8 @@ class Snapshot:
             changed_keys = self._scan(table, later).select(*table.key)
             kept = rows.join(changed_keys, table.key, "left_anti").select(*rows.columns)
             newest = self._newest_rows(table, later)
-            if buckets := self.buckets(name):
-                newest = newest.repartition(buckets.files, buckets.column)
-            rows = kept.unionByName(newest)
+            buckets = self.buckets(name)
+            rows = buckets.united(kept, newest) if buckets else kept.unionByName(newest)
         return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def last_write(self, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from mailsift import WordModel
@@ -36,6 +38,24 @@ def test_beyond_the_broadcast_budget_only_tokens_are_shuffled(spark, awkward_dir
     assert not spark.catalog.listTables()
 
 
+def test_after_updates_only_tokens_and_the_changed_terms_are_shuffled(spark, awkward_dir, paths):
+    inbox = read_table(spark, awkward_dir, "inbox_mail")
+    schema = "term string, spam_count bigint, ham_count bigint"
+    for changes in ([("win", 7, 1), ("fresh", 2, 0)], [("fresh", -2, 0), ("notes", 0, 9)]):
+        for snapshot in (Snapshot.latest(spark, path) for path in paths):
+            add_to_model(snapshot, small_table(spark, changes, schema)).publish()
+        expected = WordModel.load(spark, paths[0]).classify(inbox).collect()
+        # Spark may or may not broadcast the changed terms by itself.
+        for threshold in ("-1", "600"):
+            settings = NOTHING_FITS | {"spark.sql.autoBroadcastJoinThreshold": threshold}
+            with changed_settings(spark, settings):
+                bucketed = WordModel.load(spark, paths[1]).classify(inbox)
+                assert not any("_log_spam" in columns for columns in shuffled_columns(bucketed))
+                assert set(re.findall(r"Bucketed: (\w+)", plan_of(bucketed))) == {"true"}
+                assert_same_rows(bucketed, expected)
+    assert len(Snapshot.latest(spark, paths[1]).folders("terms")) == 3
+
+
 def test_updates_and_compaction_keep_the_buckets_and_the_counts(spark, paths, monkeypatch):
     monkeypatch.setattr("mailsift.sources.snapshots.MERGE_FAN_IN", 3)
     schema = "term string, spam_count bigint, ham_count bigint"
