@@ -28,7 +28,7 @@ from mailsift.functions.text import evaluate_once
 from mailsift.llm.arrays import flat_list, portions
 from mailsift.llm.bk_trees import BITS, BKForest
 from mailsift.llm.components import LINKS, connected_components, united
-from mailsift.llm.texts import WORD_PATTERN, document_id, document_text
+from mailsift.llm.texts import WORD_PATTERN, document_id, document_text, text_digest
 from mailsift.operators.lookup import Lookup
 from mailsift.session import parallelism
 from mailsift.shipping import ship_package
@@ -61,13 +61,15 @@ class SimHash:
         if min(self.shingle_words, self.part_size) < 1 or not 0 <= self.radius < BITS // 2:
             raise InputError("shingles and parts must not be empty, nor the radius outside 0 to 31")
 
-    def fingerprints(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``fingerprint``, its 64 bits as a signed integer, for every row."""
+    def fingerprints(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        """Each row's ``doc_id``, ``carried`` columns and ``fingerprint``, as a signed integer."""
         ship_package(docs.sparkSession)
         lowered = F.translate(document_text(), string.ascii_uppercase, string.ascii_lowercase)
         words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
-        hashes = docs.select(document_id(), evaluate_once(words, self._hashes).alias("hashes"))
-        return hashes.mapInArrow(_majorities, "doc_id bigint, fingerprint bigint")
+        hashes = evaluate_once(words, self._hashes).alias("hashes")
+        rows = docs.select(document_id(), *carried, hashes)
+        schema = rows.drop("hashes").schema.toNullable().add("fingerprint", "long")
+        return rows.mapInArrow(_majorities, schema)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``fingerprint``, ``component_id`` and ``component_size`` for every row.
@@ -79,31 +81,26 @@ class SimHash:
         get their result. Other columns are ignored, and no rows give no rows.
         """
         rows = stage(self.fingerprints(docs), "fingerprints")
-        with Workspace(docs.sparkSession) as workspace:
-            sizes = F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
-            distinct = workspace.stage(rows.groupBy("fingerprint").agg(*sizes), "distinct")
-            links = self._links(workspace.stage(self._forests(distinct, workspace), "forests"))
-            named = connected_components(links.distinct(), workspace).toDF("fingerprint", "name")
-            grouped = (
-                Lookup.measured(named, "fingerprint")
-                .attach(distinct)
-                .where("name IS NOT NULL OR component_size > 1")
-                .withColumn("name", F.coalesce("name", "fingerprint"))
-            )
-            totals = grouped.groupBy("name").agg(
-                F.min("component_id").alias("component_id"),
-                F.sum("component_size").alias("component_size"),
-            )
-            totals = Lookup.measured(workspace.stage(totals, "components"), "name")
-            shared = totals.attach(grouped.select("fingerprint", "name")).drop("name")
-            shared = Lookup.measured(stage(shared, "linked-fingerprints"), "fingerprint")
-        return shared.attach(rows).select(
+        return self._shared(rows).attach(rows).select(
             "doc_id",
             "fingerprint",
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("component_size", F.lit(1)).alias("component_size"),
         )
 
+    def drop_duplicates(self, docs: DataFrame) -> DataFrame:
+        """Exactly one row of each of the ``components``, with all its columns unchanged.
+
+        The row with the least ``doc_id`` stays, or any one of several that share it.
+        """
+        prints = stage(self.fingerprints(docs, text_digest()), "fingerprints")
+        linked = self._shared(prints).matching(prints).select("digest", "name", "component_id")
+        texts = Lookup.measured(stage(linked.distinct(), "linked-texts"), "digest")
+        rows = texts.attach(docs.select(F.struct("*").alias("row"), document_id(), text_digest()))
+        leaders = rows.where("name IS NOT NULL AND doc_id <=> component_id")
+        kept = rows.where("name IS NULL").unionByName(leaders.dropDuplicates(["name"]))
+        return kept.select("row.*")
+
     def masks(self, fingerprints: int) -> list[int]:
         """Sets of bits, in one of which any two linked fingerprints agree, to suit their number."""
         needed, agreeing = fingerprints.bit_length() - _TREE_BITS, 1
@@ -114,6 +111,27 @@ class SimHash:
         blocks = [high - low for low, high in pairwise(borders)]
         return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
+    def _shared(self, rows: DataFrame) -> Lookup:
+        """By fingerprint, the unique ``name``, id and size of each component of several rows."""
+        with Workspace(rows.sparkSession) as workspace:
+            sizes = F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
+            distinct = workspace.stage(rows.groupBy("fingerprint").agg(*sizes), "distinct")
+            links = self._links(workspace.stage(self._forests(distinct, workspace), "forests"))
+            named = connected_components(links.distinct(), workspace).toDF("fingerprint", "name")
+            grouped = (
+                Lookup.measured(named, "fingerprint")
+                .attach(distinct)
+                .where("name IS NOT NULL OR component_size > 1")
+                .withColumn("name", F.coalesce("name", "fingerprint"))
+            )
+            totals = grouped.groupBy("name").agg(
+                F.min("component_id").alias("component_id"),
+                F.sum("component_size").alias("component_size"),
+            )
+            totals = Lookup.measured(workspace.stage(totals, "components"), "name")
+            shared = totals.attach(grouped.select("fingerprint", "name"))
+            return Lookup.measured(stage(shared, "linked-fingerprints"), "fingerprint")
+
     def _hashes(self, words: Column) -> Column:
         def hashed(start: Column) -> Column:
             own = (F.get(words, start + offset) for offset in range(self.shingle_words))
@@ -176,7 +194,7 @@ def _majorities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = bounds[some] - bounds[some.start]
             votes = np.array([np.add.reduceat(own >> bit & 1, starts) for bit in range(BITS)])
             fingerprints[some] = (1 << np.arange(BITS)) @ (2 * votes > sizes[some])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": fingerprints})
+        yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(fingerprints))
 
 
 def _grow(entries: pa.Table) -> pa.Table:

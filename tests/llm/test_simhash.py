@@ -13,6 +13,8 @@ import xxhash
 from mailsift.llm import SimHash, queries
 from mailsift.llm.bk_trees import BKForest
 from mailsift.llm.recipe import read_corpus_table
+from mailsift.operators.lookup import BUDGET_SETTING
+from mailsift.session import changed_settings
 from tests.llm.support import classes_of, documents, edited, odd_texts, prose
 from tests.support.compare import assert_same_rows
 
@@ -89,3 +91,24 @@ def test_odd_rows_and_an_empty_table(spark):
     assert (None, 0, 900, 4) in expected
     assert_same_rows(components(spark, rows), expected)
     assert components(spark, []) == []
+
+
+@pytest.mark.parametrize("settings", [{}, {BUDGET_SETTING: "1500"}])
+def test_one_whole_row_of_each_component_stays(spark, settings):
+    base, strangers = prose(3, 400), prose(4, 900)
+    rows = [(n // 2, " ".join(edited(base, n % 7, n, strangers))) for n in range(60)] + odd_texts()
+    docs = documents(spark, rows)
+    with changed_settings(spark, settings):
+        kept = SimHash().drop_duplicates(docs)
+        found = kept.collect()
+    assert kept.columns == docs.columns and set(found) <= set(docs.collect())
+
+    least = {bits: component_id for _, bits, component_id, _ in brute_force(rows)}
+    classes = classes_of(least, lambda a, b: (a ^ b).bit_count() <= 3)
+    expected = {(min(classes[bits]), doc_id) for bits, doc_id in least.items()}
+    assert len(expected) < len(least)
+    assert_same_rows([(min(classes[fingerprint(it.text)]), it.doc_id) for it in found], expected)
+
+
+def test_no_rows_leave_none_to_keep(spark):
+    assert SimHash().drop_duplicates(documents(spark, [])).isEmpty()
