@@ -6,7 +6,8 @@ import threading
 
 import pytest
 
-from mailsift.llm import queries
+from mailsift.llm import queries, repair_conversations
+from mailsift.llm.recipe import read_corpus_table
 from tests.support.compare import assert_same_rows
 from tests.test_resilience import lose_executors
 
@@ -14,8 +15,21 @@ from tests.test_resilience import lose_executors
 LOSSES = 3
 
 
+def repaired_conversations(spark, data_dir):
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return repair_conversations(turns, stretch_turns=3).transcript_digests()
+
+
 @pytest.mark.parametrize(
-    "query", [queries.repeated_passages, queries.near_duplicate_classes, queries.token_files]
+    "query",
+    [
+        queries.repeated_passages,
+        queries.near_duplicate_classes,
+        queries.token_files,
+        queries.source_divergences,
+        queries.fingerprint_components,
+        repaired_conversations,
+    ],
 )
 def test_shuffle_output_may_vanish_at_any_time(spark, sample_dir, query):
     expected, finished = query(spark, sample_dir).collect(), threading.Event()
