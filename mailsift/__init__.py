@@ -5,6 +5,7 @@ from mailsift.models.hashed import HashedFeatures, HashedModel
 from mailsift.models.ml_stages import SubjectClassifier
 from mailsift.models.texts import classify_texts
 from mailsift.models.word import WordModel
+from mailsift.models.word_stages import WordClassifier, WordClassifierModel
 from mailsift.plans.erasure import MailStores, erase_messages
 from mailsift.plans.hashed import build_hashed_model, classify_with_hashed_model
 from mailsift.plans.syncing import sync_word_model
@@ -19,6 +20,8 @@ __all__ = [
     "MailStores",
     "MailsiftError",
     "SubjectClassifier",
+    "WordClassifier",
+    "WordClassifierModel",
     "WordModel",
     "build_hashed_model",
     "build_session",

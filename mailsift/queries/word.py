@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.insights.misreading import misread_messages
 from mailsift.labels import HAM, SPAM
 from mailsift.models.texts import classify_texts
+from mailsift.models.word_stages import WordClassifier
+from mailsift.operators.records import distinct_messages
 from mailsift.plans import word as jobs
 from mailsift.plans.folders import import_folders
 from mailsift.plans.hashed import classify_with_hashed_model
@@ -60,6 +63,15 @@ def classify_with_bucketed_model(spark: SparkSession, data_dir: str) -> DataFram
     return verdicts.select("msg_id", "subject", "log_spam", "log_ham", "verdict")
 
 
+def classify_with_word_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the word model in a Spark ML pipeline, save it, and classify with it as loaded."""
+    labeled, inbox = read_tables(spark, data_dir, "labeled_mail", "inbox_mail")
+    path = scratch_path(spark, "pipeline")
+    Pipeline(stages=[WordClassifier()]).fit(labeled).write().session(spark).save(path)
+    verdicts = PipelineModel.read().session(spark).load(path).transform(inbox)
+    return distinct_messages(verdicts.select("msg_id", "subject", "log_spam", "log_ham", "verdict"))
+
+
 def lookup_saved_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify strictly, holding back each message with a word that the model has never seen."""
     verdicts = _classify(spark, data_dir, saved_word_model(spark, data_dir), unknown="hold")

@@ -33,6 +33,8 @@ CLASSIFY_WORD_MODEL = query(
 
 CLASSIFY_WITH_BUCKETED_MODEL = CLASSIFY_WORD_MODEL
 
+CLASSIFY_WITH_WORD_PIPELINE = CLASSIFY_WORD_MODEL
+
 CLASSIFY_WORD_MODEL_COMPAT = query(
     WORD_MODEL,
     COMPAT_MODEL,
