@@ -9,6 +9,10 @@ one template often share a band by chance; their sketches rule them out before t
 Exact copies are merged first and count once in the document frequencies, which cover all
 distinct texts. A text that has too much weight in shingles that no other text has cannot reach
 the threshold with any, and is not sampled.
+
+Near copies raise the document frequencies of what they share, and not those of their edits. So the
+larger a group of them, the less alike they look by TF-IDF. Texts in such a group are therefore also
+sampled and compared under *level* weights, which do not fall as the group grows.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ from mailsift.llm.arrays import (
     text_portions,
     whole,
 )
+from mailsift.llm.components import connected_components
 from mailsift.llm.linking import CELL_BYTES, bucket_keys, similarity_classes
 from mailsift.llm.sketches import STEP, Sketches, Tolerance, sample_planes, weight_bins
 from mailsift.llm.tally import BLOCK_BYTES, Blocks, Counts, Totals
@@ -46,6 +51,8 @@ from mailsift.sources.scratch import Workspace, stage
 # Weights are whole numbers of these parts, so that no sum depends on its order.
 IDF_UNITS = 1 << 12
 
+_LEAST_GROUP = 3
+_BOILERPLATE_SHARE = 1 / 4
 _SPARE_HASH_BITS = 16
 _BYTES_PER_SHINGLE = 6
 _PORTION_BYTES = 1 << 19
@@ -66,6 +73,12 @@ class NearDuplicates:
     them is one shingle. With ``n`` distinct texts of which ``df`` have a shingle, its
     inverse document frequency is ``1 + ln((1 + n) / (1 + df))``. The default bands miss a pair
     at the threshold with a chance of 1 in 14,000, and a closer pair far more rarely.
+
+    Two texts that are in groups of copies also match if they reach the threshold with level weights
+    in place of the inverse document frequencies: 1 for *boilerplate*, the shingles that over a
+    quarter of all texts have, and 2 for the rest. A text is in a group if most of its shingles are
+    in three texts or more, unless it fills in a template: it is more than half boilerplate, but
+    less so than the threshold.
     """
 
     shingle_words: int = 5
@@ -127,6 +140,9 @@ class NearDuplicates:
                 self.cell_bytes,
                 tolerance,
             )
+            # A text's two members, ``id`` and ``~id``, join their classes.
+            links = components.selectExpr(*(f"greatest({it}, ~{it})" for it in components.columns))
+            components = connected_components(links, workspace)
             grouped = (
                 Lookup.measured(components, "member")
                 .attach(texts.drop("text"))
@@ -169,11 +185,29 @@ class NearDuplicates:
         frequency = frequencies[bags.slots]
         idf = 1 + np.log((1 + texts) / (1 + frequency))
         units = np.rint(IDF_UNITS * idf).astype(np.int64)
+        boilerplate = frequency > _BOILERPLATE_SHARE * texts
+        level_units = IDF_UNITS * np.where(boilerplate, 1, 2)
+        framing = bags.share_of(boilerplate)
+        templated = (framing > 1 / 2) & (framing < self.threshold)
+        grouped = (bags.share_of(frequency >= _LEAST_GROUP) > 1 / 2) & ~templated
+        by_rarity = self._weighed(ids.to_numpy(), bags, frequency, units)
+        level = self._weighed(~ids.to_numpy(), bags, frequency, level_units, grouped)
+        return pa.concat_tables([by_rarity, level])
+
+    def _weighed(
+        self,
+        ids: np.ndarray,
+        bags: _Bags,
+        frequency: np.ndarray,
+        units: np.ndarray,
+        wanted: np.ndarray | bool = True,
+    ) -> pa.Table:
+        """Members for the ``wanted`` texts, where each use of a shingle weighs its ``units``."""
         weights = bags.counts * units
         totals = run_sums(weights, bags.bounds)
         shared = frequency > 1
         shared_weight = run_sums(weights * shared, bags.bounds)
-        hopeful = shared_weight / np.maximum(totals, 1) >= self.threshold
+        hopeful = wanted & (shared_weight / np.maximum(totals, 1) >= self.threshold)
         shingles = bags.vocabulary[bags.slots]
 
         chosen = np.flatnonzero(hopeful)
@@ -187,13 +221,15 @@ class NearDuplicates:
 
         kept = shared & np.repeat(hopeful, np.diff(bags.bounds))
         sizes = run_sums(kept, bags.bounds)[chosen]
-        buckets = samples.reshape(-1, self.band_size).sum(axis=1)
+        # Members that are weighed differently must not share a bucket.
+        levelled = np.repeat(ids[chosen] < 0, self.bands)
+        buckets = samples.reshape(-1, self.band_size).sum(axis=1) + levelled
         bins = weight_bins(shingles[kept], bags.counts[kept] * (units[kept] // STEP), sizes)
         sketches = Sketches(sample_planes(samples), bins, totals[chosen], shared_weight[chosen])
         rows = np.arange(len(chosen) + 1)
         return pa.table(
             {
-                "member": ids.take(chosen),
+                "member": ids[chosen],
                 "buckets": list_column(bucket_keys(buckets), self.bands * rows),
                 "home": shingles[homes].view(np.int64),
                 "crowd": frequency[homes],
@@ -258,6 +294,11 @@ class _Bags:
         bounds = np.searchsorted(entries, np.arange(len(texts) + 1) << 32)
         return cls(vocabulary, entries & 0xFFFFFFFF, counts, bounds)
 
+    def share_of(self, marked: np.ndarray) -> np.ndarray:
+        """The share of each text's shingles, repeats included, that are ``marked``."""
+        lengths = run_sums(self.counts, self.bounds)
+        return run_sums(self.counts * marked, self.bounds) / np.maximum(lengths, 1)
+
 
 def _shingles(texts: pa.Array, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, and how many each text has."""

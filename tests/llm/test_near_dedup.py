@@ -28,16 +28,27 @@ def brute_force(rows: list[tuple[int, str]]) -> list[tuple]:
     bags = {text: shingles(folded_words(text)) for _, text in rows}
     frequency = Counter(shingle for bag in bags.values() for shingle in bag)
     idf = {s: 1 + math.log((1 + len(bags)) / (1 + count)) for s, count in frequency.items()}
-    vectors = {
-        text: {hash(s): count * round(IDF_UNITS * idf[s]) for s, count in bag.items()}
-        for text, bag in bags.items()
-    }
-    totals = {text: sum(vector.values()) for text, vector in vectors.items()}
+    level = {s: 1 if 4 * count > len(bags) else 2 for s, count in frequency.items()}
+
+    def in_a_group(bag: Counter) -> bool:
+        copied = sum(count for s, count in bag.items() if frequency[s] >= 3)
+        boilerplate = sum(count for s, count in bag.items() if level[s] == 1)
+        return 2 * copied > bag.total() and not 0.5 < boilerplate / bag.total() < 0.8
+
+    def weighed(bag: Counter, weights: dict) -> tuple[dict, int]:
+        vector = {hash(s): count * round(IDF_UNITS * weights[s]) for s, count in bag.items()}
+        return vector, sum(vector.values())
+
+    by_rarity = {text: weighed(bag, idf) for text, bag in bags.items()}
+    levelled = {text: weighed(bag, level) for text, bag in bags.items() if in_a_group(bag)}
+
+    def close(vectors: dict, *texts: str) -> bool:
+        (ours, our_total), (theirs, their_total) = (vectors.get(it, ({}, 0)) for it in texts)
+        overlap = sum(min(ours[s], theirs[s]) for s in ours.keys() & theirs.keys())
+        return overlap > 0 and overlap / (our_total + their_total - overlap) >= 0.8
 
     def similar(left: str, right: str) -> bool:
-        common = vectors[left].keys() & vectors[right].keys()
-        overlap = sum(min(vectors[left][s], vectors[right][s]) for s in common)
-        return overlap > 0 and overlap / (totals[left] + totals[right] - overlap) >= 0.8
+        return close(by_rarity, left, right) or close(levelled, left, right)
 
     classes = classes_of(bags, similar)
     results = []
@@ -80,6 +91,20 @@ def test_a_crowd_around_the_threshold_loses_no_link_across_cells(spark, monkeypa
         assert_same_rows(rules.classes(documents(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("copies, others, edits", [(5, 900, 4), (200, 900, 4), (400, 0, 2)])
+def test_near_copies_match_their_original_however_many_they_are(spark, copies, others, edits):
+    original = prose(0, 200)
+
+    def copy(number: int) -> str:
+        places = random.Random(number).sample(range(200), edits if number else 0)
+        return " ".join(f"typo{number}" if at in places else it for at, it in enumerate(original))
+
+    rows = [(n, copy(n)) for n in range(copies)]
+    rows += [(n, " ".join(prose(n, 30))) for n in range(copies, copies + others)]
+    found = NearDuplicates().classes(documents(spark, rows)).where("class_size > 1")
+    assert_same_rows(found, [(n, 0, copies, n > 0) for n in range(copies)])
+
+
 def test_a_crowd_of_true_copies_takes_few_comparisons_however_many_cells_it_fills(spark):
     comparisons = spark.sparkContext.accumulator(0)
 
