@@ -1,24 +1,27 @@
 """Scoring each message with a word model as it stood when that message came.
 
 No model is ever built for a moment. A term's count at some time is its count now, less the
-changes from that time on, and the same holds for the model's three sizes. Both are running totals
-over the changes, with a row of no change wherever a message asks. They are summed minute by
-minute, so even a term that every message has is spread over many tasks.
+changes from that time on. So its count, its changes and its uses are sorted together, newest first,
+and one running sum gives every use its count. The busiest terms are cut into *periods* of time, so
+even one that every message has is spread over many tasks. The same pass finds the changes that
+move the model's three sizes, which are then running totals over the messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.times import minute_number
 from mailsift.labels import CLASSES
 from mailsift.models.word import WordModel, word_rule
-from mailsift.operators.counting import add_counts, occurring, token_rows
-from mailsift.operators.lookup import Lookup, TableSize
+from mailsift.operators.counting import add_counts, token_rows
 from mailsift.operators.ordering import running_totals
-from mailsift.operators.scoring import LinearRule, linear_scores, per_class, with_verdict
-from mailsift.sources.scratch import stage
+from mailsift.operators.scoring import LinearRule, complete_scores, per_class, with_verdict
+from mailsift.session import parallelism
 
 _COUNTS = [f"{label}_count" for label in CLASSES]
 
@@ -29,6 +32,11 @@ _SIZE_TESTS = {
     "vocab_size": "{spam} > 0 OR {ham} > 0",
 }
 
+_SECOND = "ifnull(bigint(time - TIMESTAMP_NTZ '1970-01-01'), 0)"
+_BUSY_TERMS_PER_TASK = 4
+# The share of the rows from which busy terms and periods are chosen. It never changes a result.
+_SAMPLED_SHARE = 1 / 16
+
 
 def score_as_of(model: WordModel, changes: DataFrame, messages: DataFrame) -> DataFrame:
     """Score ``messages``, which are on storage and have ``msg_id, received_at, tokens``.
@@ -37,53 +45,106 @@ def score_as_of(model: WordModel, changes: DataFrame, messages: DataFrame) -> Da
     before the earliest message are not read. A message sees the changes strictly before its
     receipt. It gets that model's sizes, and unless a class is empty its scores and its verdict.
     """
-    earliest, count = messages.selectExpr("string(min(received_at))", "count(*)").first()
+    earliest = messages.selectExpr("string(min(received_at))").first()[0]
     recent = changes.where(F.col("time") >= F.lit(earliest).cast("timestamp_ntz"))
-    moments = messages.selectExpr("received_at AS time", "tokens")
-    counts = stage(_counts_then(model, recent, moments), "counts-as-of")
-    sizes = Lookup(_sizes_then(model, counts, moments), ["received_at"], TableSize(count))
+    rules = per_class(_rule)
+    sums = _sums(_counts_then(model, recent, messages), rules)
 
-    known = occurring(counts).selectExpr("term", "time AS received_at", *_COUNTS)
-    terms = Lookup.measured(known, "term", "received_at")
+    asking = messages.selectExpr("*", "array_size(tokens) AS token_count", "true AS _message")
+    own = F.expr("_asks = _message AND _time = received_at AND _asker <=> msg_id")
+    moments = asking.drop("tokens").join(sums, own, "full")
+    scored = complete_scores(_with_sizes(model, moments), rules)
     keys = ["msg_id", "received_at"]
-    scored = linear_scores(sizes.attach(messages), keys, terms, per_class(_rule))
-    return with_verdict(scored).drop("token_count")
-
-
-def _counts_then(model: WordModel, changes: DataFrame, moments: DataFrame) -> DataFrame:
-    """A term's counts just before each time at which it changes or is used, and that change."""
-    uses = token_rows(moments).withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
-    events = add_counts(changes, uses, by=("time",))
-    totals = running_totals(events, minute_number("time"), ["time"], _COUNTS, by=["term"])
-    latest = model.lookup.select(*(F.col(name).alias(f"{name}_now") for name in _COUNTS))
-    return latest.attach(totals).selectExpr(
-        "term",
-        "time",
-        *(f"{label}_count AS {label}_change" for label in CLASSES),
-        *(f"ifnull({name}_now, 0) - {name}_total + {name}_before AS {name}" for name in _COUNTS),
-    )
+    carried = (f"`{name}`" for name in messages.drop(*keys, "tokens").columns)
+    return with_verdict(scored.select(*keys, *carried, *_SIZE_TESTS, *rules))
 
 
-def _sizes_then(model: WordModel, counts: DataFrame, moments: DataFrame) -> DataFrame:
-    """The model's sizes just before each ``received_at``."""
-    before = {label: f"{label}_count" for label in CLASSES}
-    after = {label: f"{label}_count + {label}_change" for label in CLASSES}
-    gains = (
-        F.expr(f"sum(int({test.format(**after)}) - int({test.format(**before)})) AS {name}")
-        for name, test in _SIZE_TESTS.items()
+def _events(changes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each change with its sign turned, and each use of a term as a change of 0 that ``asks``."""
+    undone = changes.selectExpr("term", "time", "false asks", *(f"-{it} {it}" for it in _COUNTS))
+    uses = token_rows(messages.selectExpr("msg_id", "received_at time", "true asks", "tokens"))
+    uses = uses.where("time IS NOT NULL").withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
+    return undone.unionByName(uses, allowMissingColumns=True)
+
+
+def _counts_then(model: WordModel, changes: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``_events``, each with the counts before it as ``spam_then`` and ``ham_then``."""
+    backwards = (
+        Window.partitionBy("term", "period")
+        .orderBy(F.desc_nulls_first("time"), "asks")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    then = {f"{label}_then": F.sum(f"{label}_count").over(backwards) for label in CLASSES}
+    return _in_periods(model, changes, messages).withColumns(then).where("time IS NOT NULL")
+
+
+def _in_periods(model: WordModel, changes: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``_events`` by ``period``, and rows without a time that sum to the counts at its end."""
+    spark = messages.sparkSession
+    sample = _events(*(rows.sample(_SAMPLED_SHARE, seed=0) for rows in (changes, messages)))
+    busy_terms, cuts = _busy_terms_and_cuts(sample, parallelism(spark))
+    busy, periods = F.col("term").isin(busy_terms), len(cuts) - 1
     events = (
-        counts.unionByName(moments.selectExpr("time", "true AS asked"), allowMissingColumns=True)
-        .groupBy("time")
-        .agg(F.bool_or("asked").alias("asked"), *gains)
+        Bucketizer(splits=cuts, inputCol="second", outputCol="period")
+        .transform(_events(changes, messages).withColumn("second", F.expr(_SECOND)))
+        .withColumn("period", F.when(busy, F.col("period")).otherwise(0).cast("bigint"))
+        .drop("second")
+    )
+
+    spanned = F.sequence(F.lit(0), F.when(busy, periods - 1).otherwise(0))
+    now = model.lookup.table.withColumn("period", F.explode(spanned))
+    idle = (
+        spark.range(periods, numPartitions=1)
+        .select("id", F.explode(F.lit(busy_terms).cast("array<string>")), F.lit(0), F.lit(0))
+        .toDF("period", "term", *_COUNTS)
     )
-    totals = running_totals(events, minute_number("time"), ["time"], list(_SIZE_TESTS))
-    return totals.where("asked").selectExpr(
-        "time AS received_at",
-        *(
-            f"{getattr(model.stats, name)}L - ifnull({name}_total, 0) + {name}_before AS {name}"
-            for name in _SIZE_TESTS
-        ),
+    later = Window.partitionBy("term").orderBy(F.desc("period"))
+    since = add_counts(idle, events.where(busy & ~F.col("asks")), by=("period",)).withColumns(
+        {name: F.sum(name).over(later) - F.col(name) for name in _COUNTS}
+    )
+    return events.unionByName(now.unionByName(since), allowMissingColumns=True)
+
+
+def _busy_terms_and_cuts(events: DataFrame, tasks: int) -> tuple[list[str], list[float]]:
+    """The terms with the most events, and the seconds that cut all events into equal parts."""
+    most = _BUSY_TERMS_PER_TASK * tasks
+    terms, cuts = events.agg(
+        F.expr(f"approx_top_k(term, {most}, {8 * most}).item"),
+        F.percentile_approx(F.expr(_SECOND), [part / tasks for part in range(tasks)]),
+    ).first()
+    return terms or [], [-math.inf, *sorted(set(cuts or [0])), math.inf]
+
+
+def _sums(counts: DataFrame, rules: dict[str, LinearRule]) -> DataFrame:
+    """Each message's sums of weights, and what the changes of each moment add to the sizes."""
+    before = {label: f"{label}_then" for label in CLASSES}
+    after = {label: f"{label}_then - {label}_count" for label in CLASSES}
+    gains = {
+        name: F.expr(f"int({test.format(**after)}) - int({test.format(**before)})")
+        for name, test in _SIZE_TESTS.items()
+    }
+    weights = (F.expr(f"sum({rule.weight}) AS {name}") for name, rule in rules.items())
+    return (
+        counts.withColumns(gains)
+        .where(" OR ".join(["asks", *(f"{name} != 0" for name in gains)]))
+        .withColumns({f"{label}_count": F.col(name) for label, name in before.items()})
+        .groupBy("time", "msg_id", "asks")
+        .agg(*weights, *(F.sum(name).alias(name) for name in gains))
+        .withColumnsRenamed({"time": "_time", "msg_id": "_asker", "asks": "_asks"})
+    )
+
+
+def _with_sizes(model: WordModel, moments: DataFrame) -> DataFrame:
+    """The messages among ``moments``, with the model's sizes just before their receipt, if any."""
+    time = "ifnull(received_at, _time)"
+    order = [F.expr(time), F.desc_nulls_last("_message")]
+    totals = running_totals(moments, F.zeroifnull(minute_number(time)), order, list(_SIZE_TESTS))
+    sizes = {
+        name: f"{getattr(model.stats, name)}L - ifnull({name}_total, 0) + {name}_before"
+        for name in _SIZE_TESTS
+    }
+    return totals.where("_message").withColumns(
+        {name: F.expr(f"IF(received_at IS NULL, NULL, {size})") for name, size in sizes.items()}
     )
 
 
