@@ -14,6 +14,7 @@ A visitor is copied in two steps, to each *region* of cells and from there to th
 lists all the cells of a crowd, and no task makes all the copies of its leader. Only a large bucket
 of members that are *not* similar costs quadratic time, spread over its cells. Members that have
 sketches spend that time on those alone, and skip the visits that cannot link (see ``scouting``).
+They also take step 2 twice: first to their likeliest partners, then to whatever is still apart.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import flat_list, owners_of, portions, ranges, run_bounds, run_sums
 from mailsift.llm.components import LINKS, connected_components, united
-from mailsift.llm.scouting import promising_cells
+from mailsift.llm.scouting import likeliest_cells, promising_cells
 from mailsift.llm.sketches import Tolerance
 from mailsift.llm.worker_memory import release_memory
 from mailsift.operators.lookup import Lookup, TableSize
@@ -101,20 +102,34 @@ def similarity_classes(
     leaders = _travelling(alone, visits, tasks)
     first = connected_components(links(alone, leaders, among_hosts=True), workspace)
 
-    classed = Lookup.measured(first, "member").attach(placed)
-    classed = classed.withColumn("component", F.coalesce("component", "member"))
-    if tolerance:
-        entries = _entries(classed, "component", "sketch")
-        visits = _by_region(promising_cells(entries, tolerance, workspace))
-    else:
-        visits = _stray_visits(classed, workspace)
-    visits = workspace.stage(visits, "visits")
-    if visits.isEmpty():
+    def with_classes(components: DataFrame) -> DataFrame:
+        classed = Lookup.measured(components, "member").attach(placed)
+        return classed.withColumn("component", F.coalesce("component", "member"))
+
+    def after_visits(components: DataFrame, classed: DataFrame, visits: DataFrame) -> DataFrame:
+        visits = workspace.stage(visits, "visits")
+        if visits.isEmpty():
+            return components
+        visited = visits.select(F.explode("cells").alias("cell")).distinct()
+        hosts = Lookup(visited, ["cell"], TableSize(cells)).matching(classed)
+        more = links(hosts, _travelling(classed, visits, tasks), among_hosts=False)
+        return connected_components(components.union(more), workspace)
+
+    classed = with_classes(first)
+    if not tolerance:
+        return after_visits(first, classed, _stray_visits(classed, workspace))
+
+    likeliest = likeliest_cells(_entries(classed, "component", "sketch"), tolerance, workspace)
+    likeliest = workspace.stage(likeliest, "likeliest-cells")
+    if likeliest.isEmpty():
         return first
-    visited = visits.select(F.explode("cells").alias("cell")).distinct()
-    hosts = Lookup(visited, ["cell"], TableSize(cells)).matching(classed)
-    more = links(hosts, _travelling(classed, visits, tasks), among_hosts=False)
-    return connected_components(first.union(more), workspace)
+    second = after_visits(first, classed, _by_region(likeliest))
+
+    classed = with_classes(second)
+    unsettled = Lookup.measured(likeliest.select("bucket").distinct(), "bucket")
+    entries = unsettled.matching(_entries(classed, "component", "sketch"))
+    rest = promising_cells(entries, tolerance, workspace).subtract(likeliest.drop("bucket"))
+    return after_visits(second, classed, _by_region(rest))
 
 
 def _entries(members: DataFrame, *columns: str) -> DataFrame:

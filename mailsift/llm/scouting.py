@@ -4,6 +4,9 @@ Pages of one template share buckets without being similar. Copying each of them
 its buckets would shuffle the crowd once per cell. So only their sketches meet, bucket by bucket,
 and a member then travels to the few cells where its sketch could not be ruled out.
 
+In a crowd of near copies, a stray may have partners in most cells, and needs only one of them. It
+therefore tries the likeliest first, and only what that leaves apart is given all its cells.
+
 A large bucket is cut into *tiles*, each a bounded number of its strays against as many members.
 """
 
@@ -27,8 +30,15 @@ TILE_MEMBERS = 1 << 12
 
 _ROWS_PER_TASK = 1 << 18
 _PAIRS_AT_ONCE = 1 << 15
-# Where the samples leave more pairs than this, a crowd is close and a visit is cheaper than bins.
-_MOST_PAIRS_TO_BOUND = _PAIRS_AT_ONCE // 16
+
+
+def likeliest_cells(entries: DataFrame, tolerance: Tolerance, workspace: Workspace) -> DataFrame:
+    """Of the ``promising_cells``, two at most for each stray and tile, with their ``bucket``.
+
+    They hold its likeliest partner in the bucket's largest class, and the likeliest outside it.
+    A bucket without a row here has no promising cell at all.
+    """
+    return _scouted(entries, tolerance, workspace, only_likeliest=True)
 
 
 def promising_cells(entries: DataFrame, tolerance: Tolerance, workspace: Workspace) -> DataFrame:
@@ -38,19 +48,25 @@ def promising_cells(entries: DataFrame, tolerance: Tolerance, workspace: Workspa
     share a bucket but neither cell nor component, and their sketches allow them to be similar, then
     one of them gets the other's cell.
     """
+    return _scouted(entries, tolerance, workspace, only_likeliest=False).drop("bucket")
+
+
+def _scouted(
+    entries: DataFrame, tolerance: Tolerance, workspace: Workspace, only_likeliest: bool
+) -> DataFrame:
     divided = workspace.stage(_divided_buckets(entries), "divided-buckets")
     rows = divided.agg(F.expr("zeroifnull(sum(2 * members * stray_parts))")).first()[0]
     tasks = max(rows // _ROWS_PER_TASK, parallelism(entries.sparkSession))
 
     def scout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
-            yield _visits(tiles, tolerance)
+            yield _visits(tiles, tolerance, only_likeliest)
 
     return (
         _tiled(Lookup.measured(divided, "bucket").matching(entries))
         .repartition(tasks, "bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "cell")
-        .mapInArrow(scout, "member bigint, cell bigint")
+        .mapInArrow(scout, "bucket bigint, member bigint, cell bigint")
     )
 
 
@@ -110,11 +126,11 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(unfinished)
 
 
-def _visits(tiles: pa.Table, tolerance: Tolerance) -> pa.RecordBatch:
-    names = ("member", "cell", "component", "stray", "hosts", "asks")
-    member, cell, component, stray, hosts, asks = (tiles[name].to_numpy() for name in names)
+def _visits(tiles: pa.Table, tolerance: Tolerance, only_likeliest: bool) -> pa.RecordBatch:
+    names = ("bucket", "member", "cell", "component", "stray", "hosts", "asks")
+    bucket, member, cell, component, stray, hosts, asks = (tiles[it].to_numpy() for it in names)
     sketches, most = Sketches.read(tiles["sketch"]), tolerance.most_differences
-    visits = [np.zeros((2, 0), np.int64)]
+    visits = [np.zeros((3, 0), np.int64)]
     for start, stop in pairwise(_tile_bounds(tiles)):
         askers, asked = (start + np.flatnonzero(flags[start:stop]) for flags in (asks, hosts))
         ours, theirs = (sketches.planes.take(rows, -1) for rows in (askers, asked))
@@ -126,10 +142,15 @@ def _visits(tiles: pa.Table, tolerance: Tolerance) -> pa.RecordBatch:
             # Of two strays, only the one from the later cell travels.
             travels = np.where(stray[right], cell[left] > cell[right], cell[left] != cell[right])
             wanted = np.flatnonzero(travels & (component[left] != component[right]))
-            if 0 < len(wanted) <= _MOST_PAIRS_TO_BOUND:
-                bounds = sketches.greatest_similarity(left[wanted], right[wanted])
-                wanted = wanted[bounds >= tolerance.threshold]
-            if len(wanted):
-                found = np.stack([member[left[wanted]], cell[right[wanted]]])
-                visits.append(found[:, run_bounds(*found)[:-1]])
-    return pa.record_batch(list(np.concatenate(visits, axis=1)), ["member", "cell"])
+            if not len(wanted):
+                continue
+            bounds = sketches.greatest_similarity(left[wanted], right[wanted])
+            allowed = bounds >= tolerance.threshold
+            left, right, bounds = left[wanted[allowed]], right[wanted[allowed]], bounds[allowed]
+            if only_likeliest:
+                order = np.lexsort((-bounds, stray[right], left))
+                best = order[run_bounds(left[order], stray[right[order]])[:-1]]
+                left, right = left[best], right[best]
+            found = np.stack([bucket[left], member[left], cell[right]])
+            visits.append(found[:, run_bounds(*found)[:-1]])
+    return pa.record_batch(list(np.concatenate(visits, axis=1)), ["bucket", "member", "cell"])

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mailsift.llm import scouting
+from mailsift.llm import linking, scouting
 from mailsift.llm.near_dedup import weighted_samples
 from mailsift.llm.sketches import STEP, Sketches, Tolerance, differences, sample_planes, weight_bins
 from mailsift.session import changed_settings
@@ -79,3 +80,36 @@ def test_scouts_find_just_the_cells_of_the_pairs_that_sketches_allow(
     with changed_settings(spark, small_batches), Workspace(spark) as workspace:
         found = scouting.promising_cells(small_table(spark, rows, schema), TOLERANCE, workspace)
         assert set(map(tuple, found.collect())) == expected and len(expected) > 100
+
+
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_strays_visit_all_their_cells_only_if_the_likeliest_fail(spark, monkeypatch, kinds):
+    class SameKind:
+        def __init__(self, members):
+            self.kinds = members["kind"].to_numpy()
+
+        def slack(self, left, right):
+            return np.zeros(len(left))
+
+        def similar(self, left, right):
+            return self.kinds[left] == self.kinds[right]
+
+    def counted(members, visits, tasks):
+        copies.append(visits.agg(F.sum(F.size("cells"))).first()[0])
+        return travelling(members, visits, tasks)
+
+    copies, travelling = [], linking._travelling
+    monkeypatch.setattr(linking, "_travelling", counted)
+    # All sketches are equal, but the bucket's leader is like nobody, so it joins no cells.
+    sketch = family(1)[1].column().to_pylist()[0]
+    rows = [(n, [2], n, 1, 0, n % kinds if n else -1, sketch) for n in range(301)]
+    schema = "member long, buckets array<long>, home long, crowd long, bytes long, kind long"
+    members = small_table(spark, rows, f"{schema}, sketch array<long>")
+    with Workspace(spark) as workspace:
+        found = linking.similarity_classes(members, SameKind, workspace, 12_000, TOLERANCE)
+        classes = found.groupBy("component").agg(F.collect_set("member")).collect()
+
+    expected = [list(range(first, 301, kinds)) for first in range(1, kinds + 1)]
+    assert sorted(sorted(own) for _, own in classes) == expected
+    if kinds == 1:
+        assert sum(copies) < 3 * len(rows)
